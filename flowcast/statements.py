@@ -17,7 +17,11 @@ def stated_jobs() -> list[str]:
 
 def statement(job: str) -> str:
     """A job's SQL, complete with the views that it uses."""
-    body = _files("plans", "streaming")[job].read_text()
+    return with_views(_files("plans", "streaming")[job].read_text())
+
+
+def with_views(body: str) -> str:
+    """Any query, completed with the views that it uses."""
     views = [f"{name} AS (\n{sql})" for name, sql in _views_used(body, {}).items()]
     return f"WITH {', '.join(views)}\nSELECT * FROM (\n{body})" if views else body
 
