@@ -11,10 +11,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns.
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column like ``withColumn``, but through a generator.
 
-    Going through a generator keeps a later filter on the new columns from being pushed below them,
-    which would repeat the struct's whole expression for every mention in the filter.
+    That keeps a later filter or join on the column from being pushed below it, which would repeat the
+    whole expression for every mention in the condition.
     """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, shielded from filters as by :func:`with_computed`."""
     return rows.withColumn("_fields", struct).select(*rows.columns, F.inline(F.array("_fields")))

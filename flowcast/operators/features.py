@@ -174,24 +174,26 @@ def stretch_minutes(blocks: DataFrame) -> DataFrame:
 
 
 def vectors_at(questions: DataFrame, blocks: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """A vector column per named layout for each of the distinct pairs of ``target_id`` and ``minute``."""
-    needed = F.array_distinct(F.array(*[minute for layout in layouts.values() for minute in layout.minutes("minute")]))
-    step = clock.minutes_between("block_start", "looked_up").cast("int") + NEXT_MINUTE.reach
-    speeds = F.array(*[F.coalesce(value.cast("double"), F.lit(DEFAULT_SPEED)) for value in _values(0)])
-    found = (
-        questions.withColumn("looked_up", F.explode(needed))
-        .withColumn("block_start", clock.period_start("looked_up", BLOCK_STEPS * clock.MINUTE))
+    """A vector column per named layout for each of the distinct pairs of ``target_id`` and ``minute``.
+
+    A question meets the block of its minute and, where its vector reaches across the full hour, one more.
+    """
+    minutes = {f"{name}_{n}": at for name, layout in layouts.items() for n, at in enumerate(layout.minutes("minute"))}
+    needed = F.array_distinct(F.array(*[clock.period_start(column, BLOCK_STEPS * clock.MINUTE) for column in minutes]))
+    indexes = {name: clock.minutes_between("block_start", name).cast("int") + NEXT_MINUTE.reach for name in minutes}
+
+    def vector(name: str) -> Column:
+        found = [f"max(get(strips[{pos}], {name}_{n}))" for n in range(HISTORY) for pos in range(NEIGHBOURS)]
+        return F.array(*[F.expr(f"coalesce(double({speed}), {DEFAULT_SPEED}D)") for speed in found]).alias(name)
+
+    return (
+        questions.withColumns(minutes)
+        .withColumn("block_start", F.explode(needed))
         .join(blocks.select("target_id", "block_start", "strips"), ["target_id", "block_start"], "left")
-        .withColumn("step", step)
-        .withColumn("entry", F.struct("looked_up", speeds))
+        .withColumns(indexes)
         .groupBy("target_id", "minute")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("found"))
+        .agg(*map(vector, layouts))
     )
-    vectors = {
-        name: F.concat(*[F.col("found")[minute] for minute in layout.minutes("minute")])
-        for name, layout in layouts.items()
-    }
-    return found.withColumns(vectors).drop("found")
 
 
 def feature_columns(vector: str = "features") -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
+from flowcast.functions.binding import with_computed
 from flowcast.functions.speed import cell_speed, class_midpoint, class_text, road_status
 from flowcast.operators.cells import last_write
 from flowcast.operators.features import TRAINING_LAYOUT, Layout, vectors_at
@@ -22,7 +23,7 @@ _STEPS_PER_PLAN = 10
 
 def with_request_minute(requests: DataFrame) -> DataFrame:
     """Add ``asked_at``, the parsed ``request_time`` or null, and ``minute``, the same without seconds."""
-    timed = requests.withColumn("asked_at", clock.parse_time("request_time"))
+    timed = with_computed(requests, "asked_at", clock.parse_time("request_time"))
     return timed.withColumn("minute", clock.period_start("asked_at", clock.MINUTE))
 
 
@@ -126,7 +127,7 @@ def roll_forward(start: DataFrame, targets: DataFrame, minutes: int) -> DataFram
     ]
     state = start.select("target_id", "weights", "features", F.array().cast("array<int>").alias("classes"))
     for step in range(1, minutes + 1):
-        state = score(state).withColumn("classes", F.array_append("classes", F.col("forecast_class")))
+        state = score(state, unrolled=False).withColumn("classes", F.array_append("classes", F.col("forecast_class")))
         if step == minutes:
             break
         own = F.when(F.col("listener") == F.col("target_id"), F.struct("weights", "features", "classes"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions.binding import with_computed
 from flowcast.settings import CLASSES, FEATURES, WEIGHTS
 
 
@@ -30,27 +31,43 @@ def registered_models(registry: DataFrame, saved_models: DataFrame) -> DataFrame
     return loaded.select("target_id", "model_path", "published_at", "weights")
 
 
-def score(rows: DataFrame, features: str = "features", into: str = "forecast_class") -> DataFrame:
-    """Add the class that each row's ``weights`` give its vector, and that class's ``probability``.
+def score(rows: DataFrame, unrolled: bool = True) -> DataFrame:
+    """Add the ``forecast_class`` that each row's ``weights`` give its ``features``, and its ``probability``.
 
     Class 0 has margin zero and every other class the dot product of its weights with the vector. The
     highest margin wins, on ties the lowest class. Both results are null without weights.
+
+    ``unrolled`` spells out every product. That is several times faster per row but takes Spark a second
+    or two to compile, so a plan that scores many times over should do without. The results are the same.
     """
-    margins = ["IF(weights IS NULL, NULL, 0D)"] + [
-        " + ".join(f"weights[{first + slot}] * {features}[{slot}]" for slot in range(FEATURES))
-        for first in range(0, WEIGHTS, FEATURES)
-    ]
+    with_margins = _with_unrolled_margins(rows) if unrolled else _with_looped_margins(rows)
+    winner = F.array_position("_margins", F.col("_best")).cast("int") - 1
     odds = " + ".join(f"exp(_margins[{number}] - _best)" for number in range(CLASSES))
-    # Naming each margin twice makes it a shared subexpression with a generated method of its own. In one
-    # method they are too large for the JIT compiler, and run ten times slower.
-    listed = ", ".join(margins)
-    return (
-        rows.withColumns({"_margins": F.expr(f"array({listed})"), "_best": F.expr(f"greatest({listed})")})
-        .withColumns({into: F.expr("int(array_position(_margins, _best)) - 1"), "probability": F.expr(f"1 / ({odds})")})
-        .drop("_margins", "_best")
-    )
+    scored = with_computed(with_margins, "forecast_class", winner)
+    return scored.withColumn("probability", F.expr(f"1 / ({odds})")).drop("_margins", "_best")
 
 
 def hits(forecast: str = "forecast_class") -> Column:
     """An aggregate that counts the examples whose label was forecast."""
     return F.count_if(F.col(forecast) == F.col("label"))
+
+
+def _with_unrolled_margins(rows: DataFrame) -> DataFrame:
+    products = [
+        " + ".join(f"get(weights, {first + slot}) * features[{slot}]" for slot in range(FEATURES))
+        for first in range(0, WEIGHTS, FEATURES)
+    ]
+    margins = ", ".join(["IF(weights IS NULL, NULL, 0D)", *products])
+    # Naming each margin twice makes it a shared subexpression with a generated method of its own. In one
+    # method they are too large for the JIT compiler, and run ten times slower.
+    return rows.withColumns({"_margins": F.expr(f"array({margins})"), "_best": F.expr(f"greatest({margins})")})
+
+
+def _with_looped_margins(rows: DataFrame) -> DataFrame:
+    def margin(first: Column) -> Column:
+        products = F.zip_with(F.slice("weights", first, FEATURES), "features", lambda weight, speed: weight * speed)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    firsts = F.sequence(F.lit(1), F.lit(WEIGHTS), F.lit(FEATURES))
+    margins = F.array_prepend(F.transform(firsts, margin), 0.0)
+    return rows.withColumn("_margins", margins).withColumn("_best", F.array_max("_margins"))

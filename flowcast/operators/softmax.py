@@ -18,6 +18,8 @@ _DAMPING_DOWN = 4.0
 _DAMPING_UP = 10.0
 # Keeps the system solvable where an absurd speed makes the damping vanish beside the curvature.
 _RELATIVE_DAMPING = 1e-10
+# Odds below e to this power change no sum, and their products would be subnormal numbers, which are slow.
+_LOWEST_MARGIN = -100.0
 
 
 class Derivatives(NamedTuple):
@@ -31,22 +33,24 @@ class Derivatives(NamedTuple):
 
 def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """One row of class margins per feature vector."""
-    return np.hstack([np.zeros((len(features), 1)), features @ weights.reshape(CLASSES - 1, FEATURES).T])
+    return np.hstack([np.zeros((len(features), 1)), features @ weights.reshape(-1, FEATURES).T])
 
 
-def derivatives(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Derivatives:
-    """Evaluate weights on some examples."""
-    count, classes = len(labels), np.arange(CLASSES - 1)
+def derivatives(
+    weights: np.ndarray, features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray | int = 1
+) -> Derivatives:
+    """Evaluate weights on some examples. ``stands_for`` says for how many equal classes each class counts."""
+    count, free = len(labels), np.arange(len(weights) // FEATURES)
     shifted = margins(weights, features)
     shifted -= shifted.max(axis=1, keepdims=True)
-    odds = np.exp(shifted)
+    odds = np.exp(np.maximum(shifted, _LOWEST_MARGIN)) * stands_for
     total = odds.sum(axis=1)
     chances = odds[:, 1:] / total[:, None]
-    gradient = (chances - (labels[:, None] == classes + 1)).T @ features
-    weighted = (chances[:, :, None] * features[:, None, :]).reshape(count, WEIGHTS)
+    gradient = (chances - (labels[:, None] == free + 1)).T @ features
+    weighted = (chances[:, :, None] * features[:, None, :]).reshape(count, len(weights))
     hessian = -(weighted.T @ weighted)
-    same_class = (weighted.T @ features).reshape(CLASSES - 1, FEATURES, FEATURES)
-    hessian.reshape(CLASSES - 1, FEATURES, CLASSES - 1, FEATURES)[classes, :, classes, :] += same_class
+    same_class = (weighted.T @ features).reshape(len(free), FEATURES, FEATURES)
+    hessian.reshape(len(free), FEATURES, len(free), FEATURES)[free, :, free, :] += same_class
     loss = np.sum(np.log(total) - shifted[np.arange(count), labels])
     return Derivatives(count, float(loss), gradient.ravel(), hessian)
 
@@ -89,8 +93,15 @@ class Search:
 
 
 def fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights for examples that are all at hand."""
-    search = Search()
+    """Weights for examples that are all at hand.
+
+    The classes that no example has all get the same weights, so one of them stands for the rest. A short
+    lookback sees fewer than half of the classes, and its search is then several times cheaper.
+    """
+    seen = np.bincount(labels, minlength=CLASSES) > 0
+    stand_in = np.where(seen, np.arange(CLASSES), seen.argmin())
+    _, place, stands_for = np.unique(stand_in, return_inverse=True, return_counts=True)
+    search = Search(trial=np.zeros((len(stands_for) - 1) * FEATURES))
     while not search.done:
-        search.advance(derivatives(search.trial, features, labels))
-    return search.weights
+        search.advance(derivatives(search.trial, features, place[labels], stands_for))
+    return np.vstack([np.zeros(FEATURES), search.weights.reshape(-1, FEATURES)])[place[1:]].ravel()

@@ -1,8 +1,9 @@
 """Jobs that forecast with the registered models."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
@@ -70,7 +71,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = forecasts.question_vectors(requests, inputs.targets(), inputs.blocks(_days_asked_about(inputs)), layouts)
     return (
         salted_join(requests, vectors, QUESTION, "request_id")
-        .unpivot(["request_id", "target_id"], list(layouts), "layout", "features")
+        .select("request_id", "target_id", _one_row_per_layout(layouts))
         .select("request_id", "layout", "target_id", *feature_columns())
     )
 
@@ -84,9 +85,12 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = {"trained": TRAINING_LAYOUT, "reversed": Layout(newest_first=True), "same_day": Layout(same_day=True)}
     asked = inputs.requests().groupBy(*QUESTION).count()
     served = inputs.targets().join(inputs.models(), "target_id")
-    scored = forecasts.question_vectors(asked, served, inputs.blocks(_days_asked_about(inputs)), layouts)
-    for name in layouts:
-        scored = score(scored, features=name, into=name)
+    vectors = forecasts.question_vectors(asked, served, inputs.blocks(_days_asked_about(inputs)), layouts)
+    scored = (
+        score(vectors.select(*QUESTION, "weights", _one_row_per_layout(layouts)))
+        .groupBy(*QUESTION)
+        .agg(*[F.max(F.when(F.col("layout") == name, F.col("forecast_class"))).alias(name) for name in layouts])
+    )
     trained, reversed_, same_day = map(F.col, layouts)
     changes = {
         "order_changes": trained != reversed_,
@@ -137,6 +141,10 @@ def recursive_forecast(
     )
 
 
+def _one_row_per_layout(layouts: Iterable[str]) -> Column:
+    return F.inline(F.array(*[F.struct(F.lit(name).alias("layout"), F.col(name).alias("features")) for name in layouts]))
+
+
 def _days_asked_about(inputs: Inputs) -> Span | None:
     """The days from the first request to the last, so that the rest of the store need not be read."""
     span = Span.of(inputs.table(FORECAST_REQUESTS), clock.parse_time("request_time"))
