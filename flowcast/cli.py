@@ -50,10 +50,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The arguments, but for the session, that parsed options give a function."""
+
+    def value(parameter: inspect.Parameter) -> object:
+        kind = parameter.annotation
+        return kind(**arguments(kind, options)) if dataclasses.is_dataclass(kind) else getattr(options, parameter.name)
+
+    return {parameter.name: value(parameter) for parameter in _parameters(function)}
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that parsed options name."""
     job = jobs()[options.job]
-    result = job(spark, **_arguments(job, options))
+    result = job(spark, **arguments(job, options))
     if options.result is None:
         result.show()
     else:
@@ -88,11 +98,3 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             default=default,
             help=None if default in (None, parameter.empty) else "default: %(default)s",
         )
-
-
-def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
-    def value(parameter: inspect.Parameter) -> object:
-        kind = parameter.annotation
-        return kind(**_arguments(kind, options)) if dataclasses.is_dataclass(kind) else getattr(options, parameter.name)
-
-    return {parameter.name: value(parameter) for parameter in _parameters(function)}

@@ -22,4 +22,4 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, shielded from filters as by :func:`with_computed`."""
-    return rows.withColumn("_fields", struct).select(*rows.columns, F.inline(F.array("_fields")))
+    return rows.withColumn("_fields", struct).selectExpr("*", "inline(array(_fields))").drop("_fields")

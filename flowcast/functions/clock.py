@@ -18,11 +18,8 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# Pieces of the patterns that date and time texts must match; dates lie in the years 1970 to 2099.
-YEAR_PATTERN = "(?:19[7-9][0-9]|20[0-9]{2})"
-HOUR_PATTERN = "(?:[01][0-9]|2[0-3])"
-SIXTY_PATTERN = "[0-5][0-9]"
-_TIME_TEXT = rf"\A{YEAR_PATTERN}-[0-9]{{2}}-[0-9]{{2}} {HOUR_PATTERN}:{SIXTY_PATTERN}:{SIXTY_PATTERN}\z"
+# The form of a typed time. Like all dates here it must lie in the years 1970 to 2099.
+_TIME_TEXT = r"\A(19[7-9][0-9]|20[0-9]{2})-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -70,7 +67,7 @@ def add_seconds(time: Column | str, seconds: Column | int) -> Column:
 
 def add_minutes(time: Column | str, minutes: Column | int) -> Column:
     """``time`` moved by a number of minutes."""
-    return F.timestamp_micros(F.unix_micros(time) + F.lit(minutes).cast("bigint") * (MINUTE * MICROS))
+    return add_seconds(time, minutes * MINUTE)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
@@ -109,18 +106,29 @@ def clock_text(time: Column | str) -> Column:
     return F.lpad((hour_of_day(time) * 100 + minute_of_day(time) % 60).cast("string"), 4, "0")
 
 
-def from_digits(year: Column, month: Column, day: Column, *time_of_day: Column) -> Column:
-    """The time that texts for a date, an hour, a minute and maybe a second name; null if the date is none."""
-    seconds = F.unix_date(F.concat_ws("-", year, month, day).try_cast("date")).cast("bigint") * DAY
-    for text, unit in zip(time_of_day, (HOUR, MINUTE, 1)):
-        seconds += text.try_cast("int") * unit
-    return F.timestamp_seconds(seconds)
+def time_text(moment: datetime) -> str:
+    """A moment as requests name it, ``yyyy-MM-dd HH:mm:ss``."""
+    return f"{as_utc(moment):%Y-%m-%d %H:%M:%S}"
 
 
-def parse_time(text: Column | str) -> Column:
+def minute_from_number(column: str) -> Column:
+    """The minute that a number with the digits ``yyyyMMddHHmm`` names; null if there is no such minute."""
+    year, month, day = f"{column} DIV 100000000", f"{column} DIV 1000000 % 100", f"{column} DIV 10000 % 100"
+    hour, minute = f"{column} DIV 100 % 100", f"{column} % 100"
+    first = f"add_months(DATE '1970-01-01', int(({year} - 1970) * 12 + {month} - 1))"
+    return F.expr(f"""
+        CASE WHEN {year} BETWEEN 1970 AND 2099 AND {month} BETWEEN 1 AND 12
+              AND {day} BETWEEN 1 AND day(last_day({first})) AND {hour} < 24 AND {minute} < 60
+        THEN timestamp_seconds((unix_date({first}) + {day} - 1) * {DAY} + {hour} * {HOUR} + {minute} * {MINUTE}) END""")
+
+
+def parse_time(column: str) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``; any other text, or an impossible date, gives null."""
-    fields = [F.substring(text, 1, 4), *[F.substring(text, start, 2) for start in (6, 9, 12, 15, 18)]]
-    return F.when(F.regexp_like(text, F.lit(_TIME_TEXT)), from_digits(*fields))
+    days = f"unix_date(try_cast(left({column}, 10) AS date))"
+    hour, minute, second = (f"try_cast(substr({column}, {start}, 2) AS int)" for start in (12, 15, 18))
+    return F.expr(f"""
+        CASE WHEN {column} RLIKE r'{_TIME_TEXT}'
+        THEN timestamp_seconds({days} * {DAY}L + {hour} * {HOUR} + {minute} * {MINUTE} + {second}) END""")
 
 
 @dataclass(frozen=True)

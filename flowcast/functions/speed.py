@@ -9,9 +9,7 @@ from flowcast.settings import CLASS_WIDTH, CLASSES, TOP_CONGESTED_CLASS, TOP_PLA
 def cell_speed() -> Column:
     """Mean speed of a cell, computed in single precision as saved models expect it, then widened."""
     # Without the factor the optimizer would merge the casts to float with the division's casts to double.
-    one = F.lit(1).cast("float")
-    quotient = F.try_divide(F.col("speed_sum").cast("float") * one, F.col("car_count").cast("float") * one)
-    return quotient.cast("float").cast("double")
+    return F.expr("double(float(try_divide(float(speed_sum) * 1F, float(car_count) * 1F)))")
 
 
 def speed_class(speed: Column) -> Column:

@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.functions.speed import cell_speed
-from flowcast.operators.cells import latest_cells, well_formed_writes
-from flowcast.operators.features import NEXT_MINUTE, examples_of, target_blocks
+from flowcast.operators.cells import CELL_KEYS, latest_cells, well_formed_writes
+from flowcast.operators.features import NEXT_MINUTE, Timing, examples_of, target_blocks
 from flowcast.operators.forecasts import with_request_minute
 from flowcast.operators.messages import valid_readings
-from flowcast.operators.relations import usable_targets
+from flowcast.operators.relations import of_listed_monitors, usable_targets
 from flowcast.operators.scoring import registered_models
-from flowcast.sources import tables
+from flowcast.sources import folders, tables
+from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.model_store import ModelStore
 from flowcast.sources.stores import CELL_STORE
 
@@ -22,7 +24,8 @@ class Inputs:
     """The tables in ``data_dir``.
 
     ``cells_dir`` and ``models_dir`` chain jobs together. They name the output folders of an ingest and of
-    a training job, whose cells and registry are then used in place of those in ``data_dir``.
+    a training job, whose cells and registry are then used in place of those in ``data_dir``. A data folder
+    without ``cell_writes`` may also be the ingest's output folder itself.
     """
 
     spark: SparkSession
@@ -42,19 +45,29 @@ class Inputs:
         """The well-formed cell writes, rewrites and copies included."""
         return well_formed_writes(self.table(tables.CELL_WRITES), span)
 
-    def cells(self, span: Span | None = None) -> DataFrame:
-        """The current cells with their ``speed``."""
-        if self.cells_dir is None:
-            return latest_cells(self.table(tables.CELL_WRITES), span).withColumn("speed", cell_speed())
-        return CELL_STORE.open(self.spark, self.cells_dir).read(span).withColumn("speed", cell_speed())
+    def cells(self, span: Span | None = None, needed_by: DataFrame | None = None) -> DataFrame:
+        """The current cells with their ``speed``. Those that the targets ``needed_by`` don't list may be left out."""
+        store = self._cell_store()
+        rows = self.writes(span) if store is None else store.read(span)
+        rows = rows if needed_by is None else of_listed_monitors(rows, needed_by)
+        return (latest_cells(rows) if store is None else rows).withColumn("speed", cell_speed())
+
+    def reported_minutes(self) -> DataFrame:
+        """The keys of the cells, some of them repeatedly. Unlike the cells themselves they take no shuffle."""
+        store = self._cell_store()
+        return (self.writes() if store is None else store.versions()).select(*CELL_KEYS)
 
     def targets(self) -> DataFrame:
         """The usable targets."""
         return usable_targets(self.table(tables.MONITOR_RELATIONS))
 
-    def blocks(self, span: Span | None = None) -> DataFrame:
-        """The targets' blocks of speeds; with a span, enough for the examples and vectors within it."""
-        return target_blocks(self.cells(span and span.widened(before=NEXT_MINUTE.reach)), self.targets())
+    def blocks(
+        self, span: Span | None = None, timing: Timing = NEXT_MINUTE, value: Column | None = None
+    ) -> DataFrame:
+        """The targets' blocks of speeds or other values; with a span, enough for the examples and vectors in it."""
+        targets = self.targets()
+        cells = self.cells(span and span.widened(before=timing.reach), needed_by=targets)
+        return target_blocks(cells, targets, timing, value)
 
     def examples(self, labels: Span | None = None, per_target: DataFrame | None = None) -> DataFrame:
         """All examples, or those with a label minute in a span, joined to the rows of ``per_target``."""
@@ -84,4 +97,17 @@ class Inputs:
 
     def requests(self) -> DataFrame:
         """The distinct forecast requests with their parsed time."""
-        return with_request_minute(self.table(tables.FORECAST_REQUESTS).distinct())
+        return with_request_minute(self.table(tables.FORECAST_REQUESTS)).distinct()
+
+    def request_span(self) -> Span | None:
+        """The time from the first request to the last, so that the rest of the cells need not be read."""
+        return Span.of(self.table(tables.FORECAST_REQUESTS), clock.parse_time("request_time"))
+
+    def _cell_store(self) -> KeyedTable | None:
+        """The ingested cells, if they take the place of the log of writes."""
+        if self.cells_dir is not None:
+            if not folders.exists(self.spark, self.cells_dir):
+                raise FileNotFoundError(f"no ingest has written to {self.cells_dir}")
+            return CELL_STORE.open(self.spark, self.cells_dir)
+        own = CELL_STORE.open(self.spark, self.data_dir)
+        return None if folders.exists(self.spark, tables.CELL_WRITES.path(self.data_dir)) or not own.exists() else own

@@ -16,8 +16,6 @@ from flowcast.functions.text import INTEGER_PATTERN
 
 CELL_KEYS = ["monitor_id", "cell_minute"]
 
-_KEY = rf"(?s)\A{clock.YEAR_PATTERN}[0-9]{{4}}_."
-_FIELD = rf"\A{clock.HOUR_PATTERN}{clock.SIXTY_PATTERN}\z"
 _VALUE = rf"\A{INTEGER_PATTERN}_{INTEGER_PATTERN}\z"
 
 
@@ -81,25 +79,22 @@ def pack_cells(cells: DataFrame) -> DataFrame:
 def unpack_writes(writes: DataFrame) -> DataFrame:
     """Add the typed cell columns and a ``reason`` to a table or stream of packed writes.
 
-    ``reason`` is null for a well-formed write, else ``bad_key``, ``bad_field``, ``bad_date`` or
-    ``bad_value``.
+    ``reason`` is null for a well-formed write, else ``no_monitor``, ``bad_time`` or ``bad_value``.
     """
-    key, field, value = F.col("cell_key"), F.col("cell_field"), F.col("cell_value")
-    date = key.substr(1, 4), key.substr(5, 2), key.substr(7, 2)
+    # Twelve characters can spell a number as large as a valid time only if all of them are digits.
+    digits = F.expr("IF(octet_length(cell_field) = 4, try_cast(left(cell_key, 8) || cell_field AS bigint), NULL)")
     typed = F.struct(
-        F.substr(key, F.lit(10)).alias("monitor_id"),
-        clock.from_digits(*date, field.substr(1, 2), field.substr(3, 2)).alias("cell_minute"),
-        F.substring_index(value, "_", 1).try_cast("int").cast("bigint").alias("speed_sum"),
-        F.substring_index(value, "_", -1).try_cast("int").cast("bigint").alias("car_count"),
+        F.expr("IF(substr(cell_key, 9, 1) = '_', substr(cell_key, 10), '') AS monitor_id"),
+        clock.minute_from_number("_digits").alias("cell_minute"),
+        F.expr("bigint(try_cast(substring_index(cell_value, '_', 1) AS int)) AS speed_sum"),
+        F.expr("bigint(try_cast(substring_index(cell_value, '_', -1) AS int)) AS car_count"),
     )
-    reason = (
-        F.when(~key.rlike(_KEY), "bad_key")
-        .when(~field.rlike(_FIELD), "bad_field")
-        .when(F.col("cell_minute").isNull(), "bad_date")
-        .when(value.rlike(_VALUE) & F.col("speed_sum").isNotNull() & (F.col("car_count") > 0), None)
-        .otherwise("bad_value")
-    )
-    return with_fields(writes, typed).withColumn("reason", reason)
+    reason = F.expr(f"""
+        CASE WHEN monitor_id = '' THEN 'no_monitor'
+             WHEN cell_minute IS NULL THEN 'bad_time'
+             WHEN speed_sum IS NOT NULL AND car_count > 0 AND cell_value RLIKE r'{_VALUE}' THEN NULL
+             ELSE 'bad_value' END""")
+    return with_fields(writes.withColumn("_digits", digits), typed).drop("_digits").withColumn("reason", reason)
 
 
 def well_formed_writes(writes: DataFrame, span: Span | None = None) -> DataFrame:
@@ -119,15 +114,15 @@ def last_write() -> list[Column]:
     return [*picked, F.max("write_id").alias("write_id")]
 
 
-def latest_cells(writes: DataFrame, span: Span | None = None) -> DataFrame:
-    """The cells that a log of packed writes leaves. Malformed writes hide nothing."""
-    return well_formed_writes(writes, span).groupBy(*CELL_KEYS).agg(*last_write()).drop("write_id")
+def latest_cells(writes: DataFrame) -> DataFrame:
+    """The cells that well-formed, unpacked writes leave."""
+    return writes.groupBy(*CELL_KEYS).agg(*last_write()).drop("write_id")
 
 
 def _may_lie_in(span: Span) -> Column:
     """A test of the packed texts that Parquet can check against its statistics."""
-    key = F.col("cell_key")
     first_day, last_day = (end.date().isoformat().replace("-", "") for end in (span.first, span.last))
-    if first_day == last_day:
-        return key.startswith(first_day) & F.col("cell_field").between(f"{span.first:%H%M}", f"{span.last:%H%M}")
-    return (key >= first_day) & ((key < last_day) | key.startswith(last_day))
+    # A key of one day sorts after that day's digits, and before the same digits followed by a tilde.
+    return F.expr(f"""
+        cell_key > '{first_day}' AND (cell_key > '{first_day}~' OR cell_field >= '{span.first:%H%M}')
+        AND cell_key < '{last_day}~' AND (cell_key < '{last_day}' OR cell_field <= '{span.last:%H%M}')""")

@@ -19,7 +19,7 @@ from flowcast.functions import clock
 from flowcast.operators.shipping import ship_with_tasks
 from flowcast.operators.softmax import Derivatives, Search, derivatives, fit, margins
 from flowcast.settings import FEATURES
-from flowcast.sources.folders import materialize
+from flowcast.sources.folders import materialize, spread_evenly
 
 ship_with_tasks(__name__)
 
@@ -58,8 +58,6 @@ def fit_and_test(
 
 
 def _fit_within_tasks(examples: DataFrame, keys: list[str]) -> DataFrame:
-    # The number is fixed because adaptive execution would judge these tasks by their few bytes and merge them.
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = _keyed_schema(examples, keys, f"weights array<double>, {_COUNTS_SCHEMA}")
 
     def fit_group(group: pa.Table) -> pa.Table:
@@ -67,7 +65,7 @@ def _fit_within_tasks(examples: DataFrame, keys: list[str]) -> DataFrame:
         weights = fit(features, labels) if len(labels) else None
         return _keyed_row(group, keys, weights=weights, **_counts(group, weights))
 
-    return examples.repartition(tasks, *keys).groupBy(*keys).applyInArrow(fit_group, schema)
+    return spread_evenly(examples, *keys).groupBy(*keys).applyInArrow(fit_group, schema)
 
 
 def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int) -> DataFrame:

@@ -1,17 +1,17 @@
 """Feature vectors and labelled examples.
 
 A target's feature vector at minute t holds the speeds of its five listed monitors at t-2, t-1 and t.
-Joining cells to vectors directly would shuffle each cell fifteen times per listing target. Instead a
-monitor's cells are packed into *strips*: arrays of sixty steps that also repeat the few steps before
-them. Only strips are joined to the targets, giving one *block* of five strips per target and hour,
-and vectors are read out of blocks by index without another shuffle. No group is larger than one
+Joining cells to vectors directly would shuffle each cell three times per listing, and then again to group
+them. Instead a monitor's cells are packed into *strips*: arrays of sixty steps that also repeat the few
+steps before them. Only strips are joined to the targets, giving one *block* of five strips per target and
+hour, and vectors are read out of blocks by index without another shuffle. No group is larger than one
 strip, however long a monitor's history is.
 
 Whatever else is known per target, such as its model, is best joined to the blocks: the functions
 that unroll blocks carry further columns along.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -22,22 +22,27 @@ from flowcast.functions import clock
 from flowcast.functions.binding import let
 from flowcast.functions.clock import Span
 from flowcast.functions.speed import cell_speed, speed_class
-from flowcast.operators.relations import listings
+from flowcast.operators.relations import with_listers
 from flowcast.settings import DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS, SPLIT_SEED, TEST_SHARE
 
 BLOCK_STEPS = 60
+BLOCK_KEYS = ["target_id", "block_start"]
 EXAMPLE_KEYS = ["target_id", "label_minute"]
-FEATURE_NAMES = [f"x{slot}" for slot in range(FEATURES)]
 
 _SPLIT_RESOLUTION = 1_000_000
 
 
 @dataclass(frozen=True)
 class Timing:
-    """How long a cell is, and how far the label lies after the newest feature."""
+    """How long a cell is, and how far the label lies after the newest feature.
+
+    With ``day_ends``, which is for minute cells, a date's first strips also carry its last minutes behind
+    their sixty steps. Vectors in a ``same_day`` layout need them there.
+    """
 
     step_minutes: int = 1
     horizon_minutes: int = 1
+    day_ends: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.step_minutes <= self.horizon_minutes or self.horizon_minutes % self.step_minutes:
@@ -53,6 +58,15 @@ class Timing:
         """Steps from the oldest feature to the label."""
         return self.horizon_steps + HISTORY - 1
 
+    @property
+    def step_seconds(self) -> int:
+        """The length of a cell."""
+        return self.step_minutes * clock.MINUTE
+
+
+NEXT_MINUTE = Timing()
+ANY_LAYOUT = Timing(day_ends=True)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,22 +79,30 @@ class Layout:
     newest_first: bool = False
     same_day: bool = False
 
-    def minutes(self, newest: str) -> list[Column]:
-        """The minutes that make up the vector at ``newest``, in the order of its slots."""
+    def indexes(self, newest: str = "step") -> list[str]:
+        """SQL for where a block's strips hold the minutes of a vector, in the order of its slots."""
         lags = range(HISTORY) if self.newest_first else reversed(range(HISTORY))
+        indexes = [f"{newest} - {lag}" for lag in lags]
         if not self.same_day:
-            return [clock.add_minutes(newest, -lag) for lag in lags]
-        midnight, day_minutes = clock.period_start(newest, clock.DAY), F.lit(clock.DAY // clock.MINUTE)
-        return [clock.add_minutes(midnight, F.pmod(clock.minute_of_day(newest) - lag, day_minutes)) for lag in lags]
+            return indexes
+        reach, opens_day = ANY_LAYOUT.reach, f"unix_seconds(block_start) % {clock.DAY} = 0"
+        return [f"{index} + IF({index} < {reach} AND {opens_day}, {reach + BLOCK_STEPS}, 0)" for index in indexes]
+
+    def needs(self, asked: Span | None) -> Span | None:
+        """The span to build blocks for, given that of the questions. At midnight a date's end may be needed too."""
+        if asked is None or not self.same_day or asked.widened(before=HISTORY - 1).first.date() == asked.last.date():
+            return asked
+        return Span(asked.first, asked.whole_days().last)
 
 
-NEXT_MINUTE = Timing()
 TRAINING_LAYOUT = Layout()
 LEGACY_SERVING_LAYOUT = Layout(newest_first=True, same_day=True)
 
 
 def lookback_labels(run_time: datetime, lookback_minutes: int) -> Span:
     """Label minutes of the examples that lie wholly within the lookback before ``run_time``."""
+    if lookback_minutes < NEXT_MINUTE.reach:
+        raise ValueError(f"a lookback must be at least {NEXT_MINUTE.reach} minutes long to hold an example")
     last = run_time.replace(second=0, microsecond=0)
     return Span(last - timedelta(minutes=lookback_minutes - NEXT_MINUTE.reach), last)
 
@@ -90,65 +112,80 @@ def monitor_strips(cells: DataFrame, timing: Timing = NEXT_MINUTE, value: Column
 
     Index ``timing.reach`` is the block's first step. The value is the cell's speed unless given.
     """
+    keys = ["monitor_id", "block_start"]
     value = cell_speed().cast("float") if value is None else value
-    placed = _placed(cells.withColumn("value", value), timing).select("monitor_id", "block_start", "index", "value")
-    indexes = F.sequence(F.lit(0), F.lit(timing.reach + BLOCK_STEPS - 1))
-    known = F.map_from_entries(F.collect_list(F.struct("index", "value")))
-    strip = let(known, lambda values: F.transform(indexes, lambda index: values[index]))
+    placed = _placed(cells.withColumn("value", value), timing).select(*keys, "index", "value")
+    length = timing.reach + BLOCK_STEPS + (timing.reach if timing.day_ends else 0)
+    known = F.expr("map_from_entries(collect_list(struct(index, value)))")
+    strip = let(known, lambda values: F.transform(F.expr(f"sequence(0, {length - 1})"), lambda index: values[index]))
     # Cells are unique, so there is nothing to combine before this shuffle.
-    return placed.repartition("monitor_id", "block_start").groupBy("monitor_id", "block_start").agg(strip.alias("strip"))
+    return placed.repartition(*keys).groupBy(*keys).agg(strip.alias("strip"))
 
 
 def target_blocks(
     cells: DataFrame, targets: DataFrame, timing: Timing = NEXT_MINUTE, value: Column | None = None
 ) -> DataFrame:
     """One row per target and ``block_start`` with the ``strips`` of its monitors in list order."""
-    by_position = [F.first(F.when(F.col("pos") == pos, F.col("strip")), ignorenulls=True) for pos in range(NEIGHBOURS)]
-    return (
-        monitor_strips(cells, timing, value)
-        .join(listings(targets.select("target_id", "self_pos", "neighbours")), "monitor_id")
-        .groupBy("target_id", "block_start")
-        .agg(F.first("self_pos").alias("self_pos"), F.array(*by_position).alias("strips"))
-    )
+    strips = _array(f"first(strip) FILTER (WHERE pos = {pos})" for pos in range(NEIGHBOURS))
+    listed = with_listers(monitor_strips(cells, timing, value), targets.select("target_id", "self_pos", "neighbours"))
+    return listed.groupBy(*BLOCK_KEYS).agg(F.first("self_pos").alias("self_pos"), strips.alias("strips"))
 
 
-def examples_of(blocks: DataFrame, timing: Timing = NEXT_MINUTE, default: Column | float = DEFAULT_SPEED) -> DataFrame:
-    """One example per cell of a target.
+def examples_of(blocks: DataFrame, timing: Timing = NEXT_MINUTE, default: str | float = DEFAULT_SPEED) -> DataFrame:
+    """One example per cell of a target. ``default`` is the speed of a missing cell, or a column that holds it.
 
     Adds ``label_minute``, ``label_speed`` and its class ``label``; the ``features``; the same as
     ``observed``, with null for a missing cell; and ``guess``, the class of the target's own newest
     feature, which is what to expect if nothing changes.
     """
-    own_newest = F.coalesce(F.expr(f"double(strips[self_pos][step - {timing.horizon_steps}])"), F.lit(default))
-    return (
-        _steps(blocks, timing, "label_minute")
-        .withColumn("label_speed", F.expr("double(strips[self_pos][step])"))
-        .where(F.col("label_speed").isNotNull())
-        .withColumns(
-            {
-                "label": speed_class(F.col("label_speed")),
-                "guess": speed_class(own_newest),
-                **_vector_columns(timing.horizon_steps, default),
-            }
-        )
-        .drop("strips", "step")
-    )
+    newest = f"step - {timing.horizon_steps}"
+    slots = _slots(*TRAINING_LAYOUT.indexes(newest))
+    label_speed = F.expr("double(strips[self_pos][step])")
+    columns = {
+        "label_speed": label_speed,
+        "label": speed_class(label_speed),
+        "guess": speed_class(F.expr(_filled(f"strips[self_pos][{newest}]", default))),
+        "observed": _array(f"double({slot})" for slot in slots),
+        "features": _array(_filled(slot, default) for slot in slots),
+    }
+    labelled = _steps(blocks, timing, "label_minute").where(label_speed.isNotNull())
+    return labelled.withColumns(columns).drop("strips", "step")
 
 
 def vectors_of(blocks: DataFrame) -> DataFrame:
     """The ``features`` at every ``minute`` in which one of a target's monitors has a cell."""
-    steps = _steps(blocks, NEXT_MINUTE, "minute").where(F.coalesce(*_values(0)).isNotNull())
-    return steps.withColumns(_vector_columns(0, DEFAULT_SPEED)).drop("strips", "step")
+    return _active_steps(blocks, "minute").withColumn("features", _vector(TRAINING_LAYOUT)).drop("strips", "step")
+
+
+def vectors_at(questions: DataFrame, blocks: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Add a vector column per named layout to distinct pairs of ``target_id`` and ``minute``.
+
+    At most sixty questions meet one block. A ``same_day`` layout needs blocks built for ``ANY_LAYOUT``.
+    """
+    place = {
+        "block_start": clock.period_start("minute", BLOCK_STEPS * clock.MINUTE),
+        "step": F.expr(f"int({_seconds_into_block('minute', NEXT_MINUTE)} DIV {clock.MINUTE}) + {NEXT_MINUTE.reach}"),
+    }
+    return (
+        questions.withColumns(place)
+        .join(blocks.select(*BLOCK_KEYS, "strips"), BLOCK_KEYS, "left")
+        .select(*questions.columns, *[_vector(layout).alias(name) for name, layout in layouts.items()])
+    )
 
 
 def coverage_of(blocks: DataFrame) -> DataFrame:
     """For every ``label_minute`` of a block, whether it ``has_label`` and how many ``real_features``."""
-    real = [value.isNotNull().cast("int") for lag in range(1, HISTORY + 1) for value in _values(lag)]
-    return _steps(blocks, NEXT_MINUTE, "label_minute").select(
-        *EXAMPLE_KEYS, F.expr("strips[self_pos][step] IS NOT NULL AS has_label"), sum(real).alias("real_features")
+    real = " + ".join(f"int({slot} IS NOT NULL)" for slot in _slots(*TRAINING_LAYOUT.indexes("step - 1")))
+    return _steps(blocks, NEXT_MINUTE, "label_minute").selectExpr(
+        *EXAMPLE_KEYS, "strips[self_pos][step] IS NOT NULL AS has_label", f"{real} AS real_features"
     )
 
 
+def stretch_minutes(blocks: DataFrame) -> DataFrame:
+    """The five ``values`` at every ``cell_minute`` in which one of a target's monitors has a cell."""
+    return _active_steps(blocks, "cell_minute").withColumn("values", _array(_slots("step"))).drop("strips", "step")
+
+
 def successive_values(cells: DataFrame, value: Column) -> DataFrame:
     """``monitor_id`` and the ``earlier`` and ``later`` value of every two cells one minute apart."""
     steps = _steps(monitor_strips(cells, NEXT_MINUTE, value), NEXT_MINUTE, "cell_minute")
@@ -158,47 +195,18 @@ def successive_values(cells: DataFrame, value: Column) -> DataFrame:
 def blocks_touched_by(cells: DataFrame, targets: DataFrame) -> DataFrame:
     """``target_id`` and ``block_start`` of the blocks that hold one of the cells."""
     strips = _placed(cells, NEXT_MINUTE).select("monitor_id", "block_start").distinct()
-    return strips.join(listings(targets), "monitor_id").select("target_id", "block_start").distinct()
+    return with_listers(strips, targets).select(*BLOCK_KEYS).distinct()
 
 
 def block_span(blocks: DataFrame) -> Span | None:
-    """The span of the cells that it takes to build these blocks."""
+    """The span of the minutes that these blocks stand for."""
     starts = Span.of(blocks, "block_start")
-    return starts and starts.widened(before=NEXT_MINUTE.reach, after=BLOCK_STEPS - 1)
-
-
-def stretch_minutes(blocks: DataFrame) -> DataFrame:
-    """The five ``values`` at every ``cell_minute`` in which one of a target's monitors has a cell."""
-    steps = _steps(blocks, NEXT_MINUTE, "cell_minute").where(F.coalesce(*_values(0)).isNotNull())
-    return steps.withColumn("values", F.array(*_values(0))).drop("strips", "step")
-
-
-def vectors_at(questions: DataFrame, blocks: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """A vector column per named layout for each of the distinct pairs of ``target_id`` and ``minute``.
-
-    A question meets the block of its minute and, where its vector reaches across the full hour, one more.
-    """
-    minutes = {f"{name}_{n}": at for name, layout in layouts.items() for n, at in enumerate(layout.minutes("minute"))}
-    needed = F.array_distinct(F.array(*[clock.period_start(column, BLOCK_STEPS * clock.MINUTE) for column in minutes]))
-    indexes = {name: clock.minutes_between("block_start", name).cast("int") + NEXT_MINUTE.reach for name in minutes}
-
-    def vector(name: str) -> Column:
-        found = [f"max(get(strips[{pos}], {name}_{n}))" for n in range(HISTORY) for pos in range(NEIGHBOURS)]
-        return F.array(*[F.expr(f"coalesce(double({speed}), {DEFAULT_SPEED}D)") for speed in found]).alias(name)
-
-    return (
-        questions.withColumns(minutes)
-        .withColumn("block_start", F.explode(needed))
-        .join(blocks.select("target_id", "block_start", "strips"), ["target_id", "block_start"], "left")
-        .withColumns(indexes)
-        .groupBy("target_id", "minute")
-        .agg(*map(vector, layouts))
-    )
+    return starts and starts.widened(after=BLOCK_STEPS - 1)
 
 
 def feature_columns(vector: str = "features") -> list[Column]:
     """A vector spread over the columns ``x0`` to ``x14``."""
-    return [F.expr(f"{vector}[{slot}] AS {name}") for slot, name in enumerate(FEATURE_NAMES)]
+    return [F.expr(f"{vector}[{slot}] AS x{slot}") for slot in range(FEATURES)]
 
 
 def is_held_out(share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
@@ -209,30 +217,46 @@ def is_held_out(share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Column:
 
 def _placed(cells: DataFrame, timing: Timing) -> DataFrame:
     """One row per cell and strip that holds it, with the strip's ``block_start`` and the cell's ``index``."""
-    block_minutes = BLOCK_STEPS * timing.step_minutes
-    own_block = clock.period_start("cell_minute", block_minutes * clock.MINUTE)
-    own_index = (clock.minutes_between(own_block, "cell_minute") / timing.step_minutes).cast("int") + timing.reach
-    blocks_ahead = list(range((BLOCK_STEPS - 1 + timing.reach) // BLOCK_STEPS + 1))
-    return (
-        cells.withColumn("ahead", F.explode(F.lit(blocks_ahead)))
-        .withColumn("block_start", clock.add_minutes(own_block, F.col("ahead") * block_minutes))
-        .withColumn("index", own_index - F.col("ahead") * BLOCK_STEPS)
-        .where(F.col("index") >= 0)
+    block_seconds, into_block = BLOCK_STEPS * timing.step_seconds, _seconds_into_block("cell_minute", timing)
+    own_index = f"int({into_block} DIV {timing.step_seconds}) + {timing.reach}"
+    blocks_reached = (BLOCK_STEPS - 1 + timing.reach) // BLOCK_STEPS + 1
+    index_by_shift = {n * block_seconds: f"{own_index} - {n * BLOCK_STEPS}" for n in range(blocks_reached)}
+    if timing.day_ends:
+        ends_day = f"pmod(unix_seconds(cell_minute), {clock.DAY}) >= {clock.DAY - timing.reach * timing.step_seconds}"
+        index_by_shift[block_seconds - clock.DAY] = f"IF({ends_day}, {own_index} + {timing.reach}, -1)"
+    places = ", ".join(
+        f"timestamp_seconds(unix_seconds(cell_minute) - {into_block} + {shift}), {index}"
+        for shift, index in index_by_shift.items()
     )
+    return cells.selectExpr("*", f"stack({len(index_by_shift)}, {places}) AS (block_start, index)").where("index >= 0")
+
+
+def _seconds_into_block(time: str, timing: Timing) -> str:
+    return f"pmod(unix_seconds({time}), {BLOCK_STEPS * timing.step_seconds})"
 
 
 def _steps(blocks: DataFrame, timing: Timing, name: str) -> DataFrame:
     """One row per step of a block, with its index ``step`` and its time under ``name``."""
-    indexes = F.sequence(F.lit(timing.reach), F.lit(timing.reach + BLOCK_STEPS - 1))
-    time = clock.add_minutes("block_start", (F.col("step") - timing.reach) * timing.step_minutes)
-    return blocks.withColumn("step", F.explode(indexes)).withColumn(name, time).drop("block_start")
+    step = F.expr(f"explode(sequence({timing.reach}, {timing.reach + BLOCK_STEPS - 1}))")
+    time = F.expr(f"timestamp_seconds(unix_seconds(block_start) + (step - {timing.reach}) * {timing.step_seconds}L)")
+    return blocks.withColumn("step", step).withColumn(name, time).drop("block_start")
+
+
+def _active_steps(blocks: DataFrame, name: str) -> DataFrame:
+    return _steps(blocks, NEXT_MINUTE, name).where(f"coalesce({', '.join(_slots('step'))}) IS NOT NULL")
+
+
+def _slots(*indexes: str) -> list[str]:
+    return [f"strips[{pos}][{index}]" for index in indexes for pos in range(NEIGHBOURS)]
+
+
+def _filled(slot: str, default: str | float) -> str:
+    return f"coalesce(double({slot}), double({default}))"
 
 
-def _values(lag: int) -> list[Column]:
-    return [F.expr(f"strips[{pos}][step - {lag}]") for pos in range(NEIGHBOURS)]
+def _vector(layout: Layout) -> Column:
+    return _array(_filled(slot, DEFAULT_SPEED) for slot in _slots(*layout.indexes()))
 
 
-def _vector_columns(newest_lag: int, default: Column | float) -> dict[str, Column]:
-    slots = [value.cast("double") for age in reversed(range(HISTORY)) for value in _values(newest_lag + age)]
-    filler = F.lit(default).cast("double")
-    return {"observed": F.array(*slots), "features": F.array(*[F.coalesce(slot, filler) for slot in slots])}
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")

@@ -1,6 +1,7 @@
 """Answering forecast requests, and forecasting further than one minute."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from flowcast.functions.binding import with_computed
 from flowcast.functions.speed import cell_speed, class_midpoint, class_text, road_status
 from flowcast.operators.cells import last_write
 from flowcast.operators.features import TRAINING_LAYOUT, Layout, vectors_at
-from flowcast.operators.joins import greatest_as_of, salted_join
+from flowcast.operators.joins import fan_out, greatest_as_of, salted_join
 from flowcast.operators.relations import listings
 from flowcast.operators.scoring import score, usable_models
 from flowcast.settings import DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS
@@ -35,6 +36,12 @@ def question_vectors(
     return vectors_at(questions, blocks, layouts).join(targets, "target_id")
 
 
+def vectors_of_all(targets: DataFrame, blocks: DataFrame, time: datetime, layout: Layout = TRAINING_LAYOUT) -> DataFrame:
+    """Add to every target the ``minute`` that holds ``time``, and its ``features`` then."""
+    minute = clock.instant(time.replace(second=0, microsecond=0))
+    return vectors_at(targets.withColumn("minute", minute), blocks, {"features": layout})
+
+
 def answer_requests(
     requests: DataFrame, targets: DataFrame, blocks: DataFrame, layout: Layout = TRAINING_LAYOUT
 ) -> DataFrame:
@@ -44,7 +51,7 @@ def answer_requests(
     scored once however often it is asked. A request that can't be answered gets the status ``bad_time``,
     ``unknown_target`` or ``no_model``.
     """
-    scored = score(question_vectors(requests, targets, blocks, {"features": layout}))
+    scored = score(question_vectors(requests, targets, blocks, {"features": layout}), unrolled=False)
     answers = scored.select(*QUESTION, "model_path", "forecast_class", F.lit(True).alias("known"))
     status = (
         F.when(F.col("minute").isNull(), "bad_time")
@@ -97,18 +104,25 @@ def vectors_as_of(questions: DataFrame, targets: DataFrame, writes: DataFrame) -
         .groupBy("monitor_id", "cell_minute", "visible_from")
         .agg(*last_write())
     )
+    minute = clock.period_start("asked_at", clock.MINUTE)
     slots = (
         questions.join(listings(targets.select("target_id", "neighbours")), "target_id")
-        .withColumn("minute", clock.period_start("asked_at", clock.MINUTE))
-        .select("*", F.posexplode(F.array(*TRAINING_LAYOUT.minutes("minute"))).alias("age", "cell_minute"))
-        .withColumn("slot", F.col("age") * NEIGHBOURS + F.col("pos"))
+        .withColumn("lag", F.expr(f"explode(sequence(0, {HISTORY - 1}))"))
+        .withColumn("cell_minute", clock.add_minutes(minute, -F.col("lag")))
         .join(versions, ["monitor_id", "cell_minute"], "left")
-        .withColumn("speed", cell_speed())
+        .withColumns({"speed": cell_speed(), "visible_id": F.expr("IF(visible_from <= asked_at, write_id, NULL)")})
     )
-    visible = [F.expr(f"max_by(speed, IF(slot = {n} AND visible_from <= asked_at, write_id, NULL))") for n in range(FEATURES)]
-    return slots.groupBy("target_id", "asked_at").agg(
-        F.array(*[F.coalesce(speed, F.lit(DEFAULT_SPEED)) for speed in visible]).alias("features"),
-        F.size(F.array_compact(F.array(*visible))).alias("real_features"),
+    visible = [
+        f"max_by(speed, visible_id) FILTER (WHERE lag = {lag} AND pos = {pos})"
+        for lag in reversed(range(HISTORY))
+        for pos in range(NEIGHBOURS)
+    ]
+    observed = slots.groupBy("target_id", "asked_at").agg(F.expr(f"array({', '.join(visible)}) AS observed"))
+    return observed.selectExpr(
+        "target_id",
+        "asked_at",
+        f"transform(observed, speed -> coalesce(speed, double({DEFAULT_SPEED}))) AS features",
+        "size(array_compact(observed)) AS real_features",
     )
 
 
@@ -122,22 +136,23 @@ def roll_forward(start: DataFrame, targets: DataFrame, minutes: int) -> DataFram
     listeners = listings(targets.select(F.col("target_id").alias("listener"), "neighbours"))
     listeners = listeners.withColumnRenamed("monitor_id", "target_id")
     newest = [
-        F.coalesce(F.max(F.when(F.col("pos") == pos, F.col("speed"))), F.first("own", True)["features"][slot])
-        for pos, slot in enumerate(range(FEATURES - NEIGHBOURS, FEATURES))
+        f"coalesce(max(speed) FILTER (WHERE pos = {pos}), first(own, true).features[{FEATURES - NEIGHBOURS + pos}])"
+        for pos in range(NEIGHBOURS)
     ]
+    speed = class_midpoint(F.col("forecast_class")).alias("speed")
+    own = F.expr("IF(listener = target_id, struct(weights, features, classes), NULL) AS own")
+    shifted = f"slice(own.features, {NEIGHBOURS + 1}, {FEATURES - NEIGHBOURS}) || newest AS features"
     state = start.select("target_id", "weights", "features", F.array().cast("array<int>").alias("classes"))
     for step in range(1, minutes + 1):
-        state = score(state, unrolled=False).withColumn("classes", F.array_append("classes", F.col("forecast_class")))
+        state = score(state, unrolled=False).withColumn("classes", F.expr("array_append(classes, forecast_class)"))
         if step == minutes:
             break
-        own = F.when(F.col("listener") == F.col("target_id"), F.struct("weights", "features", "classes"))
-        shifted = F.concat(F.slice("own.features", NEIGHBOURS + 1, FEATURES - NEIGHBOURS), "newest")
         state = (
-            state.join(listeners, "target_id")
-            .select("listener", "pos", class_midpoint(F.col("forecast_class")).alias("speed"), own.alias("own"))
-            .groupBy(F.col("listener").alias("target_id"))
-            .agg(F.first("own", True).alias("own"), F.array(*newest).alias("newest"))
-            .select("target_id", "own.weights", shifted.alias("features"), "own.classes")
+            fan_out(state, listeners, "target_id", "listener")
+            .select("listener", "pos", speed, own)
+            .groupBy("listener")
+            .agg(F.expr("first(own, true) AS own"), F.expr(f"array({', '.join(newest)}) AS newest"))
+            .selectExpr("listener AS target_id", "own.weights", shifted, "own.classes")
         )
         if step % _STEPS_PER_PLAN == 0:
             state = materialize(state)

@@ -10,10 +10,17 @@ from flowcast.functions import clock
 SALT_LANES = 1024
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size of the rows' files puts them within the session's limit for a broadcast. Runs no job."""
+    execution = rows._jdf.queryExecution()
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return execution.optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup with one row per key, spreading each key's rows over many tasks.
+    """Join rows to a lookup that has no hot keys itself, spreading each key's rows over many tasks.
 
     Rows are dealt into lanes by a hash of ``spread_by``. A lookup row is repeated only for the lanes in
     which its key occurs, so rare keys cost nothing extra and hot keys need not be known in advance.
@@ -23,6 +30,11 @@ def salted_join(
     return salted.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def fan_out(rows: DataFrame, links: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Repeat each row for every link of its key. Links too many for Spark to broadcast are salted against hubs."""
+    return rows.join(links, on) if is_small(links) else salted_join(links, rows, [on], spread_by)
+
+
 def greatest_as_of(rows: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each row the greatest ``value`` among its key's events at or before its ``time``.
 

@@ -3,26 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.joins import fan_out, is_small
 from flowcast.settings import NEIGHBOURS
 
 
 def verdict() -> Column:
     """``usable`` for a list of five ids that names its target once, else what is wrong with it."""
-    own_entries = F.size(F.filter("neighbours", lambda monitor: monitor == F.col("target_id")))
-    return (
-        F.when(F.col("neighbours").isNull(), "no_list")
-        .when(F.size("neighbours") != NEIGHBOURS, "wrong_size")
-        .when(F.exists("neighbours", F.isnull), "null_neighbour")
-        .when(own_entries == 0, "self_missing")
-        .when(own_entries > 1, "self_repeated")
-        .otherwise("usable")
-    )
+    return F.expr(f"""
+        CASE WHEN neighbours IS NULL THEN 'no_list'
+             WHEN size(neighbours) != {NEIGHBOURS} THEN 'wrong_size'
+             WHEN exists(neighbours, id -> id IS NULL) THEN 'null_neighbour'
+             WHEN NOT array_contains(neighbours, target_id) THEN 'self_missing'
+             WHEN size(array_remove(neighbours, target_id)) < {NEIGHBOURS - 1} THEN 'self_repeated'
+             ELSE 'usable' END""")
 
 
 def self_position() -> Column:
     """The first position, from 0, of the target in its own list; null if it is not listed."""
-    place = F.array_position("neighbours", F.col("target_id"))
-    return F.when(place > 0, place - 1).cast("int")
+    return F.expr("int(nullif(array_position(neighbours, target_id), 0)) - 1")
 
 
 def usable_targets(relations: DataFrame) -> DataFrame:
@@ -32,4 +30,15 @@ def usable_targets(relations: DataFrame) -> DataFrame:
 
 def listings(targets: DataFrame) -> DataFrame:
     """One row per entry of a target's list, with its ``pos`` and ``monitor_id``."""
-    return targets.select("*", F.posexplode("neighbours").alias("pos", "monitor_id")).drop("neighbours")
+    return targets.selectExpr("*", "posexplode(neighbours) AS (pos, monitor_id)").drop("neighbours")
+
+
+def with_listers(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Repeat each monitor's rows for every list entry that names it, adding ``pos`` and the target's columns."""
+    return fan_out(rows, listings(targets), "monitor_id", "target_id")
+
+
+def of_listed_monitors(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows that the targets need, and maybe more: others are left out only if that takes no shuffle."""
+    listed = listings(targets)
+    return rows.join(listed, "monitor_id", "left_semi") if is_small(listed) else rows

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from flowcast.functions.binding import with_computed
 from flowcast.settings import CLASSES, FEATURES, WEIGHTS
 
+_FIRST_MARGIN = "IF(weights IS NULL, NULL, 0D)"
+
 
 def is_usable_model() -> Column:
     """Whether a saved model has the expected shape and only finite weights; never null."""
-    shaped = (F.col("num_features") == FEATURES) & (F.col("num_classes") == CLASSES) & (F.size("weights") == WEIGHTS)
-    finite = F.forall("weights", lambda weight: F.abs(weight) < float("inf"))
-    return F.coalesce(shaped & finite, F.lit(False))
+    return F.expr(f"""
+        (num_features = {FEATURES} AND num_classes = {CLASSES} AND size(weights) = {WEIGHTS}
+         AND forall(weights, weight -> abs(weight) < double('inf'))) IS TRUE""")
 
 
 def usable_models(saved_models: DataFrame) -> DataFrame:
@@ -38,10 +40,10 @@ def score(rows: DataFrame, unrolled: bool = True) -> DataFrame:
     highest margin wins, on ties the lowest class. Both results are null without weights.
 
     ``unrolled`` spells out every product. That is several times faster per row but takes Spark a second
-    or two to compile, so a plan that scores many times over should do without. The results are the same.
+    or two to compile, so it pays where a history is scored and not for single minutes. The results are the same.
     """
     with_margins = _with_unrolled_margins(rows) if unrolled else _with_looped_margins(rows)
-    winner = F.array_position("_margins", F.col("_best")).cast("int") - 1
+    winner = F.expr("int(array_position(_margins, _best)) - 1")
     odds = " + ".join(f"exp(_margins[{number}] - _best)" for number in range(CLASSES))
     scored = with_computed(with_margins, "forecast_class", winner)
     return scored.withColumn("probability", F.expr(f"1 / ({odds})")).drop("_margins", "_best")
@@ -52,22 +54,18 @@ def hits(forecast: str = "forecast_class") -> Column:
     return F.count_if(F.col(forecast) == F.col("label"))
 
 
+def _margin(first_weight: int | str) -> str:
+    return " + ".join(f"get(weights, {first_weight} + {slot}) * features[{slot}]" for slot in range(FEATURES))
+
+
 def _with_unrolled_margins(rows: DataFrame) -> DataFrame:
-    products = [
-        " + ".join(f"get(weights, {first + slot}) * features[{slot}]" for slot in range(FEATURES))
-        for first in range(0, WEIGHTS, FEATURES)
-    ]
-    margins = ", ".join(["IF(weights IS NULL, NULL, 0D)", *products])
+    margins = ", ".join([_FIRST_MARGIN, *map(_margin, range(0, WEIGHTS, FEATURES))])
     # Naming each margin twice makes it a shared subexpression with a generated method of its own. In one
     # method they are too large for the JIT compiler, and run ten times slower.
     return rows.withColumns({"_margins": F.expr(f"array({margins})"), "_best": F.expr(f"greatest({margins})")})
 
 
 def _with_looped_margins(rows: DataFrame) -> DataFrame:
-    def margin(first: Column) -> Column:
-        products = F.zip_with(F.slice("weights", first, FEATURES), "features", lambda weight, speed: weight * speed)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    firsts = F.sequence(F.lit(1), F.lit(WEIGHTS), F.lit(FEATURES))
-    margins = F.array_prepend(F.transform(firsts, margin), 0.0)
-    return rows.withColumn("_margins", margins).withColumn("_best", F.array_max("_margins"))
+    others = f"transform(sequence(0, {WEIGHTS - 1}, {FEATURES}), start -> {_margin('start')})"
+    with_margins = rows.withColumn("_margins", F.expr(f"array({_FIRST_MARGIN}) || {others}"))
+    return with_margins.withColumn("_best", F.array_max("_margins"))

@@ -10,7 +10,7 @@ from flowcast.functions.clock import Span
 from flowcast.functions.speed import is_congested, road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, arrival_cells, last_write, packed_key, sums, totals, unpack_writes
-from flowcast.operators.relations import listings
+from flowcast.operators.relations import with_listers
 from flowcast.settings import DEFAULT_SPEED
 from flowcast.sources.folders import grouped_for_writing, materialize, output_folder, write_table
 from flowcast.sources.stores import CELL_STORE
@@ -85,8 +85,9 @@ def cell_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_day_slice(spark: SparkSession, data_dir: str, day: date = date(2024, 5, 14)) -> DataFrame:
     """Fetch one day's cells for each position in each usable target's list. Only that day is read."""
     inputs = Inputs(spark, data_dir)
-    cells = inputs.cells(Span(datetime.combine(day, time.min), datetime.combine(day, time.max)))
-    return cells.join(listings(inputs.targets()), "monitor_id").select(
+    targets, midnight = inputs.targets(), datetime.combine(day, time.min)
+    cells = inputs.cells(Span(midnight, midnight).whole_days(), needed_by=targets)
+    return with_listers(cells, targets).select(
         "target_id", "pos", clock.clock_text("cell_minute").alias("cell_field"), "monitor_id", "speed_sum", "car_count"
     )
 

@@ -1,0 +1,74 @@
+"""Jobs that take over the cells and the models of an installation built on a key/value store and MLlib."""
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.linalg import VectorUDT
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flowcast.functions import clock, json_text
+from flowcast.sources.folders import output_folder, write_table
+from flowcast.sources.model_store import ModelStore
+from flowcast.sources.tables import CELL_WRITES, SAVED_MODELS
+
+# The folder of a saved model: models/<target>_<yyyyMMddHHmmss>.
+_MODEL_PATH = r"(?s)\Amodels/(.+)_([0-9]{12})([0-5][0-9])\z"
+
+
+def import_day_hashes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a dump of the key/value store into a ``cell_writes`` table, with one write per field.
+
+    The dump lies in ``day_hashes`` and has the form that ``export_day_hashes`` writes: JSON lines with a
+    ``cell_key``, each at most once, and a ``document``. Values are not judged here but when they are read.
+    """
+    hashes = spark.read.schema("cell_key string, document string").json(f"{data_dir}/day_hashes", mode="FAILFAST")
+    fields = json_text.members(json_text.document(F.col("document")))
+    unreadable = F.raise_error(F.concat_ws(" ", F.lit("no JSON object under the key"), "cell_key"))
+    entries = hashes.select(
+        "cell_key",
+        F.explode(F.coalesce(F.when(F.col("cell_key").isNotNull(), fields), unreadable)).alias("cell_field", "value"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
+    writes = entries.select(
+        F.monotonically_increasing_id().alias("write_id"),
+        "cell_key",
+        "cell_field",
+        json_text.as_text(F.col("value")).alias("cell_value"),
+        "written_at",
+    )
+    return write_table(writes, CELL_WRITES.path(output_folder(spark, output_dir)))
+
+
+def import_model_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn logistic regressions that MLlib saved under ``models/<target>_<yyyyMMddHHmmss>`` into tables.
+
+    All folders are read in one scan, and become a ``saved_models`` table and a ``model_registry`` in which
+    each target's newest model is the latest entry. Folders with other names are passed over. Returns
+    the saved models.
+    """
+    folder = output_folder(spark, output_dir)
+    weights = _model_files(spark.read.schema(StructType().add("weights", VectorUDT())), data_dir, "data", "parquet")
+    shapes = _model_files(spark.read.schema("numFeatures int, numClasses int"), data_dir, "metadata", "json")
+    target_id, minute, second = (F.regexp_extract("model_path", _MODEL_PATH, group) for group in (1, 2, 3))
+    found = (
+        weights.join(shapes, "model_path", "left")
+        .withColumn("minute", minute.try_cast("bigint"))
+        .select(
+            "model_path",
+            F.col("numFeatures").alias("num_features"),
+            F.col("numClasses").alias("num_classes"),
+            vector_to_array(F.col("weights")).alias("weights"),
+            clock.add_seconds(clock.minute_from_number("minute"), second.try_cast("int")).alias("saved_at"),
+        )
+    )
+    models = write_table(found.where(F.col("saved_at").isNotNull()), SAVED_MODELS.path(folder))
+    ModelStore(spark, folder).register(models.withColumns({"target_id": target_id, "published_at": F.col("saved_at")}))
+    return models
+
+
+def _model_files(reader: DataFrameReader, data_dir: str, part: str, file_format: str) -> DataFrame:
+    """The rows of one part of every model folder, with that folder as ``model_path``."""
+    # A plus sign in a file's address stands for itself, unlike in a URL's query.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    rows = reader.format(file_format).load(f"{data_dir}/models/*/{part}")
+    return rows.withColumn("model_path", F.regexp_extract(file, rf"(models/[^/]+)/{part}/[^/]+\z", 1))

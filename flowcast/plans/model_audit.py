@@ -83,6 +83,25 @@ def confusion_matrix(spark: SparkSession, data_dir: str, models_dir: str | None
     )
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Compare, per forecast class, how sure the current models are with how often they are right.
+
+    ``overconfidence`` is the mean probability less the share of hits. Models fitted without a penalty on a
+    short lookback tend to be too sure, and this tells whether their probabilities can be shown to anyone.
+    """
+    inputs = Inputs(spark, data_dir, models_dir=models_dir)
+    return (
+        score(inputs.examples(per_target=inputs.models()))
+        .groupBy("forecast_class")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg("probability").alias("mean_probability"),
+            (hits() / F.count("*")).alias("hit_share"),
+        )
+        .withColumn("overconfidence", F.col("mean_probability") - F.col("hit_share"))
+    )
+
+
 def promote_best_model(
     spark: SparkSession,
     data_dir: str,

@@ -19,7 +19,7 @@ _NUMBERED_ID = r"\A(?:[0-9]{4}|[1-9][0-9]{4,17})\z"
 def validate_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each target's list before training, and count the listed monitors that never reported."""
     relations = MONITOR_RELATIONS.read(spark, data_dir)
-    reporting = Inputs(spark, data_dir).writes().select("monitor_id").distinct()
+    reporting = Inputs(spark, data_dir).reported_minutes().select("monitor_id").distinct()
     silent = (
         listings(relations)
         .dropna()
@@ -42,7 +42,7 @@ def derive_relations(spark: SparkSession, data_dir: str, output_dir: str | None
     for the five targets that would list it, so a target is complete when it has five votes.
     """
     side = NEIGHBOURS // 2
-    known = Inputs(spark, data_dir).writes().select("monitor_id").distinct()
+    known = Inputs(spark, data_dir).reported_minutes().select("monitor_id").distinct()
     numbers = known.where(F.col("monitor_id").rlike(_NUMBERED_ID)).select(F.col("monitor_id").try_cast("bigint"))
     around = F.sequence(F.col("monitor_id") - side, F.col("monitor_id") + side)
     centre = F.col("centre")

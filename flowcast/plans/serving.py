@@ -11,13 +11,21 @@ from flowcast.functions.clock import Span
 from flowcast.functions.speed import is_congested_class, road_status
 from flowcast.inputs import Inputs
 from flowcast.operators import forecasts
-from flowcast.operators.features import LEGACY_SERVING_LAYOUT, TRAINING_LAYOUT, Layout, feature_columns, vectors_of
+from flowcast.operators.features import (
+    ANY_LAYOUT,
+    LEGACY_SERVING_LAYOUT,
+    TRAINING_LAYOUT,
+    Layout,
+    feature_columns,
+    vectors_of,
+)
 from flowcast.operators.forecasts import QUESTION
 from flowcast.operators.joins import salted_join
 from flowcast.operators.scoring import score
+from flowcast.settings import HISTORY
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.stores import FORECAST_STORE
-from flowcast.sources.tables import FORECAST_REQUESTS, FORECAST_WRITES
+from flowcast.sources.tables import FORECAST_WRITES
 
 
 def forecast_congestion(
@@ -39,12 +47,37 @@ def forecast_congestion(
     inputs = Inputs(spark, data_dir, cells_dir, models_dir)
     asked = Inputs(spark, requests_dir or data_dir)
     layout = TRAINING_LAYOUT if as_trained else LEGACY_SERVING_LAYOUT
-    blocks = inputs.blocks(_days_asked_about(asked))
+    blocks = inputs.blocks(layout.needs(asked.request_span()), ANY_LAYOUT)
     answers = materialize(forecasts.answer_requests(asked.requests(), inputs.served_targets(), blocks, layout))
     FORECAST_STORE.open(spark, output_folder(spark, output_dir)).upsert(forecasts.as_stored(answers))
     return answers.select("request_id", "request_time", "target_id", "forecast_class", "status")
 
 
+def forecast_all_targets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    request_time: datetime = datetime(2024, 5, 15, 19, 30),
+    cells_dir: str | None = None,
+    models_dir: str | None = None,
+    as_trained: bool = False,
+) -> DataFrame:
+    """Forecast the minute after one time for every usable target, and upsert the table ``forecasts``.
+
+    This is ``forecast_congestion`` without a table of requests, for a scheduler that asks about the present.
+    Only the minutes that the vectors hold are read.
+    """
+    inputs, request_time = Inputs(spark, data_dir, cells_dir, models_dir), clock.as_utc(request_time)
+    layout = TRAINING_LAYOUT if as_trained else LEGACY_SERVING_LAYOUT
+    blocks = inputs.blocks(layout.needs(Span(request_time, request_time)), ANY_LAYOUT)
+    scored = score(forecasts.vectors_of_all(inputs.served_targets(), blocks, request_time, layout), unrolled=False)
+    answers = materialize(scored.select("target_id", "minute", "model_path", "forecast_class"))
+    stored = forecasts.as_stored(answers.withColumn("request_time", F.lit(clock.time_text(request_time))))
+    FORECAST_STORE.open(spark, output_folder(spark, output_dir)).upsert(stored)
+    status = F.coalesce(road_status(F.col("forecast_class")), F.lit("no_model"))
+    return answers.drop("minute").withColumn("status", status)
+
+
 def merge_forecast_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the logged forecasts into the table ``forecasts`` and upsert fresh answers to the requests.
 
@@ -53,8 +86,8 @@ def merge_forecast_store(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Inputs(spark, data_dir)
     store = FORECAST_STORE.open(spark, output_folder(spark, output_dir))
     logged = forecasts.stored_forecasts(inputs.table(FORECAST_WRITES))
-    blocks = inputs.blocks(_days_asked_about(inputs))
-    fresh = forecasts.as_stored(materialize(forecasts.answer_requests(inputs.requests(), inputs.served_targets(), blocks)))
+    answers = forecasts.answer_requests(inputs.requests(), inputs.served_targets(), inputs.blocks(inputs.request_span()))
+    fresh = materialize(forecasts.as_stored(answers))
     store.insert(logged)
     store.upsert(fresh)
 
@@ -67,8 +100,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request's fifteen model inputs twice: in the ``training`` and in the legacy ``serving`` layout."""
     inputs = Inputs(spark, data_dir)
     layouts = {"training": TRAINING_LAYOUT, "serving": LEGACY_SERVING_LAYOUT}
-    requests = inputs.requests()
-    vectors = forecasts.question_vectors(requests, inputs.targets(), inputs.blocks(_days_asked_about(inputs)), layouts)
+    requests, blocks = inputs.requests(), _blocks_for_any_layout(inputs)
+    vectors = forecasts.question_vectors(requests, inputs.targets(), blocks, layouts)
     return (
         salted_join(requests, vectors, QUESTION, "request_id")
         .select("request_id", "target_id", _one_row_per_layout(layouts))
@@ -85,9 +118,9 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = {"trained": TRAINING_LAYOUT, "reversed": Layout(newest_first=True), "same_day": Layout(same_day=True)}
     asked = inputs.requests().groupBy(*QUESTION).count()
     served = inputs.targets().join(inputs.models(), "target_id")
-    vectors = forecasts.question_vectors(asked, served, inputs.blocks(_days_asked_about(inputs)), layouts)
+    vectors = forecasts.question_vectors(asked, served, _blocks_for_any_layout(inputs), layouts)
     scored = (
-        score(vectors.select(*QUESTION, "weights", _one_row_per_layout(layouts)))
+        score(vectors.select(*QUESTION, "weights", _one_row_per_layout(layouts)), unrolled=False)
         .groupBy(*QUESTION)
         .agg(*[F.max(F.when(F.col("layout") == name, F.col("forecast_class"))).alias(name) for name in layouts])
     )
@@ -116,11 +149,10 @@ def point_in_time_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, question = Inputs(spark, data_dir), ["target_id", "asked_at"]
     requests = inputs.requests()
     questions = requests.select(*question).dropna().distinct()
-    days = _days_asked_about(inputs)
-    vectors = forecasts.vectors_as_of(questions, inputs.targets(), inputs.writes(days and days.widened(before=2)))
+    span = inputs.request_span()
+    vectors = forecasts.vectors_as_of(questions, inputs.targets(), inputs.writes(span and span.widened(before=HISTORY)))
     models = forecasts.with_model_as_of(questions, "asked_at", inputs.registry(), inputs.saved_models())
-    answers = score(vectors.join(models, question)).select(*question, "model_path", "real_features", "forecast_class")
-    answered = salted_join(requests, answers, question, "request_id")
+    answered = salted_join(requests, score(vectors.join(models, question), unrolled=False), question, "request_id")
     return answered.select("request_id", "target_id", "model_path", "real_features", "forecast_class")
 
 
@@ -130,8 +162,7 @@ def recursive_forecast(
     """Forecast the whole network several minutes ahead, feeding each minute's forecasts back in as speeds."""
     inputs, start = Inputs(spark, data_dir), start.replace(second=0, microsecond=0)
     served = materialize(inputs.targets().join(inputs.models(), "target_id"))
-    questions = served.withColumn("minute", clock.instant(start))
-    first = forecasts.question_vectors(questions, served, inputs.blocks(Span(start, start)), {"features": TRAINING_LAYOUT})
+    first = forecasts.vectors_of_all(served, inputs.blocks(Span(start, start)), start)
     steps = forecasts.roll_forward(first, served, minutes).select("target_id", F.posexplode("classes"))
     return steps.select(
         "target_id",
@@ -142,10 +173,8 @@ def recursive_forecast(
 
 
 def _one_row_per_layout(layouts: Iterable[str]) -> Column:
-    return F.inline(F.array(*[F.struct(F.lit(name).alias("layout"), F.col(name).alias("features")) for name in layouts]))
+    return F.inline(F.array(*[F.expr(f"struct('{name}' AS layout, {name} AS features)") for name in layouts]))
 
 
-def _days_asked_about(inputs: Inputs) -> Span | None:
-    """The days from the first request to the last, so that the rest of the store need not be read."""
-    span = Span.of(inputs.table(FORECAST_REQUESTS), clock.parse_time("request_time"))
-    return span and span.whole_days()
+def _blocks_for_any_layout(inputs: Inputs) -> DataFrame:
+    return inputs.blocks(LEGACY_SERVING_LAYOUT.needs(inputs.request_span()), ANY_LAYOUT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
+from flowcast.functions.speed import cell_speed, road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, single_car_cells, totals
 from flowcast.operators.messages import decode_messages, encode_payload
@@ -82,6 +83,24 @@ def strict_batch_load(
     return report
 
 
+def recount_window_cells(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Recount the retained topic in one batch: totals, mean speed and status per monitor and window of arrival.
+
+    It stores nothing, and so shows what the ingest would give with another window length.
+    """
+    start = clock.period_start("logged_at", window_seconds).alias("window_start")
+    windows = single_car_cells(Inputs(spark, data_dir).readings()).groupBy("monitor_id", start).agg(*totals())
+    return windows.select(
+        "monitor_id",
+        "window_start",
+        clock.add_seconds("window_start", window_seconds).alias("window_end"),
+        "speed_sum",
+        "car_count",
+        cell_speed().alias("speed"),
+        road_status(speed_class(cell_speed())).alias("status"),
+    )
+
+
 def event_time_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build cells by the sender's clock, counting a record that was delivered twice once.
 

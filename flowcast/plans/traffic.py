@@ -9,6 +9,7 @@ from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, sums
 from flowcast.operators.components import connected_components
 from flowcast.operators.features import stretch_minutes, successive_values, target_blocks
+from flowcast.operators.joins import fan_out
 from flowcast.operators.runs import daily_runs, runs
 from flowcast.settings import NEIGHBOURS
 from flowcast.sources.folders import materialize
@@ -34,7 +35,7 @@ def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [(pos + side, pos + 1 - side) for pos in range(NEIGHBOURS - 1) for side in (0, 1)]
     pairs = F.array(*[F.struct(F.col("neighbours")[one], F.col("neighbours")[other]) for one, other in steps])
     adjacent = inputs.targets().select(F.inline(pairs).alias("monitor_id", "beside")).distinct()
-    sideways = spells.join(adjacent, "monitor_id").select("node", "beside", "first_at")
+    sideways = fan_out(spells, adjacent, "monitor_id", "beside").select("node", "beside", "first_at")
     overnight = spells.where(clock.is_period_start("first_at", clock.DAY)).select(
         "node", "monitor_id", clock.add_minutes("first_at", -1)
     )
@@ -66,7 +67,7 @@ def monitor_outages(spark: SparkSession, data_dir: str, min_missed_minutes: int
     """
     day = clock.period_start("cell_minute", clock.DAY).alias("day")
     minutes = F.sort_array(F.collect_set("cell_minute")).alias("minutes")
-    days = materialize(Inputs(spark, data_dir).writes().groupBy("monitor_id", day).agg(minutes))
+    days = materialize(Inputs(spark, data_dir).reported_minutes().groupBy("monitor_id", day).agg(minutes))
 
     resumes = F.lead(F.col("minutes")[0]).over(Window.partitionBy("monitor_id").orderBy("day"))
     between_days = days.select("monitor_id", F.element_at("minutes", -1), resumes)
@@ -121,7 +122,8 @@ def neighbourhood_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stretch of road around each target minute by minute, and name its slowest monitor."""
     inputs = Inputs(spark, data_dir)
     stretches = inputs.targets().withColumn("neighbours", F.array_distinct("neighbours"))
-    blocks = target_blocks(inputs.cells(), stretches, value=F.struct("speed", "speed_sum", "car_count"))
+    numbers = F.struct("speed", "speed_sum", "car_count")
+    blocks = target_blocks(inputs.cells(needed_by=stretches), stretches, value=numbers)
     cells = [F.col("values")[pos] for pos in range(NEIGHBOURS)]
     speed_sum, car_count = (sum(F.zeroifnull(cell[name]) for cell in cells) for name in ("speed_sum", "car_count"))
     slowest = F.array_position("values.speed", F.array_min("values.speed")).cast("int")

@@ -92,7 +92,7 @@ def tune_lookback_default(
     tried = blocks.select("*", F.inline(F.array(*settings)).alias("lookback_minutes", "default_speed"))
     age = clock.minutes_between("label_minute", clock.instant(labels.last))
     examples = (
-        examples_of(tried, default=F.col("default_speed"))
+        examples_of(tried, default="default_speed")
         .where(age <= F.col("lookback_minutes") - NEXT_MINUTE.reach)
         .withColumn("held_out", age < 0)
     )

@@ -26,7 +26,6 @@ from flowcast.settings import DEFAULT_SPEED, LOOKBACK_MINUTES, SPLIT_SEED, TEST_
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.keyed_table import TableSpec
 from flowcast.sources.labelled_points import labelled_point, write_labelled_points
-from flowcast.sources.tables import CELL_WRITES
 
 EXAMPLE_STORE = TableSpec(
     "current_examples",
@@ -131,12 +130,11 @@ def refresh_changed_examples(
     store = EXAMPLE_STORE.open(spark, output_folder(spark, output_dir))
     is_new = F.col("written_at") >= clock.instant(since)
     if not store.has_been_written():
-        old_cells = latest_cells(inputs.table(CELL_WRITES).where(~is_new))
+        old_cells = latest_cells(inputs.writes().where(~is_new))
         store.upsert(examples_of(target_blocks(old_cells, inputs.targets())))
 
     stale = materialize(blocks_touched_by(inputs.writes().where(is_new), inputs.targets()))
-    blocks = target_blocks(inputs.cells(block_span(stale)), inputs.targets())
-    rebuilt = examples_of(blocks.join(stale, stale.columns, "left_semi"))
+    rebuilt = examples_of(inputs.blocks(block_span(stale)).join(stale, stale.columns, "left_semi"))
     content = F.struct("label", "features")
     stored = store.in_hours_of(stale.withColumnRenamed("block_start", "label_minute"))
     changed = materialize(

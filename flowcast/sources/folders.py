@@ -43,6 +43,11 @@ def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small groups that are much work to all tasks; adaptive execution would merge them by their few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the work area, cutting their lineage in a way that outlives executors."""
     return write_table(rows, output_folder(rows.sparkSession))
@@ -60,7 +65,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -81,6 +86,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def written_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in a folder whose writing ran to its end."""
+    file_system, location = _locate(spark, f"{folder}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(location) or []]
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,8 @@ the cost of a change does not grow with the table's history. A table takes one w
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from flowcast.functions.clock import Span
 from flowcast.sources import folders
 
 _BOOKKEEPING = "_version bigint, _batch bigint, _deleted boolean, day string, hour int"
+_PARTITION = ["day", "hour"]
 _NO_BATCH = 0
 
 
@@ -47,42 +49,44 @@ class KeyedTable:
         self.values = [column.split()[0] for column in spec.values.split(", ")]
         self.columns = self.keys + self.values
 
-    def read(self, span: Span | None = None, without_batch: int | None = None) -> DataFrame:
-        """The current rows, or those within a span; ``without_batch`` hides one micro-batch's writes."""
-        log = self._log() if span is None else self._log(self._hours_in(span)).where(span.covers(self.spec.time))
-        return self._current(log, without_batch)
+    def exists(self) -> bool:
+        """Whether a write to the table has ever begun."""
+        return folders.exists(self.spark, self.path)
 
     def has_been_written(self) -> bool:
         """Whether a write to the table has ever run to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def read(self, span: Span | None = None, without_batch: int | None = None) -> DataFrame:
+        """The current rows, or those within a span; ``without_batch`` hides one micro-batch's writes."""
+        log = self._log() if span is None else self._log(self._hours_in(span)).where(span.covers(self.spec.time))
+        return self._current(log, without_batch)
+
     def versions(self) -> DataFrame:
         """Every row ever written."""
-        return self._log().select(*self.columns)
+        return self._log().selectExpr(*self.columns)
 
     def in_hours_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of all hours in which ``rows`` lie."""
         return self._current(self._log_near(rows, whole_hours=True))
 
-    def matching(self, rows: DataFrame, on: Sequence[str], without_batch: int | None = None) -> DataFrame:
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of ``rows`` in these columns, which must fix the time."""
-        wanted = rows.select(*on).distinct()
-        return self._current(self._log_near(rows), without_batch).join(wanted, list(on), "left_semi")
+        return self._current(self._log_near(rows)).join(rows, list(on), "left_semi")
 
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key is not in the table."""
-        self._write_unless(_unflagged(rows), ~F.col("stored._deleted"), _NO_BATCH)
+        self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows. Those that the table already holds are not written again."""
-        self._write_unless(_unflagged(rows), self._is_stored(), _NO_BATCH)
+        self._write_unless(self._flagged(rows), self._is_stored(), _NO_BATCH)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int = _NO_BATCH) -> None:
         """Upsert ``new`` and remove the rows of ``old`` whose key it lacks."""
-        changes = _unflagged(new)
-        if self._exists():
-            removed = old.join(new.select(*self.keys), self.keys, "left_anti").withColumn("_deleted", F.lit(True))
-            changes = changes.unionByName(removed)
+        changes = self._flagged(new)
+        if self.exists():
+            changes = changes.union(self._flagged(old.join(new.select(*self.keys), self.keys, "left_anti"), True))
         self._write_unless(changes, self._is_stored(), batch)
 
     def fold(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> None:
@@ -91,43 +95,63 @@ class KeyedTable:
         The merge starts from the table without that batch, so a batch that is run again, even after
         writing some of its rows, is not counted twice.
         """
-        partials = partials.select(*self.columns)
-        if not self._exists():
-            self._append(_unflagged(partials), F.lit(None), batch)
+        with self._merged(partials, aggregates, batch) as merged:
+            self._append(merged, batch)
+
+    @contextmanager
+    def folded(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> Iterator[DataFrame]:
+        """Lend the block the rows of a :meth:`fold`, and write them when it ends.
+
+        Beside each value stands ``old_<value>``, which is null for a new key. From the differences, a table
+        that sums this one up can be kept current without reading this one again.
+        """
+        with self._merged(partials, aggregates, batch) as merged, folders.cached(merged):
+            yield merged
+            self._append(merged, batch)
+
+    @contextmanager
+    def _merged(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> Iterator[DataFrame]:
+        partials = partials.selectExpr(*self.columns)
+        if not self.exists():
+            nulls = [f"IF(false, {name}, NULL) AS old_{name}" for name in self.values]
+            yield partials.selectExpr("*", *nulls, "false AS _deleted", "bigint(NULL) AS _version")
             return
         with folders.cached(partials):
             stored = self._latest(self._log_near(partials), batch).join(partials, self.keys, "left_semi")
-            both = stored.unionByName(partials, allowMissingColumns=True)
-            merged = both.groupBy(*self.keys).agg(*aggregates, F.max("_version").alias("_version"))
-            self._append(_unflagged(merged), F.col("_version"), batch)
-
-    def _is_stored(self) -> Column:
-        compared = [*self.values, "_deleted"]
-        return F.struct(*[f"stored.{name}" for name in compared]) == F.struct(*compared)
-
-    def _write_unless(self, changes: DataFrame, needless: Column, batch: int) -> None:
-        changes = changes.select(*self.columns, "_deleted")
-        if not self._exists():
-            self._append(changes, F.lit(None), batch)
+            old = [F.expr(f"max({name}) FILTER (WHERE _version IS NOT NULL) AS old_{name}") for name in self.values]
+            yield (
+                stored.unionByName(partials, allowMissingColumns=True)
+                .groupBy(*self.keys)
+                .agg(*aggregates, *old, F.expr("false AS _deleted"), F.expr("max(_version) AS _version"))
+            )
+
+    def _flagged(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{deleted} AS _deleted")
+
+    def _is_stored(self) -> str:
+        return " AND ".join(f"stored.{name} <=> {name}" for name in [*self.values, "_deleted"])
+
+    def _write_unless(self, changes: DataFrame, needless: str, batch: int) -> None:
+        if not self.exists():
+            self._append(changes.selectExpr("*", "bigint(NULL) AS _version"), batch)
             return
         with folders.cached(changes):
-            packed = F.struct(*self.values, "_deleted", "_version").alias("stored")
-            stored = self._latest(self._log_near(changes)).select(*self.keys, packed)
-            needed = changes.join(stored, self.keys, "left").where(F.col("stored").isNull() | ~needless)
-            self._append(needed, F.col("stored._version"), batch)
-
-    def _append(self, rows: DataFrame, stored_version: Column, batch: int) -> None:
-        version = F.coalesce(stored_version.cast("bigint") + 1, F.lit(0)).alias("_version")
-        stamp = F.lit(batch).cast("bigint").alias("_batch")
-        filed = rows.select(*self.columns, version, stamp, "_deleted", *self._partition())
-        folders.grouped_for_writing(filed, ["day", "hour"]).write.partitionBy("day", "hour").parquet(self.path, "append")
-
-    def _partition(self) -> list[Column]:
-        time = F.coalesce(F.col(self.spec.time), clock.instant(clock.EPOCH))
-        return [clock.utc_date(time).cast("string").alias("day"), clock.hour_of_day(time).alias("hour")]
-
-    def _exists(self) -> bool:
-        return folders.exists(self.spark, self.path)
+            packed = F.struct(*self.values, "_deleted").alias("stored")
+            stored = self._latest(self._log_near(changes)).select(*self.keys, "_version", packed)
+            self._append(changes.join(stored, self.keys, "left").where(f"_version IS NULL OR NOT ({needless})"), batch)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        """Write rows that carry the ``_version`` that they replace."""
+        stamps = "coalesce(_version + 1, 0) AS _version", f"bigint({batch}) AS _batch"
+        filed = self._filed(rows.selectExpr(*self.columns, *stamps, "_deleted"))
+        folders.grouped_for_writing(filed, _PARTITION).write.partitionBy(*_PARTITION).parquet(self.path, "append")
+
+    def _filing_time(self) -> Column:
+        return F.expr(f"coalesce({self.spec.time}, timestamp_seconds(0))")
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        time = self._filing_time()
+        return rows.withColumns({"day": clock.utc_date(time).cast("string"), "hour": clock.hour_of_day(time)})
 
     def _log(self, hours: Iterable[tuple[str, int]] | None = None) -> DataFrame:
         schema = f"{self.spec.keys}, {self.spec.values}, {_BOOKKEEPING}"
@@ -143,25 +167,22 @@ class KeyedTable:
         return [(day, hour) for day in days for hour in range(24) if first <= (day, hour) <= last]
 
     def _log_near(self, rows: DataFrame, whole_hours: bool = False) -> DataFrame:
-        if not self._exists():
+        """The part of the log that can hold the rows' keys. One row per hour that they touch is collected."""
+        if not self.exists():
             return self._log([])
-        time = F.col(self.spec.time)
-        ends = F.min(F.unix_micros(time)).alias("first"), F.max(F.unix_micros(time)).alias("last")
-        touched = rows.groupBy(*self._partition()).agg(*ends).collect()
+        micros = F.unix_micros(self._filing_time())
+        hours = self._filed(rows).groupBy(*_PARTITION)
+        touched = hours.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
         log = self._log((hour.day, hour.hour) for hour in touched)
-        if whole_hours or not touched or any(hour.day == clock.EPOCH.date().isoformat() for hour in touched):
+        if whole_hours or not touched or any(hour.first == 0 for hour in touched):
             return log
         first, last = min(hour.first for hour in touched), max(hour.last for hour in touched)
-        return log.where(time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        return log.where(f"{self.spec.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
 
     def _latest(self, log: DataFrame, without_batch: int | None = None) -> DataFrame:
         visible = log if without_batch is None else log.where(F.col("_batch") != without_batch)
-        newest = [F.max_by(name, "_version").alias(name) for name in [*self.values, "_deleted"]]
-        return visible.groupBy(*self.keys).agg(*newest, F.max("_version").alias("_version"))
+        newest = [F.expr(f"max_by({name}, _version) AS {name}") for name in [*self.values, "_deleted"]]
+        return visible.groupBy(*self.keys).agg(*newest, F.expr("max(_version) AS _version"))
 
     def _current(self, log: DataFrame, without_batch: int | None = None) -> DataFrame:
-        return self._latest(log, without_batch).where(~F.col("_deleted")).select(*self.columns)
-
-
-def _unflagged(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_deleted", F.lit(False))
+        return self._latest(log, without_batch).where("NOT _deleted").selectExpr(*self.columns)

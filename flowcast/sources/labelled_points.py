@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.sources.folders import grouped_for_writing
+from flowcast.sources.folders import spread_evenly
 
 
 def labelled_point() -> Column:
@@ -15,7 +15,7 @@ def labelled_point() -> Column:
 def write_labelled_points(lines: DataFrame, path: str) -> None:
     """Write rows of ``target_id`` and ``line``. Ids are URL-encoded to be safe as folder names."""
     filed = lines.select(F.url_encode("target_id").alias("target"), "line")
-    grouped_for_writing(filed, ["target"]).write.partitionBy("target").text(path)
+    spread_evenly(filed, "target").write.partitionBy("target").text(path)
 
 
 def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import clock
 from flowcast.functions.speed import cell_speed, parse_class, speed_class
-from flowcast.operators.cells import CELL_KEYS, last_write, totals, well_formed_writes
+from flowcast.operators.cells import CELL_KEYS, last_write, sums, well_formed_writes
 from flowcast.operators.forecasts import with_request_minute
 from flowcast.sources.folders import cached, output_folder
 from flowcast.sources.keyed_table import TableSpec
@@ -14,7 +14,10 @@ from flowcast.sources.tables import CELL_WRITES, FORECAST_WRITES
 from flowcast.streaming.feed import REPLAY, Batch, Feed
 
 CURRENT_CELLS = TableSpec(
-    "current_cells", CELL_STORE.keys, f"{CELL_STORE.values}, write_id bigint, first_write_id bigint", time="cell_minute"
+    "current_cells",
+    keys=CELL_STORE.keys,
+    values=f"{CELL_STORE.values}, write_id bigint, first_write_id bigint",
+    time="cell_minute",
 )
 HOURLY_TOTALS = TableSpec(
     "hourly_totals",
@@ -22,30 +25,36 @@ HOURLY_TOTALS = TableSpec(
     values="cells bigint, speed_sum bigint, car_count bigint, rewritten_cells bigint",
     time="hour_start",
 )
-# Forecasts are filed under the cell that will show whether they came true.
-CURRENT_FORECASTS = TableSpec(
-    "current_forecasts", f"{CELL_STORE.keys}, request_time string", "forecast_class int, write_id bigint", time="cell_minute"
+# A forecast is filed under the cell that will show whether it came true.
+OUTCOMES = TableSpec(
+    "outcomes",
+    keys=f"{CELL_STORE.keys}, request_time string",
+    values="forecast_class int, forecast_write_id bigint, actual_class int, actual_write_id bigint",
+    time="cell_minute",
 )
-OUTCOMES = TableSpec("outcomes", CURRENT_FORECASTS.keys, "forecast_class int, actual_class int", time="cell_minute")
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY) -> DataFrame:
+def stream_hourly_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY
+) -> DataFrame:
     """Keep ``current_cells`` and ``hourly_totals`` current from the stream of cell writes.
 
-    The hours of monitors that a batch writes to are added up again from their current cells, which takes a
-    rewritten cell's old value back.
+    An hour gains the difference between each written cell's new and old value, which takes a rewritten
+    cell's old value back without reading the hour's other cells.
     """
     folder = output_folder(spark, output_dir)
     cells, hours = CURRENT_CELLS.open(spark, folder), HOURLY_TOTALS.open(spark, folder)
     hour_start = clock.period_start("cell_minute", clock.HOUR).alias("hour_start")
-    rewritten = F.count_if(F.col("write_id") > F.col("first_write_id")).alias("rewritten_cells")
+    gains = [
+        F.expr("count_if(old_write_id IS NULL) AS cells"),
+        F.expr("sum(speed_sum - zeroifnull(old_speed_sum)) AS speed_sum"),
+        F.expr("sum(car_count - zeroifnull(old_car_count)) AS car_count"),
+        F.expr("count_if(write_id > first_write_id) - count_if(old_write_id > old_first_write_id) AS rewritten_cells"),
+    ]
 
     def add(writes: DataFrame, batch: Batch) -> None:
-        with cached(_last_cell_writes(writes)) as written:
-            cells.fold(written, _cell_history(), batch.stamp)
-            touched = written.select("monitor_id", hour_start).distinct()
-            affected = cells.in_hours_of(written).select("*", hour_start).join(touched, hours.keys, "left_semi")
-            hours.upsert(affected.groupBy(*hours.keys).agg(F.count("*").alias("cells"), *totals(), rewritten))
+        with cells.folded(_last_cell_writes(writes), _cell_history(), batch.stamp) as written:
+            hours.fold(written.groupBy("monitor_id", hour_start).agg(*gains), sums(*hours.values), batch.stamp)
 
     feed.for_each_batch(feed.table(spark, data_dir, CELL_WRITES), folder, add)
     return hours.read()
@@ -56,42 +65,31 @@ def stream_forecast_outcomes(
 ) -> DataFrame:
     """Match the stream of stored forecasts with the stream of cells that shows whether they came true.
 
-    Either side may be rewritten at any time, which a stream-stream join could not take back. So both are
-    kept as tables, and each batch redoes the matches in ``outcomes`` of the cells that it concerns.
+    Either side may be rewritten at any time, which a stream-stream join could not take back. So the table
+    ``outcomes`` keeps for every forecast the last write of either side, and it is a match while both have a
+    class. New forecasts look for their cell in ``current_cells``, and new cells for the forecasts that wait.
     """
     folder = output_folder(spark, output_dir)
-    cells, forecasts, outcomes = (spec.open(spark, folder) for spec in (CURRENT_CELLS, CURRENT_FORECASTS, OUTCOMES))
-    last_forecast = [F.max_by("forecast_class", "write_id").alias("forecast_class"), F.max("write_id").alias("write_id")]
-    as_forecast = {
-        "monitor_id": F.col("target_id"),
-        "cell_minute": clock.add_minutes("minute", 1),
-        "forecast_class": parse_class(F.col("class_text")),
-    }
+    cells, outcomes = CURRENT_CELLS.open(spark, folder), OUTCOMES.open(spark, folder)
+    last_of_both = [*_last_class("forecast"), *_last_class("actual")]
+    actual = speed_class(cell_speed()).alias("actual_class"), F.col("write_id").alias("actual_write_id")
 
     def add(writes: DataFrame, batch: Batch) -> None:
-        timed = with_request_minute(writes.where("is_forecast")).where(F.col("minute").isNotNull())
         with (
-            cached(timed.withColumns(as_forecast).groupBy(*forecasts.keys).agg(*last_forecast)) as new_forecasts,
-            cached(_last_cell_writes(writes.where(~F.col("is_forecast")))) as new_cells,
+            cached(_last_forecast_writes(writes.where("is_forecast"))) as new_forecasts,
+            cached(_last_cell_writes(writes.where("NOT is_forecast"))) as new_cells,
         ):
-            forecasts.fold(new_forecasts, last_forecast, batch.stamp)
+            waiting = outcomes.matching(new_cells, CELL_KEYS).select(*new_forecasts.columns)
+            measured = new_cells.unionByName(cells.matching(new_forecasts, CELL_KEYS)).select(*CELL_KEYS, *actual)
+            met = new_forecasts.union(waiting).join(measured, CELL_KEYS, "left")
+            outcomes.fold(met.groupBy(*outcomes.keys).agg(*last_of_both), last_of_both, batch.stamp)
             cells.fold(new_cells, _cell_history(), batch.stamp)
-            concerned = new_forecasts.select(*CELL_KEYS).union(new_cells.select(*CELL_KEYS))
-            with cached(forecasts.matching(concerned, CELL_KEYS)) as candidates:
-                matches = candidates.dropna().join(cells.matching(candidates, CELL_KEYS), CELL_KEYS)
-                judged = matches.withColumn("actual_class", speed_class(cell_speed())).select(*outcomes.columns)
-                outcomes.replace(outcomes.matching(candidates, outcomes.keys), judged)
 
     forecast_log = feed.table(spark, data_dir, FORECAST_WRITES).withColumn("is_forecast", F.lit(True))
     cell_log = feed.table(spark, data_dir, CELL_WRITES).withColumn("is_forecast", F.lit(False))
     feed.for_each_batch(forecast_log.unionByName(cell_log, allowMissingColumns=True), folder, add)
-    return outcomes.read().select(
-        "request_time",
-        F.col("monitor_id").alias("target_id"),
-        "forecast_class",
-        "actual_class",
-        (F.col("forecast_class") == F.col("actual_class")).alias("hit"),
-    )
+    matches = outcomes.read().dropna().withColumn("hit", F.col("forecast_class") == F.col("actual_class"))
+    return matches.selectExpr("request_time", "monitor_id AS target_id", "forecast_class", "actual_class", "hit")
 
 
 def _cell_history() -> list[Column]:
@@ -101,3 +99,19 @@ def _cell_history() -> list[Column]:
 def _last_cell_writes(writes: DataFrame) -> DataFrame:
     unpacked = well_formed_writes(writes).withColumn("first_write_id", F.col("write_id"))
     return unpacked.groupBy(*CELL_KEYS).agg(*_cell_history())
+
+
+def _last_class(side: str) -> list[Column]:
+    value, order = f"{side}_class", f"{side}_write_id"
+    return [F.max_by(value, order).alias(value), F.max(order).alias(order)]
+
+
+def _last_forecast_writes(writes: DataFrame) -> DataFrame:
+    filed = {
+        "monitor_id": F.col("target_id"),
+        "cell_minute": clock.add_minutes("minute", 1),
+        "forecast_class": parse_class(F.col("class_text")),
+        "forecast_write_id": F.col("write_id"),
+    }
+    timed = with_request_minute(writes).where(F.col("minute").isNotNull())
+    return timed.withColumns(filed).groupBy(*CELL_KEYS, "request_time").agg(*_last_class("forecast"))

@@ -10,7 +10,7 @@ from flowcast.functions.clock import Span
 from flowcast.functions.speed import road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators import forecasts
-from flowcast.operators.features import TRAINING_LAYOUT, lookback_labels, vectors_of
+from flowcast.operators.features import lookback_labels, vectors_of
 from flowcast.operators.scoring import registered_models, score
 from flowcast.operators.training_runs import run_training, runs_learning_from
 from flowcast.settings import HISTORY, LOOKBACK_MINUTES
@@ -155,11 +155,10 @@ def messages_to_forecasts(
     run_training(examples, now, store, lookback_minutes, min_accuracy)
 
     targets = inputs.targets().join(registered_models(store.registry(), store.models()), "target_id", "left")
-    request_time = F.lit(f"{labels.last:%Y-%m-%d %H:%M:%S}")
-    questions = inputs.targets().withColumn("minute", clock.instant(labels.last))
-    vectors = forecasts.question_vectors(questions, targets, inputs.blocks(now), {"features": TRAINING_LAYOUT})
-    answers = materialize(score(vectors).select("target_id", "minute", "weights", "forecast_class"))
-    FORECAST_STORE.open(spark, folder).upsert(forecasts.as_stored(answers.withColumn("request_time", request_time)))
+    scored = score(forecasts.vectors_of_all(targets, inputs.blocks(now), labels.last), unrolled=False)
+    answers = materialize(scored.select("target_id", "minute", "weights", "forecast_class"))
+    stored = forecasts.as_stored(answers.withColumn("request_time", F.lit(clock.time_text(labels.last))))
+    FORECAST_STORE.open(spark, folder).upsert(stored)
 
     is_label = labels.covers("cell_minute")
     observed = (

@@ -17,7 +17,7 @@ from flowcast.functions import clock
 from flowcast.operators.cells import CELL_KEYS, pack_cells, single_car_cells, sliding_totals, sums, totals
 from flowcast.operators.messages import decode_messages, valid_readings
 from flowcast.sources.folders import cached, output_folder
-from flowcast.sources.keyed_table import TableSpec
+from flowcast.sources.keyed_table import KeyedTable, TableSpec
 from flowcast.sources.stores import CELL_STORE
 from flowcast.sources.tables import Table
 from flowcast.streaming.feed import REPLAY, Batch, Feed, wait_for
@@ -58,7 +58,7 @@ def ingested(messages: DataFrame, batch: Batch, folder: str) -> Iterator[DataFra
     tallies = single_car_cells(decode_messages(messages)).groupBy(*CELL_KEYS, _set_aside()).agg(*totals())
     with cached(tallies):
         partials = tallies.where(F.col("set_aside").isNull())
-        QUARANTINE.open(spark, folder).fold(_set_aside_rows(tallies), sums("copies"), batch.stamp)
+        _keep_set_aside(tallies, QUARANTINE.open(spark, folder), batch)
         CELL_STORE.open(spark, folder).fold(partials, totals(), batch.stamp)
         yield partials.select(*CELL_KEYS)
 
@@ -136,7 +136,7 @@ def stream_late_messages(
                     _sum_where(late, "car_count").alias("late_count"),
                 )
             )
-            untimely.fold(_set_aside_rows(tallies), sums("copies"), batch.stamp)
+            _keep_set_aside(tallies, untimely, batch)
             cells.fold(partials, sums(*cells.values), batch.stamp)
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
@@ -158,23 +158,19 @@ def stream_deduplicated_cells(
         "seen_at": F.coalesce("sent_at", "logged_at"),
         "record": F.when(F.col("sent_at").isNull(), F.concat_ws("/", "partition_no", "offset_no")).otherwise(""),
     }
+    new = F.col("old_copies").isNull()
+    gains = [
+        _sum_where(new, "speed_sum").alias("speed_sum"),
+        F.count_if(new).alias("car_count"),
+        F.expr("sum(copies - coalesce(old_copies, 1)) AS duplicates"),
+    ]
 
     def add(messages: DataFrame, batch: Batch) -> None:
         readings = valid_readings(messages).withColumns(identity)
-        with cached(readings.groupBy(*vehicles.keys).agg(F.count("*").alias("copies"))) as sighted:
-            known = vehicles.matching(sighted, vehicles.keys, batch.stamp).withColumnRenamed("copies", "before")
-            new = F.col("before").isNull()
-            partials = (
-                single_car_cells(sighted.join(known, vehicles.keys, "left"), "seen_at")
-                .groupBy(*CELL_KEYS)
-                .agg(
-                    _sum_where(new, "speed_sum").alias("speed_sum"),
-                    F.count_if(new).alias("car_count"),
-                    (F.sum("copies") - F.count_if(new)).alias("duplicates"),
-                )
-            )
+        sightings = readings.groupBy(*vehicles.keys).agg(F.count("*").alias("copies"))
+        with vehicles.folded(sightings, sums("copies"), batch.stamp) as seen:
+            partials = single_car_cells(seen, "seen_at").groupBy(*CELL_KEYS).agg(*gains)
             cells.fold(partials, sums(*cells.values), batch.stamp)
-            vehicles.fold(sighted, sums("copies"), batch.stamp)
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
     return cells.read()
@@ -190,5 +186,8 @@ def _set_aside() -> Column:
     return F.when(F.col("reason").isNotNull(), record).alias("set_aside")
 
 
-def _set_aside_rows(tallies: DataFrame) -> DataFrame:
-    return tallies.where(F.col("set_aside").isNotNull()).select("set_aside.*", F.col("car_count").alias("copies"))
+def _keep_set_aside(tallies: DataFrame, table: KeyedTable, batch: Batch) -> None:
+    """Store each message that was set aside once, with the number of its ``copies`` so far."""
+    records = tallies.where(F.col("set_aside").isNotNull()).select("set_aside.*", F.col("car_count").alias("copies"))
+    alike = [F.first(name).alias(name) for name in table.values if name != "copies"]
+    table.fold(records, [*alike, *sums("copies")], batch.stamp)

@@ -18,10 +18,7 @@ from flowcast.streaming.feed import REPLAY, Batch, Feed
 from flowcast.streaming.ingest import ingested
 
 SENDER_MINUTES = TableSpec(
-    "sender_minutes",
-    keys="arrival_minute timestamp, valid boolean, monitor_id string",
-    values="messages bigint, no_clock bigint, max_delay_micros bigint",
-    time="arrival_minute",
+    "sender_minutes", keys="arrival_minute timestamp, monitor_id string", values="messages bigint", time="arrival_minute"
 )
 HEALTH = TableSpec(
     "health",
@@ -37,36 +34,42 @@ SESSIONS = TableSpec(
     time="last_at",
 )
 
-_STANDING_SCHEMA = "monitor_id string, cell_minute timestamp, status string"
-_STANDING_LAG = timedelta(minutes=15)
-_STANDING_NAME = "%Y%m%d%H%M"
+_SNAPSHOT_SCHEMA = "monitor_id string, cell_minute timestamp, status string"
+_SNAPSHOT_LAG = timedelta(minutes=15)
+_SNAPSHOT_INTERVAL = timedelta(hours=1)
+_SNAPSHOT_TIME = "%Y%m%d%H%M"
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY) -> DataFrame:
+def stream_ingest_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY
+) -> DataFrame:
     """Keep the table ``health`` current: per arrival minute the volume, invalid messages, monitors and delay.
 
-    The count of monitors is exact, because the figures are first kept per monitor.
+    The count of monitors is exact, because ``sender_minutes`` remembers which ones a minute has seen.
     """
     folder = folders.output_folder(spark, output_dir)
     senders, health = SENDER_MINUTES.open(spark, folder), HEALTH.open(spark, folder)
-    valid = F.col("reason").isNull()
-    per_message = {
+    sender = {
         "arrival_minute": clock.period_end("logged_at", clock.MINUTE),
-        "valid": valid,
-        "monitor_id": F.when(valid, F.col("monitor_id")).otherwise(""),
-        "messages": F.lit(1),
-        "no_clock": F.col("sent_at").isNull().cast("int"),
-        "max_delay_micros": clock.micros_between("sent_at", "logged_at"),
+        "monitor_id": F.when(F.col("reason").isNull(), F.col("monitor_id")),
     }
-    figures = [*sums("messages", "no_clock"), F.max("max_delay_micros").alias("max_delay_micros")]
-    invalid = F.sum(F.when(F.col("valid"), 0).otherwise(F.col("messages"))).alias("invalid")
+    counted = [
+        F.count("*").alias("messages"),
+        F.count("reason").alias("invalid"),
+        F.count_if(F.col("sent_at").isNull()).alias("no_clock"),
+        F.max(clock.micros_between("sent_at", "logged_at")).alias("max_delay_micros"),
+    ]
+    merged = [*sums("messages", "invalid", "monitors", "no_clock"), F.max("max_delay_micros").alias("max_delay_micros")]
 
     def add(messages: DataFrame, batch: Batch) -> None:
-        partials = decode_messages(messages).withColumns(per_message).groupBy(*senders.keys).agg(*figures)
-        with folders.cached(partials):
-            senders.fold(partials, figures, batch.stamp)
-            minutes = senders.matching(partials, health.keys).groupBy(*health.keys)
-            health.upsert(minutes.agg(*figures, invalid, F.count_if("valid").alias("monitors")))
+        tallies = decode_messages(messages).withColumns(sender).groupBy(*senders.keys).agg(*counted)
+        with (
+            folders.cached(tallies),
+            senders.folded(tallies.where("monitor_id IS NOT NULL"), sums("messages"), batch.stamp) as seen,
+        ):
+            newcomers = seen.where("old_messages IS NULL").selectExpr("arrival_minute", "1 AS monitors")
+            gains = tallies.withColumn("monitors", F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
+            health.fold(gains.groupBy(*health.keys).agg(*merged), merged, batch.stamp)
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
     return health.read()
@@ -162,21 +165,23 @@ def status_changes(cells: DataFrame, standing: DataFrame) -> DataFrame:
 def _standing_alerts(alerts: KeyedTable, before: datetime, folder: str, batch_number: int) -> DataFrame:
     """Each monitor's last alert before a time.
 
-    That alert can be of any age. So that no batch has to search the whole table, each leaves the next one
-    a snapshot of the last alerts as of a little earlier. A batch that reaches back further does without.
+    That alert can be of any age. So that no batch has to search the whole table, the last alerts as of a
+    little earlier are kept as a snapshot that is renewed hourly. A batch that reaches back behind the
+    snapshot does without it, and leaves an earlier one in its place.
     """
-    spark, previous = alerts.spark, f"{folder}/{batch_number - 1}"
-    usable = [name for name in folders.matching(spark, previous, "*") if name <= f"{before:{_STANDING_NAME}}"]
-    earlier, as_of = Span.before(before), before - _STANDING_LAG
-    if usable:
-        taken_at = clock.as_utc(datetime.strptime(usable[0], _STANDING_NAME))
-        snapshot = spark.read.schema(_STANDING_SCHEMA).parquet(f"{previous}/{usable[0]}")
-        known = snapshot.unionByName(alerts.read(Span(taken_at, earlier.last)), allowMissingColumns=True)
-        as_of = max(as_of, taken_at)
+    spark, earlier, as_of = alerts.spark, Span.before(before), before - _SNAPSHOT_LAG
+    finished = [name for name in folders.written_tables(spark, folder) if int(name.partition("-")[0]) < batch_number]
+    newest = max(finished, default=None)
+    taken_at = newest and clock.as_utc(datetime.strptime(newest.partition("-")[2], _SNAPSHOT_TIME))
+    if newest is None or taken_at > before:
+        known, due = alerts.read(earlier), True
     else:
-        known = alerts.read(earlier)
-    settled = _last_per_monitor(known.where(F.col("cell_minute") < clock.instant(as_of)))
-    settled.write.parquet(f"{folder}/{batch_number}/{as_of:{_STANDING_NAME}}", "append")
+        snapshot = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{folder}/{newest}")
+        known = snapshot.unionByName(alerts.read(Span(taken_at, earlier.last)), allowMissingColumns=True)
+        due = as_of - taken_at >= _SNAPSHOT_INTERVAL
+    if due:
+        settled = _last_per_monitor(known.where(F.col("cell_minute") < clock.instant(as_of)))
+        settled.write.parquet(f"{folder}/{batch_number:012d}-{as_of:{_SNAPSHOT_TIME}}", "append")
     return _last_per_monitor(known)
 
 
