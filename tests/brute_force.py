@@ -1,6 +1,7 @@
 """Cells, examples and scores worked out without Spark, to check the jobs that SQL can't state."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from functools import cache
 
 import numpy as np
@@ -28,24 +29,32 @@ def between(examples: list[dict], first, last) -> list[dict]:
     return [example for example in examples if first <= example["label_minute"] <= last]
 
 
-def margins(weights: list[float], features: list[float]) -> list[float]:
-    """The eleven class margins of one vector."""
-    return [0.0] + [sum(weights[15 * c + j] * features[j] for j in range(15)) for c in range(10)]
+def examples_by_target(data_dir: str, first=datetime.min, last=datetime.max) -> dict[str, list[dict]]:
+    """Every usable target with its examples in a range of label minutes, possibly none."""
+    examples = grouped(between(view("examples", data_dir), first, last), "target_id")
+    return {target["target_id"]: examples[target["target_id"]] for target in view("usable_targets", data_dir)}
+
+
+def margins(weights: list[float], vectors: list[list[float]]) -> np.ndarray:
+    """The eleven class margins of each vector, summed slot by slot."""
+    by_class, speeds = np.reshape([0.0] * 15 + weights, (11, 15)), np.reshape(vectors, (-1, 15))
+    return sum(np.outer(speeds[:, slot], by_class[:, slot]) for slot in range(15))
 
 
 def forecast(weights: list[float], features: list[float]) -> int:
     """The class with the highest margin, the lowest on ties."""
-    return int(np.argmax(margins(weights, features)))
+    return int(margins(weights, [features]).argmax())
 
 
 def correct(weights: list[float], examples: list[dict]) -> int:
     """How many of the examples the weights score right."""
-    return sum(forecast(weights, example["features"]) == example["label"] for example in examples)
+    classes = margins(weights, [example["features"] for example in examples]).argmax(axis=1)
+    return int(np.sum(classes == [example["label"] for example in examples]))
 
 
 def loss(weights: list[float], examples: list[dict]) -> float:
     """The negative log-likelihood of the examples' labels."""
-    scores = np.array([margins(weights, example["features"]) for example in examples])
+    scores = margins(weights, [example["features"] for example in examples])
     labels = [example["label"] for example in examples]
     return float(np.sum(np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]))
 

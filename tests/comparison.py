@@ -6,7 +6,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowcast import statements
 from flowcast.sources.tables import ALL_TABLES
@@ -41,6 +42,18 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(unsorted, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
+    """What an expression over the column ``value`` gives for each of the values."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {kind}")
+    results = {row["place"]: row["result"] for row in records(rows.select("place", expression.alias("result")))}
+    return [results[place] for place in range(len(values))]
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder that hold rows."""
+    return {path for path in Path(folder).rglob("part-*.parquet") if pq.read_metadata(path).num_rows}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same rows in any order; doubles may differ by what the order of summing explains."""
     found, wanted = tuples(actual), tuples(expected)

@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_OUTCOME = pytest.StashKey()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -26,6 +30,14 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that broadcasts nothing by itself, and so plans as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables for forty targets."""
@@ -38,7 +50,7 @@ def awkward_dir(tmp_path_factory):
     return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """Each of the two data folders in turn."""
     return request.getfixturevalue(request.param)
@@ -54,3 +66,29 @@ def folder_with(tmp_path_factory):
 def output_dir(tmp_path):
     """A folder for a job's output."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def threads(spark):
+    """Threads that share the session."""
+    # PySpark prepares for batch functions at their first use, which must not happen in two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    with ThreadPoolExecutor(5) as pool:
+        yield pool
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, threads):
+    """Calls a check with the test's parameters, having started it for all selected cases of the test at once.
+
+    On small tables a job mostly waits for planning, so running several together saves most of the time.
+    """
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and _OUTCOME not in item.stash:
+                item.stash[_OUTCOME] = threads.submit(check, **item.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

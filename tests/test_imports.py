@@ -1,0 +1,52 @@
+"""Taking over the dumps of a key/value store and the models that MLlib saved."""
+
+import random
+from pathlib import Path
+
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.mllib.classification import LogisticRegressionModel
+
+from flowcast.inputs import Inputs
+from flowcast.operators.scoring import score
+from flowcast.plans.cell_store import export_day_hashes
+from flowcast.plans.imports import import_day_hashes, import_model_folders
+from tests.comparison import assert_same_rows, records, tuples
+from tests.made_up import at
+
+
+def test_exported_hashes_import_as_the_same_cells(spark, awkward_dir, output_dir):
+    export_day_hashes(spark, awkward_dir, output_dir)
+    import_day_hashes(spark, output_dir, output_dir)
+    assert_same_rows(Inputs(spark, output_dir).cells(), Inputs(spark, awkward_dir).cells())
+
+
+def test_a_cut_dump_stops_the_import(spark, output_dir):
+    Path(output_dir, "day_hashes").mkdir(parents=True)
+    # A made-up dump whose document breaks off.
+    Path(output_dir, "day_hashes", "dump.json").write_text('{"cell_key":"20240515_0001","document":"{"}')
+    with pytest.raises(SparkRuntimeException, match="20240515_0001"):
+        import_day_hashes(spark, output_dir)
+
+
+def test_imported_models_are_registered_and_forecast_as_mllib_does(spark, output_dir):
+    rng = random.Random(6)
+    names = ["0005_20240515193007", "0005_20240514080000", "a b_+c_20240513000000"]
+    models = {name: LogisticRegressionModel([rng.gauss(0, 0.1) for _ in range(150)], 0.0, 15, 11) for name in names}
+    for name, model in models.items():
+        # MLlib would itself escape the blank in a name that it is given.
+        model.save(spark.sparkContext, f"{output_dir}/models/new")
+        Path(output_dir, "models", "new").rename(Path(output_dir, "models", name))
+
+    assert import_model_folders(spark, output_dir, output_dir).count() == 3
+    current = Inputs(spark, output_dir).models()
+    assert tuples(current.drop("weights")) == [
+        ("0005", f"models/{names[0]}", at("15 19:30:07")),
+        ("a b_+c", f"models/{names[2]}", at("13 00:00")),
+    ]
+    vectors = current.selectExpr("*", "explode(sequence(0, 200)) AS n").selectExpr(
+        "*", "transform(sequence(1, 15), slot -> sign(n) * pmod(hash(n, slot), 120)) AS features"
+    )
+    for row in records(score(vectors)):
+        assert row["forecast_class"] == models[row["model_path"].removeprefix("models/")].predict(row["features"])
+    assert tuples(score(vectors, unrolled=False)) == tuples(score(vectors))
