@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 EXAMPLES_PER_TASK = 50_000
 
 _EXAMPLE = ["label_minute", "features", "label", "guess", "held_out"]
-_COUNTS = ["train_examples", "test_examples", "correct", "baseline_correct"]
+_COUNTS = ["train_examples", "test_examples", "train_correct", "correct", "baseline_correct"]
 _COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTS)
 _WEIGHTS = pa.list_(pa.float64())
 _UTC_TIME = pa.timestamp("us", "UTC")
@@ -40,8 +40,10 @@ def fit_and_test(
 ) -> DataFrame:
     """Fit each group on its examples that are not ``held_out``, and test it on those that are.
 
-    Gives the keys, ``weights`` (null without training examples), ``train_examples``, ``test_examples``,
-    and how many test examples the model (``correct``) and the ``guess`` (``baseline_correct``) get right.
+    Gives the keys, ``weights`` (null without training examples), ``train_examples``, ``test_examples``, how
+    many of either the model gets right (``train_correct``, ``correct``), and how many test examples the
+    ``guess`` gets right (``baseline_correct``).
+
     A group has at most one example per ``label_minute``. Its size is measured unless the caller knows a
     ``group_bound``, such as the length of a lookback.
     """
@@ -108,15 +110,10 @@ def _evaluate(examples: pa.Table, weights: np.ndarray) -> dict[str, bytes]:
 
 
 def _counts(examples: pa.Table, weights: np.ndarray | None) -> dict[str, int]:
-    tests = examples.filter(examples["held_out"])
-    labels = tests["label"].to_numpy()
-    forecasts = -1 if weights is None else margins(weights, _features(tests)).argmax(axis=1)
-    return {
-        "train_examples": len(examples) - len(tests),
-        "test_examples": len(tests),
-        "correct": int(np.sum(labels == forecasts)),
-        "baseline_correct": int(np.sum(labels == tests["guess"].to_numpy())),
-    }
+    held_out, labels, guesses = (examples[name].to_numpy() for name in ("held_out", "label", "guess"))
+    right = labels == (-1 if weights is None else margins(weights, _features(examples)).argmax(axis=1))
+    counted = ~held_out, held_out, right & ~held_out, right & held_out, (labels == guesses) & held_out
+    return {name: int(chosen.sum()) for name, chosen in zip(_COUNTS, counted)}
 
 
 def _training_part(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:

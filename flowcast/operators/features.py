@@ -17,6 +17,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from flowcast.functions import clock
 from flowcast.functions.binding import let
@@ -116,8 +117,13 @@ def monitor_strips(cells: DataFrame, timing: Timing = NEXT_MINUTE, value: Column
     value = cell_speed().cast("float") if value is None else value
     placed = _placed(cells.withColumn("value", value), timing).select(*keys, "index", "value")
     length = timing.reach + BLOCK_STEPS + (timing.reach if timing.day_ends else 0)
-    known = F.expr("map_from_entries(collect_list(struct(index, value)))")
-    strip = let(known, lambda values: F.transform(F.expr(f"sequence(0, {length - 1})"), lambda index: values[index]))
+    if isinstance(placed.schema["value"].dataType, NumericType):
+        # One aggregate per step runs in generated code, four times as fast as collecting, but takes only numbers.
+        strip = _array(f"max(value) FILTER (WHERE index = {index})" for index in range(length))
+    else:
+        known = F.expr("map_from_entries(collect_list(struct(index, value)))")
+        indexes = F.sequence(F.lit(0), F.lit(length - 1))
+        strip = let(known, lambda values: F.transform(indexes, lambda index: values[index]))
     # Cells are unique, so there is nothing to combine before this shuffle.
     return placed.repartition(*keys).groupBy(*keys).agg(strip.alias("strip"))
 

@@ -36,7 +36,9 @@ def question_vectors(
     return vectors_at(questions, blocks, layouts).join(targets, "target_id")
 
 
-def vectors_of_all(targets: DataFrame, blocks: DataFrame, time: datetime, layout: Layout = TRAINING_LAYOUT) -> DataFrame:
+def vectors_of_all(
+    targets: DataFrame, blocks: DataFrame, time: datetime, layout: Layout = TRAINING_LAYOUT
+) -> DataFrame:
     """Add to every target the ``minute`` that holds ``time``, and its ``features`` then."""
     minute = clock.instant(time.replace(second=0, microsecond=0))
     return vectors_at(targets.withColumn("minute", minute), blocks, {"features": layout})

@@ -1,46 +1,34 @@
-"""The most frequent values of a column, by Misra-Gries summaries."""
+"""The most frequent values of a column, from sketches of a fixed size."""
 
-from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.operators.shipping import ship_with_tasks
 from flowcast.sources.folders import materialize
 
-ship_with_tasks(__name__)
+# The tasks' sketches are merged in this many groups, so that no one task has to merge them all.
+_MERGE_GROUPS = 1024
+# A sketch with n counters miscounts or leaves out a value by less than this many n-ths of its rows.
+_ERROR_PER_COUNTER = 8
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """``value``, ``estimate`` and the exact ``total`` for the non-null texts that fill ``share`` of the rows.
+    """``value``, ``estimate`` and the exact ``total`` for the values that fill ``share`` of the rows.
 
-    An estimate is never too high, and too low by at most ``error`` of the total; a value that falls short
-    of the share by no more than that may be reported too. Each task passes on at most ``1 / error``
-    counters, however many different values it sees.
+    An estimate is off by at most half of ``error`` times the total, so a value that falls short of the share
+    by less than ``error`` may be reported too. A task passes on one sketch, however many values it sees.
     """
     if not 0 < error < share:
         raise ValueError("the error must be positive and below the share")
-    summarise = partial(_summarise, ceil(1 / error))
-    summaries = materialize(rows.select(column).mapInPandas(summarise, "value string, count bigint"))
-    total = summaries.agg(F.sum("count")).first()[0] or 0
+    counters = ceil(2 * _ERROR_PER_COUNTER / error)
+    groups = rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    frequent = F.expr(f"approx_top_k({column}, {counters}, {counters})")
+    summaries = materialize(groups.agg(F.count("*").alias("rows"), frequent.alias("frequent")))
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
     return (
-        summaries.dropna()
+        summaries.select(F.inline("frequent").alias("value", "count"))
         .groupBy("value")
         .agg(F.sum("count").alias("estimate"), F.lit(total).cast("bigint").alias("total"))
-        .where(F.col("estimate") >= (share - error) * total)
+        .where(F.col("estimate") >= (share - error / 2) * total)
     )
-
-
-def _summarise(capacity: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A task's counters, and under a null value the rows that no counter accounts for."""
-    counters, seen = pd.Series(dtype="int64"), 0
-    for batch in batches:
-        seen += len(batch)
-        counters = counters.add(batch.iloc[:, 0].value_counts(), fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"value": [*counters.index, None], "count": [*counters, seen - counters.sum()]})

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 
 
-def merge_spans(spans: DataFrame, gap_seconds: int, measures: Sequence[Column], part: Column | None = None) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, gap_seconds: int, measures: Sequence[Column], part: Column | None = None
+) -> DataFrame:
     """Merge a monitor's spans (``first_at`` to ``last_at``) that overlap or lie at most the gap apart.
 
     Spans that differ in ``part`` stay apart. ``measures`` are the aggregates of the further columns.
@@ -39,4 +41,5 @@ def runs(spans: DataFrame, gap_seconds: int, measures: Sequence[Column]) -> Data
     inner = (clock.add_seconds("first_at", -gap_seconds) >= day) & (
         clock.add_seconds("last_at", gap_seconds) < clock.add_seconds(day, clock.DAY)
     )
-    return merge_spans(daily_runs(spans, gap_seconds, measures), gap_seconds, measures, F.when(inner, F.col("first_at")))
+    by_day = daily_runs(spans, gap_seconds, measures)
+    return merge_spans(by_day, gap_seconds, measures, F.when(inner, F.col("first_at")))

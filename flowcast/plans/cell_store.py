@@ -57,10 +57,23 @@ def backfill_cell_store(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read().join(actions, CELL_KEYS, "left").fillna({"action": "kept"})
 
 
+def consolidate_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = clock.EPOCH
+) -> DataFrame:
+    """Copy the current cells from ``since`` on into the table ``cells`` of a long-term folder, and return them.
+
+    An ingest leaves a file per micro-batch and a dozen versions of a busy cell. The copy has few files and
+    one version of each, and can be given to other jobs as their ``cells_dir``.
+    """
+    store = CELL_STORE.open(spark, output_folder(spark, output_dir))
+    store.upsert(Inputs(spark, data_dir).cells(Span.since(since)))
+    return store.read(Span.since(since))
+
+
 def cell_speed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell its mean speed, speed class and congestion status."""
-    cells = Inputs(spark, data_dir).cells().select(*CELL_KEYS, "speed", speed_class(F.col("speed")).alias("speed_class"))
-    return cells.withColumn("status", road_status(F.col("speed_class")))
+    cells = Inputs(spark, data_dir).cells().withColumn("speed_class", speed_class(F.col("speed")))
+    return cells.select(*CELL_KEYS, "speed", "speed_class", road_status(F.col("speed_class")).alias("status"))
 
 
 def cell_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

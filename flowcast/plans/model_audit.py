@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 from flowcast.functions.speed import is_congested_class, parse_class, speed_class
 from flowcast.inputs import Inputs
+from flowcast.operators.cells import CELL_KEYS
 from flowcast.operators.features import lookback_labels
 from flowcast.operators.forecasts import stored_forecasts
 from flowcast.operators.scoring import hits, is_usable_model, latest_entries, score, usable_models
@@ -176,14 +177,12 @@ def stored_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     forecast, actual = F.col("forecast"), F.col("actual")
     stored = stored_forecasts(inputs.table(FORECAST_WRITES)).withColumn("forecast", parse_class(F.col("class_text")))
-    outcomes = inputs.cells().select(
-        F.col("monitor_id").alias("target_id"),
-        clock.add_minutes("cell_minute", -1).alias("minute"),
-        speed_class(F.col("speed")).alias("actual"),
-    )
+    judged_by = {"monitor_id": F.col("target_id"), "cell_minute": clock.add_minutes("minute", 1)}
+    outcomes = inputs.cells().select(*CELL_KEYS, speed_class(F.col("speed")).alias("actual"))
     return (
         stored.dropna(subset=["minute", "forecast"])
-        .join(outcomes, ["target_id", "minute"], "left")
+        .withColumns(judged_by)
+        .join(outcomes, CELL_KEYS, "left")
         .groupBy("target_id", clock.utc_date("minute").alias("request_date"))
         .agg(
             F.count("*").alias("forecasts"),

@@ -14,7 +14,6 @@ from flowcast.functions import clock
 from flowcast.functions.speed import is_congested, plausible, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.features import EXAMPLE_KEYS, NEXT_MINUTE, Timing, examples_of
-from flowcast.operators.joins import salted_join
 from flowcast.operators.ridge import fit_ridge, fitted_value
 from flowcast.settings import CLASSES, SPLIT_SEED
 from flowcast.sources.folders import materialize, output_folder, write_table
@@ -37,7 +36,7 @@ def train_pooled_model(
     Every fifth minute is held out. The model is saved to ``pooled_model``, and the held-out examples are
     returned as scored by the saved copy.
     """
-    examples = _limited_examples(Inputs(spark, data_dir))
+    examples = examples_of(_limited_blocks(Inputs(spark, data_dir)))
     estimator = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4)
     held_out = clock.is_period_start("label_minute", test_every_minutes * clock.MINUTE)
     path = f"{output_folder(spark, output_dir)}/pooled_model"
@@ -64,7 +63,8 @@ def congestion_probability(
     The model is a logistic regression without penalty, saved to ``congestion_model``. Reweighted least squares
     fit it in under ten passes over the cases, a fifth of what a gradient method takes.
     """
-    examples = _limited_examples(Inputs(spark, data_dir), Timing(horizon_minutes=horizon_minutes))
+    timing = Timing(horizon_minutes=horizon_minutes)
+    examples = examples_of(_limited_blocks(Inputs(spark, data_dir), timing), timing)
     congested = is_congested(F.col("label_speed"))
     cases = examples.withColumns({"congested": congested, "label": congested.cast("int")})
     earlier = F.col("label_minute") < clock.instant(train_before)
@@ -87,12 +87,15 @@ def speed_regression(
 
     The fits are saved to ``speed_coefficients``.
     """
-    examples = _limited_examples(Inputs(spark, data_dir)).withColumnRenamed("label_speed", "outcome")
+    blocks = _limited_blocks(Inputs(spark, data_dir))
     earlier = F.col("label_minute") < clock.instant(train_before)
-    path = f"{output_folder(spark, output_dir)}/speed_coefficients"
-    fits = write_table(fit_ridge(examples.where(earlier), penalty), path)
-    later = salted_join(examples.where(~earlier), fits, ["target_id"], clock.utc_date("label_minute"))
-    return later.select(*EXAMPLE_KEYS, F.col("outcome").alias("actual_speed"), fitted_value().alias("forecast_speed"))
+    training = examples_of(blocks).where(earlier).withColumnRenamed("label_speed", "outcome")
+    fits = write_table(fit_ridge(training, penalty), f"{output_folder(spark, output_dir)}/speed_coefficients")
+    return (
+        examples_of(blocks.join(fits, "target_id"))
+        .where(~earlier)
+        .select(*EXAMPLE_KEYS, F.col("label_speed").alias("actual_speed"), fitted_value().alias("forecast_speed"))
+    )
 
 
 def cluster_monitors(
@@ -125,10 +128,9 @@ def cluster_monitors(
     return placed.select("monitor_id", "cells", "cluster_no", distance.alias("distance"))
 
 
-def _limited_examples(inputs: Inputs, timing: Timing = NEXT_MINUTE) -> DataFrame:
-    """All examples with plausible speeds, stored because fitting and scoring both read them."""
-    blocks = inputs.blocks(timing=timing, value=plausible(F.col("speed")).cast("float"))
-    return materialize(examples_of(blocks, timing).select(*EXAMPLE_KEYS, "label", "label_speed", "features"))
+def _limited_blocks(inputs: Inputs, timing: Timing = NEXT_MINUTE) -> DataFrame:
+    """Blocks of plausible speeds, stored because fitting and scoring both read them."""
+    return materialize(inputs.blocks(timing=timing, value=plausible(F.col("speed")).cast("float")))
 
 
 def _fit_save_and_apply(estimator: Estimator, training: DataFrame, tests: DataFrame, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from flowcast.operators.features import (
     TRAINING_LAYOUT,
     Layout,
     feature_columns,
+    vectors_at,
     vectors_of,
 )
 from flowcast.operators.forecasts import QUESTION
@@ -86,7 +87,8 @@ def merge_forecast_store(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Inputs(spark, data_dir)
     store = FORECAST_STORE.open(spark, output_folder(spark, output_dir))
     logged = forecasts.stored_forecasts(inputs.table(FORECAST_WRITES))
-    answers = forecasts.answer_requests(inputs.requests(), inputs.served_targets(), inputs.blocks(inputs.request_span()))
+    blocks = inputs.blocks(inputs.request_span())
+    answers = forecasts.answer_requests(inputs.requests(), inputs.served_targets(), blocks)
     fresh = materialize(forecasts.as_stored(answers))
     store.insert(logged)
     store.upsert(fresh)
@@ -116,12 +118,12 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     layouts = {"trained": TRAINING_LAYOUT, "reversed": Layout(newest_first=True), "same_day": Layout(same_day=True)}
-    asked = inputs.requests().groupBy(*QUESTION).count()
+    asked = inputs.requests().dropna(subset=QUESTION).groupBy(*QUESTION).count()
     served = inputs.targets().join(inputs.models(), "target_id")
-    vectors = forecasts.question_vectors(asked, served, _blocks_for_any_layout(inputs), layouts)
+    vectors = vectors_at(asked, _blocks_for_any_layout(inputs), layouts).join(served, "target_id")
     scored = (
-        score(vectors.select(*QUESTION, "weights", _one_row_per_layout(layouts)), unrolled=False)
-        .groupBy(*QUESTION)
+        score(vectors.select(*asked.columns, "weights", _one_row_per_layout(layouts)), unrolled=False)
+        .groupBy(*asked.columns)
         .agg(*[F.max(F.when(F.col("layout") == name, F.col("forecast_class"))).alias(name) for name in layouts])
     )
     trained, reversed_, same_day = map(F.col, layouts)
@@ -131,7 +133,7 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_changes": trained != same_day,
     }
     counts = [F.sum(F.col("count") * changed.cast("int")).alias(name) for name, changed in changes.items()]
-    return scored.join(asked, QUESTION).groupBy("target_id").agg(F.sum("count").alias("requests"), *counts)
+    return scored.groupBy("target_id").agg(F.sum("count").alias("requests"), *counts)
 
 
 def forecast_every_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

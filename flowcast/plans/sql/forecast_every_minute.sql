@@ -11,4 +11,8 @@ SELECT target_id, tick + INTERVAL 1 MINUTE AS forecast_minute,
        list_position(margins, list_max(margins)) - 1 AS forecast_class,
        1 / list_sum([exp(margin - list_max(margins)) FOR margin IN margins]) AS probability,
        if(forecast_class > 3, 'clear', 'congested') AS status
-FROM (SELECT *, [list_dot_product(w, features) FOR w IN by_class] AS margins FROM vectors JOIN served_models USING (target_id))
+FROM (
+    SELECT *, [list_dot_product(w, features) FOR w IN by_class] AS margins
+    FROM vectors
+    JOIN served_models USING (target_id)
+)

@@ -88,7 +88,8 @@ def monitor_outages(spark: SparkSession, data_dir: str, min_missed_minutes: int
 
 def worst_monitors_per_hour(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank the most congested monitors of each hour. Each task passes on only its own leaders."""
-    ranking = Window.partitionBy("hour_start").orderBy(F.desc("congested_minutes"), F.desc("delayed_cars"), "monitor_id")
+    worst_first = F.desc("congested_minutes"), F.desc("delayed_cars"), "monitor_id"
+    ranking = Window.partitionBy("hour_start").orderBy(*worst_first)
     return (
         Inputs(spark, data_dir)
         .cells()
@@ -162,6 +163,6 @@ def _congested_minutes(inputs: Inputs) -> DataFrame:
 def _numbered(minutes: DataFrame) -> DataFrame:
     """Number distinct minutes in order. Only the counts per day, which the calendar bounds, share a task."""
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = minutes.groupBy("day").count().select("day", F.zeroifnull(F.sum("count").over(earlier_days)).alias("before"))
+    offsets = minutes.groupBy("day").count().withColumn("before", F.zeroifnull(F.sum("count").over(earlier_days)))
     within_day = minutes.withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy("minute")))
     return within_day.join(offsets, "day").select("minute", F.col("before") + F.col("place"))

@@ -9,7 +9,7 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.inputs import Inputs
 from flowcast.operators.classifiers import fit_and_test
-from flowcast.operators.features import NEXT_MINUTE, examples_of, lookback_labels
+from flowcast.operators.features import EXAMPLE_KEYS, NEXT_MINUTE, examples_of, lookback_labels
 from flowcast.operators.scoring import hits, score
 from flowcast.operators.training_runs import run_training, runs_learning_from
 from flowcast.settings import LOOKBACK_MINUTES
@@ -109,10 +109,11 @@ def rolling_backtest(
     """Replay periodic retraining over the history, testing each model until the next would replace it."""
     period = retrain_minutes * clock.MINUTE
     in_use = clock.period_start(clock.add_minutes("label_minute", -1), period)
+    concerned = F.array_append(runs_learning_from(retrain_minutes, lookback_minutes), in_use)
     examples = (
         Inputs(spark, data_dir)
         .examples()
-        .withColumn("trained_at", F.explode(F.array_append(runs_learning_from(retrain_minutes, lookback_minutes), in_use)))
+        .withColumn("trained_at", F.explode(concerned))
         .withColumn("held_out", F.col("label_minute") > F.col("trained_at"))
     )
     fits = fit_and_test(examples, ["target_id", "trained_at"], group_bound=lookback_minutes + retrain_minutes)
@@ -135,18 +136,17 @@ def retrain_weak_models(
     recent = inputs.examples(
         lookback_labels(run_time, lookback_minutes), inputs.served_targets().select("target_id", "weights")
     )
-    examples = materialize(score(recent).select("target_id", "label_minute", "features", "label", "guess", "forecast_class"))
+    examples = materialize(score(recent).select(*EXAMPLE_KEYS, "features", "label", "guess", "forecast_class"))
     judged = examples.groupBy("target_id").agg(
         F.count("*").alias("examples"), F.try_divide(hits(), F.count("forecast_class")).alias("old_accuracy")
     )
     good = F.col("old_accuracy") >= min_accuracy
     weak = examples.join(judged.where(good), "target_id", "left_anti").withColumn("held_out", F.lit(False))
-    models = materialize(fit_and_test(weak, ["target_id"], group_bound=lookback_minutes).select("target_id", "weights"))
+    fits = fit_and_test(weak, ["target_id"], group_bound=lookback_minutes)
+    renewed = materialize(fits.selectExpr("target_id", "weights", "train_correct / train_examples AS new_accuracy"))
     store = ModelStore(spark, output_folder(spark, output_dir), base=data_dir)
-    store.publish(models.withColumn("run_time", clock.instant(run_time)))
+    store.publish(renewed.withColumn("run_time", clock.instant(run_time)))
 
-    rescored = score(examples.join(models, "target_id")).groupBy("target_id")
-    renewed = rescored.agg((hits() / F.count("*")).alias("new_accuracy")).join(models, "target_id")
     action = F.when(F.col("examples").isNull(), "no_data").when(good, "kept").otherwise("retrained")
     return (
         inputs.targets()

@@ -37,7 +37,11 @@ ANSWERS = TableSpec(
 
 
 def stream_live_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = REPLAY,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Forecast each target's next minute straight from the messages, upserting ``live_forecasts``.
 
@@ -119,7 +123,8 @@ def stream_request_forecasts(
     folder = output_folder(spark, output_dir)
     inputs, answers = Inputs(spark, data_dir, cells_dir, models_dir), ANSWERS.open(spark, folder)
     targets = materialize(inputs.served_targets())
-    blocks = write_table(inputs.blocks().withColumn("day", clock.utc_date("block_start")), output_folder(spark), ["day"])
+    dated = inputs.blocks().withColumn("day", clock.utc_date("block_start"))
+    blocks = write_table(dated, output_folder(spark), ["day"])
 
     def add(arrived: DataFrame, _: Batch) -> None:
         with cached(forecasts.with_request_minute(arrived.distinct())) as requests:

@@ -27,16 +27,25 @@ _SET_ASIDE = "payload string, sent_at timestamp, logged_at timestamp, reason str
 
 QUARANTINE = TableSpec("quarantine", _RECORD_KEYS, _SET_ASIDE, time="logged_at")
 UNTIMELY_MESSAGES = TableSpec("untimely_messages", _RECORD_KEYS, _SET_ASIDE, time="logged_at")
-SENDER_CELLS = TableSpec("sender_cells", CELL_STORE.keys, f"{CELL_STORE.values}, late_count bigint", time="cell_minute")
-VEHICLE_CELLS = TableSpec("vehicle_cells", CELL_STORE.keys, f"{CELL_STORE.values}, duplicates bigint", time="cell_minute")
+SENDER_CELLS = TableSpec(
+    "sender_cells", keys=CELL_STORE.keys, values=f"{CELL_STORE.values}, late_count bigint", time="cell_minute"
+)
+VEHICLE_CELLS = TableSpec(
+    "vehicle_cells", keys=CELL_STORE.keys, values=f"{CELL_STORE.values}, duplicates bigint", time="cell_minute"
+)
 VEHICLES = TableSpec(
-    "vehicles", keys="monitor_id string, speed int, seen_at timestamp, record string", values="copies bigint", time="seen_at"
+    "vehicles",
+    keys="monitor_id string, speed int, seen_at timestamp, record string",
+    values="copies bigint",
+    time="seen_at",
 )
 WINDOWS = TableSpec("windows", "monitor_id string, window_end timestamp", CELL_STORE.values, time="window_end")
 CLOSED_CELLS = Table("closed_cells", f"{CELL_STORE.keys}, {CELL_STORE.values}, day date")
 
 
-def ingest_minute_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY) -> DataFrame:
+def ingest_minute_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY
+) -> DataFrame:
     """Sum speeds and count vehicles per monitor and arrival minute, upserting the table ``cells``.
 
     Invalid messages go to ``quarantine`` and stop nothing. Returns the cells in their packed form.

@@ -18,7 +18,10 @@ from flowcast.streaming.feed import REPLAY, Batch, Feed
 from flowcast.streaming.ingest import ingested
 
 SENDER_MINUTES = TableSpec(
-    "sender_minutes", keys="arrival_minute timestamp, monitor_id string", values="messages bigint", time="arrival_minute"
+    "sender_minutes",
+    keys="arrival_minute timestamp, monitor_id string",
+    values="messages bigint",
+    time="arrival_minute",
 )
 HEALTH = TableSpec(
     "health",
@@ -26,7 +29,9 @@ HEALTH = TableSpec(
     values="messages bigint, invalid bigint, monitors bigint, no_clock bigint, max_delay_micros bigint",
     time="arrival_minute",
 )
-ALERTS = TableSpec("alerts", CELL_STORE.keys, "status string, speed double, minutes_since_last bigint", time="cell_minute")
+ALERTS = TableSpec(
+    "alerts", keys=CELL_STORE.keys, values="status string, speed double, minutes_since_last bigint", time="cell_minute"
+)
 SESSIONS = TableSpec(
     "sessions",
     keys="monitor_id string, last_at timestamp",

@@ -4,6 +4,7 @@ import json
 import random
 import uuid
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,7 +54,9 @@ def payload(monitor: str, speed: int) -> str:
     return json.dumps({"monitor_id": monitor, "speed": f"{speed:03d}"}, separators=(",", ":"))
 
 
-def message(offset: int, text: str | None, logged_at: datetime, sent_at: datetime | None = None, partition: int = 0) -> tuple:
+def message(
+    offset: int, text: str | None, logged_at: datetime, sent_at: datetime | None = None, partition: int = 0
+) -> tuple:
     """A row of ``sensor_messages``."""
     return offset, partition, "road_speeds", None, text, sent_at, logged_at
 
@@ -122,13 +125,16 @@ _REGISTRY = [
 ]
 
 _UPLOADS = [
-    ("status", '{"monitor_id":"0001","site":" a\\"b\\u00fc ","lanes":"+2","voltage":12.5,"online":true,"radio":{"level":-7}}'),
+    (
+        "status",
+        '{"monitor_id":"0001","site":" a\\"b\\u00fc ","lanes":"+2","voltage":12.5,"online":true,"radio":{"level":-7}}',
+    ),
     ("status", ' {"monitor_id":12,"site":[1,"a"],"lanes":2.5,"voltage":"12.5","online":"true","radio":12}\n'),
     ("status", '{"MONITOR_ID":"x","site":null,"lanes":99999999999,"voltage":3,"radio":"{\\"level\\":1}"}'),
     ("batch", '[{"monitor_id":"1","speed":"050"},null,7,"{}",[1],{"speed":" 5"},{"monitor_id":{"a":1},"speed":-3}]'),
     ("speeds", '{"a":["1",2,null,{"x":[4]}],"b":[1,2,3,null],"c":[],"d":"[1,2,3,4]","e,":["]","[","\\"","}"]}'),
     ("passes", '{"a":[{"vehicle":"van","speed":null},null,{},3,{"x":{"y":1}}],"b":"offline","c":[["van"]],"d":null}'),
-    *[(shape, body) for shape in ("status", "batch", "passes") for body in (None, "", "{}", "[]", "null", '{"a":1', "[1] x")],
+    *product(("status", "batch", "passes"), (None, "", "{}", "[]", "null", '{"a":1', "[1] x")),
     ("STATUS", '{"monitor_id":"1"}'),
     (None, "[1]"),
 ]
@@ -169,16 +175,19 @@ def _messages(rng: random.Random) -> list[tuple]:
     odd = [None, "", " ", "null", "[]", "{}", "1,2", '{"monitor_id":"0001"', '{"monitor_id":"0001","speed":"5"} x']
     odd += ["{'monitor_id':'0001','speed':'5'}", '{"monitor_id":null,"speed":"x"}', '{"monitor_id":"0001","Speed":"5"}']
     odd += ['{ "speed": 7, "x": {"speed": "9"}, "monitor_id": 12 }\n', '{"monitor_id":"","speed":"+5"}']
-    speeds = ['"5.0"', "5.0", '" 5"', '"5\\n"', '""', "null", "true", '"2147483648"', '"2147483647"', '"-0000000000012"']
+    speeds = ['"5.0"', "5.0", '" 5"', '"5\\n"', '""', "null", "true"]
+    speeds += ['"2147483648"', '"2147483647"', '"-0000000000012"']
     odd += [f'{{"monitor_id":"0003","speed":{speed}}}' for speed in speeds]
     micro = timedelta(microseconds=1)
-    delays = [*[SECOND] * 12, None, 2 * MINUTE, 2 * MINUTE + micro, -2 * MINUTE, -2 * MINUTE - micro, timedelta(hours=3)]
+    at_the_limit = [2 * MINUTE, 2 * MINUTE + micro, -2 * MINUTE, -2 * MINUTE - micro]
+    delays = [*[SECOND] * 12, None, *at_the_limit, timedelta(hours=3)]
     records = []
     for tick in [*minutes("15 23:50", "16 00:12"), *minutes("16 00:50", "16 01:32")]:
         sending = [monitor for monitor in MONITORS if rng.random() < (0.2 if monitor > "0008" else 0.9)]
         texts = [payload(monitor, _speed(rng, monitor, tick)) for monitor in sending for _ in range(rng.randint(1, 2))]
         for text in [*texts, *rng.sample(odd, 2)]:
-            logged_at, delay = tick + rng.choice([0 * SECOND, 5 * SECOND, 31 * SECOND, MINUTE - micro]), rng.choice(delays)
+            logged_at = tick + rng.choice([0 * SECOND, 5 * SECOND, 31 * SECOND, MINUTE - micro])
+            delay = rng.choice(delays)
             records.append((text, logged_at, delay and logged_at - delay))
     records += [(text, logged_at + 45 * MINUTE, sent_at) for text, logged_at, sent_at in rng.sample(records[:500], 40)]
     offsets = rng.sample(range(2**31 - 100, 2**31 + len(records)), len(records))

@@ -48,7 +48,9 @@ def test_the_fit_reaches_the_optimum_that_spark_ml_finds(spark):
     assert reached == pytest.approx(optimum, abs=1e-3)
 
 
-@pytest.mark.parametrize("speeds, labels", [([60], [0]), ([60, 60], [7, 7]), ([2e9, 60, -2e9], [10, 10, 0]), ([0], [0])])
+@pytest.mark.parametrize(
+    "speeds, labels", [([60], [0]), ([60, 60], [7, 7]), ([2e9, 60, -2e9], [10, 10, 0]), ([0], [0])]
+)
 def test_degenerate_examples_get_finite_weights_that_fit_them(speeds, labels):
     features = np.outer(speeds, np.ones(15))
     weights = softmax.fit(features, np.array(labels))

@@ -68,4 +68,4 @@ def test_heavy_values_survive_among_far_more_values_than_counters(spark):
     value = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 30 = 1 THEN 'thirtieth' ELSE string(id) END AS value"
     found = tuples(heavy_hitters(spark.range(90_000, numPartitions=2).selectExpr(value), "value", 0.03, 0.01))
     assert [(row[0], row[2]) for row in found] == [("third", 90_000), ("thirtieth", 90_000)]
-    assert 0 <= 30_000 - found[0][1] <= 900 and 0 <= 3_000 - found[1][1] <= 900
+    assert abs(found[0][1] - 30_000) <= 450 and abs(found[1][1] - 3_000) <= 450

@@ -20,7 +20,8 @@ def test_numbers_name_exactly_the_real_minutes(spark):
         except ValueError:
             return None
 
-    fields = list(product((1969, 1970, 2000, 2023, 2099, 2100), range(14), (0, 1, 29, 30, 31, 32), (0, 23, 24), (59, 60)))
+    years = 1969, 1970, 2000, 2023, 2099, 2100
+    fields = list(product(years, range(14), (0, 1, 29, 30, 31, 32), (0, 23, 24), (59, 60)))
     numbers = [int("{}{:02}{:02}{:02}{:02}".format(*parts)) for parts in fields]
     found = evaluate(spark, clock.minute_from_number("value"), [*numbers, None, -20240515120], "bigint")
     assert found == [*[minute(*parts) for parts in fields], None, None]
@@ -54,7 +55,9 @@ def test_padding_never_cuts_and_keeps_the_sign_in_front(spark):
     assert evaluate(spark, text.zero_padded(F.col("value"), 3), list(cases), "bigint") == list(cases.values())
 
 
-@pytest.mark.parametrize("speed_sum, car_count", [(100, 3), (16777217, 3), (2147483600, 16777217), (-7, 2), (2**40 + 1, 7)])
+@pytest.mark.parametrize(
+    "speed_sum, car_count", [(100, 3), (16777217, 3), (2147483600, 16777217), (-7, 2), (2**40 + 1, 7)]
+)
 def test_cell_speed_is_divided_in_single_precision(spark, speed_sum, car_count):
     cell = spark.range(1).selectExpr(f"id + {speed_sum} AS speed_sum", f"id + {car_count} AS car_count")
     assert tuples(cell.select(speed.cell_speed())) == [(float(np.float32(speed_sum) / np.float32(car_count)),)]

@@ -35,7 +35,8 @@ def test_components_do_not_depend_on_the_chunks(spark, side_by_side, shape):
 def test_jams_are_the_components_of_touching_cells(shuffling_spark, data_dir):
     congested = [cell for cell in brute_force.view("cells", data_dir) if cell["speed"] < 40]
     cars = {(cell["cell_minute"], cell["monitor_id"]): cell["car_count"] for cell in congested}
-    adjacent = {pair for target in brute_force.view("usable_targets", data_dir) for pair in pairwise(target["neighbours"])}
+    targets = brute_force.view("usable_targets", data_dir)
+    adjacent = {pair for target in targets for pair in pairwise(target["neighbours"])}
     touches = [((minute, monitor), (minute + n * MINUTE, monitor)) for minute, monitor in cars for n in (0, 1)]
     touches += [((minute, one), (minute, other)) for minute in {key[0] for key in cars} for one, other in adjacent]
     jams = brute_force.components([touch for touch in touches if touch[0] in cars and touch[1] in cars])

@@ -12,7 +12,12 @@ from tests.comparison import tuples
 from tests.made_up import at
 
 SPEC = TableSpec("counts", keys="name string", values="time timestamp, total bigint", time="time")
-TIMES = {"a": "'2024-05-15 23:59:00Z'", "b": "'2024-05-16 00:00:00Z'", "c": "'2024-05-16 00:30:00Z'", "timeless": "NULL"}
+TIMES = {
+    "a": "'2024-05-15 23:59:00Z'",
+    "b": "'2024-05-16 00:00:00Z'",
+    "c": "'2024-05-16 00:30:00Z'",
+    "timeless": "NULL",
+}
 
 
 @pytest.fixture

@@ -49,7 +49,8 @@ def test_the_pooled_model_does_as_well_as_the_optimum_on_held_out_minutes(spark,
     examples = sorted(view("examples", data_dir), key=lambda example: (example["target_id"], example["label_minute"]))
     tested = np.array([example["label_minute"].minute % 5 == 0 for example in examples])
     design, labels = _design([e["features"] for e in examples]), np.array([e["label"] for e in examples])
-    assert [row[:3] for row in found] == [(e["target_id"], e["label_minute"], e["label"]) for e in compress(examples, tested)]
+    tests = compress(examples, tested)
+    assert [row[:3] for row in found] == [(test["target_id"], test["label_minute"], test["label"]) for test in tests]
 
     model = LogisticRegressionModel.load(f"{output_dir}/pooled_model")
     weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])

@@ -91,6 +91,15 @@ def test_reports_run_on_the_folder_of_an_ingest(spark, output_dir):
     assert tuples(cell_store.cell_speed_classes(spark, output_dir)) == [("0001", at("16 00:00"), 31.0, 3, "congested")]
 
 
+def test_consolidating_keeps_one_version_of_each_recent_cell(spark, awkward_dir, tmp_path):
+    cells, live = Inputs(spark, awkward_dir).cells(), CELL_STORE.open(spark, tmp_path / "live")
+    live.upsert(cells.withColumn("speed_sum", F.col("speed_sum") - 1))
+    live.upsert(cells)
+    cell_store.consolidate_cells(spark, tmp_path / "live", tmp_path / "kept", since=at("16 00:00"))
+    recent = cells.where("cell_minute >= TIMESTAMP '2024-05-16 00:00:00Z'").drop("speed")
+    assert_same_rows(CELL_STORE.open(spark, tmp_path / "kept").versions(), recent)
+
+
 def test_missing_cells_are_an_error_and_not_a_free_road(spark, awkward_dir, output_dir):
     with pytest.raises(FileNotFoundError):
         serving.forecast_all_targets(spark, awkward_dir, cells_dir=output_dir)

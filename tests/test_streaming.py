@@ -124,8 +124,8 @@ def test_a_followed_feed_takes_new_files_until_it_is_stopped(spark, folder_with,
 def test_every_message_ends_in_a_cell_or_in_a_side_table(spark, awkward_dir, tmp_path):
     ingest.ingest_minute_cells(spark, awkward_dir, tmp_path / "ingest")
     quarantine = ingest.QUARANTINE.open(spark, tmp_path / "ingest").read()
-    repeated = quarantine.selectExpr("*", "explode(sequence(1, copies))")
-    assert_as_stated(repeated.select("partition_no", "offset_no", "payload", "reason"), "quarantine_messages", awkward_dir)
+    repeated = quarantine.selectExpr("partition_no", "offset_no", "payload", "reason", "explode(sequence(1, copies))")
+    assert_as_stated(repeated.drop("col"), "quarantine_messages", awkward_dir)
 
     on_time = sum(row["car_count"] for row in records(ingest.stream_late_messages(spark, awkward_dir, tmp_path)))
     untimely = records(ingest.UNTIMELY_MESSAGES.open(spark, tmp_path).read())
@@ -156,8 +156,7 @@ def test_the_whole_chain_forecasts_with_its_own_models_and_can_run_again(spark,
 
 
 def test_each_minute_is_forecast_by_the_model_in_force_then(spark, tmp_path, output_dir):
-    tables = made_up.awkward_tables() | {"sensor_messages": []}
-    data_dir = made_up.write_folder(tmp_path / "data", **tables)
+    data_dir = _static_tables(tmp_path / "data")
     for part in _messages_in_order("16 00:59:20"):
         add_file(data_dir, SENSOR_MESSAGES, part)
         rows = records(forecasting.stream_model_refresh(spark, data_dir, output_dir))
@@ -167,9 +166,11 @@ def test_each_minute_is_forecast_by_the_model_in_force_then(spark, tmp_path, out
     weights = {model["model_path"]: model["weights"] for model in records(published.saved_models())}
     for row in rows:
         target, now = row["target_id"], row["forecast_minute"] - MINUTE
-        assert row["model_path"] == [entry for entry in entries[target] if entry["published_at"] <= now][-1]["model_path"]
+        so_far = [entry["model_path"] for entry in entries[target] if entry["published_at"] <= now]
+        assert row["model_path"] == so_far[-1]
         assert row["forecast_class"] == brute_force.forecast(weights[row["model_path"]], vector(target, now))
-    assert {row["model_path"] for row in rows if row["target_id"] == "0004"} >= {"models/d", "models/0004_20240516010000"}
+    used = {row["model_path"] for row in rows if row["target_id"] == "0004"}
+    assert used >= {"models/d", "models/0004_20240516010000"}
 
 
 def test_online_models_learn_to_beat_the_commonest_class(spark, sample_dir, output_dir):

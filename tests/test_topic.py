@@ -39,7 +39,8 @@ def test_valid_readings_are_written_beside_the_quarantine(spark, awkward_dir, ou
 
 def test_one_bad_message_keeps_its_whole_batch_back(spark, folder_with, output_dir):
     refused = [message(1, payload("0001", 10), at("16 00:00:00")), message(2, "{", at("16 00:00:04"))]
-    accepted = [message(3, payload("0001", 30), at("16 00:00:05")), message(4, payload("1", 40), at("16 00:00"), None, 1)]
+    accepted = [message(3, payload("0001", 30), at("16 00:00:05"))]
+    accepted += [message(4, payload("0001", 40), at("16 00:00:00"), partition=1)]
     jobs.strict_batch_load(spark, folder_with(sensor_messages=refused + accepted), output_dir)
     assert tuples(spark.read.parquet(f"{output_dir}/readings").select("speed")) == [(30,), (40,)]
     assert tuples(SENSOR_MESSAGES.read(spark, f"{output_dir}/refused")) == refused
