@@ -30,6 +30,11 @@ def salted_join(
     return salted.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored lookup table: plainly if Spark will broadcast it, and with salt if it is larger."""
+    return rows.join(table, list(on), how) if is_small(table) else salted_join(rows, table, on, spread_by, how)
+
+
 def fan_out(rows: DataFrame, links: DataFrame, on: str, spread_by: str) -> DataFrame:
     """Repeat each row for every link of its key. Links too many for Spark to broadcast are salted against hubs."""
     return rows.join(links, on) if is_small(links) else salted_join(links, rows, [on], spread_by)

@@ -9,8 +9,9 @@ from flowcast.functions import clock
 from flowcast.functions.speed import is_congested_class, parse_class, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS
-from flowcast.operators.features import lookback_labels
+from flowcast.operators.features import examples_of, lookback_labels
 from flowcast.operators.forecasts import stored_forecasts
+from flowcast.operators.joins import fan_out
 from flowcast.operators.scoring import hits, is_usable_model, latest_entries, score, usable_models
 from flowcast.settings import CLASSES, LOOKBACK_MINUTES
 from flowcast.sources.folders import materialize, output_folder, write_table
@@ -118,9 +119,11 @@ def promote_best_model(
     inputs = Inputs(spark, data_dir)
     registry = inputs.registry()
     named = registry.groupBy("target_id", "model_path").agg(F.max("publish_id").alias("publish_id"))
-    candidates = named.join(usable_models(inputs.saved_models()), "model_path")
+    candidates = materialize(named.join(usable_models(inputs.saved_models()), "model_path"))
+    labels = lookback_labels(run_time, lookback_minutes)
+    examples = examples_of(fan_out(inputs.blocks(labels), candidates, "target_id", "model_path"))
     results = materialize(
-        score(inputs.examples(lookback_labels(run_time, lookback_minutes), candidates))
+        score(examples.where(labels.covers("label_minute")))
         .groupBy("target_id", "model_path", "publish_id")
         .agg(F.count("*").alias("examples"), hits().alias("correct"))
         .groupBy("target_id", "examples")

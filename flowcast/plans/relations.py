@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.text import MONITOR_DIGITS, zero_padded
 from flowcast.inputs import Inputs
 from flowcast.operators.components import connected_components
-from flowcast.operators.joins import salted_join
+from flowcast.operators.joins import look_up
 from flowcast.operators.relations import listings, self_position, verdict
 from flowcast.settings import HISTORY, NEIGHBOURS
 from flowcast.sources.folders import output_folder, write_table
@@ -101,4 +101,4 @@ def monitor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("target_id").alias("targets"),
         )
     )
-    return salted_join(members, networks, ["component"], "monitor_id").drop("component")
+    return look_up(members, networks, ["component"], "monitor_id").drop("component")

@@ -7,6 +7,7 @@ from flowcast.functions import clock
 from flowcast.functions.speed import cell_speed, road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, single_car_cells, totals
+from flowcast.operators.joins import look_up
 from flowcast.operators.messages import decode_messages, encode_payload
 from flowcast.sources import topic
 from flowcast.sources.folders import materialize, output_folder, write_table
@@ -76,9 +77,8 @@ def strict_batch_load(
         .withColumn("accepted", F.col("invalid") == 0)
     )
     refused = report.where(~F.col("accepted")).select(*batch)
-    loaded = decode_messages(batched.join(refused, batch, "left_anti"))
-    kept_back = batched.join(refused, batch, "left_semi")
-    write_table(loaded.select(*_READING_COLUMNS), f"{folder}/readings")
+    accepted, kept_back = (look_up(batched, refused, batch, "offset_no", how) for how in ("left_anti", "left_semi"))
+    write_table(decode_messages(accepted).select(*_READING_COLUMNS), f"{folder}/readings")
     write_table(kept_back.select(*messages.columns), SENSOR_MESSAGES.path(f"{folder}/refused"))
     return report
 

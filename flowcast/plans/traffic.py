@@ -9,7 +9,7 @@ from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, sums
 from flowcast.operators.components import connected_components
 from flowcast.operators.features import stretch_minutes, successive_values, target_blocks
-from flowcast.operators.joins import fan_out
+from flowcast.operators.joins import fan_out, look_up
 from flowcast.operators.runs import daily_runs, runs
 from flowcast.settings import NEIGHBOURS
 from flowcast.sources.folders import materialize
@@ -77,11 +77,13 @@ def monitor_outages(spark: SparkSession, data_dir: str, min_missed_minutes: int
         .union(between_days)
         .where(clock.minutes_between("last_seen", "next_seen") > min_missed_minutes)
     )
-    numbered = _numbered(days.select("day", F.explode("minutes").alias("minute")).distinct())
+    numbered = materialize(_numbered(days.select("day", F.explode("minutes").alias("minute")).distinct()))
+    # When the whole store pauses, every monitor's silence has the same two ends.
+    ends = silences.selectExpr("*", "stack(2, last_seen, -1, next_seen, 1) AS (minute, sign)")
     return (
-        silences.join(numbered.toDF("last_seen", "last_number"), "last_seen")
-        .join(numbered.toDF("next_seen", "next_number"), "next_seen")
-        .selectExpr("monitor_id", "last_seen", "next_seen", "next_number - last_number - 1 AS missed_minutes")
+        look_up(ends, numbered, ["minute"], "monitor_id")
+        .groupBy(*silences.columns)
+        .agg(F.expr("sum(sign * number) - 1 AS missed_minutes"))
         .where(F.col("missed_minutes") >= min_missed_minutes)
     )
 
@@ -165,4 +167,4 @@ def _numbered(minutes: DataFrame) -> DataFrame:
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = minutes.groupBy("day").count().withColumn("before", F.zeroifnull(F.sum("count").over(earlier_days)))
     within_day = minutes.withColumn("place", F.row_number().over(Window.partitionBy("day").orderBy("minute")))
-    return within_day.join(offsets, "day").select("minute", F.col("before") + F.col("place"))
+    return within_day.join(offsets, "day").selectExpr("minute", "before + place AS number")

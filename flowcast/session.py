@@ -1,29 +1,38 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster.
+# These must be known when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Micro-batches and related jobs generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
     # A row takes about ten bytes on disk, so a split of the default size would overflow a task's hash table.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
-    # Micro-batches and related jobs generate the same code again and again; this lets them share it.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     # Parquet keeps no statistics for the default INT96 timestamps, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "flowcast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session that shows times in UTC. The master is left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **RECOMMENDED_SETTINGS}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Start or join a session. The master and the number of shuffle partitions are left to ``spark-submit``."""
+    settings = settings or {}
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

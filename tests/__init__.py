@@ -1,0 +1,5 @@
+"""Tests of the library. They run side by side, so numpy gets no threads of its own."""
+
+import os
+
+os.environ.setdefault("OMP_NUM_THREADS", "1")

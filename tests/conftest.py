@@ -1,7 +1,8 @@
-"""The session and the data folders that the tests share."""
+"""The session and the data folders that the tests share, and running tests side by side."""
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
 
-_OUTCOME = pytest.StashKey()
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -45,9 +48,9 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(folder_with):
     """Small tables full of odd rows and edge cases."""
-    return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+    return folder_with(**made_up.awkward_tables())
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -56,7 +59,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def folder_with(tmp_path_factory):
     """Makes a data folder from rows given by table name; the other tables are empty."""
     return lambda **rows: made_up.write_folder(tmp_path_factory.mktemp("data"), **rows)
@@ -73,22 +76,33 @@ def threads(spark):
     """Threads that share the session."""
     # PySpark prepares for batch functions at their first use, which must not happen in two threads at once.
     spark.readStream.format("rate").load().writeStream.foreachBatch(print)
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
         yield pool
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def side_by_side(request, threads):
-    """Calls a check with the test's parameters, having started it for all selected cases of the test at once.
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Start all selected ``side_by_side`` tests with the first of them, and report each in its turn.
 
     On small tables a job mostly waits for planning, so running several together saves most of the time.
     """
-
-    def run(check):
-        for item in request.session.items:
-            if item.function is request.function and _OUTCOME not in item.stash:
-                item.stash[_OUTCOME] = threads.submit(check, **item.callspec.params)
-        request.node.stash[_OUTCOME].result()
-
-    return run
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    request = pyfuncitem._request
+    for item in pyfuncitem.session.items:
+        if _OUTCOME not in item.stash and item.get_closest_marker("side_by_side"):
+            item.stash[_OUTCOME] = request.getfixturevalue("threads").submit(item.obj, **_arguments(item, request))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(item, request):
+    """A test's arguments ahead of its turn: its parameters, a folder of its own, and the session's fixtures."""
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("test")
+    known = {"tmp_path": folder, "output_dir": str(folder / "output")}
+    known |= item.callspec.params if hasattr(item, "callspec") else {}
+    if "data_dir" in known:
+        known["data_dir"] = request.getfixturevalue(known["data_dir"])
+    names = inspect.signature(item.obj).parameters
+    return {name: known[name] if name in known else request.getfixturevalue(name) for name in names}

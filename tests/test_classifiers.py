@@ -11,6 +11,8 @@ from flowcast.operators.classifiers import fit_and_test
 from tests import brute_force
 from tests.comparison import records
 
+pytestmark = pytest.mark.side_by_side
+
 
 def _drawn(count):
     rng = np.random.default_rng(7)

@@ -2,12 +2,16 @@
 
 from collections import Counter
 
+import pytest
+
 from flowcast.operators.heavy_hitters import heavy_hitters
 from flowcast.plans import estimates
 from tests.brute_force import grouped, view
 from tests.comparison import records, tuples
 from tests.made_up import SECOND
 
+pytestmark = pytest.mark.side_by_side
+
 
 def _assert_rank(estimate, values, share, error):
     assert estimate in values

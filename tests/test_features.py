@@ -17,13 +17,14 @@ from tests import brute_force, made_up
 from tests.comparison import assert_as_stated, assert_same_rows, records, tuples
 from tests.made_up import MINUTE, at, cell_write, minutes
 
+pytestmark = pytest.mark.side_by_side
+
 LISTED = ["b", "a", "c", "c", "silent"]
 TICKS = [*minutes("15 22:50", "16 00:10"), *minutes("16 23:55", "17 00:01")]
 SPEEDS = {key: n for n, key in enumerate(random.Random(2).sample([(m, t) for m in "abc" for t in TICKS], 230))}
 
 
-@pytest.fixture
-def inputs(spark, folder_with):
+def _inputs(spark, folder_with):
     writes = [cell_write(speed, *key, f"{speed}_1") for key, speed in SPEEDS.items()]
     return Inputs(spark, folder_with(cell_writes=writes, monitor_relations=[("a", LISTED)]))
 
@@ -36,14 +37,15 @@ def _vector(newest: datetime, layout: Layout = features.TRAINING_LAYOUT) -> list
 
 
 @pytest.mark.parametrize("horizon", [1, 5, 70])
-def test_examples_look_back_by_the_horizon(inputs, horizon):
-    timing = Timing(horizon_minutes=horizon)
+def test_examples_look_back_by_the_horizon(spark, folder_with, horizon):
+    inputs, timing = _inputs(spark, folder_with), Timing(horizon_minutes=horizon)
     found = features.examples_of(inputs.blocks(timing=timing), timing).select("label_minute", "label_speed", "features")
     own = [tick for tick in TICKS if ("a", tick) in SPEEDS]
     assert tuples(found) == [(tick, SPEEDS["a", tick], _vector(tick - horizon * MINUTE)) for tick in own]
 
 
-def test_all_layouts_come_from_the_same_blocks(inputs):
+def test_all_layouts_come_from_the_same_blocks(spark, folder_with):
+    inputs = _inputs(spark, folder_with)
     layouts = {f"v{n}": Layout(newest_first=n > 1, same_day=n % 2 == 1) for n in range(4)}
     questions = inputs.cells().select(F.lit("a").alias("target_id"), F.col("cell_minute").alias("minute")).distinct()
     found = tuples(features.vectors_at(questions, inputs.blocks(timing=ANY_LAYOUT), layouts))
@@ -52,16 +54,16 @@ def test_all_layouts_come_from_the_same_blocks(inputs):
 
 
 @pytest.mark.parametrize("time", ["16 00:00:00", "16 00:01:59", "16 00:02:00", "16 12:00:00"])
-def test_the_span_that_a_layout_needs_is_enough(inputs, time):
-    layout, asked = features.LEGACY_SERVING_LAYOUT, at(time)
+def test_the_span_that_a_layout_needs_is_enough(spark, folder_with, time):
+    inputs, layout, asked = _inputs(spark, folder_with), features.LEGACY_SERVING_LAYOUT, at(time)
     blocks = inputs.blocks(layout.needs(Span(asked, asked)), ANY_LAYOUT)
     found = vectors_of_all(inputs.targets(), blocks, asked, layout).select("features")
     assert tuples(found) == [(_vector(asked.replace(second=0), layout),)]
 
 
-def test_a_span_reaches_the_scan(inputs, capsys):
-    inputs.cells(Span(at("15 23:00"), at("16 00:30"))).explain("formatted")
-    plan = capsys.readouterr().out
+def test_a_span_reaches_the_scan(spark, awkward_dir):
+    cells = Inputs(spark, awkward_dir).cells(Span(at("15 23:00"), at("16 00:30")))
+    plan = cells._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().toString()
     assert "GreaterThan(cell_key,20240515)" in plan and "LessThanOrEqual(cell_field,0030)" in plan
     assert "written_at" not in plan
 

@@ -11,6 +11,8 @@ from tests import brute_force
 from tests.comparison import records, tuples
 from tests.made_up import MINUTE
 
+pytestmark = pytest.mark.side_by_side
+
 
 def _graph(shape):
     rng = random.Random(4)
@@ -21,15 +23,12 @@ def _graph(shape):
 
 
 @pytest.mark.parametrize("shape", ["chain", "hub"])
-def test_components_do_not_depend_on_the_chunks(spark, side_by_side, shape):
-    def check(shape):
-        edges = _graph(shape)
-        found = records(connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_chunk=60))
-        groups = brute_force.grouped(found, "component").values()
-        assert {frozenset(row["node"] for row in group) for group in groups} == brute_force.components(edges)
-        assert len(found) == len({node for edge in edges for node in edge})
-
-    side_by_side(check)
+def test_components_do_not_depend_on_the_chunks(spark, shape):
+    edges = _graph(shape)
+    found = records(connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_chunk=60))
+    groups = brute_force.grouped(found, "component").values()
+    assert {frozenset(row["node"] for row in group) for group in groups} == brute_force.components(edges)
+    assert len(found) == len({node for edge in edges for node in edge})
 
 
 def test_jams_are_the_components_of_touching_cells(shuffling_spark, data_dir):

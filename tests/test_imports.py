@@ -14,6 +14,8 @@ from flowcast.plans.imports import import_day_hashes, import_model_folders
 from tests.comparison import assert_same_rows, records, tuples
 from tests.made_up import at
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_exported_hashes_import_as_the_same_cells(spark, awkward_dir, output_dir):
     export_day_hashes(spark, awkward_dir, output_dir)

@@ -9,6 +9,8 @@ from flowcast.operators.joins import greatest_as_of, is_small, salted_join
 from flowcast.sources.tables import MONITOR_RELATIONS
 from tests.comparison import assert_same_rows, tuples
 
+pytestmark = pytest.mark.side_by_side
+
 
 def _skewed(spark):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")

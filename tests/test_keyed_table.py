@@ -1,5 +1,6 @@
 """Keyed tables: last write wins, and repeating a write changes nothing."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from flowcast.sources.keyed_table import TableSpec
 from tests.comparison import tuples
 from tests.made_up import at
 
+pytestmark = pytest.mark.side_by_side
+
 SPEC = TableSpec("counts", keys="name string", values="time timestamp, total bigint", time="time")
 TIMES = {
     "a": "'2024-05-15 23:59:00Z'",
@@ -20,25 +23,17 @@ TIMES = {
 }
 
 
-@pytest.fixture
-def table(spark, output_dir):
-    return SPEC.open(spark, output_dir)
-
-
-@pytest.fixture
-def rows(spark):
-    def build(**totals):
-        values = ", ".join(f"('{name}', timestamp({TIMES[name]}), bigint({total}))" for name, total in totals.items())
-        return spark.sql(f"VALUES {values} AS rows(name, time, total)")
-
-    return build
+def _rows(spark, **totals):
+    values = ", ".join(f"('{name}', timestamp({TIMES[name]}), bigint({total}))" for name, total in totals.items())
+    return spark.sql(f"VALUES {values} AS rows(name, time, total)")
 
 
 def _totals(rows):
     return dict(tuples(rows.select("name", "total")))
 
 
-def test_upserts_replace_and_write_only_what_changed(table, rows):
+def test_upserts_replace_and_write_only_what_changed(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
     assert _totals(table.read()) == {}
     table.upsert(rows(a=1, b="NULL", timeless=3))
     table.upsert(rows(a=2, b="NULL", c=5, timeless=4))
@@ -46,7 +41,8 @@ def test_upserts_replace_and_write_only_what_changed(table, rows):
     assert table.versions().count() == 6
 
 
-def test_a_removed_key_can_be_inserted_again_but_a_present_one_cannot(table, rows):
+def test_a_removed_key_can_be_inserted_again_but_a_present_one_cannot(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
     table.insert(rows(a=1, b=2))
     table.replace(table.read(), rows(b=3))
     assert _totals(table.read()) == {"b": 3}
@@ -54,7 +50,8 @@ def test_a_removed_key_can_be_inserted_again_but_a_present_one_cannot(table, row
     assert _totals(table.read()) == {"a": 1, "b": 3}
 
 
-def test_a_batch_that_was_partly_written_counts_once(table, rows):
+def test_a_batch_that_was_partly_written_counts_once(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
     aggregates = [F.max("time").alias("time"), *sums("total")]
     table.fold(rows(a=1, b=1), aggregates, batch=1)
     table.fold(rows(a=10), aggregates, batch=2)
@@ -64,7 +61,8 @@ def test_a_batch_that_was_partly_written_counts_once(table, rows):
     assert _totals(table.read()) == {"a": 111, "b": 11, "c": 10}
 
 
-def test_other_hours_are_neither_read_nor_written(table, rows):
+def test_other_hours_are_neither_read_nor_written(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
     table.upsert(rows(a=1, b=2))
     # A made-up, unreadable file fails whatever touches its hour.
     Path(table.path, "day=2024-05-15", "hour=23", "unreadable.parquet").write_text("no Parquet file")

@@ -12,6 +12,8 @@ from tests.brute_force import examples_by_target, grouped, label_counts, view
 from tests.comparison import records, tuples
 from tests.made_up import MINUTE, at, cell_write, minutes
 
+pytestmark = pytest.mark.side_by_side
+
 CUT = at("15 21:00")
 
 

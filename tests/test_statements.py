@@ -6,30 +6,24 @@ from flowcast import statements
 from flowcast.cli import jobs
 from tests.comparison import assert_as_stated
 
+pytestmark = pytest.mark.side_by_side
+
 JOBS = {name: job for name, job in jobs().items() if not name.startswith("import_")}
 
 
 @pytest.mark.parametrize("job", statements.stated_jobs())
-def test_job_is_as_stated_on_the_sample(spark, sample_dir, side_by_side, job):
-    side_by_side(lambda job: assert_as_stated(JOBS[job](spark, sample_dir), job, sample_dir))
+def test_job_is_as_stated_on_the_sample(spark, sample_dir, job):
+    assert_as_stated(JOBS[job](spark, sample_dir), job, sample_dir)
 
 
 @pytest.mark.parametrize("job", statements.stated_jobs())
-def test_job_is_as_stated_on_odd_rows_without_broadcasts(shuffling_spark, awkward_dir, side_by_side, job):
-    def check(job):
-        result = JOBS[job](shuffling_spark, awkward_dir)
-        assert_as_stated(result, job, awkward_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-
-    side_by_side(check)
+def test_job_is_as_stated_on_odd_rows_without_broadcasts(shuffling_spark, awkward_dir, job):
+    result = JOBS[job](shuffling_spark, awkward_dir)
+    assert_as_stated(result, job, awkward_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
 @pytest.mark.parametrize("job", sorted(JOBS))
-def test_job_copes_with_empty_tables(spark, folder_with, side_by_side, job):
-    empty = folder_with()
-
-    def check(job):
-        assert len(JOBS[job](spark, empty).collect()) == (121 if job == "confusion_matrix" else 0)
-
-    side_by_side(check)
+def test_job_copes_with_empty_tables(spark, folder_with, job):
+    assert len(JOBS[job](spark, folder_with()).collect()) == (121 if job == "confusion_matrix" else 0)

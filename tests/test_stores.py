@@ -16,6 +16,8 @@ from tests import brute_force
 from tests.comparison import assert_as_stated, assert_same_rows, data_files, records, tuples
 from tests.made_up import add_file, at, message, payload
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_the_work_area_is_the_folder_that_the_session_names(spark):
     assert folders.output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))

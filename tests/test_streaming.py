@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and failures."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,8 @@ from tests import brute_force, made_up
 from tests.comparison import assert_as_stated, assert_same_rows, data_files, records, tuples
 from tests.made_up import MINUTE, add_file, at, message, payload
 
+pytestmark = pytest.mark.side_by_side
+
 OTHER_STREAMS = {
     "stream_hourly_totals": [CELL_WRITES],
     "stream_forecast_outcomes": [CELL_WRITES, FORECAST_WRITES],
@@ -54,33 +57,27 @@ def _arrival_vectors(data_dir):
 
 
 @pytest.mark.parametrize("job", IN_ANY_ORDER)
-def test_shuffled_batches_with_a_crash_give_the_stated_result(spark, tmp_path, side_by_side, job):
-    def check(job):
-        tables, streamed = made_up.awkward_tables(), OTHER_STREAMS.get(job, [SENSOR_MESSAGES])
-        data_dir, output_dir = _static_tables(tmp_path / job, streamed), tmp_path / f"{job}_out"
-        for parts in ((0, 1), (2,)):
-            for part in parts:
-                for table in streamed:
-                    add_file(data_dir, table, tables[table.name][part::3])
-            result = jobs()[job](spark, data_dir, output_dir, Feed(files_per_batch=1))
-            _forget_last_commit(output_dir)
-        assert_as_stated(result, STATEMENT_OF[job], data_dir)
-
-    side_by_side(check)
+def test_shuffled_batches_with_a_crash_give_the_stated_result(spark, tmp_path, job):
+    tables, streamed = made_up.awkward_tables(), OTHER_STREAMS.get(job, [SENSOR_MESSAGES])
+    data_dir, output_dir = _static_tables(tmp_path / job, streamed), tmp_path / f"{job}_out"
+    for parts in ((0, 1), (2,)):
+        for part in parts:
+            for table in streamed:
+                add_file(data_dir, table, tables[table.name][part::3])
+        result = jobs()[job](spark, data_dir, output_dir, Feed(files_per_batch=1))
+        _forget_last_commit(output_dir)
+    assert_as_stated(result, STATEMENT_OF[job], data_dir)
 
 
 @pytest.mark.parametrize(
     "job", ["stream_closed_minutes", "stream_congestion_alerts", "stream_live_forecasts", "stream_monitor_sessions"]
 )
-def test_restarts_within_a_minute_give_the_stated_result(spark, tmp_path, side_by_side, job):
-    def check(job):
-        data_dir = _static_tables(tmp_path / job)
-        for part in _messages_in_order("15 23:59:20", "16 00:00:20", "16 01:20:20"):
-            add_file(data_dir, SENSOR_MESSAGES, part)
-            result = jobs()[job](spark, data_dir, tmp_path / f"{job}_out")
-        assert_as_stated(result, job, data_dir)
-
-    side_by_side(check)
+def test_restarts_within_a_minute_give_the_stated_result(spark, tmp_path, job):
+    data_dir = _static_tables(tmp_path / job)
+    for part in _messages_in_order("15 23:59:20", "16 00:00:20", "16 01:20:20"):
+        add_file(data_dir, SENSOR_MESSAGES, part)
+        result = jobs()[job](spark, data_dir, tmp_path / f"{job}_out")
+    assert_as_stated(result, job, data_dir)
 
 
 def test_a_late_message_corrects_alerts_behind_the_snapshot(spark, folder_with, output_dir):
@@ -104,9 +101,10 @@ def test_a_closed_minute_is_written_once_and_takes_no_late_message(spark, folder
     assert tuples(cells) == [("a", at("16 00:01"), 50, 1), ("a", at("16 00:02"), 100, 2)]
 
 
-def test_a_followed_feed_takes_new_files_until_it_is_stopped(spark, folder_with, output_dir, threads):
+def test_a_followed_feed_takes_new_files_until_it_is_stopped(spark, folder_with, output_dir):
     session, data_dir = spark.newSession(), folder_with()
-    running = threads.submit(ingest.ingest_minute_cells, session, data_dir, output_dir, Feed(True, batch_seconds=1))
+    feed = Feed(follow=True, batch_seconds=1)
+    running = ThreadPoolExecutor(1).submit(ingest.ingest_minute_cells, session, data_dir, output_dir, feed)
     try:
         for cars in (1, 2):
             add_file(data_dir, SENSOR_MESSAGES, [message(cars, payload("0001", 50), at("15 23:59:30"))])

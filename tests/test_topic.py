@@ -10,6 +10,8 @@ from flowcast.sources.tables import SENSOR_MESSAGES, SPEED_READINGS
 from tests.comparison import assert_as_stated, assert_same_rows, tuples
 from tests.made_up import at, message, payload
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_each_fault_gets_the_first_reason_that_applies(spark, folder_with):
     reasons = {

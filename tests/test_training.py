@@ -15,6 +15,8 @@ from tests.brute_force import between, commonest, correct, examples_by_target, g
 from tests.comparison import assert_same_rows, data_files, records, tuples
 from tests.made_up import MINUTE, at
 
+pytestmark = pytest.mark.side_by_side
+
 
 def _check_fits(fits, keys, expected):
     """The fits are those of the expected training and test examples, and beat the commonest label."""
