@@ -12,6 +12,12 @@ from flowcast.functions.text import MONITOR_DIGITS, SPEED_DIGITS, parse_integer,
 # What encode_payload writes. Nearly all traffic looks like this, and is read without a JSON parser.
 _USUAL_PAYLOAD = r'\A\{"monitor_id":"[0-9]++","speed":"[0-9]{1,9}+"\}\z'
 
+# The same as other JSON writers spell it: in either order, with white space, or with a bare number.
+_GAP = r"[ \t\n\r]*+"
+_MONITOR = rf'{_GAP}"monitor_id"{_GAP}:{_GAP}"[0-9]++"{_GAP}'
+_SPEED = rf'{_GAP}"speed"{_GAP}:{_GAP}(?:"[0-9]{{1,9}}"|0|[1-9][0-9]{{0,8}}){_GAP}'
+_RESPELLED_PAYLOAD = rf"\A\{{(?:{_MONITOR},{_SPEED}|{_SPEED},{_MONITOR})\}}{_GAP}\z"
+
 
 def encode_payload(monitor_no: Column, speed: Column) -> Column:
     """A reading as a message payload, like ``{"monitor_id":"0012","speed":"047"}``."""
@@ -52,13 +58,18 @@ def _decoded(monitor_id: Column, speed: Column, reason: Column) -> Column:
 
 @cache
 def _decoded_payload() -> Column:
-    payload = F.col("payload")
+    payload, valid = F.col("payload"), F.lit(None).cast("string")
     usual = _decoded(
         F.substring_index(F.substring_index(payload, '"', 4), '"', -1),
         F.substring_index(F.substring_index(payload, '"', -2), '"', 1).try_cast("int"),
-        F.lit(None).cast("string"),
+        valid,
+    )
+    monitor_id, speed = (F.regexp_extract(payload, rf"{name}\D++(\d++)", 1) for name in ("monitor_id", "speed"))
+    return (
+        F.when(payload.rlike(_USUAL_PAYLOAD), usual)
+        .when(payload.rlike(_RESPELLED_PAYLOAD), _decoded(monitor_id, speed.try_cast("int"), valid))
+        .otherwise(_decode_any(payload))
     )
-    return F.when(payload.rlike(_USUAL_PAYLOAD), usual).otherwise(_decode_any(payload))
 
 
 def _decode_any(payload: Column) -> Column:

@@ -46,7 +46,7 @@ def run_training(
     """
     log = LOGGED_RESULTS.open(store.spark, store.folder)
     split = examples.select(*_RUN_KEYS, "label_minute", "label", "features", "guess", is_held_out().alias("held_out"))
-    with cached(split.join(log.read(run_times), _RUN_KEYS, "left_anti")) as pending:
+    with cached(split.join(log.versions(run_times), _RUN_KEYS, "left_anti")) as pending:
         LOGGED_EXAMPLES.open(store.spark, store.folder).upsert(pending)
         test_minutes = F.sort_array(F.collect_list(F.when(F.col("held_out"), F.col("label_minute"))))
         sizes = pending.groupBy(*_RUN_KEYS).agg(F.count("*").alias("examples"), test_minutes.alias("test_minutes"))
@@ -54,6 +54,7 @@ def run_training(
         fits = fit_and_test(pending, _RUN_KEYS, group_bound=lookback_minutes).withColumn("accuracy", accuracy)
         log.insert(fits.join(sizes, _RUN_KEYS))
 
-    results = log.read(run_times).withColumn("published", F.coalesce(F.col("accuracy") >= min_accuracy, F.lit(False)))
+    passed = F.coalesce(F.col("accuracy") >= min_accuracy, F.lit(False))
+    results = log.versions(run_times).withColumn("published", passed)
     store.publish(results.where("published"))
     return results.withColumn("model_path", F.when(F.col("published"), model_path("run_time")))

@@ -40,9 +40,14 @@ def publish_readings(
     return outgoing
 
 
-def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the valid messages into typed readings. Repeated messages stay repeated."""
-    return Inputs(spark, data_dir).readings().select(*_READING_COLUMNS)
+def parse_readings(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Decode the valid messages into typed readings. Repeated messages stay repeated.
+
+    With ``strict`` an invalid message is not left out but fails the job, naming its record and its fault.
+    """
+    decoded, valid = decode_messages(SENSOR_MESSAGES.read(spark, data_dir)), F.col("reason").isNull()
+    fault = F.format_string("message %d/%d is invalid: %s", "partition_no", "offset_no", "reason")
+    return decoded.where(F.assert_true(valid, fault).isNull() if strict else valid).select(*_READING_COLUMNS)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 WORK_AREA_SETTING = "spark.checkpoint.dir"
 
+_FEW_TASKS = 16
+
 
 def work_area(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, as the session names it.
@@ -39,13 +41,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files; large partitions are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    """Bring each partition's rows together so that it gets few files; large partitions are split.
+
+    A session with only a few tasks per shuffle writes few files anyway, and is spared this one.
+    """
+    needed = partition_by and _shuffle_tasks(rows) > _FEW_TASKS
+    return rows.hint("rebalance", *partition_by) if needed else rows
 
 
 def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal small groups that are much work to all tasks; adaptive execution would merge them by their few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_tasks(rows), *keys)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -92,6 +98,10 @@ def written_tables(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(location) or []]
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

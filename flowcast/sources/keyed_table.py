@@ -59,12 +59,11 @@ class KeyedTable:
 
     def read(self, span: Span | None = None, without_batch: int | None = None) -> DataFrame:
         """The current rows, or those within a span; ``without_batch`` hides one micro-batch's writes."""
-        log = self._log() if span is None else self._log(self._hours_in(span)).where(span.covers(self.spec.time))
-        return self._current(log, without_batch)
+        return self._current(self._log_within(span), without_batch)
 
-    def versions(self) -> DataFrame:
-        """Every row ever written."""
-        return self._log().selectExpr(*self.columns)
+    def versions(self, span: Span | None = None) -> DataFrame:
+        """Every row ever written. If rows are only inserted, these are the current rows, got without a shuffle."""
+        return self._log_within(span).selectExpr(*self.columns)
 
     def in_hours_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of all hours in which ``rows`` lie."""
@@ -161,10 +160,13 @@ class KeyedTable:
             return folders.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
 
-    def _hours_in(self, span: Span) -> list[tuple[str, int]]:
+    def _log_within(self, span: Span | None) -> DataFrame:
+        if span is None:
+            return self._log()
         first, last = ((end.date().isoformat(), end.hour) for end in (span.first, span.last))
         days = [name.removeprefix("day=") for name in folders.matching(self.spark, self.path, "day=*")]
-        return [(day, hour) for day in days for hour in range(24) if first <= (day, hour) <= last]
+        hours = [(day, hour) for day in days for hour in range(24) if first <= (day, hour) <= last]
+        return self._log(hours).where(span.covers(self.spec.time))
 
     def _log_near(self, rows: DataFrame, whole_hours: bool = False) -> DataFrame:
         """The part of the log that can hold the rows' keys. One row per hour that they touch is collected."""

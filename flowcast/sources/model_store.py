@@ -25,8 +25,8 @@ def model_path(time: str) -> Column:
 class ModelStore:
     """The models and the registry in ``folder``, continuing those in the folder ``base`` if there is one.
 
-    ``base`` is never written: its models are read where they are, and its registry is copied before the
-    first entry is added. Saving or registering the same thing twice adds nothing.
+    ``base`` is never written: its models are read where they are, and its registry, which must take no
+    further entries, is copied along with the new ones. Saving or registering the same thing twice adds nothing.
     """
 
     spark: SparkSession
@@ -54,9 +54,7 @@ class ModelStore:
 
     def register(self, entries: DataFrame) -> None:
         """Append rows of ``target_id``, ``model_path`` and ``published_at`` after all earlier entries."""
-        if self.base is not None:
-            self._append(MODEL_REGISTRY, self._only_in_base(MODEL_REGISTRY, "publish_id"))
-        registry = self._own(MODEL_REGISTRY)
+        registry = self.registry()
         last_id = registry.agg(F.max("publish_id")).first()[0] or 0
         columns = ["target_id", "model_path", "published_at"]
         # Ids need only be unique and rise within a target, which takes no global sort.
@@ -66,7 +64,7 @@ class ModelStore:
             .sortWithinPartitions("target_id", "published_at")
             .select((F.monotonically_increasing_id() + last_id + 1).alias("publish_id"), *columns)
         )
-        self._append(MODEL_REGISTRY, numbered)
+        self._append(MODEL_REGISTRY, self._only_in_base(MODEL_REGISTRY, "publish_id").unionByName(numbered))
 
     def publish(self, fitted: DataFrame) -> None:
         """Save models and then register them, so that no entry ever names a model that is not there."""

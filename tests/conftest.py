@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from flowcast.session import build_session
+from flowcast.session import RECOMMENDED_SETTINGS, build_session
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -35,9 +34,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session that broadcasts nothing by itself, and so plans as if every table were large."""
+    """A session that plans as a cluster with large tables would: with more tasks, and without broadcasts."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large = {"spark.sql.shuffle.partitions": "17", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in (RECOMMENDED_SETTINGS | large | {"spark.sql.session.timeZone": "America/St_Johns"}).items():
+        session.conf.set(name, value)
     return session
 
 

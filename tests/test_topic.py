@@ -1,9 +1,14 @@
 """Sending messages and sorting them into tables. The faulty payloads are made up."""
 
+import json
+import re
+from itertools import product
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from flowcast.operators.messages import decode_messages
+from flowcast.operators.messages import decode_messages, valid_readings
 from flowcast.plans import topic as jobs
 from flowcast.sources import topic
 from flowcast.sources.tables import SENSOR_MESSAGES, SPEED_READINGS
@@ -27,6 +32,31 @@ def test_each_fault_gets_the_first_reason_that_applies(spark, folder_with):
     assert dict(tuples(jobs.quarantine_messages(spark, data_dir).select("payload", "reason"))) == reasons
 
 
+def test_every_spelling_decodes_as_python_reads_it(spark):
+    def read(text):
+        try:
+            members = json.loads(text, parse_int=str, parse_float=str)
+        except ValueError:
+            return None
+        fits = re.fullmatch("[+-]?[0-9]+", members["speed"]) and abs(int(members["speed"])) < 2**31
+        return (text, members["monitor_id"], int(members["speed"])) if fits else None
+
+    speeds = ['"047"', "47", "047", "0", "00", "-3", '"+3"', "4.7", '"4 7"', "999999999", "9999999999", '"47']
+    texts = [
+        "{" + gap + f"{gap},".join([f'"monitor_id":{gap}{monitor}', f'"speed"{gap}:{speed}'][::order]) + "}" + gap
+        for monitor, speed, gap, order in product(['"0012"', "12", '"a1"'], speeds, ["", " ", "\r\n", "\f"], (1, -1))
+    ]
+    found = valid_readings(spark.createDataFrame(zip(texts), "payload string"))
+    assert tuples(found) == sorted(filter(None, map(read, texts)))
+
+
+def test_strict_parsing_names_the_invalid_message(spark, folder_with):
+    good, bad = message(1, payload("0001", 10), at("16 00:00")), message(2, "{}", at("16 00:00"))
+    assert jobs.parse_readings(spark, folder_with(sensor_messages=[good]), strict=True).count() == 1
+    with pytest.raises(SparkRuntimeException, match="message 0/2 is invalid: no_monitor"):
+        jobs.parse_readings(spark, folder_with(sensor_messages=[good, bad]), strict=True).count()
+
+
 def test_published_messages_decode_to_the_complete_readings(spark, data_dir, output_dir):
     sent = decode_messages(jobs.publish_readings(spark, data_dir, output_dir))
     decoded = sent.select("reading_id", F.col("monitor_id").cast("bigint"), "speed", "sent_at")
