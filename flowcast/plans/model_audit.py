@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
-from flowcast.functions.speed import is_congested_class, parse_class, speed_class
+from flowcast.functions.speed import is_congested_class, parse_class, road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS
 from flowcast.operators.features import examples_of, lookback_labels
 from flowcast.operators.forecasts import stored_forecasts
 from flowcast.operators.joins import fan_out
 from flowcast.operators.scoring import hits, is_usable_model, latest_entries, score, usable_models
-from flowcast.settings import CLASSES, LOOKBACK_MINUTES
+from flowcast.settings import CLASSES, DEFAULT_SPEED, FEATURES, LOOKBACK_MINUTES, NEIGHBOURS
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.model_store import ModelStore
 from flowcast.sources.tables import FORECAST_WRITES, MONITOR_RELATIONS
@@ -104,6 +104,59 @@ def forecast_calibration(spark: SparkSession, data_dir: str, models_dir: str | N
     )
 
 
+def status_change_recall(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Count per target how many of the minutes in which a jam began or ended its current model foresaw.
+
+    Plain accuracy flatters a model, since most minutes are like the one before. These are the minutes in which
+    expecting no change is always wrong. A minute that follows a gap is no change.
+    """
+    inputs = Inputs(spark, data_dir, models_dir=models_dir)
+    was, became, forecast = (road_status(F.col(name)) for name in ("guess", "label", "forecast_class"))
+    follows_a_cell = F.get("observed", F.col("self_pos") + (FEATURES - NEIGHBOURS)).isNotNull()
+    return (
+        score(inputs.examples(per_target=inputs.models()).where(follows_a_cell & (was != became)), unrolled=False)
+        .groupBy("target_id", became.alias("new_status"))
+        .agg(F.count("*").alias("changes"), F.count_if(forecast == became).alias("foreseen"))
+        .withColumn("recall", F.col("foreseen") / F.col("changes"))
+    )
+
+
+def outage_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2024, 5, 15, 19, 30),
+    lookback_minutes: int = LOOKBACK_MINUTES,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Show what an outage of each listed monitor would have done to a target's forecasts over a lookback.
+
+    A silent monitor reads as a free road. ``hidden_jams`` counts the jams that the current model forecasts
+    rightly but would then call clear, which tells whose repair is urgent.
+    """
+    inputs = Inputs(spark, data_dir, models_dir=models_dir)
+    served = inputs.models().join(inputs.targets().drop("self_pos"), "target_id")
+    examples = score(inputs.examples(lookback_labels(run_time, lookback_minutes), served))
+    silenced = [
+        F.expr(f"IF(neighbours[{slot % NEIGHBOURS}] = monitor_id, {DEFAULT_SPEED}D, features[{slot}])")
+        for slot in range(FEATURES)
+    ]
+    outages = (
+        examples.withColumnRenamed("forecast_class", "intact_class")
+        .withColumn("monitor_id", F.explode(F.array_distinct("neighbours")))
+        .withColumn("features", F.array(*silenced))
+    )
+    jam, seen, still_seen = (is_congested_class(F.col(name)) for name in ("label", "intact_class", "forecast_class"))
+    return (
+        score(outages)
+        .groupBy("target_id", "monitor_id")
+        .agg(
+            F.count("*").alias("examples"),
+            F.count_if(F.col("forecast_class") != F.col("intact_class")).alias("changed_forecasts"),
+            F.count_if(jam & seen & ~still_seen).alias("hidden_jams"),
+        )
+    )
+
+
 def promote_best_model(
     spark: SparkSession,
     data_dir: str,

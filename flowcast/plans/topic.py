@@ -1,5 +1,8 @@
 """Jobs on the message topic: sending readings, and reading the retained messages back."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +91,30 @@ def strict_batch_load(
     return report
 
 
+def faulty_monitors(spark: SparkSession, data_dir: str, top_speed: int = 300, clock_seconds: int = 1800) -> DataFrame:
+    """List the monitors that need a technician, with how often they sent which kind of fault.
+
+    A speed is unreadable if it sends its message to the quarantine, and impossible if it is negative or above
+    ``top_speed``; those do get into the cells. A clock is wrong if it is over ``clock_seconds`` off the arrival.
+    """
+    faults = {
+        "unreadable_speeds": F.col("reason").isNotNull(),
+        "impossible_speeds": ~F.col("speed").between(0, top_speed),
+        "wrong_clocks": F.abs(clock.micros_between("sent_at", "logged_at")) > clock_seconds * clock.MICROS,
+    }
+    return (
+        decode_messages(SENSOR_MESSAGES.read(spark, data_dir))
+        .where(F.col("monitor_id").isNotNull())
+        .groupBy("monitor_id")
+        .agg(
+            F.count("*").alias("messages"),
+            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+            F.max(F.when(reduce(or_, faults.values()), F.col("logged_at"))).alias("last_fault_at"),
+        )
+        .where(F.col("last_fault_at").isNotNull())
+    )
+
+
 def recount_window_cells(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
     """Recount the retained topic in one batch: totals, mean speed and status per monitor and window of arrival.
 

@@ -92,10 +92,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def written_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the tables in a folder whose writing ran to its end."""
-    file_system, location = _locate(spark, f"{folder}/*/_SUCCESS")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(location) or []]
+def written_tables(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the tables in a folder whose writing ran to its end, from the last name backwards."""
+    file_system, location = _locate(spark, folder)
+    for status in reversed(file_system.globStatus(location.suffix("/*")) or []):
+        if file_system.exists(status.getPath().suffix("/_SUCCESS")):
+            yield status.getPath().getName()
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowcast.sources import folders, topic
@@ -26,6 +27,9 @@ class Feed:
     By default it reads the table's files in the data folder and ends when they are used up. With ``follow``
     it runs until it is stopped, taking a batch every ``batch_seconds``. With a ``kafka`` address, messages
     come from that topic instead of from files.
+
+    With a ``zone`` such as ``Europe/Berlin``, the messages' times are moved to that zone's wall clock, so that
+    cells are named in local time. The hour that repeats when summer time ends then shares its cells.
     """
 
     follow: bool = False
@@ -33,6 +37,7 @@ class Feed:
     files_per_batch: int | None = None
     kafka: str | None = None
     starting_offsets: str = "latest"
+    zone: str | None = None
 
     def table(self, spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
         """An input table as a stream."""
@@ -48,8 +53,12 @@ class Feed:
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The topic's messages as a stream."""
         if self.kafka is None:
-            return self.table(spark, data_dir, SENSOR_MESSAGES)
-        return topic.subscribe(spark, self.kafka, self.starting_offsets)
+            messages = self.table(spark, data_dir, SENSOR_MESSAGES)
+        else:
+            messages = topic.subscribe(spark, self.kafka, self.starting_offsets)
+        if self.zone is None:
+            return messages
+        return messages.withColumns({time: F.from_utc_timestamp(time, self.zone) for time in ("sent_at", "logged_at")})
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query from its checkpoint. Unless the feed is followed, it has ended when this returns."""

@@ -175,8 +175,7 @@ def _standing_alerts(alerts: KeyedTable, before: datetime, folder: str, batch_nu
     snapshot does without it, and leaves an earlier one in its place.
     """
     spark, earlier, as_of = alerts.spark, Span.before(before), before - _SNAPSHOT_LAG
-    finished = [name for name in folders.written_tables(spark, folder) if int(name.partition("-")[0]) < batch_number]
-    newest = max(finished, default=None)
+    newest = next((name for name in folders.written_tables(spark, folder) if name < f"{batch_number:012d}"), None)
     taken_at = newest and clock.as_utc(datetime.strptime(newest.partition("-")[2], _SNAPSHOT_TIME))
     if newest is None or taken_at > before:
         known, due = alerts.read(earlier), True

@@ -101,6 +101,12 @@ def test_a_closed_minute_is_written_once_and_takes_no_late_message(spark, folder
     assert tuples(cells) == [("a", at("16 00:01"), 50, 1), ("a", at("16 00:02"), 100, 2)]
 
 
+def test_cells_can_be_named_in_local_time(spark, folder_with):
+    data_dir = folder_with(sensor_messages=[message(1, payload("0001", 50), at("15 21:59:30"))])
+    cells = ingest.ingest_minute_cells(spark, data_dir, feed=Feed(zone="Europe/Berlin"))
+    assert tuples(cells) == [("20240516_0001", "0000", "50_1")]
+
+
 def test_a_followed_feed_takes_new_files_until_it_is_stopped(spark, folder_with, output_dir):
     session, data_dir = spark.newSession(), folder_with()
     feed = Feed(follow=True, batch_seconds=1)
