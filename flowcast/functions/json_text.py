@@ -79,7 +79,18 @@ def members(value: Column) -> Column:
 
     Of a repeated name the last counts.
     """
+    return let(value, lambda raw: F.when(raw.startswith("{"), F.coalesce(_plain_members(raw), _any_members(raw))))
 
+
+def _plain_members(raw: Column) -> Column:
+    """The members of an object without escapes, deep nesting or repeated names, as nearly all are; else null."""
+    member = F.lit(rf'"([^"]*+)"\s*+:\s*+({_STRING}|{_container_pattern(_PATTERN_DEPTH - 1)}|[^,}}\s]++)')
+    names, values = (F.regexp_extract_all(raw, member, group) for group in (1, 2))
+    unique = let(names, lambda found: F.when(F.array_distinct(found) == found, F.map_from_arrays(found, values)))
+    return F.when(~raw.contains("\\") & _is_shallow(raw), unique)
+
+
+def _any_members(raw: Column) -> Column:
     def named(part: Column, index: Column) -> Column:
         return F.struct(
             as_text(F.regexp_extract(part, _STRING, 0)).alias("name"),
@@ -91,8 +102,7 @@ def members(value: Column) -> Column:
         kept = F.filter(by_name, lambda member, at: ~member["name"].eqNullSafe(F.get(by_name, at + 1)["name"]))
         return F.map_from_entries(F.transform(kept, lambda member: F.struct(member["name"], member["value"])))
 
-    parts = let(value, lambda raw: F.when(raw.startswith("{"), _parts(raw)))
-    return let(F.sort_array(F.transform(parts, named)), last_of_each_name)
+    return let(F.sort_array(F.transform(_parts(raw), named)), last_of_each_name)
 
 
 def _trimmed(text: Column) -> Column:
@@ -104,12 +114,15 @@ def _container_pattern(depth: int) -> str:
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{nested})*+[\]}}]'
 
 
+def _is_shallow(container: Column) -> Column:
+    return container.rlike(rf"\A{_container_pattern(_PATTERN_DEPTH)}")
+
+
 def _parts(container: Column) -> Column:
     """The texts between the top-level commas of a valid array or object."""
     inside = _trimmed(container.substr(F.lit(2), F.length(container) - 2))
     pieces = F.regexp_extract_all(inside, F.lit(rf'(?:{_STRING}|{_container_pattern(_PATTERN_DEPTH - 1)}|[^",])++'), 0)
-    shallow = container.rlike(rf"\A{_container_pattern(_PATTERN_DEPTH)}")
-    return let(pieces, lambda cut: F.when(shallow, cut).otherwise(_rejoined(cut)))
+    return let(pieces, lambda cut: F.when(_is_shallow(container), cut).otherwise(_rejoined(cut)))
 
 
 def _rejoined(pieces: Column) -> Column:

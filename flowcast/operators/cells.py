@@ -81,20 +81,22 @@ def unpack_writes(writes: DataFrame) -> DataFrame:
 
     ``reason`` is null for a well-formed write, else ``no_monitor``, ``bad_time`` or ``bad_value``.
     """
-    # Twelve characters can spell a number as large as a valid time only if all of them are digits.
-    digits = F.expr("IF(octet_length(cell_field) = 4, try_cast(left(cell_key, 8) || cell_field AS bigint), NULL)")
+    checked = {
+        # Twelve characters can spell a number as large as a valid time only if all of them are digits.
+        "_digits": F.expr("IF(length(cell_field) = 4, try_cast(left(cell_key, 8) || cell_field AS bigint), NULL)"),
+        "_numbers": F.expr(f"IF(cell_value RLIKE r'{_VALUE}', cell_value, NULL)"),
+    }
     typed = F.struct(
         F.expr("IF(substr(cell_key, 9, 1) = '_', substr(cell_key, 10), '') AS monitor_id"),
         clock.minute_from_number("_digits").alias("cell_minute"),
-        F.expr("bigint(try_cast(substring_index(cell_value, '_', 1) AS int)) AS speed_sum"),
-        F.expr("bigint(try_cast(substring_index(cell_value, '_', -1) AS int)) AS car_count"),
+        F.expr("bigint(try_cast(substring_index(_numbers, '_', 1) AS int)) AS speed_sum"),
+        F.expr("bigint(try_cast(substring_index(_numbers, '_', -1) AS int)) AS car_count"),
     )
-    reason = F.expr(f"""
+    reason = F.expr("""
         CASE WHEN monitor_id = '' THEN 'no_monitor'
              WHEN cell_minute IS NULL THEN 'bad_time'
-             WHEN speed_sum IS NOT NULL AND car_count > 0 AND cell_value RLIKE r'{_VALUE}' THEN NULL
-             ELSE 'bad_value' END""")
-    return with_fields(writes.withColumn("_digits", digits), typed).drop("_digits").withColumn("reason", reason)
+             WHEN speed_sum IS NULL OR car_count IS NULL OR car_count < 1 THEN 'bad_value' END""")
+    return with_fields(writes.withColumns(checked), typed).drop(*checked).withColumn("reason", reason)
 
 
 def well_formed_writes(writes: DataFrame, span: Span | None = None) -> DataFrame:

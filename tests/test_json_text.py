@@ -23,7 +23,7 @@ def _value(rng, depth):
 def _documents():
     rng = random.Random(1)
     styles = [{"separators": (",", ":")}, {"indent": 1}, {"ensure_ascii": False, "separators": (" , ", " : ")}]
-    values = [_value(rng, 8) for _ in range(400)]
+    values = [_value(rng, depth) for depth in (1, 2, 4, 8) for _ in range(400)]
     return values, [f" {json.dumps(value, **rng.choice(styles))}\n" for value in values]
 
 
@@ -60,6 +60,8 @@ def test_values_keep_their_spelling_and_the_last_name_counts(spark):
         '{"a":"null"}': "null",
         '{"a":null}': None,
         '{"a":1,"b":{"a":3},"\\u0061":2}': "2",
+        '{"a":1,"b":{"a":3},"a":2}': "2",
+        '{"b":":","a":"}, ","c":{"a":0}}': "}, ",
         '{"A":1}': None,
     }
     assert evaluate(spark, json_text.as_text(json_text.members(_document())["a"]), list(cases)) == list(cases.values())
