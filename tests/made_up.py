@@ -88,6 +88,20 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def skewed_tables() -> dict[str, list[tuple]]:
+    """The awkward tables with one cell, sender, record, question and listed monitor that outweigh all others."""
+    rng, minute = random.Random(9), at("15 19:00")
+    delays = [rng.uniform(-10, 200) * SECOND for _ in range(2500)]
+    flood = [message(n, payload("0004", n % 90), at("16 00:05") + delay) for n, delay in enumerate(delays[:1500])]
+    hot = {
+        "cell_writes": [cell_write(10**7 + n, "0004", minute, f"{n % 120}_1", d) for n, d in enumerate(sorted(delays))],
+        "sensor_messages": flood + flood[:1] * 1500,
+        "forecast_requests": [(10**6 + n, "2024-05-15 19:01:07", "0004") for n in range(300)],
+        "monitor_relations": [(f"spur{n}", ["0004", "0004", f"spur{n}", "0003", "0004"]) for n in range(20)],
+    }
+    return {name: rows + hot.get(name, []) for name, rows in awkward_tables().items()}
+
+
 _RELATIONS = [
     ("0003", ["0001", "0002", "0003", "0004", "0005"]),
     ("0004", ["0002", "0003", "0004", "0005", "0006"]),

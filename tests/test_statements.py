@@ -4,11 +4,23 @@ import pytest
 
 from flowcast import statements
 from flowcast.cli import jobs
+from tests import made_up
 from tests.comparison import assert_as_stated
 
 pytestmark = pytest.mark.side_by_side
 
 JOBS = {name: job for name, job in jobs().items() if not name.startswith("import_")}
+EXPOSED_TO_SKEW = [
+    "compact_cell_store",
+    "monitor_networks",
+    "neighbourhood_speed",
+    "point_in_time_forecasts",
+    "serving_skew_report",
+    "stream_archive_restart",
+    "stream_deduplicated_cells",
+    "stream_monitor_sessions",
+    "strict_batch_load",
+]
 
 
 @pytest.mark.parametrize("job", statements.stated_jobs())
@@ -24,6 +36,12 @@ def test_job_is_as_stated_on_odd_rows_without_broadcasts(shuffling_spark, awkwar
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.mark.parametrize("job", EXPOSED_TO_SKEW)
+def test_job_is_as_stated_with_hot_keys(shuffling_spark, folder_with, job):
+    data_dir = folder_with(**made_up.skewed_tables())
+    assert_as_stated(JOBS[job](shuffling_spark, data_dir), job, data_dir)
+
+
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_job_copes_with_empty_tables(spark, folder_with, job):
     assert len(JOBS[job](spark, folder_with()).collect()) == (121 if job == "confusion_matrix" else 0)
