@@ -13,7 +13,7 @@ from flowcast.operators.cells import last_write
 from flowcast.operators.features import TRAINING_LAYOUT, Layout, vectors_at
 from flowcast.operators.joins import fan_out, greatest_as_of, salted_join
 from flowcast.operators.relations import listings
-from flowcast.operators.scoring import score, usable_models
+from flowcast.operators.scoring import score, with_weights
 from flowcast.settings import DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS
 from flowcast.sources.folders import materialize
 
@@ -90,7 +90,7 @@ def with_model_as_of(rows: DataFrame, time: str, registry: DataFrame, saved_mode
     )
     dated = greatest_as_of(rows, entries, "target_id", time, "entry").select(*rows.columns, "entry.model_path")
     # Joining by target as well keeps the rows without a path, or with a shared one, from meeting in one task.
-    named = registry.select("target_id", "model_path").distinct().join(usable_models(saved_models), "model_path")
+    named = with_weights(registry.select("target_id", "model_path").distinct(), saved_models)
     return dated.join(named, ["target_id", "model_path"], "left")
 
 

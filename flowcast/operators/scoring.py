@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.binding import with_computed
+from flowcast.operators.joins import look_up
 from flowcast.settings import CLASSES, FEATURES, WEIGHTS
 
 _FIRST_MARGIN = "IF(weights IS NULL, NULL, 0D)"
@@ -16,9 +17,10 @@ def is_usable_model() -> Column:
          AND forall(weights, weight -> abs(weight) < double('inf'))) IS TRUE""")
 
 
-def usable_models(saved_models: DataFrame) -> DataFrame:
-    """``model_path`` and ``weights`` of the models that can score."""
-    return saved_models.where(is_usable_model()).select("model_path", "weights")
+def with_weights(entries: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """The registry entries that name a usable model, with its ``weights``. Many targets may share one model."""
+    usable = saved_models.where(is_usable_model()).select("model_path", "weights")
+    return look_up(entries, usable, ["model_path"], "target_id")
 
 
 def latest_entries(registry: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def latest_entries(registry: DataFrame) -> DataFrame:
 
 def registered_models(registry: DataFrame, saved_models: DataFrame) -> DataFrame:
     """The usable model at each target's latest entry. An older entry never stands in for a broken one."""
-    loaded = latest_entries(registry).join(usable_models(saved_models), "model_path")
+    loaded = with_weights(latest_entries(registry), saved_models)
     return loaded.select("target_id", "model_path", "published_at", "weights")
 
 

@@ -11,8 +11,8 @@ from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS
 from flowcast.operators.features import examples_of, lookback_labels
 from flowcast.operators.forecasts import stored_forecasts
-from flowcast.operators.joins import fan_out
-from flowcast.operators.scoring import hits, is_usable_model, latest_entries, score, usable_models
+from flowcast.operators.joins import fan_out, look_up
+from flowcast.operators.scoring import hits, is_usable_model, latest_entries, score, with_weights
 from flowcast.settings import CLASSES, DEFAULT_SPEED, FEATURES, LOOKBACK_MINUTES, NEIGHBOURS
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.model_store import ModelStore
@@ -35,9 +35,8 @@ def current_models(spark: SparkSession, data_dir: str, models_dir: str | None =
         .otherwise("ready")
     )
     return (
-        latest_entries(registry)
+        look_up(latest_entries(registry), saved, ["model_path"], "target_id", "left")
         .join(counts, "target_id")
-        .join(saved, "model_path", "left")
         .join(inputs.table(MONITOR_RELATIONS), "target_id", "full")
         .select("target_id", "publications", "model_path", "published_at", state.alias("state"))
         .fillna({"publications": 0})
@@ -172,7 +171,7 @@ def promote_best_model(
     inputs = Inputs(spark, data_dir)
     registry = inputs.registry()
     named = registry.groupBy("target_id", "model_path").agg(F.max("publish_id").alias("publish_id"))
-    candidates = materialize(named.join(usable_models(inputs.saved_models()), "model_path"))
+    candidates = materialize(with_weights(named, inputs.saved_models()))
     labels = lookback_labels(run_time, lookback_minutes)
     examples = examples_of(fan_out(inputs.blocks(labels), candidates, "target_id", "model_path"))
     results = materialize(
