@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -8,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.joins import look_up
 from flowcast.operators.shipping import ship_with_tasks
-from flowcast.sources.folders import materialize
+from flowcast.sources.folders import Keep, materialize, scratch_tables
 
 ship_with_tasks(__name__)
 
@@ -23,30 +25,39 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     chunk to one node. Nodes that occur in several chunks link those chunks' survivors, and these links
     are the smaller graph of the next pass. Survivors are drawn by a hash that changes with the pass, so
     that even a chain with scattered ids loses a steady share of its nodes each time. A hub's edges are
-    spread over chunks like any others.
+    spread over chunks like any others. The result is a stored table; those of the passes are deleted.
     """
-    survivors_by_pass = []
-    edges = materialize(edges)
-    while not survivors_by_pass or not edges.isEmpty():
-        seed = F.lit(len(survivors_by_pass))
-        links = materialize(
-            edges.repartitionByRange("a", "b")
-            .sortWithinPartitions("a", "b")
-            .withColumns({"a_draw": F.xxhash64(seed, "a"), "b_draw": F.xxhash64(seed, "b")})
-            .mapInPandas(partial(_shrink_chunks, edges_per_chunk), "node string, survivor string")
-        )
-        chosen = links.groupBy("node").agg(F.min_by("survivor", F.xxhash64(seed, "survivor")).alias("component"))
-        survivors_by_pass.append(chosen)
-        between_chunks = links.join(chosen, "node").where(F.col("survivor") != F.col("component"))
-        edges = materialize(between_chunks.selectExpr("component AS a", "survivor AS b").distinct())
-
-    components = survivors_by_pass.pop()
-    for earlier in reversed(survivors_by_pass):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+    with scratch_tables(edges.sparkSession) as keep:
+        return materialize(_contract(keep(edges.select("a", "b")), edges_per_chunk, keep, seed=0))
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``a``-``b`` to a small graph in which ``root`` names each node's lowest connected node."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _contract(edges: DataFrame, edges_per_chunk: int, keep: Keep, seed: int) -> DataFrame:
+    chunks = math.ceil(edges.count() / edges_per_chunk)
+    kind = edges.schema["a"].dataType.simpleString()
+
+    def survivors(dealt: DataFrame) -> DataFrame:
+        drawn = dealt.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        return drawn.mapInPandas(partial(_shrink_chunks, edges_per_chunk), f"node {kind}, survivor {kind}")
+
+    if chunks <= 1:
+        return survivors(edges.coalesce(1)).withColumnRenamed("survivor", "component")
+    links = keep(survivors(edges.repartitionByRange(chunks, "a", "b").sortWithinPartitions("a", "b")))
+    chosen = links.groupBy("node").agg(F.min_by("survivor", F.xxhash64(F.lit(seed), "survivor")).alias("component"))
+    between_chunks = links.join(chosen, "node").where(F.col("survivor") != F.col("component"))
+    smaller = keep(between_chunks.selectExpr("component AS a", "survivor AS b").distinct())
+    later = keep(_contract(smaller, edges_per_chunk, keep, seed + 1).toDF("component", "final"))
+    merged = look_up(chosen, later, ["component"], "node", "left")
+    return merged.select("node", F.coalesce("final", "component").alias("component"))
 
 
 def _shrink_chunks(edges_per_chunk: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,10 +75,5 @@ def _shrink(edges: pd.DataFrame) -> pd.DataFrame:
     """Give each node of a chunk the node with the lowest draw that it is connected to within the chunk."""
     ends = np.concatenate([edges["a"], edges["b"]])
     nodes = pd.Index(pd.unique(ends[np.argsort(np.concatenate([edges["a_draw"], edges["b_draw"]]))]))
-    a, b = nodes.get_indexer(ends).reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), *nodes.get_indexer(ends).reshape(2, -1))
     return pd.DataFrame({"node": nodes, "survivor": nodes[root]})

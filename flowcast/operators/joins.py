@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flowcast.functions import clock
 
 SALT_LANES = 1024
+ROWS_PER_LANE = 128
+HOTTEST_KEYS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,6 +32,23 @@ def salted_join(
     return salted.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def counted_join(
+    rows: DataFrame, groups: DataFrame, key: str, count: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows back to a stored aggregate of themselves, whose column ``count`` tells which keys are hot.
+
+    Only the ``HOTTEST_KEYS`` largest groups are broadcast and salted, so each side is shuffled once. Any
+    other key holds less than one in ``HOTTEST_KEYS`` of the rows.
+    """
+    hottest = groups.where(F.col(count) > ROWS_PER_LANE).orderBy(F.desc(count), key).limit(HOTTEST_KEYS)
+    wanted = F.least(F.ceil(F.col(count) / ROWS_PER_LANE), F.lit(SALT_LANES))
+    hot = F.broadcast(hottest.select(key, wanted.alias("_lanes")))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    repeated = groups.join(hot, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.drop("_lanes").join(repeated.drop("_lanes"), [key, "_lane"], how).drop("_lane")
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored lookup table: plainly if Spark will broadcast it, and with salt if it is larger."""
     return rows.join(table, list(on), how) if is_small(table) else salted_join(rows, table, on, spread_by, how)

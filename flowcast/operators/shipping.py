@@ -12,3 +12,7 @@ def ship_with_tasks(module_name: str) -> None:
     package that the executors have.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A shipped module that travels whole brings along the names that it has imported, this one among them.
+ship_with_tasks(__name__)

@@ -1,18 +1,19 @@
 """Folders on the cluster's file system, and plain Parquet tables in them.
 
-Nothing here deletes or overwrites: writing a table where one exists is an error.
+Nothing here overwrites: writing a table where one exists is an error. Only :func:`scratch_tables` deletes,
+and only the folder that it has made itself.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_AREA_SETTING = "spark.checkpoint.dir"
 
-_FEW_TASKS = 16
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def work_area(spark: SparkSession) -> str:
@@ -23,7 +24,7 @@ def work_area(spark: SparkSession) -> str:
     named = spark.conf.get(WORK_AREA_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {WORK_AREA_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowcast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -41,12 +42,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files; large partitions are split.
-
-    A session with only a few tasks per shuffle writes few files anyway, and is spared this one.
-    """
-    needed = partition_by and _shuffle_tasks(rows) > _FEW_TASKS
-    return rows.hint("rebalance", *partition_by) if needed else rows
+    """Bring each partition's rows together so that it gets few files; large partitions are split."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
@@ -59,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, output_folder(rows.sparkSession))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like :func:`materialize` whose tables are deleted when the block ends."""
+    folder = output_folder(spark)
+    try:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""
@@ -74,6 +82,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def create(spark: SparkSession, path: str) -> str:
+    """Make a folder if there is none, and give its full path with the file system's scheme."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
