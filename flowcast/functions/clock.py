@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lengths of clock periods, in seconds.
@@ -21,6 +21,13 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # The form of a typed time. Like all dates here it must lie in the years 1970 to 2099.
 _TIME_TEXT = r"\A(19[7-9][0-9]|20[0-9]{2})-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+Clock = Callable[[], datetime]
+
+
+def system_time() -> datetime:
+    """The time on this machine's clock."""
+    return datetime.now(UTC)
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same moment in UTC; one without a zone is taken to be in UTC already."""
@@ -106,6 +113,24 @@ def clock_text(time: Column | str) -> Column:
     return F.lpad((hour_of_day(time) * 100 + minute_of_day(time) % 60).cast("string"), 4, "0")
 
 
+def second_text(time: Column | str) -> Column:
+    """Date and time of day as ``yyyyMMddHHmmss``."""
+    second = F.lpad(F.pmod(F.unix_seconds(time), F.lit(MINUTE)).cast("string"), 2, "0")
+    return F.concat(F.lpad(date_text(time), 8, "0"), clock_text(time), second)
+
+
+def wall_time(time: str, zone: str) -> Column:
+    """An instant as a zone's wall clock shows it. A minute is named by its end, so the offset then applies."""
+    end = period_end(time, MINUTE)
+    return F.timestamp_micros(F.unix_micros(time) + micros_between(end, F.from_utc_timestamp(end, zone)))
+
+
+def present(spark: SparkSession, zone: str | None = None, now: Clock = system_time) -> datetime:
+    """Read a clock once, in whole seconds, and give that moment as a zone's wall clock shows it."""
+    moment = as_utc(now()).replace(microsecond=0)
+    return moment if zone is None else Span.of(spark.range(1), F.from_utc_timestamp(instant(moment), zone)).first
+
+
 def time_text(moment: datetime) -> str:
     """A moment as requests name it, ``yyyy-MM-dd HH:mm:ss``."""
     return f"{as_utc(moment):%Y-%m-%d %H:%M:%S}"
@@ -174,6 +199,10 @@ class Span:
         first, last = self.first + (EPOCH - self.first) % period, self.last - (self.last - EPOCH) % period
         return Span(first, last) if first <= last else None
 
+    def minute_numbers(self) -> tuple[int, int]:
+        """The whole minutes from the epoch to either end."""
+        return tuple((end - EPOCH) // timedelta(minutes=1) for end in (self.first, self.last))
+
     def covers(self, time: str) -> Column:
         """Whether the column lies within the span."""
         return F.col(time).between(instant(self.first), instant(self.last))

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.functions import json_text
+from flowcast.functions import clock, json_text
 from flowcast.functions.binding import let, with_fields
 from flowcast.functions.text import MONITOR_DIGITS, SPEED_DIGITS, parse_integer, zero_padded
 
@@ -43,6 +43,13 @@ def valid_readings(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.col("reason").isNull()).drop("reason")
 
 
+def in_zone(messages: DataFrame, zone: str | None) -> DataFrame:
+    """Move the messages' times to a zone's wall clock, if one is given, so that cells get local names."""
+    if zone is None:
+        return messages
+    return messages.withColumns({time: clock.wall_time(time, zone) for time in ("sent_at", "logged_at")})
+
+
 def member_kinds(payload: Column) -> Column:
     """A map from a payload's member names to their JSON kinds; null if it is no JSON object."""
     usual = F.create_map(F.lit("monitor_id"), F.lit("string"), F.lit("speed"), F.lit("string"))

@@ -1,12 +1,12 @@
 """Folders on the cluster's file system, and plain Parquet tables in them.
 
-Nothing here overwrites: writing a table where one exists is an error. Only :func:`scratch_tables` deletes,
-and only the folder that it has made itself.
+Nothing here overwrites: writing a table where one exists is an error. Only working folders are ever deleted,
+by the call that made them.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,34 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_sides(rows: DataFrame, folder: str, names: Mapping[str, str]) -> None:
+    """Sort rows into several new tables of a folder in one pass; ``names`` has the table for each ``side``.
+
+    All the tables get all the other columns, so set those to null that a side has no use for.
+    """
+    spark = rows.sparkSession
+    for name in names.values():
+        if exists(spark, f"{folder}/{name}"):
+            raise FileExistsError(f"{folder}/{name}")
+    with _working_folder(spark, f"{folder}/sides-{uuid.uuid4().hex}") as sides:
+        rows.write.partitionBy("side").parquet(sides, "append")
+        for side, name in names.items():
+            file_system, written = _locate(spark, f"{sides}/side={side}")
+            _, table = _locate(spark, f"{folder}/{name}")
+            if not file_system.exists(written):
+                rows.drop("side").limit(0).write.parquet(f"{folder}/{name}")
+            elif not (file_system.mkdirs(table.getParent()) and file_system.rename(written, table)):
+                raise OSError(f"could not move a table to {folder}/{name}")
+
+
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose keys a table lacks, nulls counting as equal. The table need not exist yet."""
+    if exists(rows.sparkSession, path):
+        present = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = rows.join(present, [rows[key].eqNullSafe(present[key]) for key in keys], "left_anti")
+    rows.write.parquet(path, "append")
+
+
 def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together so that it gets few files; large partitions are split."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -59,12 +87,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Give a function like :func:`materialize` whose tables are deleted when the block ends."""
-    folder = output_folder(spark)
-    try:
+    with _working_folder(spark, output_folder(spark)) as folder:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
 
 
 @contextmanager
@@ -82,10 +106,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def create(spark: SparkSession, path: str) -> str:
-    """Make a folder if there is none, and give its full path with the file system's scheme."""
+def create(spark: SparkSession, path: str) -> None:
+    """Make a new folder."""
     file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
     file_system.mkdirs(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -95,6 +126,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the table at ``path`` has ever run to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     file_system, location = _locate(spark, path)
@@ -103,8 +139,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of a folder that match a glob pattern."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, folder, pattern)]
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Full paths of what a glob pattern matches under a folder."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def written_tables(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -115,10 +156,21 @@ def written_tables(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+@contextmanager
+def _working_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a new folder for the length of a block."""
+    create(spark, path)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -45,6 +45,16 @@ FORECAST_WRITES = Table(
     "forecast_writes", "write_id bigint, request_time string, target_id string, class_text string, written_at timestamp"
 )
 GATEWAY_UPLOADS = Table("gateway_uploads", "upload_id bigint, shape string, body string, received_at timestamp")
+MODEL_FILES = Table(
+    "model_files",
+    "record_id bigint, folder string, file_name string, line string, "
+    "weights struct<type:int,size:int,indices:array<int>,values:array<double>>, intercept double, threshold double",
+)
+DAY_HASHES = Table("day_hashes", "dump_id bigint, hash_key string, document string, dumped_at timestamp")
+CELL_VERSIONS = Table(
+    "cell_versions",
+    "version_id bigint, batch_no int, monitor_id string, cell_minute timestamp, speed_sum bigint, car_count bigint",
+)
 
 ALL_TABLES = (
     SENSOR_MESSAGES,
@@ -56,4 +66,7 @@ ALL_TABLES = (
     FORECAST_REQUESTS,
     FORECAST_WRITES,
     GATEWAY_UPLOADS,
+    MODEL_FILES,
+    DAY_HASHES,
+    CELL_VERSIONS,
 )

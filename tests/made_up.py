@@ -17,6 +17,10 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "double": pa.float64(),
+    "struct<type:int,size:int,indices:array<int>,values:array<double>>": pa.struct(
+        {"type": pa.int32(), "size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
+    ),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
 }
@@ -82,6 +86,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "forecast_requests": [(n, *key) for n, key in enumerate([*_questions(rng), (None, "0003"), ("now", None)])],
         "forecast_writes": _forecast_writes(rng),
         "gateway_uploads": [(n, *upload, at("16 00:00")) for n, upload in enumerate(_UPLOADS)],
+        "cell_versions": _cell_versions(random.Random(6)),
     }
     repeated = {name: rows + rng.choices(rows, k=len(rows) // 10 + 2) for name, rows in logs.items()}
     tables = {**repeated, "monitor_relations": _RELATIONS, "saved_models": _saved_models(rng)}
@@ -185,6 +190,12 @@ def _cell_writes(rng: random.Random) -> list[tuple]:
     return writes + [(next(ids), "20240515_0003", field, "30_1", at("15 12:00")) for field in fields]
 
 
+def _cell_versions(rng: random.Random) -> list[tuple]:
+    ticks = [*minutes("15 23:58", "16 00:01"), at("20 00:00"), None, at("16 00:00:01"), datetime(2100, 1, 1)]
+    choices = [None, "", *MONITORS[8:]], ticks, [None, -5, 70, 2**40], [None, 0, 1, 2, 3, 4]
+    return [(n, rng.randint(0, 9), *map(rng.choice, choices)) for n in rng.sample(range(-50, 5000), 600)]
+
+
 def _messages(rng: random.Random) -> list[tuple]:
     odd = [None, "", " ", "null", "[]", "{}", "1,2", '{"monitor_id":"0001"', '{"monitor_id":"0001","speed":"5"} x']
     odd += ["{'monitor_id':'0001','speed':'5'}", '{"monitor_id":null,"speed":"x"}', '{"monitor_id":"0001","Speed":"5"}']

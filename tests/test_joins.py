@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flowcast.operators.joins import greatest_as_of, is_small, salted_join
+from flowcast.operators.joins import counted_join, greatest_as_of, is_small, salted_join
 from flowcast.sources.tables import MONITOR_RELATIONS
 from tests.comparison import assert_same_rows, tuples
 
@@ -32,6 +32,19 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(count for _, count in tuples(per_task)) < 10_000 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_join_spreads_its_hot_key_and_changes_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows, _ = _skewed(session)
+    groups = rows.groupBy("key").count().where("key % 2 = 0")
+    joined = counted_join(rows, groups, "key", "count", "id", how)
+    assert_same_rows(joined, rows.join(groups, "key", how))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    assert max(count for _, count in tuples(per_task)) < 10_000 / 5
+
+
 def test_smallness_follows_the_limit_of_the_session(spark, shuffling_spark, sample_dir):
     assert is_small(MONITOR_RELATIONS.read(spark, sample_dir))
     assert not is_small(MONITOR_RELATIONS.read(shuffling_spark, sample_dir))
