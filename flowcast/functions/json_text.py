@@ -126,17 +126,32 @@ def _parts(container: Column) -> Column:
 
 
 def _rejoined(pieces: Column) -> Column:
-    """Put together again the pieces that were cut at a comma inside a deeply nested value."""
+    """Put together again, in linear time, the pieces that were cut at a comma inside a deeply nested value.
 
-    def progress(parts: Column, unfinished: Column, depth: Column) -> Column:
-        return F.struct(parts.alias("parts"), unfinished.alias("unfinished"), depth.alias("depth"))
+    Each bracket that a piece leaves open or closes for another is listed by that piece's index. The text is
+    back at the top level after the n-th of those closings if the next of those openings comes later.
+    """
+
+    def surplus(piece: Column) -> Column:
+        brackets = F.regexp_replace(piece, rf'{_STRING}|[^"\[\]{{}}]++', "")
+        return let(brackets, lambda found: F.when(found == "", 0).otherwise(_open_less_closed(found)))
+
+    def starts(surpluses: Column) -> Column:
+        def indexes(sign: int) -> Column:
+            return F.flatten(F.transform(surpluses, lambda count, index: F.array_repeat(index, count * sign)))
+
+        closings, openings = F.array_prepend(indexes(-1), -1), F.array_append(indexes(1), F.size(pieces))
+        on_top = F.zip_with(closings, openings, lambda end, start: F.when(end < start, F.sequence(end + 1, start)))
+        return F.flatten(F.array_compact(on_top))
+
+    def joined(start: Column, stop: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(start, stop - 1), lambda index: pieces[index]), ",")
+
+    def parts(bounds: Column) -> Column:
+        return F.array_compact(F.transform(bounds, lambda start, index: joined(start, F.get(bounds, index + 1))))
+
+    return let(let(F.transform(pieces, surplus), starts), parts)
 
-    def add(so_far: Column, piece: Column) -> Column:
-        bare = F.regexp_replace(piece, _STRING, "")
-        depth = so_far["depth"] + F.length(F.translate(bare, "]}", "")) - F.length(F.translate(bare, "[{", ""))
-        text = F.concat_ws(",", so_far["unfinished"], piece)
-        finished = progress(F.concat(so_far["parts"], F.array(text)), nothing, F.lit(0))
-        return let(depth, lambda open_: F.when(open_ == 0, finished).otherwise(progress(so_far["parts"], text, open_)))
 
-    nothing = F.lit(None).cast("string")
-    return F.aggregate(pieces, progress(F.array().cast("array<string>"), nothing, F.lit(0)), add)["parts"]
+def _open_less_closed(brackets: Column) -> Column:
+    return 2 * F.length(F.translate(brackets, "]}", "")) - F.length(brackets)

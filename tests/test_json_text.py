@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,13 @@ def test_values_keep_their_spelling_and_the_last_name_counts(spark):
 def test_long_documents_are_read_whole(spark):
     texts = [json.dumps([{"n": [n]} for n in range(50_000)]), json.dumps(['\\"' * 200_000, 1])]
     assert evaluate(spark, F.size(json_text.elements(_document())), texts) == [50_000, 2]
+
+
+def test_a_deep_element_does_not_make_a_long_list_quadratic(spark):
+    def seconds(*extra):
+        started = time.perf_counter()
+        sizes = evaluate(spark, F.size(json_text.elements(_document())), [json.dumps([*extra, *[{"n": 1}] * 60_000])])
+        assert sizes == [60_000 + len(extra)]
+        return time.perf_counter() - started
+
+    assert seconds([[[[[[1, 2]]], 3]]]) < 5 * seconds() + 10
