@@ -3,9 +3,11 @@
 ``spark.ml`` fits one model per series of jobs, which does not stretch to a model per monitor. Here the
 groups are spread over the cluster instead. A group of bounded size is fitted within one task. A larger
 one is cut into shards, and each step of its search is a Spark job that adds up the shards' derivatives.
+The search is the same either way.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,9 +19,9 @@ from pyspark.sql.types import StructType
 
 from flowcast.functions import clock
 from flowcast.operators.shipping import ship_with_tasks
-from flowcast.operators.softmax import Derivatives, Search, derivatives, fit, margins
+from flowcast.operators.softmax import Derivatives, Search, evaluate, fit, margins
 from flowcast.settings import FEATURES
-from flowcast.sources.folders import materialize, spread_evenly
+from flowcast.sources.folders import Keep, materialize, scratch_tables, spread_evenly
 
 ship_with_tasks(__name__)
 
@@ -28,7 +30,8 @@ EXAMPLES_PER_TASK = 50_000
 _EXAMPLE = ["label_minute", "features", "label", "guess", "held_out"]
 _COUNTS = ["train_examples", "test_examples", "train_correct", "correct", "baseline_correct"]
 _COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTS)
-_WEIGHTS = pa.list_(pa.float64())
+_MODEL_SCHEMA = "weights array<double>, converged boolean"
+_MODEL_TYPES = {"weights": pa.list_(pa.float64()), "converged": pa.bool_()}
 _UTC_TIME = pa.timestamp("us", "UTC")
 
 
@@ -40,9 +43,9 @@ def fit_and_test(
 ) -> DataFrame:
     """Fit each group on its examples that are not ``held_out``, and test it on those that are.
 
-    Gives the keys, ``weights`` (null without training examples), ``train_examples``, ``test_examples``, how
-    many of either the model gets right (``train_correct``, ``correct``), and how many test examples the
-    ``guess`` gets right (``baseline_correct``).
+    Gives the keys, ``weights`` and whether their search ``converged`` (both null without training examples),
+    ``train_examples``, ``test_examples``, how many of either the model gets right (``train_correct``,
+    ``correct``), and how many test examples the ``guess`` gets right (``baseline_correct``).
 
     A group has at most one example per ``label_minute``. Its size is measured unless the caller knows a
     ``group_bound``, such as the length of a lookback.
@@ -51,62 +54,82 @@ def fit_and_test(
     examples = examples.select(*keys, *_EXAMPLE)
     if group_bound is not None and group_bound <= examples_per_task:
         return _fit_within_tasks(examples, keys)
-    examples = materialize(examples)
-    large = examples.groupBy(*keys).count().where(F.col("count") > examples_per_task)
-    if large.isEmpty():
-        return _fit_within_tasks(examples, keys)
-    small_fits = _fit_within_tasks(examples.join(large, keys, "left_anti"), keys)
-    return small_fits.unionByName(_fit_in_shards(examples.join(large, keys, "left_semi"), keys, examples_per_task))
+    with scratch_tables(examples.sparkSession) as keep:
+        examples = keep(examples)
+        large = examples.groupBy(*keys).count().where(F.col("count") > examples_per_task)
+        if large.isEmpty():
+            return materialize(_fit_within_tasks(examples, keys))
+        small_fits = _fit_within_tasks(examples.join(large, keys, "left_anti"), keys)
+        large_fits = _fit_in_shards(examples.join(large, keys, "left_semi"), keys, examples_per_task, keep)
+        return materialize(small_fits.unionByName(large_fits))
 
 
 def _fit_within_tasks(examples: DataFrame, keys: list[str]) -> DataFrame:
-    schema = _keyed_schema(examples, keys, f"weights array<double>, {_COUNTS_SCHEMA}")
+    schema = _keyed_schema(examples, keys, f"{_MODEL_SCHEMA}, {_COUNTS_SCHEMA}")
 
     def fit_group(group: pa.Table) -> pa.Table:
         features, labels = _training_part(group.sort_by("label_minute"))
-        weights = fit(features, labels) if len(labels) else None
-        return _keyed_row(group, keys, weights=weights, **_counts(group, weights))
+        model = _model_of(fit(features, labels), group, keys) if len(labels) else dict.fromkeys(_MODEL_TYPES)
+        return _keyed_row(group, keys, **model, **_counts(group, model["weights"]))
 
     return spread_evenly(examples, *keys).groupBy(*keys).applyInArrow(fit_group, schema)
 
 
-def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int) -> DataFrame:
+def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int, keep: Keep) -> DataFrame:
     def advance(outcomes: pa.Table, state: pa.Table) -> pa.Table:
-        search = cloudpickle.loads(state["search"][0].as_py())
+        stored = state["search"][0].as_py()
+        search = cloudpickle.loads(stored) if stored else Search(state["classes"][0].as_py())
         if len(outcomes):
             parts = [cloudpickle.loads(part) for part in outcomes.sort_by("shard")["outcome"].to_pylist()]
             search.advance(Derivatives(*map(sum, zip(*parts))))
-        weights = search.weights if search.done else search.trial
-        return _keyed_row(state, keys, search=cloudpickle.dumps(search), weights=weights, done=search.done)
+        elif search.done:
+            return _keyed_row(state, state.column_names)
+        model = _model_of(search, state, keys) if search.done else {"weights": search.trial, "converged": None}
+        return _keyed_row(state, [*keys, "classes"], search=cloudpickle.dumps(search), **model)
 
     shard = clock.period_start("label_minute", examples_per_task * clock.MINUTE).cast("bigint").alias("shard")
-    shards = materialize(examples.groupBy(*keys, shard).agg(F.collect_list(F.struct(*_EXAMPLE)).alias("examples")))
-    state_schema = _keyed_schema(examples, keys, "search binary, weights array<double>, done boolean")
+    shards = keep(examples.groupBy(*keys, shard).agg(F.collect_list(F.struct(*_EXAMPLE)).alias("examples")))
+    state_schema = _keyed_schema(examples, keys, f"classes array<int>, search binary, {_MODEL_SCHEMA}")
     outcome_schema = _keyed_schema(examples, keys, "shard bigint, outcome binary")
-    start = {"search": F.lit(cloudpickle.dumps(Search())), "weights": F.lit(Search().trial), "done": F.lit(False)}
-    states = materialize(examples.where(~F.col("held_out")).select(*keys).distinct().withColumns(start))
-    while not (trials := states.where(~F.col("done")).select(*keys, "weights")).isEmpty():
-        outcomes = shards.join(trials, keys).mapInArrow(partial(_each_shard, keys, _evaluate), outcome_schema)
-        states = materialize(outcomes.groupBy(*keys).cogroup(states.groupBy(*keys)).applyInArrow(advance, state_schema))
-
-    models = states.select(*keys, "weights")
+    start = F.collect_set("label").alias("classes"), F.lit(b"").alias("search")
+    states = keep(examples.where(~F.col("held_out")).groupBy(*keys).agg(*start))
+    outcomes = examples.sparkSession.createDataFrame([], outcome_schema)
+    while True:
+        states = keep(outcomes.groupBy(*keys).cogroup(states.groupBy(*keys)).applyInArrow(advance, state_schema))
+        trials = states.where(F.col("converged").isNull()).select(*keys, "classes", "weights")
+        if trials.isEmpty():
+            break
+        try_out = partial(_each_shard, keys, _evaluate, ["classes", "weights"])
+        outcomes = shards.join(trials, keys).mapInArrow(try_out, outcome_schema)
+
+    models = states.select(*keys, *_MODEL_TYPES)
     counts_schema = _keyed_schema(examples, keys, f"shard bigint, {_COUNTS_SCHEMA}")
-    counts = shards.join(models, keys, "left").mapInArrow(partial(_each_shard, keys, _counts), counts_schema)
+    count = partial(_each_shard, keys, _counts, ["weights"])
+    counts = shards.join(models, keys, "left").mapInArrow(count, counts_schema)
     return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS]).join(models, keys, "left")
 
 
-def _each_shard(keys: list[str], measure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _model_of(search: Search, group: pa.Table, keys: list[str]) -> dict:
+    if not search.converged:
+        name = ", ".join(str(group[key][0]) for key in keys)
+        logging.getLogger(__name__).warning("the fit for %s did not converge in %d steps", name, search.steps)
+    return {"weights": search.model(), "converged": search.converged}
+
+
+def _each_shard(
+    keys: list[str], measure: Callable[..., dict], arguments: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             shard = pa.Table.from_batches([batch.slice(row, 1)])
             examples = pa.Table.from_struct_array(shard["examples"][0].values)
-            weights = shard["weights"][0].as_py()
-            measured = measure(examples, None if weights is None else np.array(weights))
+            arrays = (shard[name][0].values for name in arguments)
+            measured = measure(examples, *(None if array is None else array.to_numpy() for array in arrays))
             yield from _keyed_row(shard, [*keys, "shard"], **measured).to_batches()
 
 
-def _evaluate(examples: pa.Table, weights: np.ndarray) -> dict[str, bytes]:
-    return {"outcome": cloudpickle.dumps(tuple(derivatives(weights, *_training_part(examples))))}
+def _evaluate(examples: pa.Table, classes: np.ndarray, trial: np.ndarray) -> dict[str, bytes]:
+    return {"outcome": cloudpickle.dumps(tuple(evaluate(classes, trial, *_training_part(examples))))}
 
 
 def _counts(examples: pa.Table, weights: np.ndarray | None) -> dict[str, int]:
@@ -129,7 +152,7 @@ def _keyed_row(group: pa.Table, keys: list[str], **values) -> pa.Table:
     # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
     types = {key: _UTC_TIME if pa.types.is_timestamp(group[key].type) else group[key].type for key in keys}
     key_columns = {key: group[key][:1].cast(kind) for key, kind in types.items()}
-    value_columns = {name: pa.array([value], _WEIGHTS if name == "weights" else None) for name, value in values.items()}
+    value_columns = {name: pa.array([value], _MODEL_TYPES.get(name)) for name, value in values.items()}
     return pa.table(key_columns | value_columns)
 
 

@@ -1,12 +1,13 @@
 """The arithmetic that a task does for one multinomial logistic regression without intercept or penalty."""
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from flowcast.operators.shipping import ship_with_tasks
-from flowcast.settings import CLASSES, FEATURES, WEIGHTS
+from flowcast.settings import CLASSES, FEATURES
 
 ship_with_tasks(__name__)
 
@@ -61,16 +62,33 @@ class Search:
 
     It takes a few dozen passes over the examples, where gradient methods take hundreds on features as
     alike as these. Damping only shortens steps and does not move the optimum. Where the classes are
-    separable there is no optimum, and the search ends once the mean loss hardly falls any more.
+    separable there is no optimum, and the search has ``converged`` once the mean loss hardly falls any more.
+
+    The classes that no example has all get the same weights, so one of them stands for the rest. A short
+    lookback sees fewer than half of the ``classes``, and its search is then several times cheaper.
     """
 
-    trial: np.ndarray = field(default_factory=lambda: np.zeros(WEIGHTS))
+    classes: Sequence[int]
+    trial: np.ndarray | None = None
     weights: np.ndarray | None = None
     best: Derivatives | None = None
     damping: float = _FIRST_DAMPING
     gain: float = 0.0
     steps: int = 0
-    done: bool = False
+    converged: bool = False
+
+    def __post_init__(self) -> None:
+        self.trial = np.zeros(_merged_classes(self.classes)[0].max() * FEATURES)
+
+    @property
+    def done(self) -> bool:
+        """Whether the search has converged or used up its ``MAX_STEPS``."""
+        return self.converged or self.steps > MAX_STEPS
+
+    def model(self) -> np.ndarray:
+        """The best weights so far for all classes, in the layout of saved models."""
+        place, _ = _merged_classes(self.classes)
+        return np.vstack([np.zeros(FEATURES), self.weights.reshape(-1, FEATURES)])[place[1:]].ravel()
 
     def advance(self, outcome: Derivatives) -> None:
         """Keep the trial weights if they are better than the best so far, and choose the next trial."""
@@ -78,13 +96,12 @@ class Search:
             self.weights, self.best = self.trial, outcome
         elif outcome.loss <= self.best.loss:
             gain = (self.best.loss - outcome.loss) / outcome.examples
-            self.done = gain < LOSS_TOLERANCE and gain <= self.gain
+            self.converged = gain < LOSS_TOLERANCE and gain <= self.gain
             self.weights, self.best, self.gain = self.trial, outcome, gain
             self.damping /= _DAMPING_DOWN
         else:
             self.damping *= _DAMPING_UP
         self.steps += 1
-        self.done = self.done or self.steps > MAX_STEPS
         if not self.done:
             ridge = self.damping * self.best.examples + _RELATIVE_DAMPING * np.abs(self.best.hessian.diagonal())
             step = np.linalg.solve(self.best.hessian + np.diag(ridge), self.best.gradient)
@@ -92,16 +109,23 @@ class Search:
             self.trial = (self.weights - step).astype(np.float32).astype(np.float64)
 
 
-def fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights for examples that are all at hand.
+def evaluate(classes: Sequence[int], trial: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Derivatives:
+    """The outcome, on some of its examples, of a trial in the search over these classes."""
+    place, stands_for = _merged_classes(classes)
+    return derivatives(trial, features, place[labels], stands_for)
 
-    The classes that no example has all get the same weights, so one of them stands for the rest. A short
-    lookback sees fewer than half of the classes, and its search is then several times cheaper.
-    """
-    seen = np.bincount(labels, minlength=CLASSES) > 0
-    stand_in = np.where(seen, np.arange(CLASSES), seen.argmin())
-    _, place, stands_for = np.unique(stand_in, return_inverse=True, return_counts=True)
-    search = Search(trial=np.zeros((len(stands_for) - 1) * FEATURES))
+
+def fit(features: np.ndarray, labels: np.ndarray) -> Search:
+    """The finished search over examples that are all at hand."""
+    search = Search(np.unique(labels))
     while not search.done:
-        search.advance(derivatives(search.trial, features, place[labels], stands_for))
-    return np.vstack([np.zeros(FEATURES), search.weights.reshape(-1, FEATURES)])[place[1:]].ravel()
+        search.advance(evaluate(search.classes, search.trial, features, labels))
+    return search
+
+
+def _merged_classes(seen: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's place among those that are searched, and for how many classes each of these stands."""
+    is_seen = np.bincount(seen, minlength=CLASSES) > 0
+    stand_in = np.where(is_seen, np.arange(CLASSES), is_seen.argmin())
+    place = np.cumsum(stand_in == np.arange(CLASSES))[stand_in] - 1
+    return place, np.bincount(place)

@@ -46,7 +46,7 @@ def test_the_fit_reaches_the_optimum_that_spark_ml_finds(spark):
     features, labels = _drawn(2000)
     vectors = _examples(spark, features, labels).coalesce(1).withColumn("features", array_to_vector("features"))
     optimum = LogisticRegression(family="multinomial", fitIntercept=False).fit(vectors).summary.objectiveHistory[-1]
-    reached = softmax.derivatives(softmax.fit(features, labels), features, labels).loss / len(labels)
+    reached = softmax.derivatives(softmax.fit(features, labels).model(), features, labels).loss / len(labels)
     assert reached == pytest.approx(optimum, abs=1e-3)
 
 
@@ -55,7 +55,7 @@ def test_the_fit_reaches_the_optimum_that_spark_ml_finds(spark):
 )
 def test_degenerate_examples_get_finite_weights_that_fit_them(speeds, labels):
     features = np.outer(speeds, np.ones(15))
-    weights = softmax.fit(features, np.array(labels))
+    weights = softmax.fit(features, np.array(labels)).model()
     assert weights.shape == (150,) and np.isfinite(weights).all()
     assert softmax.margins(weights, features).argmax(axis=1).tolist() == labels
 
@@ -72,3 +72,15 @@ def test_a_group_too_large_for_a_task_gets_as_good_a_model_from_shards(spark):
         assert fit["correct"] == brute_force.correct(fit["weights"], tests)
         best = brute_force.loss(whole[fit["target_id"]][0]["weights"], training)
         assert brute_force.loss(fit["weights"], training) == pytest.approx(best, rel=1e-4)
+
+
+def test_shards_and_one_task_run_the_same_search_when_classes_are_unseen(spark):
+    features, labels = _drawn(900)
+    examples = _examples(spark, features, labels % 3 * 4 + 1)
+    fits = (fit_and_test(examples, ["target_id"], examples_per_task=size) for size in (900, 300))
+    whole, sharded = (records(found.orderBy("target_id")) for found in fits)
+    for one, other in zip(whole, sharded, strict=True):
+        assert one["converged"] and other["converged"]
+        assert other["weights"] == pytest.approx(one["weights"], abs=1e-6)
+        classes = [brute_force.margins(fit["weights"], features).argmax(axis=1).tolist() for fit in (one, other)]
+        assert classes[0] == classes[1]
