@@ -22,7 +22,8 @@ LOGGED_EXAMPLES = TableSpec(
 LOGGED_RESULTS = TableSpec(
     "training_results",
     keys="target_id string, run_time timestamp",
-    values="examples bigint, test_minutes array<timestamp>, weights array<double>, accuracy double",
+    values="lookback_minutes int, examples bigint, test_minutes array<timestamp>, weights array<double>, "
+    "converged boolean, accuracy double",
     time="run_time",
 )
 
@@ -42,9 +43,11 @@ def run_training(
 
     Returns the logged results with ``published`` and ``model_path``. A model without both training and
     test examples has no accuracy and is never published. The first result logged for a target and run
-    time stands, so running again only completes a run that was cut short.
+    time stands, so running again only completes a run that was cut short; with another lookback it is refused.
     """
     log = LOGGED_RESULTS.open(store.spark, store.folder)
+    if log.exists() and not log.versions(run_times).where(F.col("lookback_minutes") != lookback_minutes).isEmpty():
+        raise ValueError(f"{store.folder} already holds a run at this time with another lookback")
     split = examples.select(*_RUN_KEYS, "label_minute", "label", "features", "guess", is_held_out().alias("held_out"))
     with cached(split.join(log.versions(run_times), _RUN_KEYS, "left_anti")) as pending:
         LOGGED_EXAMPLES.open(store.spark, store.folder).upsert(pending)
@@ -52,7 +55,7 @@ def run_training(
         sizes = pending.groupBy(*_RUN_KEYS).agg(F.count("*").alias("examples"), test_minutes.alias("test_minutes"))
         accuracy = F.when(F.col("weights").isNotNull(), F.try_divide("correct", "test_examples"))
         fits = fit_and_test(pending, _RUN_KEYS, group_bound=lookback_minutes).withColumn("accuracy", accuracy)
-        log.insert(fits.join(sizes, _RUN_KEYS))
+        log.insert(fits.join(sizes, _RUN_KEYS).withColumn("lookback_minutes", F.lit(lookback_minutes)))
 
     passed = F.coalesce(F.col("accuracy") >= min_accuracy, F.lit(False))
     results = log.versions(run_times).withColumn("published", passed)

@@ -6,7 +6,7 @@ Millions of models are thus written and loaded by ordinary scans and joins rathe
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
@@ -17,8 +17,7 @@ from flowcast.sources.tables import MODEL_REGISTRY, SAVED_MODELS, Table
 
 def model_path(time: str) -> Column:
     """The path of a target's model trained at that time."""
-    second = F.lpad(F.pmod(F.unix_seconds(time), F.lit(clock.MINUTE)).cast("string"), 2, "0")
-    return F.concat(F.lit("models/"), "target_id", F.lit("_"), clock.date_text(time), clock.clock_text(time), second)
+    return F.concat(F.lit("models/"), "target_id", F.lit("_"), clock.second_text(time))
 
 
 @dataclass(frozen=True)
@@ -26,7 +25,7 @@ class ModelStore:
     """The models and the registry in ``folder``, continuing those in the folder ``base`` if there is one.
 
     ``base`` is never written: its models are read where they are, and its registry, which must take no
-    further entries, is copied along with the new ones. Saving or registering the same thing twice adds nothing.
+    further entries, is copied along with the first new ones. Repeating the last publication adds nothing.
     """
 
     spark: SparkSession
@@ -39,10 +38,13 @@ class ModelStore:
 
     def registry(self) -> DataFrame:
         """All registry entries."""
-        return self._own(MODEL_REGISTRY).unionByName(self._only_in_base(MODEL_REGISTRY, "publish_id"))
+        return self._own(MODEL_REGISTRY).unionByName(self._entries_to_copy())
 
     def save(self, fitted: DataFrame) -> None:
-        """Save rows of ``target_id``, ``run_time`` and ``weights`` under their timestamped paths."""
+        """Save rows of ``target_id``, ``run_time`` and ``weights`` under their timestamped paths.
+
+        A path never changes its model, so other weights for one that this folder already holds are an error.
+        """
         models = fitted.select(
             model_path("run_time").alias("model_path"),
             F.lit(FEATURES).alias("num_features"),
@@ -50,21 +52,36 @@ class ModelStore:
             "weights",
             F.col("run_time").alias("saved_at"),
         )
-        self._append(SAVED_MODELS, models.join(self._own(SAVED_MODELS), "model_path", "left_anti"))
+        if folders.exists(self.spark, SAVED_MODELS.path(self.folder)):
+            saved = self._own(SAVED_MODELS).select("model_path", F.struct("weights").alias("saved"))
+            taken = F.raise_error(F.concat(F.lit("another model is already saved as "), "model_path"))
+            is_new = F.when(F.col("saved").isNull(), True).when(F.expr("saved.weights = weights"), False)
+            models = models.join(saved, "model_path", "left").where(is_new.otherwise(taken)).drop("saved")
+        self._append(SAVED_MODELS, models)
 
     def register(self, entries: DataFrame) -> None:
-        """Append rows of ``target_id``, ``model_path`` and ``published_at`` after all earlier entries."""
-        registry = self.registry()
+        """Enter rows of ``target_id``, ``model_path`` and ``published_at``, so that each target's newest is its latest.
+
+        An entry that the registry has is appended again only where that takes it, as after a rollback.
+        """
+        registry, columns = self.registry(), ["target_id", "model_path", "published_at"]
         last_id = registry.agg(F.max("publish_id")).first()[0] or 0
-        columns = ["target_id", "model_path", "published_at"]
+        known = registry.withColumn("wanted", F.lit(False))
+        wanted = entries.select(*columns, F.lit(True).alias("wanted"))
+        target, age = Window.partitionBy("target_id"), F.struct("wanted", "published_at", "model_path")
+        missing = F.col("publish_id").isNull()
+        buried = (F.col("publish_id") < F.max("publish_id").over(target)) | F.bool_or(missing).over(target)
         # Ids need only be unique and rise within a target, which takes no global sort.
         numbered = (
-            entries.join(registry, columns, "left_anti")
-            .repartition("target_id")
-            .sortWithinPartitions("target_id", "published_at")
+            known.unionByName(wanted, allowMissingColumns=True)
+            .groupBy(*columns)
+            .agg(F.max("publish_id").alias("publish_id"), F.bool_or("wanted").alias("wanted"))
+            .withColumn("needed", F.col("wanted") & (missing | (age == F.max(age).over(target)) & buried))
+            .where("needed")
+            .sortWithinPartitions("target_id", "published_at", "model_path")
             .select((F.monotonically_increasing_id() + last_id + 1).alias("publish_id"), *columns)
         )
-        self._append(MODEL_REGISTRY, self._only_in_base(MODEL_REGISTRY, "publish_id").unionByName(numbered))
+        self._append(MODEL_REGISTRY, self._entries_to_copy().unionByName(numbered))
 
     def publish(self, fitted: DataFrame) -> None:
         """Save models and then register them, so that no entry ever names a model that is not there."""
@@ -82,5 +99,10 @@ class ModelStore:
     def _only_in_base(self, table: Table, key: str) -> DataFrame:
         return self._read(table, self.base).join(self._own(table), key, "left_anti")
 
+    def _entries_to_copy(self) -> DataFrame:
+        if folders.is_complete(self.spark, MODEL_REGISTRY.path(self.folder)):
+            return folders.no_rows(self.spark, MODEL_REGISTRY.schema)
+        return self._only_in_base(MODEL_REGISTRY, "publish_id")
+
     def _append(self, table: Table, rows: DataFrame) -> None:
         rows.write.parquet(table.path(self.folder), "append")
