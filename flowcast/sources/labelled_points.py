@@ -1,4 +1,8 @@
-"""Examples as text, one labelled point like ``(4.0,[52.0,60.0,...])`` per line and one folder per target."""
+"""Examples as text, one labelled point like ``(4.0,[52.0,60.0,...])`` per line and one folder per target.
+
+Ids can be too long or too odd for a folder's name, so a target's folder is ``target=<SHA-256 of its id>``. The
+table ``<path>_targets`` beside them tells which ``target_id`` each ``target`` stands for.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +17,19 @@ def labelled_point() -> Column:
 
 
 def write_labelled_points(lines: DataFrame, path: str) -> None:
-    """Write rows of ``target_id`` and ``line``. Ids are URL-encoded to be safe as folder names."""
-    filed = lines.select(F.url_encode("target_id").alias("target"), "line")
-    spread_evenly(filed, "target").write.partitionBy("target").text(path)
+    """Write rows of ``target_id`` and ``line``."""
+    filed = lines.withColumn("target", F.sha2("target_id", 256))
+    filed.select("target", "target_id").distinct().write.parquet(f"{path}_targets")
+    spread_evenly(filed.select("target", "line"), "target").write.partitionBy("target").text(path)
 
 
 def read_labelled_points(spark: SparkSession, path: str) -> DataFrame:
     """``target_id``, ``label`` and ``features`` of the lines in such a folder."""
     numbers = F.split(F.translate("value", "()[]", ""), ",").cast("array<double>")
     lines = spark.read.schema("value string, target string").text(path).withColumn("numbers", numbers)
-    return lines.select(
-        F.url_decode(F.coalesce("target", F.lit(""))).alias("target_id"),
+    targets = spark.read.schema("target string, target_id string").parquet(f"{path}_targets")
+    return lines.join(targets, "target").select(
+        "target_id",
         F.col("numbers")[0].cast("int").alias("label"),
         F.slice("numbers", 2, F.size("numbers")).alias("features"),
     )

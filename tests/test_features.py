@@ -107,3 +107,13 @@ def test_refreshing_leaves_the_whole_new_set_and_then_nothing_to_do(spark, awkwa
     stored = training_sets.EXAMPLE_STORE.open(spark, output_dir).read()
     flat = stored.select("target_id", "label_minute", "label", *features.feature_columns())
     assert_as_stated(flat, "training_set_history", awkward_dir)
+
+
+def test_the_training_log_takes_any_id(spark, folder_with, output_dir):
+    ids = ["x" * 300, "临" * 18, "a/b=%41 ", "_", "A", "a"]
+    data_dir = folder_with(
+        monitor_relations=[(target, [target, *"wxyz"]) for target in ids],
+        cell_writes=[cell_write(n, target, at("15 19:00"), "45_1") for n, target in enumerate(ids)],
+    )
+    training_sets.export_training_log(spark, data_dir, output_dir)
+    assert tuples(read_labelled_points(spark, f"{output_dir}/training_log")) == [(t, 4, [60] * 15) for t in sorted(ids)]
