@@ -1,16 +1,24 @@
 """Parquet tables with a key, in which the last write wins.
 
 A change appends a new version of the row and reading picks the newest, so no file is ever replaced and
-a writer that stops halfway can simply run again. Rows lie in ``day=.../hour=...`` folders by one of
-their times, which must follow from the key. Writers list and read only the hours that they touch, so
-the cost of a change does not grow with the table's history. A table takes one writer at a time.
+a writer that stops halfway can simply run again. A table takes one writer at a time, and a reader that
+comes during a write may see the new versions of only some keys.
+
+Rows lie in ``day=.../hour=.../slot=...`` folders by one of their times, which must follow from the key.
+The slot is the minute if a write touches only a few minutes of the hour, as a stream's batches do, and else
+``all``. Writers list and read only the slots that can hold their keys, so the cost of a batch grows neither
+with the table's history nor with the batches earlier in its hour. Rows without a time are spread over the
+first day of 1970 by a hash of their key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +27,57 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.sources import folders
 
-_BOOKKEEPING = "_version bigint, _batch bigint, _deleted boolean, day string, hour int"
-_PARTITION = ["day", "hour"]
+_BOOKKEEPING = "_version bigint, _batch bigint, _deleted boolean"
+_PARTITION = ["day", "hour", "slot"]
+_WHOLE_HOUR = "all"
+_FEW_MINUTES = 8
+_RANGES_PER_FILTER = 24
 _NO_BATCH = 0
 
 
+class Hour(NamedTuple):
+    """Some ``minutes`` of one clock hour, which has this ``number`` counted from the epoch."""
+
+    day: str
+    number: int
+    minutes: Sequence[int]
+
+    def span(self) -> Span:
+        """The time from the start of the first of these minutes to that of the last."""
+        return Span(*(clock.EPOCH + timedelta(hours=self.number, minutes=end(self.minutes)) for end in (min, max)))
+
+
+def touched_hours(rows: DataFrame, time: Column, by: Column) -> dict[object, list[Hour]]:
+    """Run one job that finds, for each value of ``by``, the minutes that rows lie in. A row per hour is collected."""
+    number, minute = F.floor(F.unix_seconds(time) / clock.HOUR), clock.minute_of_day(time) % 60
+    hours = rows.groupBy(by, clock.utc_date(time).cast("string"), number).agg(F.collect_set(minute))
+    found = defaultdict(list)
+    for value, *hour in sorted(hours.collect(), key=lambda row: row[2]):
+        found[value].append(Hour(*hour))
+    return found
+
+
+def hours_within(span: Span) -> list[Hour]:
+    """All minutes of a bounded span."""
+    first, last = span.minute_numbers()
+    return [
+        Hour(
+            (clock.EPOCH + timedelta(hours=number)).date().isoformat(),
+            number,
+            range(max(first - 60 * number, 0), min(last - 60 * number, 59) + 1),
+        )
+        for number in range(first // 60, last // 60 + 1)
+    ]
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """Folder name, key and value columns (as DDL) and partitioning time of a keyed table."""
+    """Folder name, key and value columns (as DDL) and, if it has one, the partitioning time of a keyed table."""
 
     name: str
     keys: str
     values: str
-    time: str
+    time: str = "timestamp(NULL)"
 
     def open(self, spark: SparkSession, folder: str) -> KeyedTable:
         """The table within a folder; it need not exist yet."""
@@ -39,7 +85,10 @@ class TableSpec:
 
 
 class KeyedTable:
-    """A keyed table. Rows handed to its methods must be unique in their keys, and no key may be null."""
+    """A keyed table. Rows handed to its methods must be unique in their keys, and no key may be null.
+
+    A writer that knows which ``hours`` hold its rows can pass them, which saves the job that finds them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
@@ -55,7 +104,7 @@ class KeyedTable:
 
     def has_been_written(self) -> bool:
         """Whether a write to the table has ever run to its end."""
-        return folders.exists(self.spark, f"{self.path}/_SUCCESS")
+        return folders.is_complete(self.spark, self.path)
 
     def read(self, span: Span | None = None, without_batch: int | None = None) -> DataFrame:
         """The current rows, or those within a span; ``without_batch`` hides one micro-batch's writes."""
@@ -65,21 +114,25 @@ class KeyedTable:
         """Every row ever written. If rows are only inserted, these are the current rows, got without a shuffle."""
         return self._log_within(span).selectExpr(*self.columns)
 
+    def history(self, span: Span | None = None) -> DataFrame:
+        """The :meth:`versions` with a ``version_id`` that rises within each key."""
+        return self._log_within(span).selectExpr(*self.columns, "_version AS version_id")
+
     def in_hours_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of all hours in which ``rows`` lie."""
-        return self._current(self._log_near(rows, whole_hours=True))
+        return self._current(self._log_of([hour._replace(minutes=range(60)) for hour in self._hours_of(rows)]))
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of ``rows`` in these columns, which must fix the time."""
-        return self._current(self._log_near(rows)).join(rows, list(on), "left_semi")
+        return self._current(self._log_of(self._hours_of(rows))).join(rows, list(on), "left_semi")
 
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key is not in the table."""
         self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, hours: list[Hour] | None = None) -> None:
         """Add or replace rows. Those that the table already holds are not written again."""
-        self._write_unless(self._flagged(rows), self._is_stored(), _NO_BATCH)
+        self._write_unless(self._flagged(rows), self._is_stored(), _NO_BATCH, hours)
 
     def replace(self, old: DataFrame, new: DataFrame, batch: int = _NO_BATCH) -> None:
         """Upsert ``new`` and remove the rows of ``old`` whose key it lacks."""
@@ -88,14 +141,17 @@ class KeyedTable:
             changes = changes.union(self._flagged(old.join(new.select(*self.keys), self.keys, "left_anti"), True))
         self._write_unless(changes, self._is_stored(), batch)
 
-    def fold(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> None:
+    def fold(
+        self, partials: DataFrame, aggregates: Sequence[Column], batch: int, hours: list[Hour] | None = None
+    ) -> None:
         """Merge a micro-batch's partial aggregates into the stored ones.
 
         The merge starts from the table without that batch, so a batch that is run again, even after
         writing some of its rows, is not counted twice.
         """
-        with self._merged(partials, aggregates, batch) as merged:
-            self._append(merged, batch)
+        partials = partials.selectExpr(*self.columns)
+        with self._located(partials, hours) as hours:
+            self._append(self._merged(partials, aggregates, batch, hours), batch, hours)
 
     @contextmanager
     def folded(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> Iterator[DataFrame]:
@@ -104,25 +160,37 @@ class KeyedTable:
         Beside each value stands ``old_<value>``, which is null for a new key. From the differences, a table
         that sums this one up can be kept current without reading this one again.
         """
-        with self._merged(partials, aggregates, batch) as merged, folders.cached(merged):
-            yield merged
-            self._append(merged, batch)
+        partials = partials.selectExpr(*self.columns)
+        with self._located(partials) as hours, folders.cached(self._merged(partials, aggregates, batch, hours)) as rows:
+            yield rows
+            self._append(rows, batch, hours)
 
     @contextmanager
-    def _merged(self, partials: DataFrame, aggregates: Sequence[Column], batch: int) -> Iterator[DataFrame]:
-        partials = partials.selectExpr(*self.columns)
+    def _located(self, rows: DataFrame, hours: list[Hour] | None = None) -> Iterator[list[Hour]]:
+        """The hours of rows that are about to be written. A first write has nothing to look up and needs none."""
+        if hours is not None or not self.exists():
+            yield hours or []
+            return
+        with folders.cached(rows):
+            yield self._hours_of(rows)
+
+    def _hours_of(self, rows: DataFrame) -> list[Hour]:
+        return touched_hours(rows, self._filing_time(rows), F.lit(True))[True] if self.exists() else []
+
+    def _merged(self, partials: DataFrame, aggregates: Sequence[Column], batch: int, hours: list[Hour]) -> DataFrame:
         if not self.exists():
             nulls = [f"IF(false, {name}, NULL) AS old_{name}" for name in self.values]
-            yield partials.selectExpr("*", *nulls, "false AS _deleted", "bigint(NULL) AS _version")
-            return
-        with folders.cached(partials):
-            stored = self._latest(self._log_near(partials), batch).join(partials, self.keys, "left_semi")
-            old = [F.expr(f"max({name}) FILTER (WHERE _version IS NOT NULL) AS old_{name}") for name in self.values]
-            yield (
-                stored.unionByName(partials, allowMissingColumns=True)
-                .groupBy(*self.keys)
-                .agg(*aggregates, *old, F.expr("false AS _deleted"), F.expr("max(_version) AS _version"))
-            )
+            return partials.selectExpr("*", *nulls, "false AS _deleted", "bigint(NULL) AS _version")
+        old = [f"max({name}) FILTER (WHERE _version IS NOT NULL) AS old_{name}" for name in self.values]
+        further = [*old, "false AS _deleted", "max(_version) AS _version", "bool_or(_version IS NULL) AS _changed"]
+        return (
+            self._latest(self._log_of(hours), batch)
+            .unionByName(partials, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*aggregates, *map(F.expr, further))
+            .where("_changed")
+            .drop("_changed")
+        )
 
     def _flagged(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{deleted} AS _deleted")
@@ -130,56 +198,71 @@ class KeyedTable:
     def _is_stored(self) -> str:
         return " AND ".join(f"stored.{name} <=> {name}" for name in [*self.values, "_deleted"])
 
-    def _write_unless(self, changes: DataFrame, needless: str, batch: int) -> None:
+    def _write_unless(self, changes: DataFrame, needless: str, batch: int, hours: list[Hour] | None = None) -> None:
         if not self.exists():
-            self._append(changes.selectExpr("*", "bigint(NULL) AS _version"), batch)
+            self._append(changes.selectExpr("*", "bigint(NULL) AS _version"), batch, hours or [])
             return
-        with folders.cached(changes):
+        with self._located(changes, hours) as hours:
             packed = F.struct(*self.values, "_deleted").alias("stored")
-            stored = self._latest(self._log_near(changes)).select(*self.keys, "_version", packed)
-            self._append(changes.join(stored, self.keys, "left").where(f"_version IS NULL OR NOT ({needless})"), batch)
+            stored = self._latest(self._log_of(hours)).select(*self.keys, "_version", packed)
+            needed = changes.join(stored, self.keys, "left").where(f"_version IS NULL OR NOT ({needless})")
+            self._append(needed, batch, hours)
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
+    def _append(self, rows: DataFrame, batch: int, hours: list[Hour]) -> None:
         """Write rows that carry the ``_version`` that they replace."""
-        stamps = "coalesce(_version + 1, 0) AS _version", f"bigint({batch}) AS _batch"
-        filed = self._filed(rows.selectExpr(*self.columns, *stamps, "_deleted"))
+        time = self._filing_time(rows)
+        narrow = [hour.number for hour in hours if len(hour.minutes) <= _FEW_MINUTES]
+        by_minute = F.floor(F.unix_seconds(time) / clock.HOUR).isin(narrow)
+        filed = rows.select(
+            *self.columns,
+            F.expr("coalesce(_version + 1, 0) AS _version"),
+            F.expr(f"bigint({batch}) AS _batch"),
+            "_deleted",
+            clock.utc_date(time).cast("string").alias("day"),
+            clock.hour_of_day(time).alias("hour"),
+            F.when(by_minute, (clock.minute_of_day(time) % 60).cast("string")).otherwise(_WHOLE_HOUR).alias("slot"),
+        )
         folders.grouped_for_writing(filed, _PARTITION).write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
-    def _filing_time(self) -> Column:
-        return F.expr(f"coalesce({self.spec.time}, timestamp_seconds(0))")
+    def _filing_time(self, rows: DataFrame) -> Column:
+        if not set(self.keys) <= set(rows.columns):
+            return F.col(self.spec.time)
+        by_key = f"timestamp_seconds(pmod(xxhash64({', '.join(self.keys)}), {clock.DAY}))"
+        return F.expr(f"coalesce({self.spec.time}, {by_key})")
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        time = self._filing_time()
-        return rows.withColumns({"day": clock.utc_date(time).cast("string"), "hour": clock.hour_of_day(time)})
-
-    def _log(self, hours: Iterable[tuple[str, int]] | None = None) -> DataFrame:
+    def _log(self, paths: list[str]) -> DataFrame:
         schema = f"{self.spec.keys}, {self.spec.values}, {_BOOKKEEPING}"
-        paths = [self.path] if hours is None else [f"{self.path}/day={day}/hour={hour}" for day, hour in hours]
-        present = [path for path in paths if folders.exists(self.spark, path)]
-        if not present:
+        if not paths:
             return folders.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _log_within(self, span: Span | None) -> DataFrame:
         if span is None:
-            return self._log()
-        first, last = ((end.date().isoformat(), end.hour) for end in (span.first, span.last))
-        days = [name.removeprefix("day=") for name in folders.matching(self.spark, self.path, "day=*")]
-        hours = [(day, hour) for day in days for hour in range(24) if first <= (day, hour) <= last]
-        return self._log(hours).where(span.covers(self.spec.time))
-
-    def _log_near(self, rows: DataFrame, whole_hours: bool = False) -> DataFrame:
-        """The part of the log that can hold the rows' keys. One row per hour that they touch is collected."""
-        if not self.exists():
-            return self._log([])
-        micros = F.unix_micros(self._filing_time())
-        hours = self._filed(rows).groupBy(*_PARTITION)
-        touched = hours.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
-        log = self._log((hour.day, hour.hour) for hour in touched)
-        if whole_hours or not touched or any(hour.first == 0 for hour in touched):
-            return log
-        first, last = min(hour.first for hour in touched), max(hour.last for hour in touched)
-        return log.where(f"{self.spec.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+            return self._log([self.path] if self.exists() else [])
+        if span.last - span.first < timedelta(days=1):
+            return self._log_of(hours_within(span)).where(span.covers(self.spec.time))
+        first, last = (f"day={end.date().isoformat()}" for end in (span.first, span.last))
+        days = [f"{self.path}/{day}" for day in folders.matching(self.spark, self.path, "day=*") if first < day <= last]
+        first_day = hours_within(Span(span.first, Span(span.first, span.first).whole_days().last))
+        return self._log([*self._slots(first_day), *days]).where(span.covers(self.spec.time))
+
+    def _log_of(self, hours: list[Hour]) -> DataFrame:
+        """The versions in these minutes, and maybe in some between them."""
+        step = len(hours) // _RANGES_PER_FILTER + 1
+        tests = [f"{self.spec.time} IS NULL"]
+        for some in (hours[start : start + step] for start in range(0, len(hours), step)):
+            first, last = 60 * some[0].number + min(some[0].minutes), 60 * some[-1].number + max(some[-1].minutes)
+            since, until = (f"timestamp_seconds({minute * clock.MINUTE})" for minute in (first, last + 1))
+            tests.append(f"{self.spec.time} >= {since} AND {self.spec.time} < {until}")
+        return self._log(self._slots(hours)).where(" OR ".join(tests))
+
+    def _slots(self, hours: list[Hour]) -> list[str]:
+        """The folders that can hold these minutes, found in one call."""
+        patterns = [
+            f"day={day}/hour={number % 24}/slot={{{','.join([_WHOLE_HOUR, *map(str, minutes)])}}}"
+            for day, number, minutes in hours
+        ]
+        return folders.matching_paths(self.spark, self.path, f"{{{','.join(patterns)}}}") if patterns else []
 
     def _latest(self, log: DataFrame, without_batch: int | None = None) -> DataFrame:
         visible = log if without_batch is None else log.where(F.col("_batch") != without_batch)

@@ -70,3 +70,14 @@ def test_other_hours_are_neither_read_nor_written(spark, output_dir):
     assert _totals(table.read(Span(at("16 00:00"), at("16 00:29")))) == {"b": 3}
     assert _totals(table.matching(rows(c=0), ["name"])) == {"c": 4}
     assert _totals(table.in_hours_of(rows(c=0))) == {"b": 3, "c": 4}
+
+
+def test_a_batch_reads_only_the_files_of_its_own_minutes(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
+    aggregates = [F.max("time").alias("time"), *sums("total")]
+    for batch, name in enumerate(["a", "b", "b", "b", "c", "timeless"], start=1):
+        table.fold(rows(**{name: 1}), aggregates, batch)
+    for name in ("c", "timeless"):
+        found = table.matching(rows(**{name: 0}), ["name"])
+        assert _totals(found) == {name: 1} and len(found.inputFiles()) == 1
+    assert len(table.read(Span(at("16 00:28"), at("16 00:32"))).inputFiles()) == 1
