@@ -8,15 +8,17 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.functions.speed import cell_speed
 from flowcast.operators.cells import CELL_KEYS, latest_cells, well_formed_writes
-from flowcast.operators.features import NEXT_MINUTE, Timing, examples_of, target_blocks
+from flowcast.operators.features import NEXT_MINUTE, Timing, examples_of, hours_behind, target_blocks
 from flowcast.operators.forecasts import with_request_minute
-from flowcast.operators.messages import valid_readings
-from flowcast.operators.relations import of_listed_monitors, usable_targets
+from flowcast.operators.messages import in_zone, valid_readings
+from flowcast.operators.relations import in_hours, of_listed_monitors, usable_targets
 from flowcast.operators.scoring import registered_models
 from flowcast.sources import folders, tables
+from flowcast.sources.day_table import DayTable
+from flowcast.sources.folders import Keep, materialize
 from flowcast.sources.keyed_table import KeyedTable
 from flowcast.sources.model_store import ModelStore
-from flowcast.sources.stores import CELL_STORE
+from flowcast.sources.stores import CELL_STORE, long_term_cells
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,15 @@ class Inputs:
 
     ``cells_dir`` and ``models_dir`` chain jobs together. They name the output folders of an ingest and of
     a training job, whose cells and registry are then used in place of those in ``data_dir``. A data folder
-    without ``cell_writes`` may also be the ingest's output folder itself.
+    without ``cell_writes`` may also be the ingest's output folder itself. With a ``zone``, the topic's messages
+    are read in that zone's wall-clock time, as a store that is named in local time needs them.
     """
 
     spark: SparkSession
     data_dir: str
     cells_dir: str | None = None
     models_dir: str | None = None
+    zone: str | None = None
 
     def table(self, table: tables.Table) -> DataFrame:
         """An input table as it is."""
@@ -39,7 +43,7 @@ class Inputs:
 
     def readings(self) -> DataFrame:
         """The topic's valid messages, decoded."""
-        return valid_readings(self.table(tables.SENSOR_MESSAGES))
+        return valid_readings(in_zone(self.table(tables.SENSOR_MESSAGES), self.zone))
 
     def writes(self, span: Span | None = None) -> DataFrame:
         """The well-formed cell writes, rewrites and copies included."""
@@ -55,7 +59,7 @@ class Inputs:
     def reported_minutes(self) -> DataFrame:
         """The keys of the cells, some of them repeatedly. Unlike the cells themselves they take no shuffle."""
         store = self._cell_store()
-        return (self.writes() if store is None else store.versions()).select(*CELL_KEYS)
+        return (self.writes() if store is None else store.history()).select(*CELL_KEYS)
 
     def targets(self) -> DataFrame:
         """The usable targets."""
@@ -69,6 +73,17 @@ class Inputs:
         cells = self.cells(span and span.widened(before=timing.reach), needed_by=targets)
         return target_blocks(cells, targets, timing, value)
 
+    def asked_writes(self, questions: DataFrame, timing: Timing = NEXT_MINUTE, keep: Keep = materialize) -> DataFrame:
+        """The writes to the hours of the monitors that some ``target_id`` and ``minute`` need, without a shuffle."""
+        wanted, store = keep(hours_behind(questions, self.targets(), timing)), self._cell_store()
+        span = (Span.of(wanted, "hour") or Span(clock.EPOCH, clock.EPOCH)).widened(after=59)
+        rows = self.writes(span) if store is None else store.history(span).withColumnRenamed("version_id", "write_id")
+        return in_hours(rows, wanted)
+
+    def asked_blocks(self, questions: DataFrame, timing: Timing = NEXT_MINUTE, keep: Keep = materialize) -> DataFrame:
+        """Blocks that are whole for each ``target_id`` and ``minute``, built from the :meth:`asked_writes` alone."""
+        return target_blocks(latest_cells(self.asked_writes(questions, timing, keep)), self.targets(), timing)
+
     def examples(self, labels: Span | None = None, per_target: DataFrame | None = None) -> DataFrame:
         """All examples, or those with a label minute in a span, joined to the rows of ``per_target``."""
         blocks = self.blocks(labels)
@@ -87,9 +102,9 @@ class Inputs:
             return self.table(tables.SAVED_MODELS)
         return ModelStore(self.spark, self.models_dir, base=self.data_dir).models()
 
-    def models(self) -> DataFrame:
-        """The current model of each target that has one."""
-        return registered_models(self.registry(), self.saved_models())
+    def models(self, *further: str) -> DataFrame:
+        """The current model of each target that has one, with any ``further`` columns of the saved models."""
+        return registered_models(self.registry(), self.saved_models(), *further)
 
     def served_targets(self) -> DataFrame:
         """The usable targets with their current model, whose columns are null if there is none."""
@@ -99,15 +114,19 @@ class Inputs:
         """The distinct forecast requests with their parsed time."""
         return with_request_minute(self.table(tables.FORECAST_REQUESTS)).distinct()
 
-    def request_span(self) -> Span | None:
-        """The time from the first request to the last, so that the rest of the cells need not be read."""
-        return Span.of(self.table(tables.FORECAST_REQUESTS), clock.parse_time("request_time"))
-
-    def _cell_store(self) -> KeyedTable | None:
-        """The ingested cells, if they take the place of the log of writes."""
-        if self.cells_dir is not None:
-            if not folders.exists(self.spark, self.cells_dir):
-                raise FileNotFoundError(f"no ingest has written to {self.cells_dir}")
-            return CELL_STORE.open(self.spark, self.cells_dir)
-        own = CELL_STORE.open(self.spark, self.data_dir)
-        return None if folders.exists(self.spark, tables.CELL_WRITES.path(self.data_dir)) or not own.exists() else own
+    def questions(self) -> DataFrame:
+        """The requests' ``target_id`` and ``minute``, some repeatedly. Unlike the requests they take no shuffle."""
+        return with_request_minute(self.table(tables.FORECAST_REQUESTS)).select("target_id", "minute")
+
+    def _cell_store(self) -> KeyedTable | DayTable | None:
+        """The ingested or consolidated cells, if they take the place of the log of writes."""
+        if self.cells_dir is None and folders.exists(self.spark, tables.CELL_WRITES.path(self.data_dir)):
+            return None
+        folder = self.data_dir if self.cells_dir is None else self.cells_dir
+        live, long_term = CELL_STORE.open(self.spark, folder), long_term_cells(self.spark, folder)
+        for store in (live, long_term):
+            if store.exists():
+                return store
+        if self.cells_dir is None or not folders.exists(self.spark, folder):
+            raise FileNotFoundError(f"{folder} holds no cells")
+        return live

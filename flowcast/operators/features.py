@@ -23,7 +23,7 @@ from flowcast.functions import clock
 from flowcast.functions.binding import let
 from flowcast.functions.clock import Span
 from flowcast.functions.speed import cell_speed, speed_class
-from flowcast.operators.relations import with_listers
+from flowcast.operators.relations import listings, with_listers
 from flowcast.settings import DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS, SPLIT_SEED, TEST_SHARE
 
 BLOCK_STEPS = 60
@@ -168,23 +168,19 @@ def vectors_at(questions: DataFrame, blocks: DataFrame, layouts: Mapping[str, La
 
     At most sixty questions meet one block. A ``same_day`` layout needs blocks built for ``ANY_LAYOUT``.
     """
-    place = {
-        "block_start": clock.period_start("minute", BLOCK_STEPS * clock.MINUTE),
-        "step": F.expr(f"int({_seconds_into_block('minute', NEXT_MINUTE)} DIV {clock.MINUTE}) + {NEXT_MINUTE.reach}"),
-    }
-    return (
-        questions.withColumns(place)
-        .join(blocks.select(*BLOCK_KEYS, "strips"), BLOCK_KEYS, "left")
-        .select(*questions.columns, *[_vector(layout).alias(name) for name, layout in layouts.items()])
-    )
+    vectors = [_vector(layout).alias(name) for name, layout in layouts.items()]
+    return _in_blocks(questions, blocks).select(*questions.columns, *vectors)
+
+
+def real_features_at(questions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add to distinct pairs of ``target_id`` and ``minute`` how many ``real_features`` their vector has."""
+    return _in_blocks(questions, blocks).select(*questions.columns, _real_features("step"))
 
 
 def coverage_of(blocks: DataFrame) -> DataFrame:
     """For every ``label_minute`` of a block, whether it ``has_label`` and how many ``real_features``."""
-    real = " + ".join(f"int({slot} IS NOT NULL)" for slot in _slots(*TRAINING_LAYOUT.indexes("step - 1")))
-    return _steps(blocks, NEXT_MINUTE, "label_minute").selectExpr(
-        *EXAMPLE_KEYS, "strips[self_pos][step] IS NOT NULL AS has_label", f"{real} AS real_features"
-    )
+    has_label = F.expr("strips[self_pos][step] IS NOT NULL AS has_label")
+    return _steps(blocks, NEXT_MINUTE, "label_minute").select(*EXAMPLE_KEYS, has_label, _real_features("step - 1"))
 
 
 def stretch_minutes(blocks: DataFrame) -> DataFrame:
@@ -204,10 +200,15 @@ def blocks_touched_by(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return with_listers(strips, targets).select(*BLOCK_KEYS).distinct()
 
 
-def block_span(blocks: DataFrame) -> Span | None:
-    """The span of the minutes that these blocks stand for."""
-    starts = Span.of(blocks, "block_start")
-    return starts and starts.widened(after=BLOCK_STEPS - 1)
+def hours_behind(questions: DataFrame, targets: DataFrame, timing: Timing = NEXT_MINUTE) -> DataFrame:
+    """Each ``monitor_id`` and ``hour`` whose cells the vectors and examples at a ``target_id`` and ``minute`` need."""
+    oldest = clock.add_minutes("minute", -timing.reach)
+    minutes = [F.col("minute"), oldest]
+    if timing.day_ends:
+        minutes.append(F.when(clock.minute_of_day("minute") < timing.reach, clock.add_seconds(oldest, clock.DAY)))
+    hour = F.explode(F.array(*[clock.period_start(minute, clock.HOUR) for minute in minutes])).alias("hour")
+    asked = questions.select("target_id", hour).dropna().distinct()
+    return asked.join(listings(targets), "target_id").select("monitor_id", "hour")
 
 
 def feature_columns(vector: str = "features") -> list[Column]:
@@ -237,6 +238,20 @@ def _placed(cells: DataFrame, timing: Timing) -> DataFrame:
     return cells.selectExpr("*", f"stack({len(index_by_shift)}, {places}) AS (block_start, index)").where("index >= 0")
 
 
+def _in_blocks(questions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add to each question its block's ``strips``, if there is one, and its ``step`` in them."""
+    place = {
+        "block_start": clock.period_start("minute", BLOCK_STEPS * clock.MINUTE),
+        "step": F.expr(f"int({_seconds_into_block('minute', NEXT_MINUTE)} DIV {clock.MINUTE}) + {NEXT_MINUTE.reach}"),
+    }
+    return questions.withColumns(place).join(blocks.select(*BLOCK_KEYS, "strips"), BLOCK_KEYS, "left")
+
+
+def _real_features(newest: str) -> Column:
+    present = (f"int({slot} IS NOT NULL)" for slot in _slots(*TRAINING_LAYOUT.indexes(newest)))
+    return F.expr(" + ".join(present)).alias("real_features")
+
+
 def _seconds_into_block(time: str, timing: Timing) -> str:
     return f"pmod(unix_seconds({time}), {BLOCK_STEPS * timing.step_seconds})"
 

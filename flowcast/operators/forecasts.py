@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
@@ -11,11 +11,12 @@ from flowcast.functions.binding import with_computed
 from flowcast.functions.speed import cell_speed, class_midpoint, class_text, road_status
 from flowcast.operators.cells import last_write
 from flowcast.operators.features import TRAINING_LAYOUT, Layout, vectors_at
-from flowcast.operators.joins import fan_out, greatest_as_of, salted_join
+from flowcast.operators.joins import fan_out, greatest_as_of, look_up, salted_join
 from flowcast.operators.relations import listings
 from flowcast.operators.scoring import score, with_weights
 from flowcast.settings import DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS
 from flowcast.sources.folders import materialize
+from flowcast.sources.keyed_table import KeyedTable
 
 QUESTION = ["target_id", "minute"]
 
@@ -33,7 +34,7 @@ def question_vectors(
 ) -> DataFrame:
     """The vectors of each distinct question about one of the targets, with that target's columns."""
     questions = requests.select(*QUESTION).dropna().distinct()
-    return vectors_at(questions, blocks, layouts).join(targets, "target_id")
+    return vectors_at(look_up(questions, targets, ["target_id"], "minute"), blocks, layouts)
 
 
 def vectors_of_all(
@@ -44,6 +45,16 @@ def vectors_of_all(
     return vectors_at(targets.withColumn("minute", minute), blocks, {"features": layout})
 
 
+def answer_all(
+    targets: DataFrame, blocks: DataFrame, time: datetime, store: KeyedTable, layout: Layout = TRAINING_LAYOUT
+) -> DataFrame:
+    """Forecast the minute after ``time`` for all targets and upsert the store. Some may have ``no_model``."""
+    scored = score(vectors_of_all(targets, blocks, time, layout), unrolled=False)
+    answers = materialize(scored.select("target_id", "minute", "model_path", "weights", "forecast_class"))
+    store.upsert(as_stored(answers.withColumn("request_time", F.lit(clock.time_text(time)))))
+    return answers.withColumn("status", F.coalesce(road_status(F.col("forecast_class")), F.lit("no_model")))
+
+
 def answer_requests(
     requests: DataFrame, targets: DataFrame, blocks: DataFrame, layout: Layout = TRAINING_LAYOUT
 ) -> DataFrame:
@@ -94,11 +105,19 @@ def with_model_as_of(rows: DataFrame, time: str, registry: DataFrame, saved_mode
     return dated.join(named, ["target_id", "model_path"], "left")
 
 
+def model_terms(registry: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Each usable model that was ever a target's latest entry, from ``published_at`` until ``replaced_at`` or null."""
+    later = Window.partitionBy("target_id").orderBy(F.desc("publish_id")).rowsBetween(Window.unboundedPreceding, -1)
+    terms = registry.distinct().withColumn("replaced_at", F.min("published_at").over(later)).drop("publish_id")
+    return with_weights(terms.where("replaced_at IS NULL OR replaced_at > published_at"), saved_models)
+
+
 def vectors_as_of(questions: DataFrame, targets: DataFrame, writes: DataFrame) -> DataFrame:
     """``features`` and ``real_features`` per ``target_id`` and ``asked_at``, from the writes made by then.
 
     A cell is asked for only during the three minutes from its own, and only at whole seconds. Its writes
-    therefore boil down to the last one of each of those seconds, however often it was rewritten.
+    therefore boil down to the last one of each of those seconds, however often it was rewritten. Each monitor
+    is resolved once for each second that asks for it, and only then handed to the targets that list it.
     """
     versions = (
         writes.withColumn("visible_from", F.greatest(clock.period_ceiling("written_at", 1), "cell_minute"))
@@ -106,20 +125,26 @@ def vectors_as_of(questions: DataFrame, targets: DataFrame, writes: DataFrame) -
         .groupBy("monitor_id", "cell_minute", "visible_from")
         .agg(*last_write())
     )
-    minute = clock.period_start("asked_at", clock.MINUTE)
-    slots = (
-        questions.join(listings(targets.select("target_id", "neighbours")), "target_id")
+    asking = ["monitor_id", "asked_at"]
+    slots = listings(look_up(questions, targets.select("target_id", "neighbours"), ["target_id"], "asked_at"))
+    visible_id = "IF(visible_from <= asked_at, write_id, NULL)"
+    by_lag = ", ".join(f"max_by(speed, {visible_id}) FILTER (WHERE lag = {lag})" for lag in range(HISTORY))
+    resolved = (
+        slots.select(*asking)
+        .distinct()
         .withColumn("lag", F.expr(f"explode(sequence(0, {HISTORY - 1}))"))
-        .withColumn("cell_minute", clock.add_minutes(minute, -F.col("lag")))
-        .join(versions, ["monitor_id", "cell_minute"], "left")
-        .withColumns({"speed": cell_speed(), "visible_id": F.expr("IF(visible_from <= asked_at, write_id, NULL)")})
+        .withColumn("cell_minute", clock.add_minutes(clock.period_start("asked_at", clock.MINUTE), -F.col("lag")))
+        .join(versions.withColumn("speed", cell_speed()), ["monitor_id", "cell_minute"])
+        .groupBy(*asking)
+        .agg(F.expr(f"array({by_lag}) AS speeds"))
+    )
+    lags, positions = range(HISTORY)[::-1], range(NEIGHBOURS)
+    by_slot = ", ".join(f"max(speeds[{lag}]) FILTER (WHERE pos = {pos})" for lag in lags for pos in positions)
+    observed = (
+        salted_join(slots, resolved, asking, "target_id", "left")
+        .groupBy("target_id", "asked_at")
+        .agg(F.expr(f"array({by_slot}) AS observed"))
     )
-    visible = [
-        f"max_by(speed, visible_id) FILTER (WHERE lag = {lag} AND pos = {pos})"
-        for lag in reversed(range(HISTORY))
-        for pos in range(NEIGHBOURS)
-    ]
-    observed = slots.groupBy("target_id", "asked_at").agg(F.expr(f"array({', '.join(visible)}) AS observed"))
     return observed.selectExpr(
         "target_id",
         "asked_at",

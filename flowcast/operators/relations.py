@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions import clock
 from flowcast.operators.joins import fan_out, is_small
 from flowcast.settings import NEIGHBOURS
 
@@ -42,3 +43,13 @@ def of_listed_monitors(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows that the targets need, and maybe more: others are left out only if that takes no shuffle."""
     listed = listings(targets)
     return rows.join(listed, "monitor_id", "left_semi") if is_small(listed) else rows
+
+
+def in_hours(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin rows out, without a shuffle, to those whose ``cell_minute`` lies in a wanted ``hour`` of their monitor.
+
+    If the stored table ``wanted`` is too large to broadcast, only its hours are, which the calendar bounds.
+    """
+    keys = ["monitor_id", "hour"] if is_small(wanted) else ["hour"]
+    hourly = rows.withColumn("hour", clock.period_start("cell_minute", clock.HOUR))
+    return hourly.join(F.broadcast(wanted.select(*keys).distinct()), keys, "left_semi").select(*rows.columns)

@@ -17,9 +17,9 @@ def is_usable_model() -> Column:
          AND forall(weights, weight -> abs(weight) < double('inf'))) IS TRUE""")
 
 
-def with_weights(entries: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """The registry entries that name a usable model, with its ``weights``. Many targets may share one model."""
-    usable = saved_models.where(is_usable_model()).select("model_path", "weights")
+def with_weights(entries: DataFrame, saved_models: DataFrame, *further: str) -> DataFrame:
+    """The entries that name a usable model, with its ``weights`` and ``further`` columns. Many may share one."""
+    usable = saved_models.where(is_usable_model()).select("model_path", "weights", *further)
     return look_up(entries, usable, ["model_path"], "target_id")
 
 
@@ -29,10 +29,10 @@ def latest_entries(registry: DataFrame) -> DataFrame:
     return registry.groupBy("target_id").agg(latest.alias("latest")).select("target_id", "latest.*")
 
 
-def registered_models(registry: DataFrame, saved_models: DataFrame) -> DataFrame:
+def registered_models(registry: DataFrame, saved_models: DataFrame, *further: str) -> DataFrame:
     """The usable model at each target's latest entry. An older entry never stands in for a broken one."""
-    loaded = with_weights(latest_entries(registry), saved_models)
-    return loaded.select("target_id", "model_path", "published_at", "weights")
+    loaded = with_weights(latest_entries(registry), saved_models, *further)
+    return loaded.select("target_id", "model_path", "published_at", "weights", *further)
 
 
 def score(rows: DataFrame, unrolled: bool = True) -> DataFrame:

@@ -7,9 +7,10 @@ from flowcast.functions.text import MONITOR_DIGITS, zero_padded
 from flowcast.inputs import Inputs
 from flowcast.operators.components import connected_components
 from flowcast.operators.joins import look_up
+from flowcast.operators.joins import look_up
 from flowcast.operators.relations import listings, self_position, verdict
 from flowcast.settings import HISTORY, NEIGHBOURS
-from flowcast.sources.folders import output_folder, write_table
+from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.tables import MONITOR_RELATIONS
 
 # A number of at most 18 digits, padded with zeros to four and no further.
@@ -19,11 +20,9 @@ _NUMBERED_ID = r"\A(?:[0-9]{4}|[1-9][0-9]{4,17})\z"
 def validate_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each target's list before training, and count the listed monitors that never reported."""
     relations = MONITOR_RELATIONS.read(spark, data_dir)
-    reporting = Inputs(spark, data_dir).reported_minutes().select("monitor_id").distinct()
+    reporting = materialize(Inputs(spark, data_dir).reported_minutes().select("monitor_id").distinct())
     silent = (
-        listings(relations)
-        .dropna()
-        .join(reporting, "monitor_id", "left_anti")
+        look_up(listings(relations).dropna(), reporting, ["monitor_id"], "target_id", "left_anti")
         .groupBy("target_id")
         .agg(F.count_distinct("monitor_id").alias("silent"))
     )

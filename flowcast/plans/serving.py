@@ -14,6 +14,7 @@ from flowcast.operators import forecasts
 from flowcast.operators.features import (
     ANY_LAYOUT,
     LEGACY_SERVING_LAYOUT,
+    NEXT_MINUTE,
     TRAINING_LAYOUT,
     Layout,
     feature_columns,
@@ -21,9 +22,8 @@ from flowcast.operators.features import (
     vectors_of,
 )
 from flowcast.operators.forecasts import QUESTION
-from flowcast.operators.joins import salted_join
+from flowcast.operators.joins import look_up, salted_join
 from flowcast.operators.scoring import score
-from flowcast.settings import HISTORY
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.stores import FORECAST_STORE
 from flowcast.sources.tables import FORECAST_WRITES
@@ -47,9 +47,9 @@ def forecast_congestion(
     """
     inputs = Inputs(spark, data_dir, cells_dir, models_dir)
     asked = Inputs(spark, requests_dir or data_dir)
-    layout = TRAINING_LAYOUT if as_trained else LEGACY_SERVING_LAYOUT
-    blocks = inputs.blocks(layout.needs(asked.request_span()), ANY_LAYOUT)
-    answers = materialize(forecasts.answer_requests(asked.requests(), inputs.served_targets(), blocks, layout))
+    layout, timing = (TRAINING_LAYOUT, NEXT_MINUTE) if as_trained else (LEGACY_SERVING_LAYOUT, ANY_LAYOUT)
+    targets, blocks = materialize(inputs.served_targets()), inputs.asked_blocks(asked.questions(), timing)
+    answers = materialize(forecasts.answer_requests(asked.requests(), targets, blocks, layout))
     FORECAST_STORE.open(spark, output_folder(spark, output_dir)).upsert(forecasts.as_stored(answers))
     return answers.select("request_id", "request_time", "target_id", "forecast_class", "status")
 
@@ -58,25 +58,25 @@ def forecast_all_targets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    request_time: datetime = datetime(2024, 5, 15, 19, 30),
+    request_time: datetime | None = datetime(2024, 5, 15, 19, 30),
     cells_dir: str | None = None,
     models_dir: str | None = None,
-    as_trained: bool = False,
+    as_trained: bool = True,
+    zone: str | None = None,
 ) -> DataFrame:
     """Forecast the minute after one time for every usable target, and upsert the table ``forecasts``.
 
-    This is ``forecast_congestion`` without a table of requests, for a scheduler that asks about the present.
-    Only the minutes that the vectors hold are read.
+    This is ``forecast_congestion`` without a table of requests, but by default with vectors laid out as the
+    models learned them. Without a ``request_time`` it asks about the present, in ``zone`` if the cells are
+    named in local time. Only the minutes that the vectors hold are read.
     """
-    inputs, request_time = Inputs(spark, data_dir, cells_dir, models_dir), clock.as_utc(request_time)
+    inputs = Inputs(spark, data_dir, cells_dir, models_dir)
+    time = clock.as_utc(request_time or clock.present(spark, zone))
     layout = TRAINING_LAYOUT if as_trained else LEGACY_SERVING_LAYOUT
-    blocks = inputs.blocks(layout.needs(Span(request_time, request_time)), ANY_LAYOUT)
-    scored = score(forecasts.vectors_of_all(inputs.served_targets(), blocks, request_time, layout), unrolled=False)
-    answers = materialize(scored.select("target_id", "minute", "model_path", "forecast_class"))
-    stored = forecasts.as_stored(answers.withColumn("request_time", F.lit(clock.time_text(request_time))))
-    FORECAST_STORE.open(spark, output_folder(spark, output_dir)).upsert(stored)
-    status = F.coalesce(road_status(F.col("forecast_class")), F.lit("no_model"))
-    return answers.drop("minute").withColumn("status", status)
+    blocks = inputs.blocks(layout.needs(Span(time, time)), ANY_LAYOUT)
+    store = FORECAST_STORE.open(spark, output_folder(spark, output_dir))
+    answers = forecasts.answer_all(inputs.served_targets(), blocks, time, store, layout)
+    return answers.select("target_id", "model_path", "forecast_class", "status")
 
 
 def merge_forecast_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,8 +87,8 @@ def merge_forecast_store(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Inputs(spark, data_dir)
     store = FORECAST_STORE.open(spark, output_folder(spark, output_dir))
     logged = forecasts.stored_forecasts(inputs.table(FORECAST_WRITES))
-    blocks = inputs.blocks(inputs.request_span())
-    answers = forecasts.answer_requests(inputs.requests(), inputs.served_targets(), blocks)
+    blocks = inputs.asked_blocks(inputs.questions())
+    answers = forecasts.answer_requests(inputs.requests(), materialize(inputs.served_targets()), blocks)
     fresh = materialize(forecasts.as_stored(answers))
     store.insert(logged)
     store.upsert(fresh)
@@ -102,7 +102,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request's fifteen model inputs twice: in the ``training`` and in the legacy ``serving`` layout."""
     inputs = Inputs(spark, data_dir)
     layouts = {"training": TRAINING_LAYOUT, "serving": LEGACY_SERVING_LAYOUT}
-    requests, blocks = inputs.requests(), _blocks_for_any_layout(inputs)
+    requests, blocks = inputs.requests(), inputs.asked_blocks(inputs.questions(), ANY_LAYOUT)
     vectors = forecasts.question_vectors(requests, inputs.targets(), blocks, layouts)
     return (
         salted_join(requests, vectors, QUESTION, "request_id")
@@ -119,8 +119,8 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     layouts = {"trained": TRAINING_LAYOUT, "reversed": Layout(newest_first=True), "same_day": Layout(same_day=True)}
     asked = inputs.requests().dropna(subset=QUESTION).groupBy(*QUESTION).count()
-    served = inputs.targets().join(inputs.models(), "target_id")
-    vectors = vectors_at(asked, _blocks_for_any_layout(inputs), layouts).join(served, "target_id")
+    served = look_up(asked, materialize(inputs.targets().join(inputs.models(), "target_id")), ["target_id"], "minute")
+    vectors = vectors_at(served, inputs.asked_blocks(inputs.questions(), ANY_LAYOUT), layouts)
     scored = (
         score(vectors.select(*asked.columns, "weights", _one_row_per_layout(layouts)), unrolled=False)
         .groupBy(*asked.columns)
@@ -150,11 +150,10 @@ def point_in_time_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each request with only the cell writes and the model that existed when it was asked."""
     inputs, question = Inputs(spark, data_dir), ["target_id", "asked_at"]
     requests = inputs.requests()
-    questions = requests.select(*question).dropna().distinct()
-    span = inputs.request_span()
-    vectors = forecasts.vectors_as_of(questions, inputs.targets(), inputs.writes(span and span.widened(before=HISTORY)))
-    models = forecasts.with_model_as_of(questions, "asked_at", inputs.registry(), inputs.saved_models())
-    answered = salted_join(requests, score(vectors.join(models, question), unrolled=False), question, "request_id")
+    questions = materialize(requests.select(*question).dropna().distinct())
+    vectors = materialize(forecasts.vectors_as_of(questions, inputs.targets(), inputs.asked_writes(inputs.questions())))
+    served = forecasts.with_model_as_of(vectors, "asked_at", inputs.registry(), inputs.saved_models())
+    answered = salted_join(requests, score(served, unrolled=False), question, "request_id")
     return answered.select("request_id", "target_id", "model_path", "real_features", "forecast_class")
 
 
@@ -176,7 +175,3 @@ def recursive_forecast(
 
 def _one_row_per_layout(layouts: Iterable[str]) -> Column:
     return F.inline(F.array(*[F.expr(f"struct('{name}' AS layout, {name} AS features)") for name in layouts]))
-
-
-def _blocks_for_any_layout(inputs: Inputs) -> DataFrame:
-    return inputs.blocks(LEGACY_SERVING_LAYOUT.needs(inputs.request_span()), ANY_LAYOUT)

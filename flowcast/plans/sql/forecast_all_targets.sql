@@ -1,5 +1,5 @@
 WITH vectors AS (
-    SELECT target_id, list(coalesce(speed, 60) ORDER BY age, pos) AS features
+    SELECT target_id, list(coalesce(speed, 60) ORDER BY slot) AS features
     FROM slots s
     LEFT JOIN cells c ON c.monitor_id = s.monitor_id AND cell_minute = TIMESTAMP '2024-05-15 19:30:00' - to_minutes(age)
     GROUP BY target_id

@@ -13,7 +13,6 @@ from flowcast.operators.features import (
     EXAMPLE_KEYS,
     NEXT_MINUTE,
     Timing,
-    block_span,
     blocks_touched_by,
     coverage_of,
     examples_of,
@@ -134,7 +133,8 @@ def refresh_changed_examples(
         store.upsert(examples_of(target_blocks(old_cells, inputs.targets())))
 
     stale = materialize(blocks_touched_by(inputs.writes().where(is_new), inputs.targets()))
-    rebuilt = examples_of(inputs.blocks(block_span(stale)).join(stale, stale.columns, "left_semi"))
+    blocks = inputs.asked_blocks(stale.withColumnRenamed("block_start", "minute"))
+    rebuilt = examples_of(blocks.join(stale, stale.columns, "left_semi"))
     content = F.struct("label", "features")
     stored = store.in_hours_of(stale.withColumnRenamed("block_start", "label_minute"))
     changed = materialize(

@@ -1,5 +1,8 @@
-"""The keyed tables that several jobs share."""
+"""The tables that several jobs share."""
 
+from pyspark.sql import SparkSession
+
+from flowcast.sources.day_table import DayTable
 from flowcast.sources.keyed_table import TableSpec
 
 CELL_STORE = TableSpec(
@@ -15,3 +18,9 @@ FORECAST_STORE = TableSpec(
     values="minute timestamp, class_text string",
     time="minute",
 )
+
+
+def long_term_cells(spark: SparkSession, folder: str) -> DayTable:
+    """The consolidated cells within a folder: one row per monitor and minute, with how many versions it had."""
+    schema = f"{CELL_STORE.keys}, {CELL_STORE.values}, versions bigint"
+    return DayTable(spark, f"{folder}/long_term_cells", schema, CELL_STORE.time)

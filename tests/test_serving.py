@@ -2,12 +2,13 @@
 
 import pytest
 
+from flowcast.inputs import Inputs
 from flowcast.operators.scoring import score
 from flowcast.plans import serving
 from tests import brute_force
 from tests.brute_force import view
-from tests.comparison import tuples
-from tests.made_up import MINUTE, at
+from tests.comparison import records, tuples
+from tests.made_up import MINUTE, at, awkward_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -52,3 +53,14 @@ def test_ties_go_to_the_lowest_class_and_absurd_speeds_keep_a_probability(spark,
     vectors = spark.createDataFrame(rows, "place int, weights array<double>, features array<double>")
     found = tuples(score(vectors, unrolled).select("place", "forecast_class", "probability"))
     assert found == [(0, 0, 1 / 11), (1, 3, 1 / 2), (2, 0, 1 / 9), (3, None, None)]
+
+
+def test_requests_days_apart_take_only_their_own_hours_and_monitors(spark, shuffling_spark, folder_with):
+    asked = [(1, "2024-05-14 00:03:10", "0003"), (2, "2024-05-16 00:01:00", "0003")]
+    data_dir = folder_with(**awkward_tables() | {"forecast_requests": asked})
+    hours = {at("14 00:00"), at("15 23:00"), at("16 00:00")}
+    for session in (shuffling_spark, spark):
+        inputs = Inputs(session, data_dir)
+        writes = records(inputs.asked_writes(inputs.questions()))
+        assert {write["cell_minute"].replace(minute=0) for write in writes} == hours
+    assert {write["monitor_id"] for write in writes} == {"0001", "0002", "0003", "0004", "0005"}
