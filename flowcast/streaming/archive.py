@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.functions import clock
-from flowcast.functions.clock import Span
 from flowcast.sources import folders
 from flowcast.sources.keyed_table import TableSpec
 from flowcast.sources.tables import SENSOR_MESSAGES
@@ -17,6 +15,8 @@ ARCHIVE = TableSpec(
     time="logged_at",
 )
 
+_DATA_FILES = "[!_.]*"
+
 
 def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY) -> DataFrame:
     """Copy the topic's records, valid or not, into the table ``archive``, kept by arrival day.
@@ -29,20 +29,22 @@ def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def stream_archive_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse a restart: archive the older half of the topic, stop, and resume from the checkpoint.
+    """Rehearse a restart: archive the topic's first file, stop, and resume from the checkpoint for the others.
 
-    The topic is first laid out as two segments, so that there is a place to stop even if it is one file.
-    The report on offsets counts the archive's physical rows, and so shows any loss or doubling.
+    Only a topic of a single file is first laid out in two, so that there is a place to stop. The report on
+    offsets counts the archive's physical rows, and so shows any loss or doubling. The job can be started
+    again in the same folder.
     """
     folder = folders.output_folder(spark, output_dir)
-    messages = SENSOR_MESSAGES.read(spark, data_dir)
-    span = Span.of(messages, "logged_at")
-    if span is not None:
-        halfway = clock.instant(span.first + (span.last - span.first) / 2)
-        segment = F.when(F.col("logged_at") <= halfway, "older").otherwise("newer")
-        messages.withColumn("segment", segment).write.partitionBy("segment").parquet(f"{folder}/topic")
-        for readable in ("older", "*"):
-            _archive(REPLAY.files(spark, f"{folder}/topic/segment={readable}/*", SENSOR_MESSAGES), folder, REPLAY)
+    source, halves = SENSOR_MESSAGES.path(data_dir), f"{folder}/topic"
+    if len(folders.matching(spark, source, _DATA_FILES)) < 2:
+        if not folders.is_complete(spark, halves):
+            SENSOR_MESSAGES.read(spark, data_dir).repartitionByRange(2, "logged_at").write.parquet(halves, "append")
+        source = halves
+    if not folders.exists(spark, f"{folder}/checkpoint"):
+        first = min(folders.matching_paths(spark, source, _DATA_FILES))
+        _archive(REPLAY.files(spark, first, SENSOR_MESSAGES), folder, REPLAY)
+    _archive(REPLAY.files(spark, source, SENSOR_MESSAGES), folder, REPLAY)
     return offset_report(ARCHIVE.open(spark, folder).versions())
 
 

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowcast.operators.messages import in_zone
 from flowcast.sources import folders, topic
 from flowcast.sources.tables import SENSOR_MESSAGES, Table
 
@@ -26,7 +25,8 @@ class Feed:
 
     By default it reads the table's files in the data folder and ends when they are used up. With ``follow``
     it runs until it is stopped, taking a batch every ``batch_seconds``. With a ``kafka`` address, messages
-    come from that topic instead of from files.
+    come from that topic instead of from files. A first run starts at its ``starting_offsets``: by default the
+    latest if it follows the topic, and else the earliest.
 
     With a ``zone`` such as ``Europe/Berlin``, the messages' times are moved to that zone's wall clock, so that
     cells are named in local time. The hour that repeats when summer time ends then shares its cells.
@@ -36,37 +36,33 @@ class Feed:
     batch_seconds: int = 5
     files_per_batch: int | None = None
     kafka: str | None = None
-    starting_offsets: str = "latest"
+    starting_offsets: str | None = None
     zone: str | None = None
 
     def table(self, spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
         """An input table as a stream."""
-        path = table.path(data_dir)
-        # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-        return self.files(spark, f"{path[:-1]}[{path[-1]}]" if folders.is_file(spark, path) else path, table)
+        return self.files(spark, table.path(data_dir), table)
 
     def files(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
-        """The Parquet files at a path or pattern, as a stream with a table's schema."""
+        """A Parquet file or the files of a folder, as a stream with a table's schema."""
+        if folders.is_file(spark, path):
+            # The file source refuses the path of a single file, but takes a pattern that matches only that file.
+            path = f"{path[:-1]}[{path[-1]}]"
         limit = {} if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
-        return spark.readStream.schema(table.schema).options(**limit).parquet(path)
+        # By default Spark would pass over a file that is a week older than the newest that it has read.
+        return spark.readStream.schema(table.schema).options(**limit, maxFileAge="36500d").parquet(path)
 
     def messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The topic's messages as a stream."""
         if self.kafka is None:
             messages = self.table(spark, data_dir, SENSOR_MESSAGES)
         else:
-            messages = topic.subscribe(spark, self.kafka, self.starting_offsets)
-        if self.zone is None:
-            return messages
-        return messages.withColumns({time: F.from_utc_timestamp(time, self.zone) for time in ("sent_at", "logged_at")})
+            messages = topic.subscribe(spark, self.kafka, self.first_offsets())
+        return in_zone(messages, self.zone)
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a query from its checkpoint. Unless the feed is followed, it has ended when this returns."""
-        trigger = {"processingTime": f"{self.batch_seconds} seconds"} if self.follow else {"availableNow": True}
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        if not self.follow:
-            wait_for(query)
-        return query
+    def first_offsets(self) -> str:
+        """Where in the topic a run without a checkpoint starts."""
+        return self.starting_offsets or ("latest" if self.follow else "earliest")
 
     def for_each_batch(self, stream: DataFrame, folder: str, handle: Callable[[DataFrame, Batch], object]) -> None:
         """Run a stream through a function. After a failure the function sees the last batch again."""
@@ -76,16 +72,13 @@ class Feed:
             digest = hashlib.blake2b(f"{query_id}/{number}".encode(), digest_size=8).digest()
             handle(rows, Batch(number, int.from_bytes(digest, "big", signed=True)))
 
-        wait_for(self.start(stream.writeStream.foreachBatch(stamped), f"{folder}/checkpoint"))
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends or fails, and stop the others."""
-    try:
-        while not any(query.awaitTermination(1) for query in queries):
-            continue
-    finally:
-        for query in queries:
+        trigger = {"processingTime": f"{self.batch_seconds} seconds"} if self.follow else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(stamped).option("checkpointLocation", f"{folder}/checkpoint")
+        query = writer.trigger(**trigger).start()
+        try:
+            while not query.awaitTermination(1):
+                continue
+        finally:
             query.stop()
 
 

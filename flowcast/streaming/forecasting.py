@@ -1,22 +1,25 @@
 """Streaming jobs that forecast."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions import clock
 from flowcast.functions.clock import Span
-from flowcast.functions.speed import road_status, speed_class
+from flowcast.functions.speed import speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators import forecasts
 from flowcast.operators.features import lookback_labels, vectors_of
-from flowcast.operators.scoring import registered_models, score
+from flowcast.operators.relations import with_listers
+from flowcast.operators.scoring import registered_models
 from flowcast.operators.training_runs import run_training, runs_learning_from
 from flowcast.settings import HISTORY, LOOKBACK_MINUTES
-from flowcast.sources.folders import cached, materialize, output_folder, write_table
-from flowcast.sources.keyed_table import TableSpec
+from flowcast.sources.folders import cached, materialize, output_folder, scratch_tables
+from flowcast.sources.keyed_table import KeyedTable, TableSpec, hours_within
 from flowcast.sources.model_store import ModelStore
+from flowcast.sources.progress import Progress
 from flowcast.sources.stores import FORECAST_STORE
 from flowcast.sources.tables import FORECAST_REQUESTS
 from flowcast.streaming.feed import REPLAY, Batch, Feed
@@ -53,11 +56,9 @@ def stream_live_forecasts(
     models = materialize(inputs.models())
 
     def add(messages: DataFrame, batch: Batch) -> None:
-        changed = _ingest(messages, batch, folder)
-        if changed is not None:
-            affected = changed.widened(after=HISTORY - 1)
-            vectors = vectors_of(inputs.blocks(affected).join(models, "target_id"))
-            table.upsert(forecasts.next_minute_forecasts(vectors.where(affected.covers("minute"))))
+        with ingested(messages, batch, folder) as changed:
+            if changed is not None:
+                _revise(table, inputs, changed.span, _models_affected(inputs, changed.cells, models))
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
     return table.read().drop("model_path")
@@ -74,35 +75,38 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Forecast live while retraining periodically, switching each target to its new model without a restart.
 
-    When the stream passes a retraining time, models are fitted on the cells so far and published to the
-    registry in the output folder. Every batch reads that registry anew, and a minute is forecast with the
+    When the stream passes a retraining time, even during a silence, models are fitted on the cells so far and
+    published to the registry in the output folder, which is then read anew. A minute is forecast with the
     entry in force at that minute, so no forecast comes from a model that has seen its future.
     ``model_path`` shows which model made each forecast.
     """
     folder = output_folder(spark, output_dir)
     inputs, table = Inputs(spark, data_dir, cells_dir=folder), LIVE_FORECASTS.open(spark, folder)
-    store = ModelStore(spark, folder, base=data_dir)
-    trained: set[Span] = set()
+    store, retrained = ModelStore(spark, folder, base=data_dir), Progress(spark, f"{folder}/retrained")
+    terms = cache(lambda: materialize(forecasts.model_terms(store.registry(), store.models())))
+    in_force = F.expr("published_at <= minute AND (replaced_at IS NULL OR minute < replaced_at)")
 
-    def retrain(due: Span) -> None:
-        run_time = F.explode(runs_learning_from(retrain_minutes, lookback_minutes))
-        examples = inputs.examples(due.widened(before=lookback_minutes)).withColumn("run_time", run_time)
-        run_training(examples.where(due.covers("run_time")), due, store, lookback_minutes, min_accuracy)
-        trained.add(due)
+    def retrain(changed: Span, batch: Batch) -> Span | None:
+        # A message of one minute shows that the minute before it is over.
+        over, done = changed.widened(before=1, after=-1), retrained.before(batch.number)
+        due = (over if done is None else Span(done, over.last).widened(before=-1)).period_starts(retrain_minutes)
+        if due is not None:
+            run_time = F.explode(runs_learning_from(retrain_minutes, lookback_minutes))
+            examples = inputs.examples(due.widened(before=lookback_minutes)).withColumn("run_time", run_time)
+            run_training(examples.where(due.covers("run_time")), due, store, lookback_minutes, min_accuracy)
+            terms.cache_clear()
+        if due is not None or done is None:
+            retrained.record(batch.number, over.last)
+        return due
 
     def add(messages: DataFrame, batch: Batch) -> None:
-        changed = _ingest(messages, batch, folder)
-        if changed is None:
-            return
-        # A message of one minute shows that the minute before it is over.
-        due = changed.widened(before=1, after=-1).period_starts(retrain_minutes)
-        if due is not None and due not in trained:
-            retrain(due)
-        affected = changed.widened(after=HISTORY - 1)
-        vectors = vectors_of(inputs.blocks(affected)).where(affected.covers("minute"))
-        with cached(vectors.select("target_id", "minute", "features")) as asked:
-            served = forecasts.with_model_as_of(asked, "minute", store.registry(), store.models())
-            table.upsert(forecasts.next_minute_forecasts(served.where(F.col("weights").isNotNull())))
+        with ingested(messages, batch, folder) as changed:
+            if changed is None:
+                return
+            due = retrain(changed.span, batch)
+            span = Span(min(due.first, changed.span.first), changed.span.last) if due else changed.span
+            current = terms().where(F.col("replaced_at").isNull() | (F.col("replaced_at") > clock.instant(span.first)))
+            _revise(table, inputs, span, current if due else _models_affected(inputs, changed.cells, current), in_force)
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
     return table.read()
@@ -118,19 +122,15 @@ def stream_request_forecasts(
 ) -> DataFrame:
     """Answer a stream of requests with vectors laid out as in training, writing each answer once to ``answers``.
 
-    Cells and models are prepared once, at the start; a batch then reads only the days that it asks about.
+    The models are loaded once, at the start. A batch takes only the hours and monitors that it asks about.
     """
     folder = output_folder(spark, output_dir)
     inputs, answers = Inputs(spark, data_dir, cells_dir, models_dir), ANSWERS.open(spark, folder)
     targets = materialize(inputs.served_targets())
-    dated = inputs.blocks().withColumn("day", clock.utc_date("block_start"))
-    blocks = write_table(dated, output_folder(spark), ["day"])
 
     def add(arrived: DataFrame, _: Batch) -> None:
-        with cached(forecasts.with_request_minute(arrived.distinct())) as requests:
-            asked = (Span.of(requests, "minute") or Span(clock.EPOCH, clock.EPOCH)).widened(before=HISTORY)
-            needed = blocks.where(F.col("day").between(asked.first.date(), asked.last.date()))
-            answers.insert(forecasts.answer_requests(requests, targets, needed))
+        with cached(forecasts.with_request_minute(arrived.distinct())) as requests, scratch_tables(spark) as keep:
+            answers.insert(forecasts.answer_requests(requests, targets, inputs.asked_blocks(requests, keep=keep)))
 
     feed.for_each_batch(feed.table(spark, data_dir, FORECAST_REQUESTS), folder, add)
     return answers.versions().drop("minute")
@@ -140,30 +140,29 @@ def messages_to_forecasts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = datetime(2024, 5, 16, 1, 30),
+    run_time: datetime | None = datetime(2024, 5, 16, 1, 30),
     lookback_minutes: int = LOOKBACK_MINUTES,
     min_accuracy: float = 0.0,
+    zone: str | None = None,
 ) -> DataFrame:
     """Run the whole chain: ingest the topic, train and publish models, and forecast the minute after ``run_time``.
 
     Each stage reads what the one before stored in the output folder and skips what it has done already, so
     the job can be started again after any failure. ``actual_class`` is what the road then did, if known.
+    With a ``zone``, cells are named in its local time. Without a ``run_time``, that is the present.
     """
     folder = output_folder(spark, output_dir)
     inputs, store = Inputs(spark, data_dir, cells_dir=folder), ModelStore(spark, folder)
-    labels = lookback_labels(run_time, lookback_minutes)
+    labels = lookback_labels(run_time or clock.present(spark, zone), lookback_minutes)
     now = Span(labels.last, labels.last)
 
-    ingest_minute_cells(spark, data_dir, folder)
+    ingest_minute_cells(spark, data_dir, folder, Feed(zone=zone))
 
     examples = inputs.examples(labels).withColumn("run_time", clock.instant(labels.last))
     run_training(examples, now, store, lookback_minutes, min_accuracy)
 
     targets = inputs.targets().join(registered_models(store.registry(), store.models()), "target_id", "left")
-    scored = score(forecasts.vectors_of_all(targets, inputs.blocks(now), labels.last), unrolled=False)
-    answers = materialize(scored.select("target_id", "minute", "weights", "forecast_class"))
-    stored = forecasts.as_stored(answers.withColumn("request_time", F.lit(clock.time_text(labels.last))))
-    FORECAST_STORE.open(spark, folder).upsert(stored)
+    answers = forecasts.answer_all(targets, inputs.blocks(now), labels.last, FORECAST_STORE.open(spark, folder))
 
     is_label = labels.covers("cell_minute")
     observed = (
@@ -176,12 +175,21 @@ def messages_to_forecasts(
     )
     return (
         answers.join(observed, "target_id", "left")
-        .withColumn("status", road_status(F.col("forecast_class")))
-        .fillna({"examples": 0, "status": "no_model"})
+        .fillna({"examples": 0})
         .select("target_id", "examples", "weights", "forecast_class", "status", "actual_class")
     )
 
 
-def _ingest(messages: DataFrame, batch: Batch, folder: str) -> Span | None:
-    with ingested(messages, batch, folder) as changed:
-        return Span.of(changed, "cell_minute")
+def _models_affected(inputs: Inputs, changed_cells: DataFrame, models: DataFrame) -> DataFrame:
+    """The models of the targets that list a monitor with a changed cell."""
+    listers = with_listers(changed_cells.select("monitor_id").distinct(), inputs.targets())
+    return models.join(listers, "target_id", "left_semi")
+
+
+def _revise(table: KeyedTable, inputs: Inputs, changed: Span, models: DataFrame, serves: Column | str = "true") -> None:
+    """Forecast anew, for the targets of these models, from all vectors that hold a minute of the span."""
+    affected = changed.widened(after=HISTORY - 1)
+    vectors = vectors_of(inputs.blocks(affected).join(models, "target_id")).where(affected.covers("minute"))
+    is_short = affected.last - affected.first < timedelta(days=1)
+    hours = hours_within(affected.widened(before=-1, after=1)) if is_short else None
+    table.upsert(forecasts.next_minute_forecasts(vectors.where(serves)), hours)

@@ -1,6 +1,6 @@
 """From the topic to cells.
 
-Most of these jobs keep their running totals in the table that they write rather than in Spark's state
+These jobs keep their running totals in the table that they write rather than in Spark's state
 store. That needs no watermark: the open minute is visible at once, a message counts however late it is
 read, and no state grows in memory. Each batch is summed up first, and merged only with the stored rows
 of the minutes that it touches.
@@ -8,19 +8,21 @@ of the minutes that it touches.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions import clock
+from flowcast.functions.clock import Span
 from flowcast.operators.cells import CELL_KEYS, pack_cells, single_car_cells, sliding_totals, sums, totals
 from flowcast.operators.messages import decode_messages, valid_readings
 from flowcast.sources.folders import cached, output_folder
-from flowcast.sources.keyed_table import KeyedTable, TableSpec
+from flowcast.sources.keyed_table import Hour, KeyedTable, TableSpec, touched_hours
+from flowcast.sources.progress import Progress
 from flowcast.sources.stores import CELL_STORE
-from flowcast.sources.tables import Table
-from flowcast.streaming.feed import REPLAY, Batch, Feed, wait_for
+from flowcast.streaming.feed import REPLAY, Batch, Feed
 
 _RECORD_KEYS = "partition_no int, offset_no bigint"
 _SET_ASIDE = "payload string, sent_at timestamp, logged_at timestamp, reason string, copies bigint"
@@ -40,7 +42,15 @@ VEHICLES = TableSpec(
     time="seen_at",
 )
 WINDOWS = TableSpec("windows", "monitor_id string, window_end timestamp", CELL_STORE.values, time="window_end")
-CLOSED_CELLS = Table("closed_cells", f"{CELL_STORE.keys}, {CELL_STORE.values}, day date")
+CLOSED_CELLS = TableSpec("closed_cells", CELL_STORE.keys, CELL_STORE.values, time="cell_minute")
+LATE_MESSAGES = TableSpec("late_messages", _RECORD_KEYS, _SET_ASIDE, time="logged_at")
+
+
+class Changes(NamedTuple):
+    """The keys of the ``cells`` that a batch changed, and the ``span`` of their minutes."""
+
+    cells: DataFrame
+    span: Span
 
 
 def ingest_minute_cells(
@@ -61,15 +71,21 @@ def ingest_minute_cells(
 
 
 @contextmanager
-def ingested(messages: DataFrame, batch: Batch, folder: str) -> Iterator[DataFrame]:
-    """Add a batch to the cells and the quarantine in a folder, and lend the block the keys of the changed cells."""
+def ingested(messages: DataFrame, batch: Batch, folder: str) -> Iterator[Changes | None]:
+    """Add a batch to the cells and the quarantine in a folder, and lend the block the changes, if there are any."""
     spark = messages.sparkSession
     tallies = single_car_cells(decode_messages(messages)).groupBy(*CELL_KEYS, _set_aside()).agg(*totals())
+    is_valid = F.col("set_aside").isNull()
     with cached(tallies):
-        partials = tallies.where(F.col("set_aside").isNull())
-        _keep_set_aside(tallies, QUARANTINE.open(spark, folder), batch)
-        CELL_STORE.open(spark, folder).fold(partials, totals(), batch.stamp)
-        yield partials.select(*CELL_KEYS)
+        hours = touched_hours(tallies, F.coalesce("set_aside.logged_at", "cell_minute"), by=is_valid)
+        valid, invalid = hours[True], hours[False]
+        if invalid:
+            _keep_set_aside(tallies, QUARANTINE.open(spark, folder), batch, invalid)
+        if not valid:
+            yield None
+            return
+        CELL_STORE.open(spark, folder).fold(tallies.where(is_valid), totals(), batch.stamp, valid)
+        yield Changes(tallies.where(is_valid).select(*CELL_KEYS), Span(valid[0].span().first, valid[-1].span().last))
 
 
 def stream_closed_minutes(
@@ -77,27 +93,29 @@ def stream_closed_minutes(
 ) -> DataFrame:
     """Append each cell once to ``closed_cells`` when its minute is over, for readers that can't take updates.
 
-    A minute is closed by a watermark, ``wait_seconds`` after its end in arrival time. Messages read after
-    that are not counted, and show as ``numRowsDroppedByWatermark`` in the query's progress; minutes that
-    are still open wait in the checkpoint for the next run.
+    A minute is closed once a message has arrived ``wait_seconds`` after its end. Valid messages that are read
+    after that go to ``late_messages``. Minutes that are still open wait in ``cells`` for the next batch or run.
     """
     folder = output_folder(spark, output_dir)
-    wait_for(start_closing_cells(feed.messages(spark, data_dir), folder, feed, wait_seconds))
-    return CLOSED_CELLS.read(spark, folder).drop("day")
+    cells, closed, late = (spec.open(spark, folder) for spec in (CELL_STORE, CLOSED_CELLS, LATE_MESSAGES))
+    watermark = Progress(spark, f"{folder}/watermark")
 
+    def add(messages: DataFrame, batch: Batch) -> None:
+        before = watermark.before(batch.number)
+        is_late = F.lit(False) if before is None else F.col("cell_minute") <= clock.instant(before)
+        readings = single_car_cells(valid_readings(messages)).withColumn("reason", F.when(is_late, "late"))
+        closes = F.max(clock.period_start(clock.add_seconds("logged_at", -wait_seconds), clock.MINUTE)).alias("closes")
+        with cached(readings.groupBy(*CELL_KEYS, _set_aside()).agg(*totals(), closes)) as tallies:
+            _keep_set_aside(tallies, late, batch)
+            cells.fold(tallies.where(F.col("set_aside").isNull()), totals(), batch.stamp)
+            over = Span.of(tallies, "closes")
+        if over is not None and (before is None or over.last > before):
+            first = over.first if before is None else before + timedelta(minutes=1)
+            closed.insert(cells.read(Span(first, over.last)))
+            watermark.record(batch.number, over.last)
 
-def start_closing_cells(messages: DataFrame, folder: str, feed: Feed, wait_seconds: int) -> StreamingQuery:
-    """Start the query that appends finished cells to the table in a folder."""
-    cells = (
-        valid_readings(messages)
-        .withWatermark("logged_at", f"{wait_seconds} seconds")
-        .groupBy("monitor_id", F.window("logged_at", "1 minute"))
-        .agg(F.sum("speed").alias("speed_sum"), F.count("*").alias("car_count"))
-        .select("monitor_id", F.col("window.end").alias("cell_minute"), "speed_sum", "car_count")
-        .withColumn("day", clock.utc_date("cell_minute"))
-    )
-    writer = cells.writeStream.format("parquet").partitionBy("day").option("path", CLOSED_CELLS.path(folder))
-    return feed.start(writer, f"{folder}/checkpoint")
+    feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
+    return closed.versions()
 
 
 def stream_sliding_cells(
@@ -195,8 +213,8 @@ def _set_aside() -> Column:
     return F.when(F.col("reason").isNotNull(), record).alias("set_aside")
 
 
-def _keep_set_aside(tallies: DataFrame, table: KeyedTable, batch: Batch) -> None:
+def _keep_set_aside(tallies: DataFrame, table: KeyedTable, batch: Batch, hours: list[Hour] | None = None) -> None:
     """Store each message that was set aside once, with the number of its ``copies`` so far."""
     records = tallies.where(F.col("set_aside").isNotNull()).select("set_aside.*", F.col("car_count").alias("copies"))
     alike = [F.first(name).alias(name) for name in table.values if name != "copies"]
-    table.fold(records, [*alike, *sums("copies")], batch.stamp)
+    table.fold(records, [*alike, *sums("copies")], batch.stamp, hours)

@@ -129,10 +129,9 @@ def stream_congestion_alerts(
 
     def add(messages: DataFrame, batch: Batch) -> None:
         with ingested(messages, batch, folder) as changed:
-            span = Span.of(changed, "cell_minute")
-            if span is None:
+            if changed is None:
                 return
-            monitors = changed.select("monitor_id").distinct()
+            span, monitors = changed.span, changed.cells.select("monitor_id").distinct()
             open_cells, open_alerts, standing = (
                 rows.join(monitors, "monitor_id", "left_semi")
                 for rows in (

@@ -1,143 +1,203 @@
-"""Speed-class models that learn from the stream minute by minute, kept in Spark's state store."""
+"""Speed-class models that learn from the stream minute by minute.
+
+Messages go into the keyed cells first, so none is ever too late. The models are kept as snapshots, and a batch
+learns on from the last snapshot that lies before all the minutes that it changed. So the open minute is
+learned at once and learned again as it fills, and the result does not depend on the batches or their order.
+"""
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
+from datetime import timedelta
+from functools import partial
+from itertools import groupby, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowcast.functions import clock
-from flowcast.functions.speed import cell_speed, speed_class
+from flowcast.functions.clock import Span
 from flowcast.inputs import Inputs
-from flowcast.operators.relations import listings
 from flowcast.operators.shipping import ship_with_tasks
 from flowcast.operators.softmax import margins
-from flowcast.settings import CLASSES, DEFAULT_SPEED, FEATURES, HISTORY, NEIGHBOURS, TOP_PLAUSIBLE_SPEED, WEIGHTS
-from flowcast.sources.folders import output_folder
+from flowcast.settings import CLASSES, FEATURES, TOP_PLAUSIBLE_SPEED, WEIGHTS
+from flowcast.sources import folders
+from flowcast.sources.keyed_table import TableSpec
 from flowcast.sources.model_store import ModelStore
-from flowcast.streaming.feed import REPLAY, Feed, wait_for
-from flowcast.streaming.ingest import CLOSED_CELLS, start_closing_cells
+from flowcast.streaming.feed import REPLAY, Batch, Feed
+from flowcast.streaming.ingest import ingested
 
 ship_with_tasks(__name__)
 
+ONLINE_FORECASTS = TableSpec(
+    "online_forecasts",
+    keys="target_id string, forecast_minute timestamp",
+    values="forecast_class int, actual_class int, actual_probability double, baseline_class int, "
+    "examples_learned bigint",
+    time="forecast_minute",
+)
+
 # The scatter of the features starts as this multiple of the identity, about two examples' worth.
 _FIRST_SCATTER = 1e5
-
-_STATE = "weights array<double>, inverse_scatter array<double>, recent array<double>, minute bigint, learned bigint"
-_OUTCOME = {
-    "target_id": "string",
-    "minute": "bigint",
-    "forecast_class": "int",
-    "actual_class": "int",
-    "actual_probability": "double",
-    "previous_speed": "double",
-    "examples_learned": "bigint",
-    "weights": "array<double>",
-}
+_SNAPSHOT_MINUTES = 15
+
+# Minutes are counted from the epoch here, and this one lies before all cells.
+_BEGINNING = -(1 << 40)
+
+# A row is an outcome, or else a model's state for the next snapshot with its weights after its last example.
+_LEARNED = pa.schema(
+    {
+        "target_id": pa.string(),
+        "minute": pa.int64(),
+        "forecast_class": pa.int32(),
+        "actual_class": pa.int32(),
+        "actual_probability": pa.float64(),
+        "baseline_class": pa.int32(),
+        "examples_learned": pa.int64(),
+        "state": pa.list_(pa.float64()),
+        "weights": pa.list_(pa.float64()),
+    }
+)
 
 
 def stream_online_learning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = REPLAY, wait_seconds: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = REPLAY,
+    top_speed: float = TOP_PLAUSIBLE_SPEED,
 ) -> DataFrame:
-    """Forecast each finished minute of each target with its model so far, and then learn from that minute.
+    """Forecast each minute of each target with its model so far, and then learn from that minute.
 
-    Every forecast is thus a held-out test. It is appended to ``online_forecasts`` beside the class that came,
-    the probability that the model gave to it, and the ``baseline_class`` of expecting no change. Minutes are
-    closed by a watermark as in ``stream_closed_minutes``. When the stream ends, the models as they then are
-    go to ``saved_models``.
+    Every forecast is thus a held-out test. It is upserted into ``online_forecasts`` beside the class that came,
+    the probability that the model gave to it, and the ``baseline_class`` of expecting no change. When the
+    stream ends, the models as they then are go to ``saved_models`` under the present time.
+
+    A forecast uses the speeds as they are, as every reader of a saved model does. Only the step that follows
+    it limits them to between zero and ``top_speed``, so that one faulty sensor can't throw a model off.
     """
-    folder = output_folder(spark, output_dir)
-    path, epoch = f"{folder}/online_forecasts", clock.instant(clock.EPOCH)
-    schema = ", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items())
-    # Spark allows no custom state after an aggregation, so a table joins the two queries.
-    closing = start_closing_cells(feed.messages(spark, data_dir), folder, feed, wait_seconds)
-    outcomes = (
-        REPLAY.table(spark, folder, CLOSED_CELLS)
-        .join(listings(Inputs(spark, data_dir).targets()), "monitor_id")
-        .select(
-            "target_id",
-            "pos",
-            clock.minutes_between(epoch, "cell_minute").alias("minute"),
-            cell_speed().alias("speed"),
-            F.when(F.col("pos") == F.col("self_pos"), speed_class(cell_speed())).alias("label"),
-        )
-        .groupBy("target_id")
-        .applyInPandasWithState(_learn_from_minutes, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("forecast_minute", clock.add_minutes(epoch, F.col("minute")))
-        .withColumn("baseline_class", speed_class(F.col("previous_speed")))
-        .withColumn("day", clock.utc_date("forecast_minute"))
-        .drop("minute", "previous_speed")
-    )
-    writer = outcomes.writeStream.format("parquet").partitionBy("day").option("path", path)
-    wait_for(closing, feed.start(writer, f"{folder}/learning_checkpoint"))
-
-    written = spark.read.schema(outcomes.schema).parquet(path)
-    newest = [F.max("forecast_minute").alias("run_time"), F.max_by("weights", "forecast_minute").alias("weights")]
-    ModelStore(spark, folder).save(written.where(F.col("weights").isNotNull()).groupBy("target_id").agg(*newest))
-    return written.select(
-        "target_id",
-        "forecast_minute",
-        "forecast_class",
-        "actual_class",
-        "actual_probability",
-        "baseline_class",
-        "examples_learned",
-    )
+    folder = folders.output_folder(spark, output_dir)
+    inputs, outcomes = Inputs(spark, data_dir, cells_dir=folder), ONLINE_FORECASTS.open(spark, folder)
+    snapshots = f"{folder}/snapshots"
+
+    def add(messages: DataFrame, batch: Batch) -> None:
+        with ingested(messages, batch, folder) as changed:
+            if changed is None:
+                return
+        first, last = changed.span.minute_numbers()
+        start, since, is_newest = _usable_snapshot(spark, snapshots, before=first, batch_number=batch.number)
+        through = max(since, (last - 2) // _SNAPSHOT_MINUTES * _SNAPSHOT_MINUTES)
+        with folders.cached(_learn(inputs, start, since, through, top_speed)) as learned:
+            forecast_minute = F.timestamp_seconds(F.col("minute") * clock.MINUTE)
+            outcomes.upsert(learned.where(F.col("minute").isNotNull()).withColumn("forecast_minute", forecast_minute))
+            if through > since or not is_newest:
+                states = learned.select("target_id", "state").dropna()
+                states.write.parquet(f"{snapshots}/{batch.number:012d}_{since}_{through}", "append")
+
+    feed.for_each_batch(feed.messages(spark, data_dir), folder, add)
+    start, since, _ = _usable_snapshot(spark, snapshots)
+    models = _learn(inputs, start, since, since, top_speed).where(F.col("weights").isNotNull())
+    ModelStore(spark, folder).save(models.withColumn("run_time", clock.instant(clock.present(spark))))
+    return outcomes.read()
 
 
 @dataclass
 class OnlineModel:
-    """One target's weights, in the layout of saved models, and its feature vector as of ``minute``."""
+    """One target's weights, in the layout of saved models, and what it knows of its examples so far."""
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(WEIGHTS))
-    inverse_scatter: np.ndarray = field(default_factory=lambda: np.eye(FEATURES).ravel() / _FIRST_SCATTER)
-    recent: np.ndarray = field(default_factory=lambda: np.full(FEATURES, DEFAULT_SPEED))
-    minute: int = 0
+    inverse_scatter: np.ndarray = field(default_factory=lambda: np.eye(FEATURES) / _FIRST_SCATTER)
     learned: int = 0
 
-    def move_to(self, minute: int) -> None:
-        """Shift the feature vector on to a minute, filling the new slots with the default speed."""
-        new_slots = min(minute - self.minute, HISTORY) * NEIGHBOURS
-        self.recent = np.concatenate([self.recent[new_slots:], np.full(new_slots, DEFAULT_SPEED)])
-        self.minute = minute
+    @classmethod
+    def restore(cls, state: np.ndarray) -> "OnlineModel":
+        """The model whose :meth:`state` this is."""
+        return cls(state[:WEIGHTS], state[WEIGHTS:-1].reshape(FEATURES, FEATURES), int(state[-1]))
 
-    def forecast_then_learn(self, label: int) -> np.ndarray:
-        """The class probabilities for the next minute as they were before learning its label.
+    def state(self) -> np.ndarray:
+        """The whole model as one array."""
+        return np.r_[self.weights, self.inverse_scatter.ravel(), self.learned]
 
-        The gradient step is scaled by the inverse scatter of all features so far, as in recursive least
-        squares. That copes with how alike the features are and lets the steps shrink as evidence grows.
-        """
-        features = np.clip(self.recent, 0, TOP_PLAUSIBLE_SPEED)
-        scores = margins(np.asarray(self.weights), features[None])[0]
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """The probability of each class."""
+        scores = margins(self.weights, features[None])[0]
         odds = np.exp(scores - scores.max())
-        chances = odds / odds.sum()
-        direction = np.reshape(self.inverse_scatter, (FEATURES, FEATURES)) @ features
+        return odds / odds.sum()
+
+    def learn(self, features: np.ndarray, label: int) -> None:
+        """Take a gradient step, scaled by the inverse scatter of all features so far as in recursive least squares.
+
+        That copes with how alike the features are and lets the steps shrink as evidence grows.
+        """
+        direction = self.inverse_scatter @ features
         gain = direction / (1 + features @ direction)
-        error = chances - (np.arange(CLASSES) == label)
-        self.inverse_scatter = self.inverse_scatter - np.outer(gain, direction).ravel()
+        error = self.chances(features) - (np.arange(CLASSES) == label)
+        self.inverse_scatter = self.inverse_scatter - np.outer(gain, direction)
         self.weights = self.weights - CLASSES * np.outer(error[1:] - error[0], gain).ravel()
         self.learned += 1
-        return chances
-
-
-def _learn_from_minutes(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Go through the cells that one batch closed for one target: at most five per minute."""
-    model = OnlineModel(*state.get) if state.exists else OnlineModel()
-    outcomes = []
-    # Within a minute the target's own cell, which alone has a label, comes first.
-    for cell in pd.concat(batches).sort_values(["minute", "label"]).itertuples():
-        if not pd.isna(cell.label):
-            model.move_to(cell.minute - 1)
-            label, previous, learned = int(cell.label), model.recent[cell.pos - NEIGHBOURS], model.learned
-            chances = model.forecast_then_learn(label)
-            outcomes.append([*key, cell.minute, chances.argmax(), label, chances[label], previous, learned, None])
-        if model.minute < cell.minute:
-            model.move_to(cell.minute)
-        model.recent[cell.pos - NEIGHBOURS] = cell.speed
-    state.update(tuple(np.asarray(part).tolist() for part in astuple(model)))
-    if outcomes:
-        outcomes[-1][-1] = model.weights
-        yield pd.DataFrame(outcomes, columns=list(_OUTCOME))
+
+
+def _usable_snapshot(
+    spark: SparkSession, snapshots: str, before: float = float("inf"), batch_number: float = float("inf")
+) -> tuple[str | None, int, bool]:
+    """Path and minute of the newest snapshot that is still right and lies before a minute, and if it is the newest.
+
+    A snapshot is named by its batch, the minute that it went on from, and its own. Going back to a minute
+    outdates all the earlier batches' snapshots after it.
+    """
+    is_newest = True
+    for name in folders.written_tables(spark, snapshots):
+        written_by, since, through = map(int, name.split("_"))
+        if written_by < batch_number:
+            if through < before:
+                return f"{snapshots}/{name}", through, is_newest
+            before, is_newest = min(before, since + 1), False
+    return None, _BEGINNING, is_newest
+
+
+def _learn(inputs: Inputs, snapshot: str | None, since: int, through: int, top_speed: float) -> DataFrame:
+    """Go on from a snapshot through all later examples, and take the next snapshot after the minute ``through``."""
+    later = None if snapshot is None else Span.since(clock.EPOCH + timedelta(minutes=since + 1))
+    minute = clock.minutes_between(clock.instant(clock.EPOCH), "label_minute").alias("minute")
+    examples = inputs.examples(later).select("target_id", minute, "features", "label", "guess")
+    schema = "target_id string, state array<double>"
+    states = inputs.spark.read.schema(schema).parquet(snapshot) if snapshot else folders.no_rows(inputs.spark, schema)
+    return (
+        examples.unionByName(states, allowMissingColumns=True)
+        .repartition("target_id")
+        .sortWithinPartitions("target_id", "minute")
+        .mapInArrow(partial(_learn_partition, through, top_speed), from_arrow_schema(_LEARNED))
+    )
+
+
+def _learn_partition(through: int, top_speed: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through sorted rows, so that a target's backlog is never held at once."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    targets = groupby(rows, key=lambda row: row["target_id"])
+    learned = (row | {"target_id": key} for key, own in targets for row in _learn_target(own, through, top_speed))
+    while some := list(islice(learned, 4096)):
+        yield pa.RecordBatch.from_pylist(some, _LEARNED)
+
+
+def _learn_target(rows: Iterator[dict], through: int, top_speed: float) -> Iterator[dict]:
+    model, snapshot = OnlineModel(), None
+    for row in rows:
+        if row["state"] is not None:
+            model = OnlineModel.restore(np.array(row["state"]))
+            continue
+        if snapshot is None and row["minute"] > through:
+            snapshot = model.state()
+        features, label = np.array(row["features"]), row["label"]
+        chances = model.chances(features)
+        yield {
+            "minute": row["minute"],
+            "forecast_class": chances.argmax(),
+            "actual_class": label,
+            "actual_probability": chances[label],
+            "baseline_class": row["guess"],
+            "examples_learned": model.learned,
+        }
+        model.learn(features.clip(0, top_speed), label)
+    yield {"state": model.state() if snapshot is None else snapshot, "weights": model.weights}

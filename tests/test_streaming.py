@@ -99,6 +99,11 @@ def test_a_closed_minute_is_written_once_and_takes_no_late_message(spark, folder
         add_file(data_dir, SENSOR_MESSAGES, [message(0, payload("a", 50), at(f"16 {time}")) for time in arrivals])
         cells = ingest.stream_closed_minutes(spark, data_dir, output_dir)
     assert tuples(cells) == [("a", at("16 00:01"), 50, 1), ("a", at("16 00:02"), 100, 2)]
+    assert tuples(ingest.LATE_MESSAGES.open(spark, output_dir).read().select("logged_at")) == [(at("16 00:00:20"),)]
+
+
+def test_a_bounded_run_starts_at_the_beginning_of_the_topic():
+    assert [Feed(follow=follow).first_offsets() for follow in (False, True)] == ["earliest", "latest"]
 
 
 def test_cells_can_be_named_in_local_time(spark, folder_with):
@@ -177,11 +182,26 @@ def test_each_minute_is_forecast_by_the_model_in_force_then(spark, tmp_path, out
     assert used >= {"models/d", "models/0004_20240516010000"}
 
 
+def test_a_retraining_time_within_a_silence_is_not_skipped(spark, tmp_path):
+    before, _, after = _messages_in_order("16 01:00", "16 01:03")
+    outcomes = []
+    ways = {"one batch": [[before + after]], "two batches": [[before, after]], "restart": [[before], [after]]}
+    for name, runs in ways.items():
+        data_dir = _static_tables(tmp_path / name)
+        for parts in runs:
+            for part in parts:
+                add_file(data_dir, SENSOR_MESSAGES, part)
+                time.sleep(0.01)
+            result = forecasting.stream_model_refresh(spark, data_dir, f"{data_dir}/out", Feed(files_per_batch=1))
+        outcomes.append((tuples(result), tuples(SAVED_MODELS.read(spark, f"{data_dir}/out"))))
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+    assert "models/0004_20240516010000" in {row[2] for row in outcomes[0][0]}
+
+
 def test_online_models_learn_to_beat_the_commonest_class(spark, sample_dir, output_dir):
     rows = records(stream_online_learning(spark, sample_dir, output_dir).orderBy("forecast_minute"))
     classes, _ = _arrival_vectors(sample_dir)
-    closed = {key: label for key, label in classes.items() if key[1] <= rows[-1]["forecast_minute"]}
-    assert {(row["target_id"], row["forecast_minute"]): row["actual_class"] for row in rows} == closed
+    assert {(row["target_id"], row["forecast_minute"]): row["actual_class"] for row in rows} == classes
 
     by_target, hits, commonest_hits = brute_force.grouped(rows, "target_id"), 0, 0
     for history in by_target.values():
@@ -200,3 +220,12 @@ def test_online_models_resume_where_they_stopped(spark, awkward_dir, tmp_path, o
         add_file(data_dir, SENSOR_MESSAGES, part)
         resumed = stream_online_learning(spark, data_dir, output_dir)
     assert_same_rows(resumed, stream_online_learning(spark, awkward_dir))
+
+
+def test_online_models_learn_from_interleaved_and_late_files_across_a_crash(spark, awkward_dir, tmp_path, output_dir):
+    data_dir, (early, middle, late) = _static_tables(tmp_path / "data"), _messages_in_order("16 00:55", "16 01:20")
+    for part in (early[::2], middle[::2], early[1::2] + late[::2], late[1::2], middle[1::2]):
+        add_file(data_dir, SENSOR_MESSAGES, part)
+        result = stream_online_learning(spark, data_dir, output_dir)
+        _forget_last_commit(output_dir)
+    assert_same_rows(result, stream_online_learning(spark, awkward_dir))
