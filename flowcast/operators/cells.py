@@ -106,6 +106,13 @@ def well_formed_writes(writes: DataFrame, span: Span | None = None) -> DataFrame
     return well_formed_writes(writes.where(_may_lie_in(span))).where(span.covers("cell_minute"))
 
 
+def is_sound() -> Column:
+    """Whether a typed cell has a monitor, a whole minute in 1970 to 2099, a sum and vehicles; never null."""
+    years = Span(clock.EPOCH, clock.EPOCH.replace(year=2100)).widened(after=-1)
+    timed = years.covers("cell_minute") & clock.is_period_start("cell_minute", clock.MINUTE)
+    return (timed & F.expr("monitor_id != '' AND speed_sum IS NOT NULL AND car_count > 0")).eqNullSafe(True)
+
+
 def last_write() -> list[Column]:
     """Aggregates that keep the write with the highest ``write_id``.
 

@@ -9,12 +9,30 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.functions.speed import is_congested, road_status, speed_class
 from flowcast.inputs import Inputs
-from flowcast.operators.cells import CELL_KEYS, arrival_cells, last_write, packed_key, sums, totals, unpack_writes
+from flowcast.operators.cells import (
+    CELL_KEYS,
+    arrival_cells,
+    is_sound,
+    last_write,
+    packed_key,
+    sums,
+    totals,
+    unpack_writes,
+)
 from flowcast.operators.relations import with_listers
 from flowcast.settings import DEFAULT_SPEED
-from flowcast.sources.folders import grouped_for_writing, materialize, output_folder, write_table
-from flowcast.sources.stores import CELL_STORE
-from flowcast.sources.tables import CELL_WRITES
+from flowcast.sources.folders import (
+    append_missing,
+    cached,
+    exists,
+    grouped_for_writing,
+    materialize,
+    output_folder,
+    scratch_tables,
+    write_table,
+)
+from flowcast.sources.stores import CELL_STORE, long_term_cells
+from flowcast.sources.tables import CELL_VERSIONS, CELL_WRITES
 
 _GRAINS = {"quarter_hour": clock.QUARTER_HOUR, "hour": clock.HOUR, "day": clock.DAY}
 
@@ -27,47 +45,87 @@ def compact_cell_store(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     writes = CELL_WRITES.read(spark, data_dir)
-    unpacked = unpack_writes(writes)
-    cells = (
-        unpacked.where(F.col("reason").isNull())
-        .groupBy(*CELL_KEYS)
-        .agg(*last_write(), F.count_distinct("write_id").alias("versions"))
-        .withColumn("cell_date", clock.date_text("cell_minute"))
-        .select(*CELL_KEYS, "cell_date", "speed_sum", "car_count", "write_id", "versions")
-    )
-    malformed = unpacked.where(F.col("reason").isNotNull()).select(*writes.columns, "reason")
-    write_table(malformed, f"{folder}/malformed_writes")
-    return write_table(cells, f"{folder}/typed_cells", ["cell_date"])
+    malformed = F.when(F.col("reason").isNotNull(), F.struct(*writes.columns, "reason")).alias("malformed")
+    counts = F.count_distinct("write_id").alias("versions"), F.count("*").alias("copies")
+    with cached(unpack_writes(writes).groupBy(*CELL_KEYS, malformed).agg(*last_write(), *counts)) as tallies:
+        copies = F.explode(F.sequence(F.lit(1), "copies"))
+        set_aside = tallies.where(F.col("malformed").isNotNull()).withColumn("copy", copies).select("malformed.*")
+        write_table(set_aside, f"{folder}/malformed_writes")
+        cells = (
+            tallies.where(F.col("malformed").isNull())
+            .withColumn("cell_date", clock.date_text("cell_minute"))
+            .select(*CELL_KEYS, "cell_date", "speed_sum", "car_count", "write_id", "versions")
+        )
+        return write_table(cells, f"{folder}/typed_cells", ["cell_date"])
 
 
-def backfill_cell_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_cell_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str | None = None
+) -> DataFrame:
     """Replay the retained topic and merge the rebuilt cells into the stored ones, in the table ``cells``.
 
-    A replayed cell replaces the stored one whole. Only days with replayed cells are written to, and a
-    run that stopped can be started again. Returns all cells with what happened to each.
+    A replayed cell replaces the stored one whole, so give the ``zone`` if the store is named in local time.
+    Only days with replayed cells are written to, and a run that stopped can be started again. Returns all
+    cells with what happened to each.
     """
-    inputs = Inputs(spark, data_dir)
-    store = CELL_STORE.open(spark, output_folder(spark, output_dir))
+    inputs, folder = Inputs(spark, data_dir, zone=zone), output_folder(spark, output_dir)
+    replayed = replay_into_store(inputs, folder)
+    logged = inputs.cells(Span.of(replayed, "cell_minute")).select(*CELL_KEYS, F.lit("replaced").alias("action"))
+    actions = replayed.select(*CELL_KEYS).join(logged, CELL_KEYS, "left").fillna({"action": "inserted"})
+    return CELL_STORE.open(spark, folder).read().join(actions, CELL_KEYS, "left").fillna({"action": "kept"})
+
+
+def replay_into_store(inputs: Inputs, folder: str) -> DataFrame:
+    """Copy the stored cells into a folder's ``cells``, upsert a recount of the topic, and return that recount."""
+    store = CELL_STORE.open(inputs.spark, folder)
     store.insert(inputs.cells())
     replayed = materialize(arrival_cells(inputs.readings()))
     store.upsert(replayed)
-
-    logged = inputs.cells(Span.of(replayed, "cell_minute")).select(*CELL_KEYS, F.lit("replaced").alias("action"))
-    actions = replayed.select(*CELL_KEYS).join(logged, CELL_KEYS, "left").fillna({"action": "inserted"})
-    return store.read().join(actions, CELL_KEYS, "left").fillna({"action": "kept"})
+    return replayed
 
 
 def consolidate_cells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = clock.EPOCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cells_dir: str | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Copy the current cells from ``since`` on into the table ``cells`` of a long-term folder, and return them.
+    """Merge the many small versions that an ingest leaves of its cells into ``long_term_cells``, and return those.
 
-    An ingest leaves a file per micro-batch and a dozen versions of a busy cell. The copy has few files and
-    one version of each, and can be given to other jobs as their ``cells_dir``.
+    The versions are the table ``cell_versions``, or those from ``since`` on in the ingest's own ``cells_dir``,
+    which is only read. A cell's last sound version replaces it whole; others go to ``unsound_versions``. The
+    first run starts from the data folder's ``cell_writes``, if it has any. Later runs write only the days in
+    which a cell changes. The output folder can be given to other jobs as their ``cells_dir``.
     """
-    store = CELL_STORE.open(spark, output_folder(spark, output_dir))
-    store.upsert(Inputs(spark, data_dir).cells(Span.since(since)))
-    return store.read(Span.since(since))
+    folder = output_folder(spark, output_dir)
+    table = long_term_cells(spark, folder)
+    if cells_dir is None:
+        versions = CELL_VERSIONS.read(spark, data_dir)
+    else:
+        versions = CELL_STORE.open(spark, cells_dir).history(since and Span.since(since))
+    unsound = versions.where(~is_sound()).distinct()
+    append_missing(unsound, f"{folder}/unsound_versions", [*CELL_KEYS, "version_id"])
+    final = (
+        versions.where(is_sound())
+        .withColumnRenamed("version_id", "write_id")
+        .groupBy(*CELL_KEYS)
+        .agg(*last_write(), F.count_distinct("write_id").alias("versions"))
+        .drop("write_id")
+    )
+    with scratch_tables(spark) as keep:
+        changed = keep(final)
+        if table.exists():
+            changed = keep(changed.join(table.in_days_of(changed), changed.columns, "left_anti"))
+            if changed.isEmpty():
+                return table.read()
+            stored = table.in_days_of(changed)
+        elif exists(spark, CELL_WRITES.path(data_dir)):
+            stored = Inputs(spark, data_dir).cells().drop("speed").withColumn("versions", F.lit(0))
+        else:
+            stored = table.read()
+        table.replace_days(changed.unionByName(stored.join(changed, CELL_KEYS, "left_anti")))
+    return table.read()
 
 
 def cell_speed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +187,13 @@ def reconcile_store_with_topic(
     data_dir: str,
     first_minute: datetime = datetime(2024, 5, 15, 23, 31),
     last_minute: datetime = datetime(2024, 5, 16, 0, 30),
+    zone: str | None = None,
 ) -> DataFrame:
-    """Audit each monitor's stored cells against a recount of the topic, over minutes that both hold."""
-    inputs, span = Inputs(spark, data_dir), Span(first_minute, last_minute)
+    """Audit each monitor's stored cells against a recount of the topic, over minutes that both hold.
+
+    With a ``zone``, the store and these minutes are taken to be named in its local time.
+    """
+    inputs, span = Inputs(spark, data_dir, zone=zone), Span(first_minute, last_minute)
     numbers = F.struct("speed_sum", "car_count")
     recount = arrival_cells(inputs.readings().where(span.widened(before=1).covers("logged_at")))
     in_topic = recount.where(span.covers("cell_minute")).select(*CELL_KEYS, numbers.alias("topic"))

@@ -10,10 +10,10 @@ from flowcast.functions import clock
 from flowcast.functions.speed import cell_speed, road_status, speed_class
 from flowcast.inputs import Inputs
 from flowcast.operators.cells import CELL_KEYS, single_car_cells, totals
-from flowcast.operators.joins import look_up
+from flowcast.operators.joins import counted_join
 from flowcast.operators.messages import decode_messages, encode_payload
 from flowcast.sources import topic
-from flowcast.sources.folders import materialize, output_folder, write_table
+from flowcast.sources.folders import materialize, output_folder, scratch_tables, write_sides, write_table
 from flowcast.sources.tables import SENSOR_MESSAGES, SPEED_READINGS
 
 _READING_COLUMNS = ["partition_no", "offset_no", "monitor_id", "speed", "sent_at", "logged_at"]
@@ -54,12 +54,17 @@ def parse_readings(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort the messages into the tables ``readings`` and ``quarantine``; returns the latter, with reasons."""
-    folder = output_folder(spark, output_dir)
-    decoded = decode_messages(SENSOR_MESSAGES.read(spark, data_dir))
-    rejected = decoded.where(F.col("reason").isNotNull()).select("partition_no", "offset_no", "payload", "reason")
-    write_table(decoded.where(F.col("reason").isNull()).select(*_READING_COLUMNS), f"{folder}/readings")
-    return write_table(rejected, f"{folder}/quarantine")
+    """Sort the messages in one pass into the tables ``readings`` and ``quarantine``; returns the latter's reasons."""
+    folder, valid = output_folder(spark, output_dir), F.col("reason").isNull()
+    sorted_out = decode_messages(SENSOR_MESSAGES.read(spark, data_dir)).select(
+        *_READING_COLUMNS,
+        F.when(~valid, F.col("payload")).alias("payload"),
+        "reason",
+        F.when(valid, "valid").otherwise("invalid").alias("side"),
+    )
+    write_sides(sorted_out, folder, {"valid": "readings", "invalid": "quarantine"})
+    schema = sorted_out.select("partition_no", "offset_no", "payload", "reason").schema
+    return spark.read.schema(schema).parquet(f"{folder}/quarantine")
 
 
 def strict_batch_load(
@@ -71,24 +76,23 @@ def strict_batch_load(
     ``refused``, a data folder of its own from which they can be replayed. Returns one row per batch.
     """
     folder = output_folder(spark, output_dir)
-    batch = ["partition_no", "batch_start"]
-    messages = SENSOR_MESSAGES.read(spark, data_dir)
-    batched = messages.withColumn("batch_start", clock.period_start("logged_at", batch_seconds))
-    report = materialize(
-        decode_messages(batched)
-        .groupBy(*batch)
-        .agg(
-            F.count("*").alias("messages"),
-            F.count("reason").alias("invalid"),
-            F.min(F.when(F.col("reason").isNotNull(), F.col("offset_no"))).alias("first_bad_offset"),
+    batch = F.struct("partition_no", clock.period_start("logged_at", batch_seconds).alias("batch_start"))
+    raw = {name: F.when(~F.col("accepted"), F.col(name)) for name in ("topic", "msg_key", "payload")}
+    with scratch_tables(spark) as keep:
+        decoded = keep(decode_messages(SENSOR_MESSAGES.read(spark, data_dir)).withColumn("batch", batch))
+        report = materialize(
+            decoded.groupBy("batch")
+            .agg(
+                F.count("*").alias("messages"),
+                F.count("reason").alias("invalid"),
+                F.min(F.when(F.col("reason").isNotNull(), F.col("offset_no"))).alias("first_bad_offset"),
+            )
+            .withColumn("accepted", F.col("invalid") == 0)
         )
-        .withColumn("accepted", F.col("invalid") == 0)
-    )
-    refused = report.where(~F.col("accepted")).select(*batch)
-    accepted, kept_back = (look_up(batched, refused, batch, "offset_no", how) for how in ("left_anti", "left_semi"))
-    write_table(decode_messages(accepted).select(*_READING_COLUMNS), f"{folder}/readings")
-    write_table(kept_back.select(*messages.columns), SENSOR_MESSAGES.path(f"{folder}/refused"))
-    return report
+        judged = counted_join(decoded, report.select("batch", "messages", "accepted"), "batch", "messages", "offset_no")
+        sides = judged.withColumns(raw).withColumnRenamed("accepted", "side").drop("batch", "messages")
+        write_sides(sides, folder, {"true": "readings", "false": SENSOR_MESSAGES.path("refused")})
+    return report.select("batch.*", *report.columns[1:])
 
 
 def faulty_monitors(spark: SparkSession, data_dir: str, top_speed: int = 300, clock_seconds: int = 1800) -> DataFrame:

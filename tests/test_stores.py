@@ -1,5 +1,6 @@
 """What the jobs on cells, forecasts and the registry leave in their output folders."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from flowcast.inputs import Inputs
 from flowcast.plans import cell_store, model_audit, relations, serving
 from flowcast.sources import folders
-from flowcast.sources.stores import CELL_STORE, FORECAST_STORE
+from flowcast.sources.stores import CELL_STORE, FORECAST_STORE, long_term_cells
 from flowcast.sources.tables import CELL_WRITES, MODEL_REGISTRY, SENSOR_MESSAGES
 from flowcast.streaming.ingest import ingest_minute_cells
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.comparison import assert_as_stated, assert_same_rows, data_files, records, tuples
 from tests.made_up import add_file, at, message, payload
 
@@ -97,9 +98,33 @@ def test_consolidating_keeps_one_version_of_each_recent_cell(spark, awkward_dir,
     cells, live = Inputs(spark, awkward_dir).cells(), CELL_STORE.open(spark, tmp_path / "live")
     live.upsert(cells.withColumn("speed_sum", F.col("speed_sum") - 1))
     live.upsert(cells)
-    cell_store.consolidate_cells(spark, tmp_path / "live", tmp_path / "kept", since=at("16 00:00"))
-    recent = cells.where("cell_minute >= TIMESTAMP '2024-05-16 00:00:00Z'").drop("speed")
-    assert_same_rows(CELL_STORE.open(spark, tmp_path / "kept").versions(), recent)
+    written = data_files(tmp_path / "live")
+    cell_store.consolidate_cells(spark, tmp_path, tmp_path / "kept", tmp_path / "live", since=at("16 00:00"))
+    recent = cells.where("cell_minute >= TIMESTAMP '2024-05-16 00:00:00Z'")
+    assert_same_rows(Inputs(spark, awkward_dir, cells_dir=tmp_path / "kept").cells().drop("versions"), recent)
+    assert data_files(tmp_path / "live") == written
+
+
+def test_consolidating_in_steps_gives_the_same_table_and_leaves_other_days_alone(spark, folder_with, output_dir):
+    tables = made_up.awkward_tables()
+    early = folder_with(**tables | {"cell_versions": [row for row in tables["cell_versions"] if row[0] < 2000]})
+    cell_store.consolidate_cells(spark, early, output_dir)
+    table, data_dir = long_term_cells(spark, output_dir), folder_with(**tables)
+    before = table.days()
+    # A made-up leftover of a run that stopped before its end.
+    Path(table.path, "00000002-ffffffff", "day=2024-05-14").mkdir(parents=True)
+    assert_as_stated(cell_store.consolidate_cells(spark, data_dir, output_dir), "consolidate_cells", data_dir)
+    assert {day for day, _ in table.days().items() - before.items()} == {"2024-05-15", "2024-05-16", "2024-05-20"}
+    written = data_files(output_dir)
+    cell_store.consolidate_cells(spark, data_dir, output_dir)
+    assert data_files(output_dir) == written
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with folders.scratch_tables(spark) as keep:
+        (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file) and folders.exists(spark, folders.work_area(spark))
 
 
 def test_missing_cells_are_an_error_and_not_a_free_road(spark, awkward_dir, output_dir):

@@ -66,7 +66,9 @@ def test_published_messages_decode_to_the_complete_readings(spark, data_dir, out
 
 def test_valid_readings_are_written_beside_the_quarantine(spark, awkward_dir, output_dir):
     jobs.quarantine_messages(spark, awkward_dir, output_dir)
-    assert_as_stated(spark.read.parquet(f"{output_dir}/readings"), "parse_readings", awkward_dir)
+    readings = spark.read.parquet(f"{output_dir}/readings")
+    assert_as_stated(readings.drop("payload", "reason"), "parse_readings", awkward_dir)
+    assert readings.dropna("all", subset=["payload", "reason"]).isEmpty()
 
 
 def test_one_bad_message_keeps_its_whole_batch_back(spark, folder_with, output_dir):
