@@ -48,7 +48,7 @@ def evaluate_current_models(spark: SparkSession, data_dir: str, models_dir: str
     inputs = Inputs(spark, data_dir, models_dir=models_dir)
     models = inputs.models()
     counts = (
-        score(inputs.examples(per_target=models).where(F.col("label_minute") > F.col("published_at")))
+        score(_unseen_examples(inputs))
         .groupBy("target_id")
         .agg(F.count("*").alias("examples"), hits().alias("correct"), hits("guess").alias("unchanged"))
     )
@@ -89,10 +89,11 @@ def forecast_calibration(spark: SparkSession, data_dir: str, models_dir: str | N
 
     ``overconfidence`` is the mean probability less the share of hits. Models fitted without a penalty on a
     short lookback tend to be too sure, and this tells whether their probabilities can be shown to anyone.
+    Only minutes after a model's publication count, since it may have learned from the others.
     """
     inputs = Inputs(spark, data_dir, models_dir=models_dir)
     return (
-        score(inputs.examples(per_target=inputs.models()))
+        score(_unseen_examples(inputs))
         .groupBy("forecast_class")
         .agg(
             F.count("*").alias("forecasts"),
@@ -107,13 +108,14 @@ def status_change_recall(spark: SparkSession, data_dir: str, models_dir: str | N
     """Count per target how many of the minutes in which a jam began or ended its current model foresaw.
 
     Plain accuracy flatters a model, since most minutes are like the one before. These are the minutes in which
-    expecting no change is always wrong. A minute that follows a gap is no change.
+    expecting no change is always wrong. A minute that follows a gap is no change, and only minutes after
+    the model's publication count.
     """
     inputs = Inputs(spark, data_dir, models_dir=models_dir)
     was, became, forecast = (road_status(F.col(name)) for name in ("guess", "label", "forecast_class"))
     follows_a_cell = F.get("observed", F.col("self_pos") + (FEATURES - NEIGHBOURS)).isNotNull()
     return (
-        score(inputs.examples(per_target=inputs.models()).where(follows_a_cell & (was != became)), unrolled=False)
+        score(_unseen_examples(inputs).where(follows_a_cell & (was != became)), unrolled=False)
         .groupBy("target_id", became.alias("new_status"))
         .agg(F.count("*").alias("changes"), F.count_if(forecast == became).alias("foreseen"))
         .withColumn("recall", F.col("foreseen") / F.col("changes"))
@@ -274,3 +276,8 @@ def class_drift(spark: SparkSession, data_dir: str, recent_from: datetime = date
             (F.sum("shift") / 2).alias("drift"),
         )
     )
+
+
+def _unseen_examples(inputs: Inputs) -> DataFrame:
+    """Each target's examples from after the publication of its current model, with that model."""
+    return inputs.examples(per_target=inputs.models()).where(F.col("label_minute") > F.col("published_at"))
