@@ -1,6 +1,7 @@
 """The command line: ``python -m flowcast JOB --data-dir FOLDER [options]``.
 
-Every job is a command, and every parameter of its function is an option.
+Every job is a command, and every parameter of its function is an option. A job that can run at the
+present does so unless it is given a time.
 """
 
 import argparse
@@ -11,10 +12,12 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast import plans, streaming
+from flowcast.functions.clock import Clock
 from flowcast.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -22,9 +25,9 @@ Job = Callable[..., DataFrame]
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take a session and a data folder, by name."""
-    modules = [
+def jobs(modules: Sequence[ModuleType] | None = None) -> dict[str, Job]:
+    """The public functions that take a session and a data folder, by name; by default those on road speeds."""
+    modules = modules or [
         importlib.import_module(info.name)
         for package in (plans, streaming)
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -37,13 +40,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="flowcast", description="Road-speed analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="flowcast", description="Analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(modules).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         for parameter in _parameters(job):
             _add_option(command, parameter)
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
@@ -62,23 +66,23 @@ def arguments(function: Callable, options: argparse.Namespace) -> dict[str, obje
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that parsed options name."""
-    job = jobs()[options.job]
-    result = job(spark, **arguments(job, options))
+    result = options.function(spark, **arguments(options.function, options))
     if options.result is None:
         result.show()
     else:
         result.write.parquet(options.result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] | None = None) -> None:
     """Run one job in a session of its own."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     with build_session(f"flowcast {options.job}") as spark:
         run(spark, options)
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(function).parameters.values() if parameter.name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation not in (SparkSession, Clock)]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -89,6 +93,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
+        default = None if kind == datetime | None else default
         item = next(iter(typing.get_args(kind)), kind)
         command.add_argument(
             flag,

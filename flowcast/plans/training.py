@@ -23,17 +23,19 @@ def train_target_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = datetime(2024, 5, 15, 19, 30),
+    run_time: datetime | None = datetime(2024, 5, 15, 19, 30),
     lookback_minutes: int = LOOKBACK_MINUTES,
     min_accuracy: float = 0.0,
     cells_dir: str | None = None,
+    zone: str | None = None,
 ) -> DataFrame:
     """Fit and test a model per usable target on the lookback's examples, and publish those that pass the gate.
 
     The output folder gets the training log, the saved models and a copy of the registry with the new
-    entries. A target with too few examples is reported as not published and holds up no other.
+    entries. A target with too few examples is reported as not published and holds up no other. Without a
+    ``run_time`` the run is at the present, in ``zone`` if the cells are named in local time.
     """
-    folder = output_folder(spark, output_dir)
+    folder, run_time = output_folder(spark, output_dir), run_time or clock.present(spark, zone)
     inputs = Inputs(spark, data_dir, cells_dir)
     examples = inputs.examples(lookback_labels(run_time, lookback_minutes))
     results = run_training(
@@ -65,8 +67,8 @@ def train_history_models(
     """
     held_out = clock.is_period_start("label_minute", test_every_minutes * clock.MINUTE)
     fits = fit_and_test(Inputs(spark, data_dir).examples().withColumn("held_out", held_out), ["target_id"])
-    models = materialize(fits.where(F.col("train_examples") > 0))
-    saved_at = clock.period_start(F.current_timestamp(), 1) if run_time is None else clock.instant(run_time)
+    models = fits.where(F.col("train_examples") > 0)
+    saved_at = clock.instant(run_time or clock.present(spark))
     ModelStore(spark, output_folder(spark, output_dir)).save(models.withColumn("run_time", saved_at))
     return models.select("target_id", *_FIT_COLUMNS, "baseline_correct")
 
@@ -124,15 +126,17 @@ def retrain_weak_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = datetime(2024, 5, 16, 0, 30),
+    run_time: datetime | None = datetime(2024, 5, 16, 0, 30),
     lookback_minutes: int = LOOKBACK_MINUTES,
     min_accuracy: float = 0.4,
+    zone: str | None = None,
 ) -> DataFrame:
     """Retrain and republish only the targets whose model is missing or scores badly on recent examples.
 
-    New models learn from all recent examples, so ``new_accuracy`` is not a held-out figure.
+    New models learn from all recent examples, so ``new_accuracy`` is not a held-out figure. Without a
+    ``run_time`` the run is at the present, in ``zone`` if the cells are named in local time.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, run_time = Inputs(spark, data_dir), run_time or clock.present(spark, zone)
     recent = inputs.examples(
         lookback_labels(run_time, lookback_minutes), inputs.served_targets().select("target_id", "weights")
     )

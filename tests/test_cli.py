@@ -19,6 +19,13 @@ def test_options_become_typed_arguments():
     assert (found["output_dir"], found["default_speeds"]) == (None, (40, 60))
 
 
+def test_jobs_that_can_run_at_the_present_do_so_unless_given_a_time():
+    assert _arguments("train_target_models --data-dir in")["run_time"] is None
+    found = _arguments("forecast_all_targets --data-dir in --request-time 2024-05-14T08:00")
+    assert found["request_time"] == at("14 08:00")
+    assert "now" not in _arguments("train_and_forecast --data-dir in --zone Europe/Berlin")
+
+
 def test_the_feed_is_built_from_its_own_options():
     found = _arguments("ingest_minute_cells --data-dir in --follow --kafka localhost:9092/speeds")
     assert found["feed"] == Feed(follow=True, batch_seconds=5, kafka="localhost:9092/speeds")
