@@ -9,7 +9,7 @@ from tests.comparison import assert_as_stated
 
 pytestmark = pytest.mark.side_by_side
 
-JOBS = {name: job for name, job in jobs().items() if not name.startswith("import_")}
+JOBS = jobs()
 EXPOSED_TO_SKEW = [
     "compact_cell_store",
     "monitor_networks",
