@@ -2,7 +2,7 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id)
 ), windows AS (
     SELECT id AS item_id, words[start : start + 9] AS words
     FROM (SELECT id, words, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS start FROM texts WHERE is_item)
@@ -12,8 +12,8 @@ WITH texts AS (
         list(word) OVER (PARTITION BY id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts WHERE NOT is_item)
 ), hits AS (
-    SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + size)) AS position
-    FROM (SELECT doc_id, start, size, words[1 : size] AS words FROM runs, (SELECT DISTINCT len(words) AS size FROM windows))
+    SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + len(words))) AS position
+    FROM (SELECT doc_id, start, words[1 : size] AS words FROM runs, (SELECT DISTINCT len(words) AS size FROM windows))
     JOIN windows USING (words)
 ), totals AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, count(DISTINCT item) AS n_items,

@@ -1,8 +1,7 @@
 """Writing and reading WARC 1.1 archives that hold one gzip member per record.
 
 The reader is splittable. A task scans its byte range for the gzip magic, validates each candidate by
-decoding its headers, and owns the records that start inside the range, however far they reach. Tasks open
-the files through ``pyarrow.fs``, so a folder may be local, on HDFS or in an object store.
+decoding its headers, and owns the records that start inside the range, however far they reach.
 """
 
 import gzip
@@ -16,7 +15,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from flowcast.operators.joins import look_up
 from flowcast.operators.shipping import ship_with_tasks
 from flowcast.sources import folders
+from flowcast.sources.task_files import locate, whole_file
 
 ship_with_tasks(__name__)
 
@@ -74,8 +73,7 @@ def write_archives(
     A task writes under a hidden name and renames its archive when it is whole, so a retry leaves no doubles.
     """
     spark = pages.sparkSession
-    if folders.exists(spark, folder):
-        raise FileExistsError(folder)
+    folders.create(spark, folder)
     rows = pages.select(
         F.col(id_column).alias("id"),
         F.make_valid_utf8(F.coalesce(F.col(url_column), F.lit("about:blank"))).alias("url"),
@@ -98,7 +96,7 @@ def write_archives(
             F.when(revisits, F.col("original").cast("string")).alias("original"),
             F.when(~revisits, F.col("payload")).alias("payload"),
         )
-        write = partial(_write_archive, folders.create(spark, folder), date)
+        write = partial(_write_archive, folders.qualified(spark, folder), date)
         return folders.materialize(records.mapInArrow(write, "file string, records long, bytes long"))
 
 
@@ -208,7 +206,7 @@ def _parse_headers(head: bytes) -> dict[str, str]:
 def _read_ranges(range_bytes: int, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for byte_range in chain.from_iterable(batch.to_pylist() for batch in ranges):
-        file_system, path = _open_location(byte_range["path"])
+        file_system, path = locate(byte_range["path"])
         with file_system.open_input_file(path) as file:
             for record in Archive(file).records(byte_range["start"], byte_range["start"] + range_bytes):
                 pending.append(record | {"file": byte_range["path"]})
@@ -223,14 +221,12 @@ def _write_archive(folder: str, date: str, pages: Iterator[pa.RecordBatch]) -> I
     rows = (row for batch in pages for start in range(0, len(batch), 64) for row in batch.slice(start, 64).to_pylist())
     if (first := next(rows, None)) is None:
         return
-    file_system, path = _open_location(folder)
+    file_system, path = locate(folder)
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    unfinished = f"{path}/.{name}.{TaskContext.get().taskAttemptId()}"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as file:
+    with whole_file(file_system, f"{path}/{name}") as file:
         for records, row in enumerate(chain([first], rows), 1):
             file.write(gzip.compress(_format_record(row, date), _COMPRESSION_LEVEL, mtime=0))
         size = file.tell()
-    file_system.move(unfinished, f"{path}/{name}")
     yield pa.record_batch({"file": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
 
 
@@ -265,9 +261,3 @@ def _format_head(first_line: str, fields: dict) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     safe = (line if line.isprintable() else re.sub(r"[\x00-\x1f\x7f]", lambda c: quote(c[0]), line) for line in lines)
     return "\r\n".join([first_line, *safe]).encode() + _BLANK_LINE
-
-
-def _open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a qualified Hadoop path, which unlike a URI has no escapes."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", location, re.DOTALL).groups("")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
