@@ -3,15 +3,15 @@
 A window is a run of an item's words, and as a set it is the shingles in it. A document that contains the
 window contains all of them, so with the shingles ordered by rarity in the corpus, the necessary prefix is
 the single rarest one. Only that is joined. Its place in the window fixes where the window would have to
-start, the document's length rules out starts where it does not fit, and the words there are compared exactly.
+start, and the document's length rules out starts where it does not fit. The words there are compared with the
+window by a hash in the scan, and the few that pass are then compared exactly.
 
 The corpus is scanned twice, to count and to match, and never shuffled: only counts and matches are.
 """
 
 import math
 import string
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ from flowcast.sources.folders import Keep, materialize, scratch_tables
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BROADCAST_BYTES = 64 << 20
+
+# A window takes about 64 bytes in a broadcast, however long its words are.
+WINDOWS_PER_BROADCAST = 4_000_000
 
 # A word is a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_OVERHEAD_PER_WORD = 24
-
 
 def words_of(text_column: str) -> Column:
     """The words of a text after A-Z is lower-cased; a null text has none."""
@@ -43,7 +43,7 @@ def contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
     window_words: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    windows_per_broadcast: int = WINDOWS_PER_BROADCAST,
 ) -> DataFrame:
     """Per document its id, ``n_words``, ``n_hit``, ``hit_spans`` and ``item_ids``.
 
@@ -53,18 +53,14 @@ def contamination(
     not including ``end``, counted from 0. ``item_ids`` are the items found, sorted and each once; one
     without an id causes hits but is not listed. Rows equal in id and text are one document.
 
-    Windows are broadcast in parts of about ``broadcast_bytes``, and each part takes its own scans.
+    More than ``windows_per_broadcast`` windows are dealt into parts, and each part takes its own scans.
     """
     with scratch_tables(documents.sparkSession) as keep:
         windows = keep(_item_windows(benchmark, window_words))
-        found = _occurrences(_worded(documents, id_column, text_column), windows, broadcast_bytes, keep)
-        matches = found.where(F.col("window").isNotNull())
-        items = look_up(matches.select("key", "window").distinct(), windows, ["window"], "key")
-        facts = (
-            found.select("key", "n_words")
-            .unionByName(_merged_spans(matches), allowMissingColumns=True)
-            .unionByName(items.select("key", "item_id"), allowMissingColumns=True)
-        )
+        lengths, matches = _search(_worded(documents, id_column, text_column), windows, windows_per_broadcast, keep)
+        spans = _merged_spans(matches)
+        items = look_up(matches.select("key", "window").distinct(), windows, ["window"], "key").drop("window")
+        facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [lengths, spans, items])
         report = facts.groupBy("key").agg(
             F.max("n_words").cast("long").alias("n_words"),
             F.coalesce(F.sum(F.col("span.end") - F.col("span.start")), F.lit(0)).alias("n_hit"),
@@ -80,14 +76,14 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
     window_words: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    windows_per_broadcast: int = WINDOWS_PER_BROADCAST,
 ) -> DataFrame:
     """The rows, repeated ones too, in which :func:`contamination` hits no word."""
     key = spare_name(documents, "key")
     with scratch_tables(documents.sparkSession) as keep:
         windows = keep(_item_windows(benchmark, window_words))
-        found = _occurrences(_worded(documents, id_column, text_column), windows, broadcast_bytes, keep)
-        tainted = materialize(found.where(F.col("window").isNotNull()).select(F.col("key").alias(key)).distinct())
+        _, matches = _search(_worded(documents, id_column, text_column), windows, windows_per_broadcast, keep)
+        tainted = materialize(matches.select(F.col("key").alias(key)).distinct())
     return documents.withColumn(key, document_key(id_column, text_column)).join(tainted, key, "left_anti").drop(key)
 
 
@@ -104,28 +100,21 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.withColumn("start", F.explode(starts)).select("item_id", window.alias("window")).distinct()
 
 
-def _occurrences(documents: DataFrame, item_windows: DataFrame, broadcast_bytes: int, keep: Keep) -> DataFrame:
-    """``key``, ``n_words``, ``window``, ``start`` and ``end`` of all occurrences.
+def _search(documents: DataFrame, item_windows: DataFrame, per_part: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``key`` and ``n_words``, and each occurrence's ``key``, ``window``, ``start`` and ``end``."""
+    words = F.split("window", " ")
+    width = F.least(F.size(words), F.lit(SHINGLE_WORDS))
+    windows = keep(item_windows.select("window").distinct())
+    total, widths = windows.agg(F.count("*"), F.collect_set(width)).first()
+    parts, widths = max(1, math.ceil(total / per_part)), sorted(widths) or [SHINGLE_WORDS]
 
-    Every document has at least one row, with a null window if need be, which saves a scan to count words.
-    """
-    parts = [
-        keep(_matches(documents, keep(_prefixes(documents, windows, widths)), widths))
-        for windows, widths in _parts(item_windows, broadcast_bytes)
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _parts(item_windows: DataFrame, broadcast_bytes: int) -> Iterator[tuple[DataFrame, list[int]]]:
-    """The distinct windows in parts that are small enough to broadcast, and the widths of their shingles."""
-    windows = item_windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
-    size = 2 * F.octet_length("window") + _OVERHEAD_PER_WORD * F.size("words")
-    total, widths = windows.agg(F.sum(size), F.collect_set(width)).first()
-    parts = math.ceil((total or 1) / broadcast_bytes)
-    for part in range(parts):
+    def search_part(part: int) -> DataFrame:
         own = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-        yield own.withColumn("width", width), sorted(widths) or [SHINGLE_WORDS]
+        prefixes = _prefixes(documents, own.select(words.alias("words"), width.alias("width")), widths, keep)
+        return keep(_candidates(documents, keep(prefixes), widths))
+
+    found = reduce(DataFrame.union, map(search_part, range(parts)))
+    return found.select("key", "n_words"), look_up(found.dropna(subset="window"), windows, ["window"], "key")
 
 
 def _shingle(width: int) -> Column:
@@ -141,28 +130,37 @@ def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     return documents.withColumn("position", positions).withColumn("shingle", shingle)
 
 
-def _prefixes(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window with its rarest ``shingle`` and that shingle's ``offset`` in it."""
+def _prefixes(documents: DataFrame, windows: DataFrame, widths: list[int], keep: Keep) -> DataFrame:
+    """Each window's ``hash`` and ``length``, with its rarest shingle as ``prefix`` and that shingle's ``offset``."""
+    window = [F.xxhash64("words").alias("hash"), F.size("words").alias("length")]
     positions = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width")))
     shingle = F.coalesce(*(F.when(F.col("width") == width, _shingle(width)) for width in widths))
-    sets = windows.withColumn("position", positions).select("window", "position", shingle.alias("shingle"))
+    sets = windows.withColumn("position", positions).withColumn("shingle", shingle)
     wanted = F.broadcast(sets.select("shingle").distinct())
-    counts = _document_shingles(documents, widths).join(wanted, "shingle").groupBy("shingle").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), F.col("position").alias("offset"), "shingle")
-    rarest = sets.join(F.broadcast(counts), "shingle", "left").groupBy("window").agg(F.min(rarity).alias("rarest"))
-    return rarest.select("window", "rarest.offset", "rarest.shingle", F.split("window", " ").alias("window_words"))
+    counts = keep(_document_shingles(documents, widths).join(wanted, "shingle").groupBy("shingle").count())
+    rarity = F.struct(F.zeroifnull("count"), F.col("position").alias("offset"), F.col("shingle").alias("prefix"))
+    rarest = sets.join(F.broadcast(counts), "shingle", "left").groupBy("words").agg(F.min(rarity).alias("rarest"))
+    return rarest.select(*window, "rarest.prefix", "rarest.offset")
+
 
+def _candidates(documents: DataFrame, prefixes: DataFrame, widths: list[int]) -> DataFrame:
+    """The runs of words that have a window's prefix and hash, each as ``window`` with its ``start`` and ``end``.
 
-def _matches(documents: DataFrame, prefixes: DataFrame, widths: list[int]) -> DataFrame:
-    start, length = F.col("position") - F.col("offset"), F.size("window_words")
-    fits = (start >= 0) & (start + length <= F.size("words"))
-    contained = F.when(fits, F.slice("words", start + 1, length) == F.col("window_words"))
-    prefixes = F.broadcast(prefixes.withColumnRenamed("shingle", "prefix"))
+    Every document has at least one row, with a null window if need be, which saves a scan to count its words.
+    """
+    start, length = F.col("position") - F.col("offset"), F.col("length")
+    run = F.when((start >= 0) & (start + length <= F.size("words")), F.slice("words", start + 1, length))
     return (
         _document_shingles(documents, widths)
-        .join(prefixes, (F.col("shingle") == F.col("prefix")) & contained, "left")
-        .where(F.col("window").isNotNull() | (F.col("position") == 0))
-        .select("key", F.size("words").alias("n_words"), "window", start.alias("start"), (start + length).alias("end"))
+        .join(F.broadcast(prefixes), (F.col("shingle") == F.col("prefix")) & (F.xxhash64(run) == F.col("hash")), "left")
+        .where(F.col("prefix").isNotNull() | (F.col("position") == 0))
+        .select(
+            "key",
+            F.size("words").alias("n_words"),
+            F.array_join(run, " ").alias("window"),
+            start.alias("start"),
+            (start + length).alias("end"),
+        )
     )
 
 

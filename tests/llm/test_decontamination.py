@@ -37,7 +37,7 @@ def test_short_repeated_and_overlapping_items_are_as_stated(shuffling_spark, tmp
 
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_rows(spark):
     tables = [corpus.table(spark, name, rows[:200]) for name, rows in _repetitive_tables().items()]
-    in_parts = decontamination.contamination(*tables, broadcast_bytes=6000)
+    in_parts = decontamination.contamination(*tables, windows_per_broadcast=25)
     assert_same_rows(in_parts, decontamination.contamination(*tables))
 
 
