@@ -5,7 +5,7 @@ by spherical k-means, and a text takes the language of the centroid with the hig
 if it lies much further from that centroid than the language's own texts of its length do.
 """
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ REJECTION_RATIO = 0.3
 _KMEANS_STEPS = 10
 _MINOR_SHARE = 0.25
 _SLICE_BYTES, _SLICE_ROWS = 1 << 18, 64
+_BYTES_AT_ONCE = 1 << 19
 _SPACE = 32
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 _MIX = np.uint32(0x9E3779B1)
@@ -61,6 +62,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages from at most ``texts_per_language`` whole texts of each, drawn by a hash of the id.
 
+    That sample gives the whole classifier: its feature weights, its centroids and their typical cosines.
     Rows without a language or without a letter teach nothing, and copies of a text count once. With no
     rows left the model knows no language.
     """
@@ -116,19 +118,25 @@ def term_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kept[1:] |= letters[:-1] != _SPACE
     kept[starts] = True
     lengths = np.add.reduceat(kept, starts, dtype=np.int64)
-    ends = np.cumsum(lengths)
+    return np.sqrt(_ngram_counts(letters[kept], lengths)), lengths
 
-    padded = np.concatenate([letters[kept], np.zeros(3, np.uint8)])
-    windows = np.ndarray(ends[-1], "<u4", padded, strides=1).copy()
-    row_start = np.repeat(np.arange(len(texts)) * FEATURES, lengths)
-    outside = len(texts) * FEATURES
-    cells = np.empty((len(NGRAM_BYTES), len(windows)), np.intp)
-    for own, size in zip(cells, NGRAM_BYTES):
-        np.add(row_start, (windows & (256**size - 1)) * _MIX >> (32 - FEATURE_BITS), out=own)
-        for overhang in range(1, size):
-            own[ends - np.minimum(overhang, lengths)] = outside
-    counts = np.bincount(cells.ravel(), minlength=outside + 1)[:outside]
-    return np.sqrt(counts, dtype=np.float32).reshape(len(texts), FEATURES), lengths
+
+def _ngram_counts(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Count the hashed n-grams of texts that are laid end to end, a bounded stretch at a time."""
+    offsets, outside = offsets_from(lengths), len(lengths) * FEATURES
+    windows = np.ndarray(len(letters), "<u4", np.concatenate([letters, np.zeros(3, np.uint8)]), strides=1)
+
+    def count(start: int) -> np.ndarray:
+        some = windows[start : start + _BYTES_AT_ONCE].copy()
+        row_start = owners((offsets - start).clip(0, len(some))) * FEATURES
+        cells = np.empty((len(NGRAM_BYTES), len(some)), np.intp)
+        for own, size in zip(cells, NGRAM_BYTES):
+            np.add(row_start, (some & (256**size - 1)) * _MIX >> (32 - FEATURE_BITS), out=own)
+            overhanging = offsets[1:, None] - np.minimum(np.arange(1, size), lengths[:, None]) - start
+            own[overhanging[(overhanging >= 0) & (overhanging < len(some))]] = outside
+        return np.bincount(cells.ravel(), minlength=outside + 1)
+
+    return reduce(np.add, map(count, range(0, len(letters), _BYTES_AT_ONCE)))[:outside].reshape(-1, FEATURES)
 
 
 def _normalised(vectors: np.ndarray) -> np.ndarray:
@@ -143,9 +151,8 @@ def _sparse_terms(texts: pa.Array) -> pa.Array:
     tf, lengths = term_frequencies(texts)
     rows, features = np.nonzero(tf)
     offsets = offsets_from(np.bincount(rows, minlength=len(texts)))
-    return as_struct(
-        features=as_lists(features.astype(np.int32), offsets), tf=as_lists(tf[rows, features], offsets), length=lengths
-    )
+    present = as_lists(tf[rows, features].astype(np.float32), offsets)
+    return as_struct(features=as_lists(features.astype(np.int32), offsets), tf=present, length=lengths)
 
 
 def _cluster_language(idf: np.ndarray, clusters: int, sample: pa.Table) -> pa.Table:
@@ -180,7 +187,7 @@ def _cluster_language(idf: np.ndarray, clusters: int, sample: pa.Table) -> pa.Ta
 
 def _languages(clustered: list) -> list[Language]:
     """Leave out minor clusters that lie nearer to another language as a whole: they hold mislabelled texts."""
-    sums = [np.frombuffer(row.sums, np.float32).reshape(-1, FEATURES) for row in clustered]
+    sums = [np.frombuffer(row.sums, np.float32).astype(np.float64).reshape(-1, FEATURES) for row in clustered]
     wholes = _normalised(np.array([own.sum(0) for own in sums]).reshape(-1, FEATURES))
     languages = []
     for number, (row, own) in enumerate(zip(clustered, sums)):
@@ -200,11 +207,11 @@ def _classify(model: LanguageModel, rejection_ratio: float, texts: pa.Array) ->
     names = np.full(len(texts), UNDETERMINED, object)
     scores, typical = np.full(len(texts), -1.0), np.zeros(len(texts))
     for language in model.languages:
-        # Rounding keeps the last digits of single precision, which vary with the batch, out of ties.
-        cosines = ((vectors @ language.centroids.T).max(1) / norms).astype(np.float64).round(5)
+        # Rounding drops the last digits, which vary with the order of summing and so with the batch.
+        cosines = ((vectors @ language.centroids.T).max(1) / norms).round(8)
         nearer = has_letter & (cosines > scores)
         names[nearer], scores[nearer] = language.name, cosines[nearer]
-        typical[nearer] = np.interp(lengths[nearer], language.lengths, language.typical_cosines).round(5)
+        typical[nearer] = np.interp(lengths[nearer], language.lengths, language.typical_cosines)
     scores = scores.clip(0, 1)
     rejected = ~has_letter | (scores < rejection_ratio * typical)
     return as_struct(lang_pred=pa.array(names, pa.string()), score=scores, rejected=rejected)

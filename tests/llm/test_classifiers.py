@@ -55,9 +55,7 @@ def test_held_out_labels_change_no_prediction(spark, tmp_path):
     changed = {"documents": hidden(documents, 2, 4, "xx")[::-1], "labels": hidden(labels, 0, 5, 0)[::-1]}
     other = corpus.write_folder(spark, tmp_path / "other", **changed)
     assert tuples(jobs.quality_scores(spark, plain)) == tuples(jobs.quality_scores(spark, other))
-    one, two = (tuples(jobs.document_languages(spark, folder)) for folder in (plain, other))
-    assert [row[:3] for row in one] == [row[:3] for row in two]
-    assert [row[3] for row in one] == pytest.approx([row[3] for row in two], abs=1e-9)
+    assert tuples(jobs.document_languages(spark, plain)) == tuples(jobs.document_languages(spark, other))
 
 
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
@@ -91,7 +89,7 @@ def test_equal_languages_tie_to_the_first_name(spark):
 
 
 def test_ngrams_are_counted_within_each_text():
-    texts = ["", "Ab, ab!", "x", "", "7 Éa"]
+    texts = ["", "Ab, ab!", "x", "", "7 Éa", "abc " * 200_000, "z"]
     counted, _ = language_id.term_frequencies(pa.array(texts))
     for text, row in zip(texts, counted):
         letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
