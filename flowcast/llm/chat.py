@@ -143,23 +143,30 @@ def _whole_conversations(
 def _assemble(turns: pa.RecordBatch, firsts: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The texts and loss spans of the conversations that lie between successive ``firsts``."""
     start, line_break, end = (pa.repeat(marker, len(turns)) for marker in (TURN_START, "\n", TURN_END))
-    segments = [batches.flat_bytes(column) for column in (start, turns["role"], line_break, turns["text"], end)]
-    sizes = np.column_stack([np.diff(offsets) for _, offsets in segments])
-    offsets = batches.offsets_from(sizes.ravel())
-    places = offsets[:-1].reshape(sizes.shape)
-
+    segments = [start, turns["role"], line_break, turns["text"], end]
+    offsets, characters = (
+        batches.offsets_from(np.column_stack([length(segment) for segment in segments]).ravel())
+        for length in (pc.binary_length, pc.utf8_length)
+    )
     buffer = pa.allocate_buffer(offsets[-1])
-    output = np.frombuffer(buffer, np.uint8)
-    for (data, _), place, size in zip(segments, places.T, sizes.T):
-        output[batches.ranges(place, size)] = data
-    bounds = offsets[firsts * len(segments)]
-
-    before = batches.characters_before(output)
-    trained = turns["trained"].to_numpy(zero_copy_only=False)
-    origin = before[bounds][batches.owners(firsts)]
-    text_start, text_end = (before[places[:, -2:]].T - origin)[:, trained]
+    for segment, places in zip(segments, offsets[:-1].reshape(len(turns), -1).T):
+        _scatter(segment, places, np.frombuffer(buffer, np.uint8))
+
+    bounds, trained = firsts * len(segments), turns["trained"].to_numpy(zero_copy_only=False)
+    in_conversation = characters[:-1].reshape(len(turns), -1).T - characters[bounds][batches.owners(firsts)]
+    *_, text_start, text_end = in_conversation[:, trained]
     spans = batches.as_lists(batches.as_struct(start=text_start, end=text_end), batches.offsets_from(trained)[firsts])
-    return batches.as_binary(buffer, bounds).view(pa.string()), spans
+    return batches.as_binary(buffer, offsets[bounds]).view(pa.string()), spans
+
+
+def _scatter(values: pa.Array, places: np.ndarray, output: np.ndarray) -> None:
+    """Copy each value's bytes to its place. One that is too long to index byte by byte is copied as a whole."""
+    data, offsets = batches.flat_bytes(values)
+    sizes = np.diff(offsets)
+    for start, stop in batches.slices(sizes, _SLICE_BYTES):
+        alone = slice(places[start], places[start] + sizes[start])
+        targets = alone if stop - start == 1 else batches.ranges(places[start:stop], sizes[start:stop])
+        output[targets] = data[offsets[start] : offsets[stop]]
 
 
 def _digest_partition(formatted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
