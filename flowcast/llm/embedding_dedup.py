@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters: list-decode, join on the filters, verify.
 
 Vectors are not paired one by one, which would be quadratic in a group of copies. Each goes to the most
-crowded of its filters, where those close to a pivot form one ball and the others a second. Balls are
+crowded of its filters, where those close to the centre form one ball and the others a second. Balls are
 candidates if any of their members share a filter. The triangle inequality then settles that all or none of
 their members link, whatever their number, and only the remaining pairs of balls are verified in bounded tiles.
 """
@@ -12,6 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ TILE_ROWS = 512
 
 # Bounds on angles must hold by this many radians; anything nearer to the threshold is computed.
 _MARGIN = 1e-6
+_LARGEST_NORM = 1e150
 _VECTORS_AT_ONCE = 2048
 
 
@@ -48,14 +51,13 @@ def embedding_duplicates(
     Rows link if their cosine in double precision is at least ``threshold``, and never below it. A pair at
     exactly the threshold is found with the chance ``recall``, a closer one more surely, and copies always.
 
-    A vector that is null, empty or zero, or has a null or non-finite component or norm, links with nothing,
-    and vectors of different lengths don't link. Repeated rows link with each other. A row is kept if its
-    id names its class, which a null id never does.
+    A vector that is null, empty or zero, has a null or non-finite component, or can't be squared in double
+    precision links with nothing, and vectors of different lengths don't link. Repeated rows link with each
+    other. A row is kept if its id names its class, which a null id never does.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    vector = F.col(vector_column)
-    usable = F.when(_dot(vector, vector).between(np.finfo(float).tiny, np.finfo(float).max), vector)
+    usable = F.when(_norm(vector_column).between(1 / _LARGEST_NORM, _LARGEST_NORM), F.col(vector_column))
     limit = math.acos(threshold)
     with scratch_tables(rows.sparkSession) as keep:
         named = rows.select(F.col(id_column).alias("id"), usable.alias("vector"))
@@ -90,9 +92,12 @@ def _dot(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
 
 
+def _norm(vector: str) -> Column:
+    return F.sqrt(_dot(F.col(vector), F.col(vector)))
+
+
 def _angle(one: str, other: str) -> Column:
-    a, b = F.col(one), F.col(other)
-    cosine = _dot(a, b) / F.sqrt(_dot(a, a)) / F.sqrt(_dot(b, b))
+    cosine = _dot(F.col(one), F.col(other)) / _norm(one) / _norm(other)
     return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
 
 
@@ -115,7 +120,7 @@ def _memberships(vectors: DataFrame, threshold: float, recall: float) -> DataFra
 def _balls(vectors: DataFrame, memberships: DataFrame, limit: float, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The vectors that share a filter with another, each with its ``ball`` and ``node``, and a table of the balls.
 
-    A ball is ``tight`` if all its members lie within half the limit of its pivot, and so link with each other.
+    A ball is ``tight`` if all its members lie within half the limit of its centre, and so link with each other.
     """
     crowds = keep(memberships.groupBy("filter").count().where("count > 1"))
     homes = (
@@ -124,15 +129,15 @@ def _balls(vectors: DataFrame, memberships: DataFrame, limit: float, keep: Keep)
         .agg(F.max(F.struct("count", "filter"))["filter"].alias("home"), F.collect_list("filter").alias("filters"))
     )
     housed = keep(vectors.select("row", "vector").join(homes, "row"))
-    pivot = F.min_by("vector", F.xxhash64("vector")).alias("pivot")
-    pivots = keep(housed.groupBy("home").agg(pivot, F.count("*").alias("count")))
-    placed = with_computed(counted_join(housed, pivots, "home", "count", "row"), "angle", _angle("vector", "pivot"))
+    centre = vector_to_array(Summarizer.sum(array_to_vector("vector"), weightCol=1 / _norm("vector")), "float32")
+    centres = keep(housed.groupBy("home").agg(centre.alias("centre"), F.count("*").alias("count")))
+    placed = with_computed(counted_join(housed, centres, "home", "count", "row"), "angle", _angle("vector", "centre"))
     tight = 2 * F.col("angle") <= limit - _MARGIN
     ball = 2 * F.col("home") + tight.cast("long")
     node = F.when(tight, ball).otherwise(_own_node())
-    members = keep(placed.drop("pivot", "count").withColumns({"tight": tight, "ball": ball, "node": node}))
+    members = keep(placed.drop("centre", "count").withColumns({"tight": tight, "ball": ball, "node": node}))
     balls = members.groupBy("home", "ball", "tight").agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
-    return members, keep(balls.join(pivots.drop("count"), "home").drop("home"))
+    return members, keep(balls.join(centres.drop("count"), "home").drop("home"))
 
 
 def _candidate_balls(members: DataFrame, balls: DataFrame, limit: float) -> DataFrame:
@@ -141,12 +146,12 @@ def _candidate_balls(members: DataFrame, balls: DataFrame, limit: float) -> Data
     pairs = entries.toDF("a", "filter").join(entries.toDF("b", "filter"), "filter").where("a <= b").select("a", "b")
     pairs = pairs.distinct()
     for end in "ab":
-        own = (F.col(name).alias(f"{end}_{name}") for name in ("tight", "size", "radius", "pivot"))
+        own = (F.col(name).alias(f"{end}_{name}") for name in ("tight", "size", "radius", "centre"))
         pairs = pairs.join(balls.select(F.col("ball").alias(end), *own), end)
     apart, radii = F.col("apart"), F.col("a_radius") + F.col("b_radius")
     settled = F.col("a_tight") & F.col("b_tight") & ((F.col("a") == F.col("b")) | (apart + radii <= limit - _MARGIN))
     return (
-        with_computed(pairs.where("a != b OR a_size > 1"), "apart", _angle("a_pivot", "b_pivot"))
+        with_computed(pairs.where("a != b OR a_size > 1"), "apart", _angle("a_centre", "b_centre"))
         .where(apart - radii <= limit + _MARGIN)
         .select("a", "b", "a_size", "b_size", settled.alias("settled"))
     )
