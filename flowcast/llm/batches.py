@@ -24,6 +24,7 @@ def sliced_udf(
         for batch in batches:
             for start, stop in slices(np.diff(offsets_of(batch)), max_size, max_rows):
                 yield function(batch[start:stop])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 
@@ -87,8 +88,3 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element of lists that are laid end to end, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
-def characters_before(data: np.ndarray) -> np.ndarray:
-    """For each byte offset into UTF-8, the end included, how many characters begin before it."""
-    return offsets_from((data & 0xC0) != 0x80)

@@ -2,7 +2,7 @@
 
 The ``tokenizers`` library does the merging. It works on characters, so every byte stands for one printable
 character, and decoding maps these back. Texts are cut where the split pattern cuts them anyway, so that the
-library sees each distinct word of an Arrow slice only once.
+library sees a word only once, however often a task meets it.
 """
 
 import base64
@@ -40,6 +40,7 @@ _MAY_BE_BLANK = (np.arange(256) <= 0x20) | np.isin(np.arange(256), [0xC2, 0xE1,
 
 _SLICE_BYTES = 4 << 20
 _PIECES_PER_CALL = 512
+_PIECES_REMEMBERED = 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -89,7 +90,7 @@ def encode(
     fields |= {"token_offsets": "array<struct<start: int, end: int>>"} if with_offsets else {}
     fields |= {"decoded_bytes": "binary"} if with_decoded else {}
     returns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    function = partial(_encode, _shared(documents, vocabulary), with_offsets, with_decoded)
+    function = partial(_encode, _PieceEncoder(_shared(documents, vocabulary)), with_offsets, with_decoded)
     encoded = batches.sliced_udf(function, returns, _SLICE_BYTES, max_rows=1 << 20)(clean_text(text_column))
     return documents.withColumns({name: encoded[name] for name in fields})
 
@@ -110,45 +111,65 @@ def _shared(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
 
-def _encode(shared: Broadcast, with_offsets: bool, with_decoded: bool, texts: pa.Array) -> pa.Array:
-    tokenizer, token_bytes = shared.value
-    token_sizes = np.diff(batches.offsets_of(token_bytes))
+class _PieceEncoder:
+    """Encodes the pieces between safe cuts for one task, and remembers the first ``_PIECES_REMEMBERED`` of them."""
+
+    def __init__(self, shared: Broadcast):
+        self.shared = shared
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def token_ends(self, ids: np.ndarray) -> np.ndarray:
+        """The byte offsets of tokens that are laid end to end."""
+        return batches.offsets_from(np.diff(batches.offsets_of(self.shared.value[1]))[ids])
+
+    def ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece."""
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
+        ids = pa.concat_arrays([self._ids, self._merge(numbered.dictionary[len(self._pieces) :])])
+        found = ids.take(numbered.indices[len(self._pieces) :])
+        self._pieces, self._ids = numbered.dictionary[:_PIECES_REMEMBERED], ids[:_PIECES_REMEMBERED]
+        return found
+
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        """Pieces that begin with a safe cut go to the library as one text; the tokens' sizes tell where each ends."""
+        data, offsets = batches.flat_bytes(pieces)
+        follows_on = _is_safe_cut(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        follows_on[::_PIECES_PER_CALL] = False
+        texts = batches.as_binary(data, offsets[~follows_on]).view(pa.string()).to_pylist()
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = (self.shared.value[0].encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return batches.as_lists(ids, np.searchsorted(self.token_ends(ids), offsets))
+
+
+def _encode(encoder: _PieceEncoder, with_offsets: bool, with_decoded: bool, texts: pa.Array) -> pa.Array:
     data, text_offsets = batches.flat_bytes(texts)
-    cuts = _safe_cuts(data, text_offsets)
-    pieces = pc.dictionary_encode(batches.as_binary(data, cuts).view(pa.string()))
-    ids, piece_offsets = batches.flat_values(_piece_ids(tokenizer, token_sizes, pieces.dictionary).take(pieces.indices))
+    is_cut = _is_safe_cut(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    ids, piece_offsets = batches.flat_values(encoder.ids_of(batches.as_binary(data, cuts)))
     offsets = piece_offsets[np.searchsorted(cuts, text_offsets)]
 
     fields = {"token_ids": batches.as_lists(ids, offsets)}
     if with_offsets:
-        before = batches.characters_before(data)
-        bounds = batches.offsets_from(token_sizes[ids])
+        # How many characters begin before each byte.
+        before = batches.offsets_from(data >> 6 != 2)
+        bounds = encoder.token_ends(ids)
         origin = before[text_offsets][batches.owners(offsets)]
         start, end = before[bounds[:-1] + 1] - 1 - origin, before[bounds[1:]] - origin
         spans = batches.as_struct(start=start.astype(np.int32), end=end.astype(np.int32))
         fields["token_offsets"] = batches.as_lists(spans, offsets)
     if with_decoded:
-        fields["decoded_bytes"] = _decode(shared, fields["token_ids"])
+        fields["decoded_bytes"] = _decode(encoder.shared, fields["token_ids"])
     return batches.as_struct(**fields)
 
 
-def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The texts' ends, and the last blank before each visible character, where the pattern starts a new match."""
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each offset, the end included, whether it has a blank before a visible character and so starts a match."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(data[1:])] = _IS_BLANK[data[:-1]] & ~_MAY_BE_BLANK[data[1:]]
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
-
-
-def _piece_ids(tokenizer: Tokenizer, token_sizes: np.ndarray, pieces: pa.Array) -> pa.ListArray:
-    """The ids of each piece. Many pieces go into one call, and the tokens' sizes tell where each ends."""
-    texts = pieces.to_numpy(zero_copy_only=False).tolist()
-    encodings = (
-        tokenizer.encode(texts[start : start + _PIECES_PER_CALL], is_pretokenized=True, add_special_tokens=False)
-        for start in range(0, len(texts), _PIECES_PER_CALL)
-    )
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-    return batches.as_lists(ids, np.searchsorted(batches.offsets_from(token_sizes[ids]), batches.offsets_of(pieces)))
+    return is_cut
 
 
 def _decode(shared: Broadcast, id_lists: pa.Array) -> pa.Array:
