@@ -87,9 +87,9 @@ def stored_forecasts(forecast_writes: DataFrame) -> DataFrame:
     return with_request_minute(forecast_writes.groupBy("request_time", "target_id").agg(last)).drop("asked_at")
 
 
-def next_minute_forecasts(vectors: DataFrame) -> DataFrame:
+def next_minute_forecasts(vectors: DataFrame, unrolled: bool = True) -> DataFrame:
     """Score vectors that have their ``weights``, adding ``forecast_minute`` and ``status`` as well."""
-    return score(vectors).withColumns(
+    return score(vectors, unrolled).withColumns(
         {"forecast_minute": clock.add_minutes("minute", 1), "status": road_status(F.col("forecast_class"))}
     )
 

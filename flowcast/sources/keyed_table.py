@@ -222,7 +222,9 @@ class KeyedTable:
             clock.hour_of_day(time).alias("hour"),
             F.when(by_minute, (clock.minute_of_day(time) % 60).cast("string")).otherwise(_WHOLE_HOUR).alias("slot"),
         )
-        folders.grouped_for_writing(filed, _PARTITION).write.partitionBy(*_PARTITION).parquet(self.path, "append")
+        is_scattered = not hours or sum(len(hour.minutes) for hour in hours) > _FEW_MINUTES
+        grouped = folders.grouped_for_writing(filed, _PARTITION) if is_scattered else filed
+        grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
     def _filing_time(self, rows: DataFrame) -> Column:
         if not set(self.keys) <= set(rows.columns):

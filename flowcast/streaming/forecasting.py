@@ -190,6 +190,6 @@ def _revise(table: KeyedTable, inputs: Inputs, changed: Span, models: DataFrame,
     """Forecast anew, for the targets of these models, from all vectors that hold a minute of the span."""
     affected = changed.widened(after=HISTORY - 1)
     vectors = vectors_of(inputs.blocks(affected).join(models, "target_id")).where(affected.covers("minute"))
-    is_short = affected.last - affected.first < timedelta(days=1)
-    hours = hours_within(affected.widened(before=-1, after=1)) if is_short else None
-    table.upsert(forecasts.next_minute_forecasts(vectors.where(serves)), hours)
+    is_backlog = affected.last - affected.first > timedelta(hours=1)
+    hours = None if is_backlog else hours_within(affected.widened(before=-1, after=1))
+    table.upsert(forecasts.next_minute_forecasts(vectors.where(serves), unrolled=is_backlog), hours)
