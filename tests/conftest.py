@@ -3,11 +3,13 @@
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowcast.session import RECOMMENDED_SETTINGS, build_session
-from tests import made_up
+from tests import made_up, plans
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -28,7 +30,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    with build_session("flowcast tests", settings) as session:
+    with (
+        patch.object(DataFrameWriter, "__init__", plans.recording_writer),
+        build_session("flowcast tests", settings) as session,
+    ):
         yield session
 
 

@@ -6,6 +6,7 @@ from flowcast import statements
 from flowcast.cli import jobs
 from tests import made_up
 from tests.comparison import assert_as_stated
+from tests.plans import assert_scalable, run_with_plans
 
 pytestmark = pytest.mark.side_by_side
 
@@ -30,10 +31,18 @@ def test_job_is_as_stated_on_the_sample(spark, sample_dir, job):
 
 @pytest.mark.parametrize("job", statements.stated_jobs())
 def test_job_is_as_stated_on_odd_rows_without_broadcasts(shuffling_spark, awkward_dir, job):
-    result = JOBS[job](shuffling_spark, awkward_dir)
+    result, plans = run_with_plans(JOBS[job], shuffling_spark, awkward_dir)
     assert_as_stated(result, job, awkward_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_scalable(plans)
+
+
+@pytest.mark.parametrize("job", ["compact_cell_store", "quarantine_messages", "strict_batch_load"])
+def test_job_reads_its_log_once_for_all_its_outputs(shuffling_spark, folder_with, job):
+    data_dir = folder_with(**made_up.awkward_tables())
+    _, plans = run_with_plans(JOBS[job], shuffling_spark, data_dir)
+    # A plan that reads cached rows repeats, below them, the plan that computes them once.
+    own, cached = zip(*(plan.partition("InMemoryRelation")[::2] for plan in plans))
+    assert sum(plan.count("Generate inline") for plan in [*own, cached[0]]) == 1
 
 
 @pytest.mark.parametrize("job", EXPOSED_TO_SKEW)

@@ -12,7 +12,7 @@ from flowcast.cli import jobs
 from flowcast.inputs import Inputs
 from flowcast.sources.stores import CELL_STORE, FORECAST_STORE
 from flowcast.sources.tables import CELL_WRITES, FORECAST_REQUESTS, FORECAST_WRITES, SAVED_MODELS, SENSOR_MESSAGES
-from flowcast.streaming import forecasting, ingest, monitoring
+from flowcast.streaming import archive, forecasting, ingest, monitoring
 from flowcast.streaming.feed import Feed
 from flowcast.streaming.online_learning import stream_online_learning
 from tests import brute_force, made_up
@@ -102,6 +102,17 @@ def test_a_closed_minute_is_written_once_and_takes_no_late_message(spark, folder
     assert tuples(ingest.LATE_MESSAGES.open(spark, output_dir).read().select("logged_at")) == [(at("16 00:00:20"),)]
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_the_restart_drill_copies_only_a_single_file_and_can_run_again(spark, tmp_path, output_dir, files):
+    for part in range(files):
+        add_file(tmp_path, SENSOR_MESSAGES, made_up.awkward_tables()["sensor_messages"][part::files])
+    for _ in range(2):
+        report = archive.stream_archive_restart(spark, tmp_path, output_dir)
+        assert_as_stated(report, "stream_archive_restart", tmp_path)
+    assert Path(output_dir, "topic").exists() == (files == 1)
+    assert len(list(Path(output_dir, "checkpoint", "commits").glob("[0-9]*"))) == 2
+
+
 def test_a_bounded_run_starts_at_the_beginning_of_the_topic():
     assert [Feed(follow=follow).first_offsets() for follow in (False, True)] == ["earliest", "latest"]
 
