@@ -1,12 +1,14 @@
 """Decontamination against a comparison of every window at every position."""
 
 import random
+import re
 
 import pytest
 
 from flowcast.llm import decontamination, jobs
 from tests.comparison import assert_same_rows, tuples
 from tests.llm import corpus
+from tests.plans import run_with_plans
 
 pytestmark = pytest.mark.side_by_side
 
@@ -26,8 +28,10 @@ def _repetitive_tables():
     return {"documents": list(enumerate(texts)), "benchmark": items}
 
 
-def test_the_sample_is_as_stated(spark, sample_dir):
-    corpus.assert_as_stated(jobs.benchmark_overlap(spark, sample_dir), "benchmark_overlap", sample_dir)
+def test_the_sample_is_as_stated_without_python_in_any_plan(spark, sample_dir):
+    result, plans = run_with_plans(jobs.benchmark_overlap, spark, sample_dir)
+    corpus.assert_as_stated(result, "benchmark_overlap", sample_dir)
+    assert not [plan for plan in plans if re.search("Python|Pandas|Arrow|ExistingRDD", plan)]
 
 
 def test_short_repeated_and_overlapping_items_are_as_stated(shuffling_spark, tmp_path):

@@ -10,6 +10,7 @@ from flowcast.llm import jobs
 from flowcast.sources.folders import materialize
 from tests.comparison import records, tuples
 from tests.llm import corpus
+from tests.plans import assert_scalable, run_with_plans
 
 pytestmark = pytest.mark.side_by_side
 
@@ -50,5 +51,7 @@ def test_each_stage_has_a_defined_result_for_odd_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [*cli.jobs([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, corpus.write_folder(spark, tmp_path)).collect() == []
+def test_empty_tables_give_no_rows_by_scalable_plans(shuffling_spark, tmp_path, job):
+    result, plans = run_with_plans(job, shuffling_spark, corpus.write_folder(shuffling_spark, tmp_path))
+    assert result.collect() == []
+    assert_scalable(plans)
