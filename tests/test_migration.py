@@ -1,7 +1,10 @@
 """Exchanging dumps with a key/value store and models with MLlib. All dumps and models, broken ones too, are made up."""
 
 import json
+import math
 import random
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -26,6 +29,61 @@ def test_exported_hashes_import_as_the_same_cells(spark, awkward_dir, output_dir
     assert_same_rows(Inputs(spark, output_dir).cells(), Inputs(spark, awkward_dir).cells())
 
 
+def _members(text):
+    try:
+        found = json.loads(text or "", parse_int=str, parse_float=str)
+    except ValueError:
+        return {}
+    return found if isinstance(found, dict) else {}
+
+
+def _time(digits):
+    try:
+        found = datetime(int(digits[:4]), *(int(digits[n : n + 2]) for n in range(4, len(digits), 2)))
+    except ValueError:
+        return None
+    return found if 1970 <= found.year <= 2099 else None
+
+
+def _in_full(kind, size, indices, values):
+    if kind != 0:
+        return values if kind == 1 else None
+    if None in (size, indices, values) or len(indices) != len(values):
+        return None
+    known = dict(zip(indices, values))
+    return [known.get(n, 0.0) for n in range(size)] if indices == [n for n in range(size) if n in known] else None
+
+
+def test_the_sample_dump_gives_the_writes_that_python_finds(spark, sample_dir):
+    expected = set()
+    for dump in brute_force.view("day_hashes", sample_dir):
+        for field, value in _members(dump["document"]).items():
+            packed = "|".join(map(str, (field, value, dump["hash_key"])))
+            parts = re.fullmatch(r"(\d{4})\|([+-]?\d+)_([+-]?\d+)\|(\d{8})_.+", packed, re.ASCII | re.DOTALL)
+            if parts and _time(parts[4] + parts[1]) and -(2**31) <= int(parts[2]) < 2**31 and 0 < int(parts[3]) < 2**31:
+                expected.add((dump["dump_id"], dump["hash_key"], field, value, dump["dumped_at"]))
+    assert tuples(import_day_hashes(spark, sample_dir).drop("write_id")) == sorted(expected)
+
+
+def test_the_sample_folders_give_the_models_that_python_finds(spark, sample_dir):
+    expected = []
+    for folder, rows in brute_force.grouped(brute_force.view("model_files", sample_dir), "folder").items():
+        once = {row["record_id"]: row for row in rows}.values()
+        lines = [row["line"] for row in once if row["file_name"][:14] == "metadata/part-" and row["line"] is not None]
+        data = [row for row in once if row["file_name"][:10] == "data/part-" and row["weights"] is not None]
+        name = re.fullmatch(r"(.+)_(\d{14})", folder.rpartition("/")[2], re.ASCII | re.DOTALL)
+        if not (name and _time(name[2]) and len(lines) == len(data) == 1 and data[0]["intercept"] == 0):
+            continue
+        stated, weights = _members(lines[0]), _in_full(*data[0]["weights"].values())
+        shape = re.fullmatch(r"(\d+) (\d+)", f"{stated.get('numFeatures')} {stated.get('numClasses')}")
+        supported = shape and (stated.get("class"), stated.get("version")) == (MODEL_CLASS, "1.0")
+        finite = weights and None not in weights and all(map(math.isfinite, weights))
+        if supported and finite and len(weights) == int(shape[1]) * (int(shape[2]) - 1):
+            expected.append((folder, name[1], _time(name[2]), weights))
+    found = import_model_folders(spark, sample_dir).where("status = 'imported'")
+    assert tuples(found.select("model_path", "target_id", "saved_at", "weights")) == sorted(expected)
+
+
 def test_each_fault_of_a_dump_is_set_aside_once_and_stops_nothing(spark, folder_with, output_dir):
     fields = '{ "1731" : "0212_+4", "1732":"5_1", "17\\u00332":"5_0", "2400":"5_1", "1733":null, "1734":"9_1" }'
     dumps = [("20240510_1", fields), ("model", "{}"), (None, fields), ("20240510_2", "{"), ("20240510_3", "{}")]
