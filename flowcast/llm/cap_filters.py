@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 DIRECTIONS_PER_VECTOR = 2000
 MAX_WORDS_PER_BLOCK = 16_384
 
+# At one threshold for all, some vectors would pass no filter and others hundreds, so most have it lowered.
+_LOWERED_SHARE = 0.9
 _LEAST_DIMENSIONS = 32
 _TRIAL_PAIRS = 2000
 _SCORES_AT_ONCE = 1 << 20
@@ -44,7 +46,7 @@ class ProductCode(NamedTuple):
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter for all filters that each of some unit vectors passes."""
         rows, filters = [], []
-        pending, listed = np.arange(len(units)), 2 * self.least_filters
+        pending, listed = np.arange(len(units)), self.least_filters + 1
         while len(pending):
             cosines, best = self.best(units[pending], listed)
             complete = (cosines[:, -1] < self.height) | (listed >= self.directions())
@@ -64,11 +66,11 @@ class ProductCode(NamedTuple):
     def _best_of_few(self, units: np.ndarray, listed: int) -> tuple[np.ndarray, np.ndarray]:
         sums, numbers = np.zeros((len(units), 1), np.float32), np.zeros((len(units), 1), np.int64)
         for block in self.words:
-            scores, word = _highest(units.astype(np.float32) @ block.T, listed)
+            scores, word = _ranked(units.astype(np.float32) @ block.T, listed)
             # The i-th best beginning with the j-th best word is beaten by i * j - 1 others.
             reach = np.minimum(listed // np.arange(1, sums.shape[1] + 1), scores.shape[1])
             i, j = np.nonzero(np.arange(scores.shape[1]) < reach[:, None])
-            sums, chosen = _highest(sums[:, i] + scores[:, j], listed)
+            sums, chosen = _ranked(sums[:, i] + scores[:, j], listed)
             numbers = np.take_along_axis(numbers, i[chosen], 1) * len(block) + np.take_along_axis(word, j[chosen], 1)
         return sums, numbers
 
@@ -95,7 +97,8 @@ def design_code(length: int, vectors: int, threshold: float, recall: float, seed
         meetings = (np.intersect1d(a, b, assume_unique=True, return_indices=True)[1:] for a, b in zip(first, second))
         needed = [np.maximum(*ranks).min(initial=listed) for ranks in meetings]
         if (last := int(np.quantile(needed, recall, method="higher"))) < listed:
-            return ProductCode(code.words[:, :, :length].copy(), float(np.median(cosines[:, last])), last + 1)
+            height = float(np.quantile(cosines[:, last], _LOWERED_SHARE))
+            return ProductCode(code.words[:, :, :length].copy(), height, last + 1)
     raise ValueError(f"a recall of {recall} at cosine {threshold} needs over {listed} filters per vector")
 
 
@@ -105,8 +108,21 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
 
 
 def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` highest scores of each row in falling order, and their columns."""
-    count = min(count, scores.shape[1])
+    """The ``count`` highest scores of each row, and their columns."""
+    count, groups = min(count, scores.shape[1]), scores.shape[1] // 4
+    if groups > 2 * count:
+        # They lie in the groups of four with the highest maxima, or in the few columns that are left over.
+        _, best = _highest(scores[:, : 4 * groups].reshape(len(scores), 4, groups).max(1), count)
+        left_over = np.tile(np.arange(4 * groups, scores.shape[1]), (len(scores), 1))
+        columns = np.hstack([*(best + n * groups for n in range(4)), left_over])
+        highest, chosen = _highest(np.take_along_axis(scores, columns, 1), count)
+        return highest, np.take_along_axis(columns, chosen, 1)
     columns = np.argpartition(scores, -count, axis=1)[:, -count:]
-    columns = np.take_along_axis(columns, np.argsort(-np.take_along_axis(scores, columns, 1), axis=1), 1)
     return np.take_along_axis(scores, columns, 1), columns
+
+
+def _ranked(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same in falling order."""
+    highest, columns = _highest(scores, count)
+    order = np.argsort(-highest, axis=1)
+    return np.take_along_axis(highest, order, 1), np.take_along_axis(columns, order, 1)
