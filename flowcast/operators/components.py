@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     spread over chunks like any others. The result is a stored table; those of the passes are deleted.
     """
     with scratch_tables(edges.sparkSession) as keep:
-        return materialize(_contract(keep(edges.select("a", "b")), edges_per_chunk, keep, seed=0))
+        return materialize(_components_of(keep(edges.select("a", "b")), edges_per_chunk, keep, seed=0))
 
 
 def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _contract(edges: DataFrame, edges_per_chunk: int, keep: Keep, seed: int) -> DataFrame:
+def _components_of(edges: DataFrame, edges_per_chunk: int, keep: Keep, seed: int) -> DataFrame:
     chunks = math.ceil(edges.count() / edges_per_chunk)
     kind = edges.schema["a"].dataType.simpleString()
 
@@ -55,7 +55,7 @@ def _contract(edges: DataFrame, edges_per_chunk: int, keep: Keep, seed: int) ->
     chosen = links.groupBy("node").agg(F.min_by("survivor", F.xxhash64(F.lit(seed), "survivor")).alias("component"))
     between_chunks = links.join(chosen, "node").where(F.col("survivor") != F.col("component"))
     smaller = keep(between_chunks.selectExpr("component AS a", "survivor AS b").distinct())
-    later = keep(_contract(smaller, edges_per_chunk, keep, seed + 1).toDF("component", "final"))
+    later = keep(_components_of(smaller, edges_per_chunk, keep, seed + 1).toDF("component", "final"))
     merged = look_up(chosen, later, ["component"], "node", "left")
     return merged.select("node", F.coalesce("final", "component").alias("component"))
 

@@ -7,10 +7,13 @@ of the minutes that it touches.
 """
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +81,18 @@ def ingested(messages: DataFrame, batch: Batch, folder: str) -> Iterator[Changes
     is_valid = F.col("set_aside").isNull()
     with cached(tallies):
         hours = touched_hours(tallies, F.coalesce("set_aside.logged_at", "cell_minute"), by=is_valid)
-        valid, invalid = hours[True], hours[False]
-        if invalid:
-            _keep_set_aside(tallies, QUARANTINE.open(spark, folder), batch, invalid)
-        if not valid:
-            yield None
-            return
-        CELL_STORE.open(spark, folder).fold(tallies.where(is_valid), totals(), batch.stamp, valid)
-        yield Changes(tallies.where(is_valid).select(*CELL_KEYS), Span(valid[0].span().first, valid[-1].span().last))
+        valid, invalid, changes = hours[True], hours[False], None
+        # A small batch mostly waits for its jobs to start, so the two tables are written side by side.
+        with ThreadPoolExecutor(1) as thread:
+            keep_invalid = partial(_keep_set_aside, tallies, QUARANTINE.open(spark, folder), batch, invalid)
+            quarantining = invalid and thread.submit(inheritable_thread_target(spark)(keep_invalid))
+            if valid:
+                partials = tallies.where(is_valid)
+                CELL_STORE.open(spark, folder).fold(partials, totals(), batch.stamp, valid)
+                changes = Changes(partials.select(*CELL_KEYS), Span(valid[0].span().first, valid[-1].span().last))
+            if quarantining:
+                quarantining.result()
+        yield changes
 
 
 def stream_closed_minutes(
@@ -176,8 +183,8 @@ def stream_deduplicated_cells(
     """Build ``vehicle_cells``, counting a message that was delivered or sent twice only once.
 
     A vehicle is known by monitor, speed and sender's time, or by its record if it has no such time. All
-    copies share that time, so the table ``vehicles`` finds them within one hour's folder however far
-    apart they arrive.
+    copies share that time, so the table ``vehicles`` finds them within one minute however far apart
+    they arrive.
     """
     folder = output_folder(spark, output_dir)
     cells, vehicles = VEHICLE_CELLS.open(spark, folder), VEHICLES.open(spark, folder)
