@@ -8,7 +8,7 @@ from flowcast.functions.clock import Span
 from flowcast.operators.classifiers import fit_and_test
 from flowcast.operators.features import NEXT_MINUTE, is_held_out
 from flowcast.sources.folders import cached
-from flowcast.sources.keyed_table import TableSpec
+from flowcast.sources.keyed_table import TableSpec, hours_within
 from flowcast.sources.model_store import ModelStore, model_path
 
 _RUN_KEYS = ["target_id", "run_time"]
@@ -45,17 +45,17 @@ def run_training(
     test examples has no accuracy and is never published. The first result logged for a target and run
     time stands, so running again only completes a run that was cut short; with another lookback it is refused.
     """
-    log = LOGGED_RESULTS.open(store.spark, store.folder)
+    log, hours = LOGGED_RESULTS.open(store.spark, store.folder), hours_within(run_times)
     if log.exists() and not log.versions(run_times).where(F.col("lookback_minutes") != lookback_minutes).isEmpty():
         raise ValueError(f"{store.folder} already holds a run at this time with another lookback")
     split = examples.select(*_RUN_KEYS, "label_minute", "label", "features", "guess", is_held_out().alias("held_out"))
     with cached(split.join(log.versions(run_times), _RUN_KEYS, "left_anti")) as pending:
-        LOGGED_EXAMPLES.open(store.spark, store.folder).upsert(pending)
+        LOGGED_EXAMPLES.open(store.spark, store.folder).upsert(pending, hours)
         test_minutes = F.sort_array(F.collect_list(F.when(F.col("held_out"), F.col("label_minute"))))
         sizes = pending.groupBy(*_RUN_KEYS).agg(F.count("*").alias("examples"), test_minutes.alias("test_minutes"))
         accuracy = F.when(F.col("weights").isNotNull(), F.try_divide("correct", "test_examples"))
         fits = fit_and_test(pending, _RUN_KEYS, group_bound=lookback_minutes).withColumn("accuracy", accuracy)
-        log.insert(fits.join(sizes, _RUN_KEYS).withColumn("lookback_minutes", F.lit(lookback_minutes)))
+        log.insert(fits.join(sizes, _RUN_KEYS).withColumn("lookback_minutes", F.lit(lookback_minutes)), hours)
 
     passed = F.coalesce(F.col("accuracy") >= min_accuracy, F.lit(False))
     results = log.versions(run_times).withColumn("published", passed)

@@ -24,6 +24,7 @@ from flowcast.operators.features import (
 from flowcast.operators.forecasts import QUESTION
 from flowcast.operators.joins import look_up, salted_join
 from flowcast.operators.scoring import score
+from flowcast.session import side_by_side
 from flowcast.sources.folders import materialize, output_folder, write_table
 from flowcast.sources.stores import FORECAST_STORE
 from flowcast.sources.tables import FORECAST_WRITES
@@ -48,7 +49,9 @@ def forecast_congestion(
     inputs = Inputs(spark, data_dir, cells_dir, models_dir)
     asked = Inputs(spark, requests_dir or data_dir)
     layout, timing = (TRAINING_LAYOUT, NEXT_MINUTE) if as_trained else (LEGACY_SERVING_LAYOUT, ANY_LAYOUT)
-    targets, blocks = materialize(inputs.served_targets()), inputs.asked_blocks(asked.questions(), timing)
+    targets, blocks = side_by_side(
+        spark, lambda: materialize(inputs.served_targets()), lambda: inputs.asked_blocks(asked.questions(), timing)
+    )
     answers = materialize(forecasts.answer_requests(asked.requests(), targets, blocks, layout))
     FORECAST_STORE.open(spark, output_folder(spark, output_dir)).upsert(forecasts.as_stored(answers))
     return answers.select("request_id", "request_time", "target_id", "forecast_class", "status")

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These must be known when the session starts.
@@ -37,3 +39,10 @@ def build_session(app_name: str = "flowcast", settings: Mapping[str, str] | None
         if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and give their results. Small jobs mostly wait for their stages."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

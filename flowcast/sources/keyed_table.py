@@ -42,9 +42,11 @@ class Hour(NamedTuple):
     number: int
     minutes: Sequence[int]
 
-    def span(self) -> Span:
-        """The time from the start of the first of these minutes to that of the last."""
-        return Span(*(clock.EPOCH + timedelta(hours=self.number, minutes=end(self.minutes)) for end in (min, max)))
+
+def span_of(hours: Sequence[Hour]) -> Span:
+    """The time from the start of the first of these minutes to that of the last."""
+    minutes = [60 * hour.number + minute for hour in hours for minute in hour.minutes]
+    return Span(*(clock.EPOCH + timedelta(minutes=end(minutes)) for end in (min, max)))
 
 
 def touched_hours(rows: DataFrame, time: Column, by: Column) -> dict[object, list[Hour]]:
@@ -57,8 +59,10 @@ def touched_hours(rows: DataFrame, time: Column, by: Column) -> dict[object, lis
     return found
 
 
-def hours_within(span: Span) -> list[Hour]:
-    """All minutes of a bounded span."""
+def hours_within(span: Span) -> list[Hour] | None:
+    """All minutes of a span; None if it is longer than a day, as most of them may then be empty."""
+    if span.last - span.first > timedelta(days=1):
+        return None
     first, last = span.minute_numbers()
     return [
         Hour(
@@ -126,9 +130,9 @@ class KeyedTable:
         """The current rows that agree with one of ``rows`` in these columns, which must fix the time."""
         return self._current(self._log_of(self._hours_of(rows))).join(rows, list(on), "left_semi")
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, hours: list[Hour] | None = None) -> None:
         """Add the rows whose key is not in the table."""
-        self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH)
+        self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH, hours)
 
     def upsert(self, rows: DataFrame, hours: list[Hour] | None = None) -> None:
         """Add or replace rows. Those that the table already holds are not written again."""
@@ -211,7 +215,7 @@ class KeyedTable:
     def _append(self, rows: DataFrame, batch: int, hours: list[Hour]) -> None:
         """Write rows that carry the ``_version`` that they replace."""
         time = self._filing_time(rows)
-        narrow = [hour.number for hour in hours if len(hour.minutes) <= _FEW_MINUTES]
+        narrow = {hour.number for hour in hours if len(hour.minutes) <= _FEW_MINUTES}
         by_minute = F.floor(F.unix_seconds(time) / clock.HOUR).isin(narrow)
         filed = rows.select(
             *self.columns,
@@ -222,8 +226,9 @@ class KeyedTable:
             clock.hour_of_day(time).alias("hour"),
             F.when(by_minute, (clock.minute_of_day(time) % 60).cast("string")).otherwise(_WHOLE_HOUR).alias("slot"),
         )
-        is_scattered = not hours or sum(len(hour.minutes) for hour in hours) > _FEW_MINUTES
-        grouped = folders.grouped_for_writing(filed, _PARTITION) if is_scattered else filed
+        # Rows that are known to go to few folders give few files per task without a shuffle.
+        slots = sum(len(hour.minutes) if hour.number in narrow else 1 for hour in hours)
+        grouped = filed if 0 < slots <= _FEW_MINUTES else folders.grouped_for_writing(filed, _PARTITION)
         grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
     def _filing_time(self, rows: DataFrame) -> Column:
@@ -241,8 +246,8 @@ class KeyedTable:
     def _log_within(self, span: Span | None) -> DataFrame:
         if span is None:
             return self._log([self.path] if self.exists() else [])
-        if span.last - span.first < timedelta(days=1):
-            return self._log_of(hours_within(span)).where(span.covers(self.spec.time))
+        if (hours := hours_within(span)) is not None:
+            return self._log_of(hours).where(span.covers(self.spec.time))
         first, last = (f"day={end.date().isoformat()}" for end in (span.first, span.last))
         days = [f"{self.path}/{day}" for day in folders.matching(self.spark, self.path, "day=*") if first < day <= last]
         first_day = hours_within(Span(span.first, Span(span.first, span.first).whole_days().last))

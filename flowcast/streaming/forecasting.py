@@ -191,5 +191,5 @@ def _revise(table: KeyedTable, inputs: Inputs, changed: Span, models: DataFrame,
     affected = changed.widened(after=HISTORY - 1)
     vectors = vectors_of(inputs.blocks(affected).join(models, "target_id")).where(affected.covers("minute"))
     is_backlog = affected.last - affected.first > timedelta(hours=1)
-    hours = None if is_backlog else hours_within(affected.widened(before=-1, after=1))
-    table.upsert(forecasts.next_minute_forecasts(vectors.where(serves), unrolled=is_backlog), hours)
+    revised = forecasts.next_minute_forecasts(vectors.where(serves), unrolled=is_backlog)
+    table.upsert(revised, hours_within(affected.widened(before=-1, after=1)))

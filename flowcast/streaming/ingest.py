@@ -7,13 +7,10 @@ of the minutes that it touches.
 """
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +18,9 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.operators.cells import CELL_KEYS, pack_cells, single_car_cells, sliding_totals, sums, totals
 from flowcast.operators.messages import decode_messages, valid_readings
+from flowcast.session import side_by_side
 from flowcast.sources.folders import cached, output_folder
-from flowcast.sources.keyed_table import Hour, KeyedTable, TableSpec, touched_hours
+from flowcast.sources.keyed_table import Hour, KeyedTable, TableSpec, span_of, touched_hours
 from flowcast.sources.progress import Progress
 from flowcast.sources.stores import CELL_STORE
 from flowcast.streaming.feed import REPLAY, Batch, Feed
@@ -81,18 +79,13 @@ def ingested(messages: DataFrame, batch: Batch, folder: str) -> Iterator[Changes
     is_valid = F.col("set_aside").isNull()
     with cached(tallies):
         hours = touched_hours(tallies, F.coalesce("set_aside.logged_at", "cell_minute"), by=is_valid)
-        valid, invalid, changes = hours[True], hours[False], None
-        # A small batch mostly waits for its jobs to start, so the two tables are written side by side.
-        with ThreadPoolExecutor(1) as thread:
-            keep_invalid = partial(_keep_set_aside, tallies, QUARANTINE.open(spark, folder), batch, invalid)
-            quarantining = invalid and thread.submit(inheritable_thread_target(spark)(keep_invalid))
-            if valid:
-                partials = tallies.where(is_valid)
-                CELL_STORE.open(spark, folder).fold(partials, totals(), batch.stamp, valid)
-                changes = Changes(partials.select(*CELL_KEYS), Span(valid[0].span().first, valid[-1].span().last))
-            if quarantining:
-                quarantining.result()
-        yield changes
+        valid, invalid, partials = hours[True], hours[False], tallies.where(is_valid)
+        side_by_side(
+            spark,
+            lambda: valid and CELL_STORE.open(spark, folder).fold(partials, totals(), batch.stamp, valid),
+            lambda: invalid and _keep_set_aside(tallies, QUARANTINE.open(spark, folder), batch, invalid),
+        )
+        yield Changes(partials.select(*CELL_KEYS), span_of(valid)) if valid else None
 
 
 def stream_closed_minutes(
