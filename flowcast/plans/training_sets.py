@@ -128,7 +128,7 @@ def refresh_changed_examples(
     inputs = Inputs(spark, data_dir)
     store = EXAMPLE_STORE.open(spark, output_folder(spark, output_dir))
     is_new = F.col("written_at") >= clock.instant(since)
-    if not store.has_been_written():
+    if store.versions().isEmpty():
         old_cells = latest_cells(inputs.writes().where(~is_new))
         store.upsert(examples_of(target_blocks(old_cells, inputs.targets())))
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's file system, and plain Parquet tables in them.
 
-Nothing here overwrites: writing a table where one exists is an error. Only working folders are ever deleted,
-by the call that made them.
+Nothing here overwrites: writing a table where one exists is an error. Only working folders and marks are ever
+deleted, by the call that made them.
 """
 
 import tempfile
@@ -91,6 +91,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def marked(spark: SparkSession, path: str) -> Iterator[None]:
+    """Keep an empty folder at ``path`` while a block runs, and for good if the block does not run to its end."""
+    create(spark, path)
+    yield
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, False)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""

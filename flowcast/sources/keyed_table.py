@@ -1,8 +1,8 @@
 """Parquet tables with a key, in which the last write wins.
 
-A change appends a new version of the row and reading picks the newest, so no file is ever replaced and
-a writer that stops halfway can simply run again. A table takes one writer at a time, and a reader that
-comes during a write may see the new versions of only some keys.
+A change appends a new version of the row and reading picks the newest, so no file is ever replaced. A write
+is marked as unfinished until it ends, and its rows are not read while that mark stands. So readers never see
+half of it, and a writer that stops halfway can simply run again. A table takes one writer at a time.
 
 Rows lie in ``day=.../hour=.../slot=...`` folders by one of their times, which must follow from the key.
 The slot is the minute if a write touches only a few minutes of the hour, as a stream's batches do, and else
@@ -13,6 +13,7 @@ first day of 1970 by a hash of their key.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -27,7 +28,8 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.sources import folders
 
-_BOOKKEEPING = "_version bigint, _batch bigint, _deleted boolean"
+_BOOKKEEPING = "_version bigint, _batch bigint, _write string, _deleted boolean"
+_UNFINISHED = "_unfinished"
 _PARTITION = ["day", "hour", "slot"]
 _WHOLE_HOUR = "all"
 _FEW_MINUTES = 8
@@ -106,10 +108,6 @@ class KeyedTable:
         """Whether a write to the table has ever begun."""
         return folders.exists(self.spark, self.path)
 
-    def has_been_written(self) -> bool:
-        """Whether a write to the table has ever run to its end."""
-        return folders.is_complete(self.spark, self.path)
-
     def read(self, span: Span | None = None, without_batch: int | None = None) -> DataFrame:
         """The current rows, or those within a span; ``without_batch`` hides one micro-batch's writes."""
         return self._current(self._log_within(span), without_batch)
@@ -214,13 +212,14 @@ class KeyedTable:
 
     def _append(self, rows: DataFrame, batch: int, hours: list[Hour]) -> None:
         """Write rows that carry the ``_version`` that they replace."""
-        time = self._filing_time(rows)
+        time, write = self._filing_time(rows), uuid.uuid4().hex
         narrow = {hour.number for hour in hours if len(hour.minutes) <= _FEW_MINUTES}
         by_minute = F.floor(F.unix_seconds(time) / clock.HOUR).isin(narrow)
         filed = rows.select(
             *self.columns,
             F.expr("coalesce(_version + 1, 0) AS _version"),
             F.expr(f"bigint({batch}) AS _batch"),
+            F.lit(write).alias("_write"),
             "_deleted",
             clock.utc_date(time).cast("string").alias("day"),
             clock.hour_of_day(time).alias("hour"),
@@ -229,7 +228,8 @@ class KeyedTable:
         # Rows that are known to go to few folders give few files per task without a shuffle.
         slots = sum(len(hour.minutes) if hour.number in narrow else 1 for hour in hours)
         grouped = filed if 0 < slots <= _FEW_MINUTES else folders.grouped_for_writing(filed, _PARTITION)
-        grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
+        with folders.marked(self.spark, f"{self.path}/{_UNFINISHED}/{write}"):
+            grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
     def _filing_time(self, rows: DataFrame) -> Column:
         if not set(self.keys) <= set(rows.columns):
@@ -241,7 +241,14 @@ class KeyedTable:
         schema = f"{self.spec.keys}, {self.spec.values}, {_BOOKKEEPING}"
         if not paths:
             return folders.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        # A write may begin or end while the files are being listed.
+        before = self._unfinished()
+        log = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        hidden = before + self._unfinished()
+        return log.where(~F.col("_write").isin(hidden)) if hidden else log
+
+    def _unfinished(self) -> list[str]:
+        return folders.matching(self.spark, self.path, f"{_UNFINISHED}/*")
 
     def _log_within(self, span: Span | None) -> DataFrame:
         if span is None:

@@ -81,3 +81,14 @@ def test_a_batch_reads_only_the_files_of_its_own_minutes(spark, output_dir):
         found = table.matching(rows(**{name: 0}), ["name"])
         assert _totals(found) == {name: 1} and len(found.inputFiles()) == 1
     assert len(table.read(Span(at("16 00:28"), at("16 00:32"))).inputFiles()) == 1
+
+
+def test_a_write_that_did_not_end_is_not_read_and_can_be_repeated(spark, output_dir):
+    table, rows = SPEC.open(spark, output_dir), partial(_rows, spark)
+    table.upsert(rows(a=1))
+    table.upsert(rows(a=2, b=2))
+    # Put the mark back, as a crash leaves it that comes after the files are in place.
+    Path(table.path, "_unfinished", spark.read.parquet(table.path).where("total = 2").first()["_write"]).mkdir()
+    assert _totals(table.read()) == {"a": 1}
+    table.upsert(rows(a=2, b=2))
+    assert _totals(table.read()) == {"a": 2, "b": 2} and table.versions().count() == 3
