@@ -16,90 +16,78 @@ from flowcast.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# So many directions that a vector shares a filter with about one stranger.
-DIRECTIONS_PER_VECTOR = 2000
-MAX_WORDS_PER_BLOCK = 16_384
+# The filters of one code tend to fail together, so the code is used under several independent rotations.
+ROTATIONS = 8
+
+# A stranger that is met by chance costs as much as some hundred filters, so nearly all filters stay empty.
+DIRECTIONS_PER_PASS = 400
+
+# Fewer blocks make better filters but need more words, all of which are scored.
+WORDS_PER_PASS = 256
 
 # At one threshold for all, some vectors would pass no filter and others hundreds, so most have it lowered.
 _LOWERED_SHARE = 0.9
+_MOST_FILTERS = 1024
 _LEAST_DIMENSIONS = 32
 _TRIAL_PAIRS = 2000
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 18
 
 
 class ProductCode(NamedTuple):
     """Directions for the vectors of one length.
 
-    ``words[b]`` holds the words of block ``b``, already rotated into the vectors' space and scaled so that
-    the scores of one word per block add up to a cosine. A vector that would pass fewer than ``least_filters``
-    at the cosine ``height`` has its threshold lowered until it passes that many.
+    ``words[b]`` holds the words of block ``b``, scaled so that the scores of one word per block add up to a
+    cosine. Under each of the ``rotations``, a vector that would pass fewer than ``least_filters`` at the cosine
+    ``height`` has its threshold lowered until it passes that many.
     """
 
+    rotations: np.ndarray
     words: np.ndarray
     height: float
     least_filters: int
 
     def directions(self) -> int:
         """How many filters there are; they are numbered from 0."""
-        return self.words.shape[1] ** len(self.words)
+        return len(self.rotations) * self.words.shape[1] ** len(self.words)
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter for all filters that each of some unit vectors passes."""
+        turns, per_rotation = len(self.rotations), self.directions() // len(self.rotations)
+        rotated = (units.astype(np.float32) @ self.rotations).transpose(1, 0, 2).reshape(len(units) * turns, -1)
         rows, filters = [], []
-        pending, listed = np.arange(len(units)), self.least_filters + 1
+        pending, listed = np.arange(len(rotated)), self.least_filters + 1
         while len(pending):
-            cosines, best = self.best(units[pending], listed)
-            complete = (cosines[:, -1] < self.height) | (listed >= self.directions())
+            cosines, numbers = _nearest(self.words, rotated[pending], listed)
+            complete = (cosines[:, -1] < self.height) | (listed >= per_rotation)
             passed = (cosines >= self.height) | (np.arange(cosines.shape[1]) < self.least_filters)
             row, rank = np.nonzero(passed & complete[:, None])
-            rows.append(pending[row])
-            filters.append(best[row, rank])
+            rows.append(pending[row] // turns)
+            filters.append(pending[row] % turns * per_rotation + numbers[row, rank])
             pending, listed = pending[~complete], 4 * listed
         return np.concatenate(rows), np.concatenate(filters)
 
-    def best(self, units: np.ndarray, listed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cosines and numbers of each vector's ``listed`` nearest directions, the nearest first."""
-        step = max(1, _SCORES_AT_ONCE // max(self.words.shape[1], 8 * listed))
-        found = [self._best_of_few(units[start : start + step], listed) for start in range(0, len(units), step)]
-        return tuple(np.concatenate(parts) for parts in zip(*found))
-
-    def _best_of_few(self, units: np.ndarray, listed: int) -> tuple[np.ndarray, np.ndarray]:
-        sums, numbers = np.zeros((len(units), 1), np.float32), np.zeros((len(units), 1), np.int64)
-        for block in self.words:
-            scores, word = _ranked(units.astype(np.float32) @ block.T, listed)
-            # The i-th best beginning with the j-th best word is beaten by i * j - 1 others.
-            reach = np.minimum(listed // np.arange(1, sums.shape[1] + 1), scores.shape[1])
-            i, j = np.nonzero(np.arange(scores.shape[1]) < reach[:, None])
-            sums, chosen = _ranked(sums[:, i] + scores[:, j], listed)
-            numbers = np.take_along_axis(numbers, i[chosen], 1) * len(block) + np.take_along_axis(word, j[chosen], 1)
-        return sums, numbers
-
 
 def design_code(length: int, vectors: int, threshold: float, recall: float, seed: int = 0) -> ProductCode:
     """A code for so many vectors under which the share ``recall`` of pairs at the cosine ``threshold`` meet.
 
-    Closer pairs meet more often. The code is randomly rotated, so this chance is the same for any data and
-    is measured on random pairs. A larger corpus gets more directions, and more filters per vector to make up.
+    Closer pairs meet more often. The rotations are random, so this chance is the same for any data and is
+    measured on random pairs. More vectors get a larger code, so that few of them meet by chance, and a
+    larger code takes more filters per vector to keep the recall.
     """
     rng = np.random.default_rng([seed, length])
-    directions = DIRECTIONS_PER_VECTOR * vectors
-    blocks = max(2, math.ceil(math.log(directions, MAX_WORDS_PER_BLOCK)))
-    width = math.ceil(max(length, _LEAST_DIMENSIONS) / blocks)
-    words = normalised(rng.standard_normal((blocks, math.ceil(directions ** (1 / blocks)), width), np.float32))
-    rotation = np.linalg.qr(rng.standard_normal((blocks * width, blocks * width), np.float32)).Q
-    code = ProductCode(words @ rotation.reshape(blocks, width, -1) / math.sqrt(blocks), 1.0, 0)
-
-    one, noise = rng.standard_normal((2, _TRIAL_PAIRS, blocks * width))
-    one = normalised(one)
-    other = threshold * one + math.sqrt(1 - threshold**2) * normalised(noise - one * np.vecdot(noise, one)[:, None])
-    for listed in (128, 512, 2048):
-        (cosines, first), (_, second) = code.best(one, listed), code.best(other, listed)
-        meetings = (np.intersect1d(a, b, assume_unique=True, return_indices=True)[1:] for a, b in zip(first, second))
-        needed = [np.maximum(*ranks).min(initial=listed) for ranks in meetings]
-        if (last := int(np.quantile(needed, recall, method="higher"))) < listed:
-            height = float(np.quantile(cosines[:, last], _LOWERED_SHARE))
-            return ProductCode(code.words[:, :, :length].copy(), height, last + 1)
-    raise ValueError(f"a recall of {recall} at cosine {threshold} needs over {listed} filters per vector")
+    chance_per_rotation = 1 - (1 - recall) ** (1 / ROTATIONS)
+    filters = 1
+    while filters <= _MOST_FILTERS:
+        words = _random_words(rng, length, DIRECTIONS_PER_PASS * filters * vectors, WORDS_PER_PASS * filters)
+        dimensions = len(words) * words.shape[2]
+        pair = _random_pairs(rng, dimensions, threshold)
+        (cosines, first), (_, second) = (_nearest(words, units, filters) for units in pair)
+        meet = (np.diff(np.sort(np.hstack([first, second]))) == 0).any(1)
+        if meet.mean() >= chance_per_rotation:
+            rotations = np.linalg.qr(rng.standard_normal((ROTATIONS, dimensions, length), np.float32)).Q.mT
+            return ProductCode(rotations.copy(), words, float(np.quantile(cosines[:, -1], _LOWERED_SHARE)), filters)
+        filters = math.ceil(filters * chance_per_rotation / max(meet.mean(), chance_per_rotation / 4))
+    raise ValueError(f"a recall of {recall} at cosine {threshold} takes too many filters per vector")
 
 
 def normalised(vectors: np.ndarray) -> np.ndarray:
@@ -107,6 +95,36 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def _random_words(rng: np.random.Generator, length: int, directions: float, most_words: int) -> np.ndarray:
+    blocks = max(2, math.ceil(math.log(directions, most_words)))
+    shape = blocks, math.ceil(directions ** (1 / blocks)), math.ceil(max(length, _LEAST_DIMENSIONS) / blocks)
+    return normalised(rng.standard_normal(shape, np.float32)) / math.sqrt(blocks)
+
+
+def _random_pairs(rng: np.random.Generator, dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    one, noise = normalised(rng.standard_normal((2, _TRIAL_PAIRS, dimensions), np.float32))
+    return one, cosine * one + math.sqrt(1 - cosine**2) * normalised(noise - one * np.vecdot(noise, one)[:, None])
+
+
+def _nearest(words: np.ndarray, units: np.ndarray, listed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cosines and numbers of each vector's ``listed`` nearest directions, the nearest first."""
+    step = max(1, _SCORES_AT_ONCE // max(words.shape[1], 8 * listed))
+    found = [_nearest_to_few(words, units[start : start + step], listed) for start in range(0, len(units), step)]
+    return tuple(np.concatenate(parts) for parts in zip(*found))
+
+
+def _nearest_to_few(words: np.ndarray, units: np.ndarray, listed: int) -> tuple[np.ndarray, np.ndarray]:
+    sums, numbers = np.zeros((len(units), 1), np.float32), np.zeros((len(units), 1), np.int64)
+    for block, coordinates in zip(words, np.hsplit(units, len(words))):
+        scores, word = _ranked(coordinates @ block.T, listed)
+        # The i-th best beginning with the j-th best word is beaten by i * j - 1 others.
+        reach = np.minimum(listed // np.arange(1, sums.shape[1] + 1), scores.shape[1])
+        i, j = np.nonzero(np.arange(scores.shape[1]) < reach[:, None])
+        sums, chosen = _ranked(sums[:, i] + scores[:, j], listed)
+        numbers = np.take_along_axis(numbers, i[chosen], 1) * len(block) + np.take_along_axis(word, j[chosen], 1)
+    return sums, numbers
+
+
 def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` highest scores of each row, and their columns."""
     count, groups = min(count, scores.shape[1]), scores.shape[1] // 4

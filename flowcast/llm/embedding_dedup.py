@@ -35,6 +35,7 @@ TILE_ROWS = 512
 # Bounds on angles must hold by this many radians; anything nearer to the threshold is computed.
 _MARGIN = 1e-6
 _LARGEST_NORM = 1e150
+_SMALL_CROWD = 8
 _VECTORS_AT_ONCE = 2048
 
 
@@ -64,7 +65,7 @@ def embedding_duplicates(
         vectors = keep(named.withColumn("row", F.monotonically_increasing_id()))
         members, balls = _balls(vectors, keep(_memberships(vectors, threshold, recall)), limit, keep)
         pairs = keep(_candidate_balls(members, balls, limit))
-        verified = keep(_verify(members, balls, pairs.where("NOT settled"), threshold, tile_rows))
+        verified = keep(_verify(members, pairs.where("NOT settled"), threshold, tile_rows))
 
         settled = pairs.where("settled")
         both_ways = settled.selectExpr("stack(2, a, b_size - int(a = b), b, a_size * int(a != b)) AS (ball, links)")
@@ -102,7 +103,7 @@ def _angle(one: str, other: str) -> Column:
 
 
 def _own_node() -> Column:
-    """A row's node in the graph of links if no tight ball stands for it; balls' numbers are not negative."""
+    """A number for a row by itself, as a ball or in the graph of links; those of groups are not negative."""
     return -1 - F.col("row")
 
 
@@ -121,6 +122,7 @@ def _balls(vectors: DataFrame, memberships: DataFrame, limit: float, keep: Keep)
     """The vectors that share a filter with another, each with its ``ball`` and ``node``, and a table of the balls.
 
     A ball is ``tight`` if all its members lie within half the limit of its centre, and so link with each other.
+    Strangers that met by chance would make a wide ball that no bound rules out, so each is a ball of its own.
     """
     crowds = keep(memberships.groupBy("filter").count().where("count > 1"))
     homes = (
@@ -133,11 +135,18 @@ def _balls(vectors: DataFrame, memberships: DataFrame, limit: float, keep: Keep)
     centres = keep(housed.groupBy("home").agg(centre.alias("centre"), F.count("*").alias("count")))
     placed = with_computed(counted_join(housed, centres, "home", "count", "row"), "angle", _angle("vector", "centre"))
     tight = 2 * F.col("angle") <= limit - _MARGIN
-    ball = 2 * F.col("home") + tight.cast("long")
+    alone = ~tight & (F.col("count") <= _SMALL_CROWD)
+    ball = F.when(alone, _own_node()).otherwise(2 * F.col("home") + tight.cast("long"))
     node = F.when(tight, ball).otherwise(_own_node())
-    members = keep(placed.drop("centre", "count").withColumns({"tight": tight, "ball": ball, "node": node}))
-    balls = members.groupBy("home", "ball", "tight").agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
-    return members, keep(balls.join(centres.drop("count"), "home").drop("home"))
+    members = keep(placed.withColumns({"tight": tight, "ball": ball, "node": node}).drop("centre", "count"))
+    points = members.where("ball < 0").selectExpr("ball", "true", "1L", "0D", "vector")
+    groups = (
+        members.where("ball >= 0")
+        .groupBy("home", "ball", "tight")
+        .agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
+        .join(centres, "home")
+    )
+    return members, keep(groups.select("ball", "tight", "size", "radius", "centre").union(points))
 
 
 def _candidate_balls(members: DataFrame, balls: DataFrame, limit: float) -> DataFrame:
@@ -157,12 +166,13 @@ def _candidate_balls(members: DataFrame, balls: DataFrame, limit: float) -> Data
     )
 
 
-def _verify(members: DataFrame, balls: DataFrame, pairs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _verify(members: DataFrame, pairs: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Compare the members of each pair of balls in tiles, giving per tile and ``row`` a count of ``links``.
 
     In place of the links themselves, each row's ``node`` comes with a ``root`` that it reaches in the tile.
     """
-    sized = counted_join(members, balls.select("ball", "size"), "ball", "size", "row")
+    balls = pairs.selectExpr("stack(2, a, a_size, b, b_size) AS (ball, size)").distinct()
+    sized = counted_join(members, balls, "ball", "size", "row")
     block = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / tile_rows))
     blocks = sized.groupBy("ball", block).agg(F.collect_list(F.struct("row", "node", "vector")))
     tiles = pairs

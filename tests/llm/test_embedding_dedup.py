@@ -31,12 +31,13 @@ def _by_all_pairs(vectors):
 
 
 def test_list_decoding_finds_every_direction_above_the_threshold():
-    code = design_code(length=10, vectors=5, threshold=0.9, recall=0.9)
+    code = design_code(length=10, vectors=5, threshold=0.8, recall=0.999)
     units = normalised(np.random.default_rng(1).standard_normal((200, 10)))
-    cosines = units @ np.array([sum(words) for words in product(*code.words)]).T
-    lowered = np.minimum(code.height, np.sort(cosines)[:, -code.least_filters, None])
+    cosines = units @ code.rotations @ np.array([np.concatenate(words) for words in product(*code.words)]).T
+    lowered = np.minimum(code.height, np.sort(cosines)[..., -code.least_filters, None])
+    margins = np.hstack(cosines - lowered)
     passed = set(zip(*code.decode(units)))
-    assert set(zip(*np.nonzero(cosines > lowered + 1e-5))) <= passed <= set(zip(*np.nonzero(cosines > lowered - 1e-5)))
+    assert set(zip(*np.nonzero(margins > 1e-5))) <= passed <= set(zip(*np.nonzero(margins > -1e-5)))
 
 
 @pytest.mark.parametrize("vectors", [1000, 10**7])
