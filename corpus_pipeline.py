@@ -5,6 +5,8 @@ unchanged. ``sf_dir`` is the data folder, which also holds the quality ``labels`
 A table without rows passes through every stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next to read."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next to read.
+
+    A stage's table is deleted as soon as the next one is written, so at most two copies of the corpus are held.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with scratch_tables(spark) as keep:
+    with ExitStack() as tables:
         for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
+            with tables.pop_all():
+                keep = tables.enter_context(scratch_tables(spark))
+                docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
