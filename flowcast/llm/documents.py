@@ -13,7 +13,10 @@ def clean_text(column: str) -> Column:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A key that tells documents apart even where ids are null or repeated; rows equal in id and text share it."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    # A hash that can be null has the type that it gets back from Parquet. Otherwise a join with stored keys
+    # would cast the key, and shuffle rows again that are already dealt by it.
+    text_hash = F.when(F.col(text_column).isNotNull(), F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

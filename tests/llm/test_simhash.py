@@ -11,6 +11,7 @@ from flowcast.llm import jobs, simhash
 from flowcast.sources.folders import materialize
 from tests.comparison import assert_same_rows, tuples
 from tests.llm import corpus
+from tests.plans import run_with_plans
 
 pytestmark = pytest.mark.side_by_side
 
@@ -66,3 +67,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     dropped = [(1, "first text"), (3, "FIRST  text"), (None, "first text"), (4, ""), (None, "a text without an id")]
     found = simhash.drop_near_duplicates(corpus.table(spark, "documents", dropped + kept))
     assert_same_rows(found, corpus.table(spark, "documents", kept))
+
+
+def test_dropping_shuffles_the_texts_only_once(shuffling_spark, sample_dir):
+    _, plans = run_with_plans(simhash.drop_near_duplicates, jobs.read_table(shuffling_spark, sample_dir, "documents"))
+    assert plans[-1].count("Exchange") == 2
