@@ -1,14 +1,15 @@
 """Fitting one speed-class model per group of examples, for all groups at once.
 
 ``spark.ml`` fits one model per series of jobs, which does not stretch to a model per monitor. Here the
-groups are spread over the cluster instead. A group of bounded size is fitted within one task. A larger
-one is cut into shards, and each step of its search is a Spark job that adds up the shards' derivatives.
+groups are spread over the cluster instead. Groups of bounded size are fitted within tasks, many at a time.
+A larger one is cut into shards, and each step of its search is a Spark job that adds up the shards' derivatives.
 The search is the same either way.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from flowcast.functions import clock
 from flowcast.operators.shipping import ship_with_tasks
-from flowcast.operators.softmax import Derivatives, Search, evaluate, fit, margins
+from flowcast.operators.softmax import MAX_STEPS, Derivatives, Search, evaluate, fit_many, margins
 from flowcast.settings import FEATURES
 from flowcast.sources.folders import Keep, materialize, scratch_tables, spread_evenly
 
@@ -27,6 +28,8 @@ ship_with_tasks(__name__)
 
 EXAMPLES_PER_TASK = 50_000
 
+# About 45 MB of examples, which are enough groups to find many of the same shape among them.
+_EXAMPLES_AT_ONCE = 300_000
 _EXAMPLE = ["label_minute", "features", "label", "guess", "held_out"]
 _COUNTS = ["train_examples", "test_examples", "train_correct", "correct", "baseline_correct"]
 _COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -40,6 +43,7 @@ def fit_and_test(
     keys: Sequence[str],
     group_bound: int | None = None,
     examples_per_task: int = EXAMPLES_PER_TASK,
+    tested_only: bool = False,
 ) -> DataFrame:
     """Fit each group on its examples that are not ``held_out``, and test it on those that are.
 
@@ -48,31 +52,69 @@ def fit_and_test(
     ``correct``), and how many test examples the ``guess`` gets right (``baseline_correct``).
 
     A group has at most one example per ``label_minute``. Its size is measured unless the caller knows a
-    ``group_bound``, such as the length of a lookback.
+    ``group_bound``, such as the length of a lookback. With ``tested_only``, groups without test examples are left out.
     """
     keys = list(keys)
     examples = examples.select(*keys, *_EXAMPLE)
     if group_bound is not None and group_bound <= examples_per_task:
-        return _fit_within_tasks(examples, keys)
+        return _fit_within_tasks(examples, keys, tested_only)
     with scratch_tables(examples.sparkSession) as keep:
         examples = keep(examples)
         large = examples.groupBy(*keys).count().where(F.col("count") > examples_per_task)
         if large.isEmpty():
-            return materialize(_fit_within_tasks(examples, keys))
-        small_fits = _fit_within_tasks(examples.join(large, keys, "left_anti"), keys)
+            return materialize(_fit_within_tasks(examples, keys, tested_only))
+        small_fits = _fit_within_tasks(examples.join(large, keys, "left_anti"), keys, tested_only)
         large_fits = _fit_in_shards(examples.join(large, keys, "left_semi"), keys, examples_per_task, keep)
+        if tested_only:
+            large_fits = large_fits.where(F.col("test_examples") > 0)
         return materialize(small_fits.unionByName(large_fits))
 
 
-def _fit_within_tasks(examples: DataFrame, keys: list[str]) -> DataFrame:
+def _fit_within_tasks(examples: DataFrame, keys: list[str], tested_only: bool) -> DataFrame:
     schema = _keyed_schema(examples, keys, f"{_MODEL_SCHEMA}, {_COUNTS_SCHEMA}")
 
-    def fit_group(group: pa.Table) -> pa.Table:
-        features, labels = _training_part(group.sort_by("label_minute"))
-        model = _model_of(fit(features, labels), group, keys) if len(labels) else dict.fromkeys(_MODEL_TYPES)
-        return _keyed_row(group, keys, **model, **_counts(group, model["weights"]))
+    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, keys, _EXAMPLES_AT_ONCE):
+            yield from _fit_groups(groups, keys, tested_only).to_batches()
 
-    return spread_evenly(examples, *keys).groupBy(*keys).applyInArrow(fit_group, schema)
+    return spread_evenly(examples, *keys).sortWithinPartitions(*keys, "label_minute").mapInArrow(fit_partition, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], size: int) -> Iterator[pa.Table]:
+    """Gather batches that are sorted by the keys into tables of about ``size`` rows that cut no group."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            rows = pa.Table.from_batches(waiting)
+            if last_start := _group_bounds(rows, keys)[-2]:
+                yield rows[:last_start]
+                waiting = rows[last_start:].to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _group_bounds(rows: pa.Table, keys: list[str]) -> list[int]:
+    """Where each run of equal keys starts, and where the last one ends. Nulls count as equal."""
+    codes = [rows[key].combine_chunks().dictionary_encode("encode").indices.to_numpy() for key in keys]
+    return [*np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0)).tolist(), len(rows)]
+
+
+def _fit_groups(examples: pa.Table, keys: list[str], tested_only: bool) -> pa.Table:
+    features, labels, guesses, held_out = _arrays(examples)
+    groups = [slice(*ends) for ends in pairwise(_group_bounds(examples, keys))]
+    groups = [group for group in groups if not tested_only or held_out[group].any()]
+    names = _key_columns(examples, keys).take(np.array([group.start for group in groups], int))
+    training = [group.start + np.flatnonzero(~held_out[group]) for group in groups]
+    trained = [number for number, rows in enumerate(training) if len(rows)]
+    models, converged = fit_many([(features[training[number]], labels[training[number]]) for number in trained])
+    fits = [dict.fromkeys(_MODEL_TYPES) for _ in groups]
+    for number, weights, has_converged in zip(trained, models, converged.tolist()):
+        fits[number] = _model_of(weights, has_converged, names, number)
+    for fit, group in zip(fits, groups):
+        fit |= _tally(fit["weights"], features[group], labels[group], guesses[group], held_out[group])
+    values = pa.Table.from_pylist(fits, pa.schema(_MODEL_TYPES | dict.fromkeys(_COUNTS, pa.int64())))
+    return pa.table([*names.columns, *values.columns], [*keys, *values.column_names])
 
 
 def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int, keep: Keep) -> DataFrame:
@@ -84,7 +126,9 @@ def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int,
             search.advance(Derivatives(*map(sum, zip(*parts))))
         elif search.done:
             return _keyed_row(state, state.column_names)
-        model = _model_of(search, state, keys) if search.done else {"weights": search.trial, "converged": None}
+        model = {"weights": search.trial, "converged": None}
+        if search.done:
+            model = _model_of(search.model(), search.converged, state.select(keys))
         return _keyed_row(state, [*keys, "classes"], search=cloudpickle.dumps(search), **model)
 
     shard = clock.period_start("label_minute", examples_per_task * clock.MINUTE).cast("bigint").alias("shard")
@@ -109,11 +153,11 @@ def _fit_in_shards(examples: DataFrame, keys: list[str], examples_per_task: int,
     return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS]).join(models, keys, "left")
 
 
-def _model_of(search: Search, group: pa.Table, keys: list[str]) -> dict:
-    if not search.converged:
-        name = ", ".join(str(group[key][0]) for key in keys)
-        logging.getLogger(__name__).warning("the fit for %s did not converge in %d steps", name, search.steps)
-    return {"weights": search.model(), "converged": search.converged}
+def _model_of(weights: np.ndarray, converged: bool, names: pa.Table, row: int = 0) -> dict:
+    if not converged:
+        name = ", ".join(str(key[row]) for key in names.columns)
+        logging.getLogger(__name__).warning("the fit for %s did not converge in %d steps", name, MAX_STEPS)
+    return {"weights": weights, "converged": converged}
 
 
 def _each_shard(
@@ -133,10 +177,15 @@ def _evaluate(examples: pa.Table, classes: np.ndarray, trial: np.ndarray) -> dic
 
 
 def _counts(examples: pa.Table, weights: np.ndarray | None) -> dict[str, int]:
-    held_out, labels, guesses = (examples[name].to_numpy() for name in ("held_out", "label", "guess"))
-    right = labels == (-1 if weights is None else margins(weights, _features(examples)).argmax(axis=1))
+    return _tally(weights, *_arrays(examples))
+
+
+def _tally(
+    weights: np.ndarray | None, features: np.ndarray, labels: np.ndarray, guesses: np.ndarray, held_out: np.ndarray
+) -> dict[str, int]:
+    right = labels == (-1 if weights is None else margins(weights, features).argmax(axis=1))
     counted = ~held_out, held_out, right & ~held_out, right & held_out, (labels == guesses) & held_out
-    return {name: int(chosen.sum()) for name, chosen in zip(_COUNTS, counted)}
+    return {name: int(np.count_nonzero(chosen)) for name, chosen in zip(_COUNTS, counted)}
 
 
 def _training_part(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +193,23 @@ def _training_part(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return _features(examples)[training], examples["label"].to_numpy()[training]
 
 
+def _arrays(examples: pa.Table) -> tuple[np.ndarray, ...]:
+    return _features(examples), *(examples[name].to_numpy() for name in ("label", "guess", "held_out"))
+
+
 def _features(examples: pa.Table) -> np.ndarray:
     return examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
 
 
-def _keyed_row(group: pa.Table, keys: list[str], **values) -> pa.Table:
+def _key_columns(rows: pa.Table, keys: list[str]) -> pa.Table:
     # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
-    types = {key: _UTC_TIME if pa.types.is_timestamp(group[key].type) else group[key].type for key in keys}
-    key_columns = {key: group[key][:1].cast(kind) for key, kind in types.items()}
-    value_columns = {name: pa.array([value], _MODEL_TYPES.get(name)) for name, value in values.items()}
-    return pa.table(key_columns | value_columns)
+    types = {key: _UTC_TIME if pa.types.is_timestamp(rows[key].type) else rows[key].type for key in keys}
+    return pa.table({key: rows[key].cast(kind) for key, kind in types.items()})
+
+
+def _keyed_row(group: pa.Table, keys: list[str], **values) -> pa.Table:
+    value_columns = [pa.array([value], _MODEL_TYPES.get(name)) for name, value in values.items()]
+    return pa.table([*_key_columns(group[:1], keys).columns, *value_columns], [*keys, *values])
 
 
 def _keyed_schema(examples: DataFrame, keys: list[str], further: str) -> StructType:

@@ -1,5 +1,7 @@
-"""The arithmetic that a task does for one multinomial logistic regression without intercept or penalty."""
+"""The arithmetic that a task does for multinomial logistic regressions without intercept or penalty."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +23,8 @@ _DAMPING_UP = 10.0
 _RELATIVE_DAMPING = 1e-10
 # Odds below e to this power change no sum, and their products would be subnormal numbers, which are slow.
 _LOWEST_MARGIN = -100.0
+# The working arrays of searches that run together hold about this many numbers, to stay in the processor's cache.
+_STACK_NUMBERS = 200_000
 
 
 class Derivatives(NamedTuple):
@@ -33,27 +37,18 @@ class Derivatives(NamedTuple):
 
 
 def margins(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """One row of class margins per feature vector."""
-    return np.hstack([np.zeros((len(features), 1)), features @ weights.reshape(-1, FEATURES).T])
+    """One row of class margins per feature vector. Both arguments may be stacks, with a first axis of models."""
+    free = features @ weights.reshape(*features.shape[:-2], -1, FEATURES).swapaxes(-1, -2)
+    return np.concatenate([np.zeros((*features.shape[:-1], 1)), free], axis=-1)
 
 
 def derivatives(
     weights: np.ndarray, features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray | int = 1
 ) -> Derivatives:
     """Evaluate weights on some examples. ``stands_for`` says for how many equal classes each class counts."""
-    count, free = len(labels), np.arange(len(weights) // FEATURES)
-    shifted = margins(weights, features)
-    shifted -= shifted.max(axis=1, keepdims=True)
-    odds = np.exp(np.maximum(shifted, _LOWEST_MARGIN)) * stands_for
-    total = odds.sum(axis=1)
-    chances = odds[:, 1:] / total[:, None]
-    gradient = (chances - (labels[:, None] == free + 1)).T @ features
-    weighted = (chances[:, :, None] * features[:, None, :]).reshape(count, len(weights))
-    hessian = -(weighted.T @ weighted)
-    same_class = (weighted.T @ features).reshape(len(free), FEATURES, FEATURES)
-    hessian.reshape(len(free), FEATURES, len(free), FEATURES)[free, :, free, :] += same_class
-    loss = np.sum(np.log(total) - shifted[np.arange(count), labels])
-    return Derivatives(count, float(loss), gradient.ravel(), hessian)
+    loss, chances = _losses(weights[None], features[None], labels[None], stands_for)
+    gradient, hessian = _slopes(chances, features[None], labels[None])
+    return Derivatives(len(labels), float(loss[0]), gradient[0], hessian[0])
 
 
 @dataclass
@@ -105,8 +100,7 @@ class Search:
         if not self.done:
             ridge = self.damping * self.best.examples + _RELATIVE_DAMPING * np.abs(self.best.hessian.diagonal())
             step = np.linalg.solve(self.best.hessian + np.diag(ridge), self.best.gradient)
-            # In single precision, classes that the data can't tell apart tie exactly in any order of summing.
-            self.trial = (self.weights - step).astype(np.float32).astype(np.float64)
+            self.trial = _rounded(self.weights - step)
 
 
 def evaluate(classes: Sequence[int], trial: np.ndarray, features: np.ndarray, labels: np.ndarray) -> Derivatives:
@@ -123,6 +117,86 @@ def fit(features: np.ndarray, labels: np.ndarray) -> Search:
     return search
 
 
+def fit_many(groups: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The model that :func:`fit` finds for each pair of features and labels, and whether its search converged.
+
+    A step on a few dozen examples is mostly the overhead of calling numpy. So groups with equally many examples
+    and searched classes take their steps together, in stacks. No model depends on the others in its stack.
+    """
+    merged = [_merged_classes(labels) for _, labels in groups]
+    alike = defaultdict(list)
+    for number, ((_, labels), (_, stands_for)) in enumerate(zip(groups, merged)):
+        alike[len(labels), len(stands_for)].append(number)
+    models, converged = np.empty((len(groups), CLASSES - 1, FEATURES)), np.empty(len(groups), bool)
+    for (count, searched), numbers in alike.items():
+        width = searched * FEATURES
+        height = max(1, _STACK_NUMBERS // (width * (width + count)))
+        for stack in np.array_split(numbers, math.ceil(len(numbers) / height)):
+            features, labels, place, stands_for = map(np.stack, zip(*(groups[n] + merged[n] for n in stack)))
+            each, weights = np.arange(len(stack))[:, None], np.zeros((len(stack), width))
+            weights[:, FEATURES:], converged[stack] = _search_stack(features, place[each, labels], stands_for[:, None])
+            models[stack] = weights.reshape(len(stack), searched, FEATURES)[each, place[:, 1:]]
+    return models.reshape(-1, (CLASSES - 1) * FEATURES), converged
+
+
+def _search_stack(features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of :class:`Search` for a stack of groups. Only trials that are built on get their derivatives."""
+    (height, count), width = labels.shape, (stands_for.shape[-1] - 1) * FEATURES
+    weights, converged = np.zeros((height, width)), np.zeros(height, bool)
+    damping, gain = np.full(height, _FIRST_DAMPING), np.zeros(height)
+    best, chances = _losses(weights, features, labels, stands_for)
+    gradient, hessian = _slopes(chances, features, labels)
+    for _ in range(MAX_STEPS):
+        going = np.flatnonzero(~converged)
+        if not len(going):
+            break
+        damped = hessian[going]
+        diagonal = np.einsum("gii->gi", damped)
+        diagonal += damping[going, None] * count + _RELATIVE_DAMPING * np.abs(diagonal)
+        trial = _rounded(weights[going] - np.linalg.solve(damped, gradient[going, :, None])[:, :, 0])
+        loss, chances = _losses(trial, features[going], labels[going], stands_for[going])
+        better = loss <= best[going]
+        kept = going[better]
+        gained = (best[kept] - loss[better]) / count
+        converged[kept] = (gained < LOSS_TOLERANCE) & (gained <= gain[kept])
+        weights[kept], best[kept], gain[kept] = trial[better], loss[better], gained
+        damping[going] = np.where(better, damping[going] / _DAMPING_DOWN, damping[going] * _DAMPING_UP)
+        onward = better & ~converged[going]
+        if len(moved := going[onward]):
+            gradient[moved], hessian[moved] = _slopes(chances[onward], features[moved], labels[moved])
+    return weights, converged
+
+
+def _losses(
+    weights: np.ndarray, features: np.ndarray, labels: np.ndarray, stands_for: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of groups, each one's loss and its examples' chances of all classes but the first."""
+    shifted = margins(weights, features)
+    # Numpy reduces a short last axis row by row, which takes several times as long as this copy.
+    shifted -= shifted.transpose(2, 0, 1).copy().max(axis=0)[:, :, None]
+    odds = np.exp(np.maximum(shifted, _LOWEST_MARGIN)) * stands_for
+    total = odds.sum(axis=2)
+    of_label = shifted[np.arange(len(labels))[:, None], np.arange(labels.shape[1]), labels]
+    return (np.log(total) - of_label).sum(axis=1), odds[:, :, 1:] / total[:, :, None]
+
+
+def _slopes(chances: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of groups, the gradient and the Hessian of each one's loss."""
+    height, count, free = chances.shape
+    gradient = (chances - (labels[:, :, None] == np.arange(1, free + 1))).swapaxes(1, 2) @ features
+    weighted = np.einsum("gnc,gnf->gncf", chances, features).reshape(height, count, free * FEATURES)
+    hessian = weighted.swapaxes(1, 2) @ weighted
+    np.negative(hessian, out=hessian)
+    same_class = np.einsum("gcicj->gcij", hessian.reshape(height, free, FEATURES, free, FEATURES))
+    same_class += (weighted.swapaxes(1, 2) @ features).reshape(same_class.shape)
+    return gradient.reshape(height, -1), hessian
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """In single precision, classes that the data can't tell apart tie exactly in any order of summing."""
+    return weights.astype(np.float32).astype(np.float64)
+
+
 def _merged_classes(seen: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each class's place among those that are searched, and for how many classes each of these stands."""
     is_seen = np.bincount(seen, minlength=CLASSES) > 0

@@ -118,8 +118,9 @@ def rolling_backtest(
         .withColumn("trained_at", F.explode(concerned))
         .withColumn("held_out", F.col("label_minute") > F.col("trained_at"))
     )
-    fits = fit_and_test(examples, ["target_id", "trained_at"], group_bound=lookback_minutes + retrain_minutes)
-    return _trained_and_tested(fits).select("target_id", "trained_at", *_FIT_COLUMNS, "baseline_correct")
+    keys = ["target_id", "trained_at"]
+    fits = fit_and_test(examples, keys, group_bound=lookback_minutes + retrain_minutes, tested_only=True)
+    return _trained_and_tested(fits).select(*keys, *_FIT_COLUMNS, "baseline_correct")
 
 
 def retrain_weak_models(

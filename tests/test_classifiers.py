@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from flowcast.operators import softmax
+from flowcast.operators import classifiers, softmax
 from flowcast.operators.classifiers import fit_and_test
 from tests import brute_force
 from tests.comparison import records
@@ -84,3 +84,29 @@ def test_shards_and_one_task_run_the_same_search_when_classes_are_unseen(spark):
         assert other["weights"] == pytest.approx(one["weights"], abs=1e-6)
         classes = [brute_force.margins(fit["weights"], features).argmax(axis=1).tolist() for fit in (one, other)]
         assert classes[0] == classes[1]
+
+
+def test_groups_fitted_together_get_the_models_that_they_get_alone():
+    features, labels = _drawn(1200)
+    groups = [(features[n : n + 40], labels[n : n + 40] % (2 + n % 3) + n % 7) for n in range(0, 1200, 40)]
+    groups += [(features, labels), (np.outer([2e9, 60, -2e9], np.ones(15)), np.array([10, 10, 0]))]
+    models, converged = softmax.fit_many(groups)
+    alone = [softmax.fit(*group) for group in groups]
+    assert models.tolist() == [search.model().tolist() for search in alone]
+    assert converged.tolist() == [search.converged for search in alone]
+
+
+@pytest.mark.parametrize("size", [1, 4, 100])
+def test_gathering_batches_cuts_no_group(size):
+    rows = pa.table({"name": [None] * 5 + ["a"] * 7 + ["b"], "run": [1, 1, 1, 2, 2] + [2] * 8})
+    tables = list(classifiers._whole_groups(iter(rows.to_batches(2)), ["name", "run"], size))
+    assert pa.concat_tables(tables) == rows
+    sizes = [np.diff(classifiers._group_bounds(table, ["name", "run"])) for table in tables]
+    assert np.concatenate(sizes).tolist() == [3, 2, 7, 1]
+
+
+def test_groups_without_test_examples_can_be_left_out(spark):
+    examples = _examples(spark, *_drawn(100)).where("held_out = (target_id = 'small')")
+    for tested_only, expected in ((False, {"small": False, "large": True}), (True, {"small": False})):
+        fits = records(fit_and_test(examples, ["target_id"], group_bound=50, tested_only=tested_only))
+        assert {fit["target_id"]: fit["weights"] is not None for fit in fits} == expected
