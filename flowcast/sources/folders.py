@@ -10,9 +10,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORK_AREA_SETTING = "spark.checkpoint.dir"
 
+_SHARES_PER_PARTITION = 64
+
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -69,9 +72,16 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     rows.write.parquet(path, "append")
 
 
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files; large partitions are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Bring each partition's rows together so that it gets few files; large partitions are split.
+
+    Spark splits a partition only by its compressed size, when sorting it for the write may already take a
+    gigabyte. With ``keys`` it is dealt into shares by their hash, which Spark merges again if they are small.
+    """
+    if not keys:
+        return rows.hint("rebalance", *partition_by) if partition_by else rows
+    share = F.pmod(F.xxhash64(*keys), F.lit(_SHARES_PER_PARTITION))
+    return rows.withColumn("_share", share).hint("rebalance", *partition_by, "_share").drop("_share")
 
 
 def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:

@@ -227,7 +227,7 @@ class KeyedTable:
         )
         # Rows that are known to go to few folders give few files per task without a shuffle.
         slots = sum(len(hour.minutes) if hour.number in narrow else 1 for hour in hours)
-        grouped = filed if 0 < slots <= _FEW_MINUTES else folders.grouped_for_writing(filed, _PARTITION)
+        grouped = filed if 0 < slots <= _FEW_MINUTES else folders.grouped_for_writing(filed, _PARTITION, self.keys)
         with folders.marked(self.spark, f"{self.path}/{_UNFINISHED}/{write}"):
             grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
