@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flowcast.streaming import monitoring
+from flowcast.streaming import ingest, monitoring
 from tests.comparison import assert_as_stated
 from tests.made_up import MINUTE, at, message, payload
 
@@ -40,3 +40,11 @@ def test_no_task_writes_all_senders_of_a_busy_hour(spark, folder_with, output_di
 def test_a_small_hour_is_still_one_file(spark, folder_with, output_dir):
     monitoring.stream_ingest_health(spark, folder_with(sensor_messages=_busy_hour()), output_dir)
     assert _rows_per_file(output_dir, "sender_minutes") == [MESSAGES]
+
+
+def test_no_task_writes_all_cells_of_a_busy_hour(spark, folder_with, output_dir):
+    data_dir = folder_with(sensor_messages=_busy_hour())
+    cells = ingest.stream_closed_minutes(_as_if_large(spark), data_dir, output_dir)
+    assert_as_stated(cells, "stream_closed_minutes", data_dir)
+    for table in ("cells", "closed_cells"):
+        assert max(_rows_per_file(output_dir, table)) < MESSAGES / 3
