@@ -89,6 +89,12 @@ def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), *keys)
 
 
+def spread_over(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows by their keys to so many tasks. If those are no more than run at once anyway, Spark chooses."""
+    at_once = min(_shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > at_once else rows.repartition(*keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the work area, cutting their lineage in a way that outlives executors."""
     return write_table(rows, output_folder(rows.sparkSession))

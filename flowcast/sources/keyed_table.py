@@ -13,6 +13,7 @@ first day of 1970 by a hash of their key.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,8 @@ from flowcast.functions import clock
 from flowcast.functions.clock import Span
 from flowcast.sources import folders
 
+ROWS_PER_TASK = 400_000
+
 _BOOKKEEPING = "_version bigint, _batch bigint, _write string, _deleted boolean"
 _UNFINISHED = "_unfinished"
 _PARTITION = ["day", "hour", "slot"]
@@ -38,11 +41,12 @@ _NO_BATCH = 0
 
 
 class Hour(NamedTuple):
-    """Some ``minutes`` of one clock hour, which has this ``number`` counted from the epoch."""
+    """Some ``minutes`` of one clock hour, which has this ``number`` from the epoch, and their ``rows`` if counted."""
 
     day: str
     number: int
     minutes: Sequence[int]
+    rows: int | None = None
 
 
 def span_of(hours: Sequence[Hour]) -> Span:
@@ -54,7 +58,7 @@ def span_of(hours: Sequence[Hour]) -> Span:
 def touched_hours(rows: DataFrame, time: Column, by: Column) -> dict[object, list[Hour]]:
     """Run one job that finds, for each value of ``by``, the minutes that rows lie in. A row per hour is collected."""
     number, minute = F.floor(F.unix_seconds(time) / clock.HOUR), clock.minute_of_day(time) % 60
-    hours = rows.groupBy(by, clock.utc_date(time).cast("string"), number).agg(F.collect_set(minute))
+    hours = rows.groupBy(by, clock.utc_date(time).cast("string"), number).agg(F.collect_set(minute), F.count("*"))
     found = defaultdict(list)
     for value, *hour in sorted(hours.collect(), key=lambda row: row[2]):
         found[value].append(Hour(*hour))
@@ -132,6 +136,16 @@ class KeyedTable:
         """Add the rows whose key is not in the table."""
         self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH, hours)
 
+    def insert_distinct(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+        """:meth:`insert` rows among which there may be copies, in tasks of bounded size however many they are.
+
+        They are read twice, first for their hours and their number, instead of being kept in between.
+        """
+        hours = touched_hours(rows, self._filing_time(rows), F.lit(True))[True]
+        tasks = math.ceil(sum(hour.rows for hour in hours) / rows_per_task)
+        # Copies are rare, so dropping them before the shuffle would only hold a whole split in a hash table.
+        self.insert(folders.spread_over(rows, tasks, *self.keys).distinct(), hours)
+
     def upsert(self, rows: DataFrame, hours: list[Hour] | None = None) -> None:
         """Add or replace rows. Those that the table already holds are not written again."""
         self._write_unless(self._flagged(rows), self._is_stored(), _NO_BATCH, hours)
@@ -274,7 +288,7 @@ class KeyedTable:
         """The folders that can hold these minutes, found in one call."""
         patterns = [
             f"day={day}/hour={number % 24}/slot={{{','.join([_WHOLE_HOUR, *map(str, minutes)])}}}"
-            for day, number, minutes in hours
+            for day, number, minutes, _ in hours
         ]
         return folders.matching_paths(self.spark, self.path, f"{{{','.join(patterns)}}}") if patterns else []
 

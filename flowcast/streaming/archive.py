@@ -81,4 +81,4 @@ def offset_report(records: DataFrame) -> DataFrame:
 
 def _archive(messages: DataFrame, folder: str, feed: Feed) -> None:
     archive = ARCHIVE.open(messages.sparkSession, folder)
-    feed.for_each_batch(messages, folder, lambda records, _: archive.insert(records.distinct()))
+    feed.for_each_batch(messages, folder, lambda records, _: archive.insert_distinct(records))

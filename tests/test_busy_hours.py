@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flowcast.streaming import ingest, monitoring
-from tests.comparison import assert_as_stated
+from flowcast.sources.tables import SENSOR_MESSAGES
+from flowcast.streaming import archive, ingest, monitoring
+from tests.comparison import assert_as_stated, assert_same_rows
 from tests.made_up import MINUTE, at, message, payload
 
 pytestmark = pytest.mark.side_by_side
@@ -48,3 +49,12 @@ def test_no_task_writes_all_cells_of_a_busy_hour(spark, folder_with, output_dir)
     assert_as_stated(cells, "stream_closed_minutes", data_dir)
     for table in ("cells", "closed_cells"):
         assert max(_rows_per_file(output_dir, table)) < MESSAGES / 3
+
+
+def test_the_archive_takes_more_tasks_for_more_records_and_keeps_each_once(spark, folder_with, output_dir):
+    records = SENSOR_MESSAGES.read(spark, folder_with(sensor_messages=_busy_hour() + _busy_hour()[::10]))
+    table = archive.ARCHIVE.open(spark, output_dir)
+    for batch in (records.where("offset_no < 100"), records, records.limit(0), records):
+        table.insert_distinct(batch, rows_per_task=200)
+    assert_same_rows(table.versions(), records.distinct().select(*table.columns))
+    assert max(_rows_per_file(output_dir, "archive")) < 300
