@@ -27,8 +27,9 @@ SHINGLE_WORDS = 3
 # A window takes about 64 bytes in a broadcast, however long its words are.
 WINDOWS_PER_BROADCAST = 4_000_000
 
-# A word is a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII digits, lower-case ASCII letters and characters beyond ASCII. The class names them,
+# the commonest first: Java takes several times as long over a negated class of the separators.
+WORD_PATTERN = r"[a-z\x80-\x{10FFFF}0-9]+"
 
 
 def words_of(text_column: str) -> Column:

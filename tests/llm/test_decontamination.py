@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowcast.llm import decontamination, jobs
 from tests.comparison import assert_same_rows, tuples
@@ -63,3 +64,12 @@ def test_spans_and_rows_with_null_or_repeated_ids(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     tables = corpus.table(spark, "documents", [(1, PASSAGE)]), corpus.table(spark, "benchmark", [])
     assert tuples(decontamination.contamination(*tables)) == [(1, 12, 0, [], [])]
+
+
+def test_words_are_found_without_a_negated_class_and_end_only_at_ascii_separators(spark):
+    assert "[^" not in decontamination.WORD_PATTERN
+    # A text made up for the test, with every code point between two letters.
+    text = " ".join(f"A{chr(point)}z" for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF)
+    expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    words = F.array_join(decontamination.words_of("text"), " ")
+    assert corpus.table(spark, "documents", [(1, text)]).select(words).first()[0].split(" ") == expected
