@@ -91,8 +91,22 @@ def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread_over(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Deal rows by their keys to so many tasks. If those are no more than run at once anyway, Spark chooses."""
-    at_once = min(_shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys) if tasks > at_once else rows.repartition(*keys)
+    return rows.repartition(tasks, *keys) if tasks > tasks_at_once(rows) else rows.repartition(*keys)
+
+
+def spread_at_least(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """:func:`spread_over`, but never fixing fewer tasks than a shuffle has, as a later join takes on their number."""
+    return spread_over(rows, max(tasks, _shuffle_tasks(rows)) if tasks > tasks_at_once(rows) else tasks, *keys)
+
+
+def tasks_at_once(rows: DataFrame) -> int:
+    """How many tasks of a shuffle of these rows run at the same time."""
+    return min(_shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

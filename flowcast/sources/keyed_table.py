@@ -9,6 +9,9 @@ The slot is the minute if a write touches only a few minutes of the hour, as a s
 ``all``. Writers list and read only the slots that can hold their keys, so the cost of a batch grows neither
 with the table's history nor with the batches earlier in its hour. Rows without a time are spread over the
 first day of 1970 by a hash of their key.
+
+Spark sizes tasks by compressed bytes, but a row of a few bytes on disk takes some two hundred in a hash table or
+a sort. So large reads, and large writes whose rows were counted, are dealt to tasks by their number of rows.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +34,9 @@ from flowcast.functions.clock import Span
 from flowcast.sources import folders
 
 ROWS_PER_TASK = 400_000
+ROWS_PER_TASK_SETTING = "spark.flowcast.rowsPerTask"
 
+_BYTES_PER_STORED_ROW = 10
 _BOOKKEEPING = "_version bigint, _batch bigint, _write string, _deleted boolean"
 _UNFINISHED = "_unfinished"
 _PARTITION = ["day", "hour", "slot"]
@@ -58,10 +64,12 @@ def span_of(hours: Sequence[Hour]) -> Span:
 def touched_hours(rows: DataFrame, time: Column, by: Column) -> dict[object, list[Hour]]:
     """Run one job that finds, for each value of ``by``, the minutes that rows lie in. A row per hour is collected."""
     number, minute = F.floor(F.unix_seconds(time) / clock.HOUR), clock.minute_of_day(time) % 60
-    hours = rows.groupBy(by, clock.utc_date(time).cast("string"), number).agg(F.collect_set(minute), F.count("*"))
+    # Minutes are set as bits, since a task that collects sets for many hours sorts all its rows.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute.cast("int"))
+    hours = rows.groupBy(by, number).agg(clock.utc_date(F.min(time)).cast("string"), F.bit_or(bit), F.count("*"))
     found = defaultdict(list)
-    for value, *hour in sorted(hours.collect(), key=lambda row: row[2]):
-        found[value].append(Hour(*hour))
+    for value, hour, day, bits, count in sorted(hours.collect(), key=lambda row: row[1]):
+        found[value].append(Hour(day, hour, [n for n in range(60) if bits and bits >> n & 1], count))
     return found
 
 
@@ -107,6 +115,7 @@ class KeyedTable:
         self.keys = [column.split()[0] for column in spec.keys.split(", ")]
         self.values = [column.split()[0] for column in spec.values.split(", ")]
         self.columns = self.keys + self.values
+        self.rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
 
     def exists(self) -> bool:
         """Whether a write to the table has ever begun."""
@@ -124,6 +133,10 @@ class KeyedTable:
         """The :meth:`versions` with a ``version_id`` that rises within each key."""
         return self._log_within(span).selectExpr(*self.columns, "_version AS version_id")
 
+    def count_by_hour(self, rows: DataFrame) -> list[Hour]:
+        """Run one job that finds and counts the ``hours`` of rows. A write given these takes tasks of bounded size."""
+        return touched_hours(rows, self._filing_time(rows), F.lit(True))[True]
+
     def in_hours_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of all hours in which ``rows`` lie."""
         return self._current(self._log_of([hour._replace(minutes=range(60)) for hour in self._hours_of(rows)]))
@@ -136,15 +149,17 @@ class KeyedTable:
         """Add the rows whose key is not in the table."""
         self._write_unless(self._flagged(rows), "NOT stored._deleted", _NO_BATCH, hours)
 
-    def insert_distinct(self, rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> None:
+    def insert_distinct(self, rows: DataFrame, rows_per_task: int | None = None) -> None:
         """:meth:`insert` rows among which there may be copies, in tasks of bounded size however many they are.
 
         They are read twice, first for their hours and their number, instead of being kept in between.
         """
-        hours = touched_hours(rows, self._filing_time(rows), F.lit(True))[True]
-        tasks = math.ceil(sum(hour.rows for hour in hours) / rows_per_task)
+        hours = self.count_by_hour(rows)
+        tasks = math.ceil(sum(hour.rows for hour in hours) / (rows_per_task or self.rows_per_task))
         # Copies are rare, so dropping them before the shuffle would only hold a whole split in a hash table.
-        self.insert(folders.spread_over(rows, tasks, *self.keys).distinct(), hours)
+        once = folders.spread_over(rows, tasks, *self.keys).distinct()
+        # With the counts, the write would deal the rows out a second time.
+        self.insert(once, [hour._replace(rows=None) for hour in hours])
 
     def upsert(self, rows: DataFrame, hours: list[Hour] | None = None) -> None:
         """Add or replace rows. Those that the table already holds are not written again."""
@@ -191,7 +206,7 @@ class KeyedTable:
             yield self._hours_of(rows)
 
     def _hours_of(self, rows: DataFrame) -> list[Hour]:
-        return touched_hours(rows, self._filing_time(rows), F.lit(True))[True] if self.exists() else []
+        return self.count_by_hour(rows) if self.exists() else []
 
     def _merged(self, partials: DataFrame, aggregates: Sequence[Column], batch: int, hours: list[Hour]) -> DataFrame:
         if not self.exists():
@@ -228,7 +243,8 @@ class KeyedTable:
         """Write rows that carry the ``_version`` that they replace."""
         time, write = self._filing_time(rows), uuid.uuid4().hex
         narrow = {hour.number for hour in hours if len(hour.minutes) <= _FEW_MINUTES}
-        by_minute = F.floor(F.unix_seconds(time) / clock.HOUR).isin(narrow)
+        hour_number = F.floor(F.unix_seconds(time) / clock.HOUR)
+        by_minute = hour_number.isin(narrow)
         filed = rows.select(
             *self.columns,
             F.expr("coalesce(_version + 1, 0) AS _version"),
@@ -239,12 +255,26 @@ class KeyedTable:
             clock.hour_of_day(time).alias("hour"),
             F.when(by_minute, (clock.minute_of_day(time) % 60).cast("string")).otherwise(_WHOLE_HOUR).alias("slot"),
         )
-        # Rows that are known to go to few folders give few files per task without a shuffle.
         slots = sum(len(hour.minutes) if hour.number in narrow else 1 for hour in hours)
-        grouped = filed if 0 < slots <= _FEW_MINUTES else folders.grouped_for_writing(filed, _PARTITION, self.keys)
+        tasks = math.ceil(sum(hour.rows or 0 for hour in hours) / self.rows_per_task)
+        if tasks > folders.tasks_at_once(filed):
+            grouped = filed.repartitionById(tasks, self._task_number(hour_number, hours))
+        elif 0 < slots <= _FEW_MINUTES:
+            # Rows that are known to go to few folders give few files per task without a shuffle.
+            grouped = filed
+        else:
+            grouped = folders.grouped_for_writing(filed, _PARTITION, self.keys)
         with folders.marked(self.spark, f"{self.path}/{_UNFINISHED}/{write}"):
             grouped.write.partitionBy(*_PARTITION).parquet(self.path, "append")
 
+    def _task_number(self, hour_number: Column, hours: list[Hour]) -> Column:
+        """Line rows up by hour and by a hash of their key, and give each task an equal stretch, and so few folders."""
+        starts = accumulate((hour.rows for hour in hours), initial=0)
+        stretches = ", ".join(f"{hour.number}L, array({start}L, {hour.rows}L)" for hour, start in zip(hours, starts))
+        stretch = F.expr(f"map({stretches})")[hour_number]
+        place = stretch[0] + F.pmod(F.xxhash64(*self.keys), stretch[1])
+        return F.floor(place / self.rows_per_task).cast("int")
+
     def _filing_time(self, rows: DataFrame) -> Column:
         if not set(self.keys) <= set(rows.columns):
             return F.col(self.spec.time)
@@ -294,6 +324,9 @@ class KeyedTable:
 
     def _latest(self, log: DataFrame, without_batch: int | None = None) -> DataFrame:
         visible = log if without_batch is None else log.where(F.col("_batch") != without_batch)
+        if folders.file_bytes(log) > self.rows_per_task * _BYTES_PER_STORED_ROW:
+            # Most keys have few versions, so picking before the shuffle would only hold a whole split in a hash table.
+            visible = folders.spread_at_least(visible, math.ceil(log.count() / self.rows_per_task), *self.keys)
         newest = [F.expr(f"max_by({name}, _version) AS {name}") for name in [*self.values, "_deleted"]]
         return visible.groupBy(*self.keys).agg(*newest, F.expr("max(_version) AS _version"))
 

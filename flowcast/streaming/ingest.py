@@ -107,11 +107,12 @@ def stream_closed_minutes(
         closes = F.max(clock.period_start(clock.add_seconds("logged_at", -wait_seconds), clock.MINUTE)).alias("closes")
         with cached(readings.groupBy(*CELL_KEYS, _set_aside()).agg(*totals(), closes)) as tallies:
             _keep_set_aside(tallies, late, batch)
-            cells.fold(tallies.where(F.col("set_aside").isNull()), totals(), batch.stamp)
+            partials = tallies.where(F.col("set_aside").isNull())
+            cells.fold(partials, totals(), batch.stamp, cells.count_by_hour(partials))
             over = Span.of(tallies, "closes")
         if over is not None and (before is None or over.last > before):
-            first = over.first if before is None else before + timedelta(minutes=1)
-            closed.insert(cells.read(Span(first, over.last)))
+            closing = Span(over.first if before is None else before + timedelta(minutes=1), over.last)
+            closed.insert(cells.read(closing), closed.count_by_hour(cells.versions(closing)))
             watermark.record(batch.number, over.last)
 
     feed.for_each_batch(feed.messages(spark, data_dir), folder, add)

@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from flowcast.sources.stores import CELL_STORE
 from flowcast.sources.tables import SENSOR_MESSAGES
 from flowcast.streaming import archive, ingest, monitoring
-from tests.comparison import assert_as_stated, assert_same_rows
-from tests.made_up import MINUTE, at, message, payload
+from tests.comparison import assert_as_stated, assert_same_rows, tuples
+from tests.made_up import MINUTE, add_file, at, message, payload
+from tests.plans import run_with_plans
 
 pytestmark = pytest.mark.side_by_side
 
@@ -27,6 +30,13 @@ def _as_if_large(spark):
     return session
 
 
+def _with_small_tasks(spark):
+    """A session whose keyed tables give a task 200 rows."""
+    session = spark.newSession()
+    session.conf.set("spark.flowcast.rowsPerTask", "200")
+    return session
+
+
 def _rows_per_file(folder, table):
     return [pq.read_metadata(path).num_rows for path in Path(folder, table).rglob("*.parquet")]
 
@@ -58,3 +68,30 @@ def test_the_archive_takes_more_tasks_for_more_records_and_keeps_each_once(spark
         table.insert_distinct(batch, rows_per_task=200)
     assert_same_rows(table.versions(), records.distinct().select(*table.columns))
     assert max(_rows_per_file(output_dir, "archive")) < 300
+
+
+def test_minutes_are_closed_in_tasks_of_bounded_size_in_every_batch(spark, folder_with, output_dir):
+    session, data_dir = _with_small_tasks(spark), folder_with()
+    # Made up for the test: two batches around midnight that share the cells of one minute.
+    for first, start in ((0, "15 23:50:30"), (MESSAGES, "16 00:19:30")):
+        batch = [message(first + n, payload(f"{n // 30:04d}", n), at(start) + n % 30 * MINUTE) for n in range(MESSAGES)]
+        add_file(data_dir, SENSOR_MESSAGES, batch)
+        cells = ingest.stream_closed_minutes(session, data_dir, output_dir)
+    assert_as_stated(cells, "stream_closed_minutes", data_dir)
+    for table in ("cells", "closed_cells"):
+        files = _rows_per_file(output_dir, table)
+        assert max(files) < 300 and len(files) < 70
+
+
+def test_the_newest_versions_are_picked_in_tasks_of_bounded_size(spark, output_dir):
+    session = _with_small_tasks(spark)
+    table = CELL_STORE.open(session, output_dir)
+    for speed in ("id", "id + id % 2"):
+        columns = "string(id)", "timestamp_seconds(id % 90 * 60)", speed, "1L"
+        cells = session.range(MESSAGES).selectExpr(*columns).toDF(*table.columns)
+        table.upsert(cells)
+    current = table.read()
+    assert_same_rows(current, cells)
+    assert max(rows for _, rows in tuples(current.groupBy(F.spark_partition_id()).count())) < 300
+    _, (plan,) = run_with_plans(table.read)
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
